@@ -1,0 +1,206 @@
+"""One molecule from an OpenSMILES token or from the lines of an SDF record."""
+
+from __future__ import annotations
+
+import re
+from functools import lru_cache
+
+from molclaim.functions.chemistry.molecule import (
+    ATOMIC_NUMBER,
+    CARRIED_HYDROGEN,
+    HYDROGEN,
+    LONE_PAIR,
+    Atom,
+    Molecule,
+    MoleculeError,
+    StereoMark,
+    assemble,
+)
+
+# Atoms that SMILES writes without brackets, and the order of each bond symbol.
+BARE_SYMBOLS = frozenset("B C N O P S F Cl Br I b c n o p s".split())
+BOND_ORDER = {"": 1, "-": 1, "/": 1, "\\": 1, ":": 1, "=": 2, "#": 3, "$": 4}
+
+_TOKEN = re.compile(r"Cl|Br|\[[^\]]*\]|%[0-9]{2}|%\([0-9]{3,9}\)|.", re.DOTALL)
+_RING_NUMBER = re.compile(r"%?\(?([0-9]+)\)?")
+_BRACKET_ATOM = re.compile(
+    r"""\[ (?P<isotope>[0-9]{1,9})? (?P<symbol>[A-Z][a-z]?|se|as|[bcnops])
+        (?P<chirality>@(?:@|TH[12]|AL[12]|SP[123]|TB(?:1?[1-9]|[12]0)|OH(?:[12]?[1-9]|[123]0))?)?
+        (?P<hydrogens>H[0-9]?)? (?P<charge>\+\+|--|[+-][0-9]{0,2})? (?::[0-9]+)? \]""",
+    re.VERBOSE,
+)
+_CLOCKWISE = {"@": False, "@TH1": False, "@@": True, "@TH2": True}
+_SIGN_CHARGE = {"": 0, "+": 1, "++": 2, "-": -1, "--": -2}
+_FROM_OTHER_END = {"/": "\\", "\\": "/"}
+
+
+@lru_cache(maxsize=4096)
+def _atom_token(token: str) -> tuple[Atom, int | None, bool, bool | None] | None:
+    """The atom, its written hydrogens, whether it is lower-case and whether clockwise; None for other tokens."""
+    if token in BARE_SYMBOLS:
+        return (ATOMIC_NUMBER[token.capitalize()], 0, 0), None, token.islower(), None
+    match = _BRACKET_ATOM.fullmatch(token)
+    if not match or match["symbol"].capitalize() not in ATOMIC_NUMBER:
+        return None
+    isotope, symbol, chirality, hydrogens, charge = match.groups("")
+    charge = _SIGN_CHARGE[charge] if charge in _SIGN_CHARGE else int(charge)
+    count = int(hydrogens[1:] or 1) if hydrogens else 0
+    return (ATOMIC_NUMBER[symbol.capitalize()], charge, int(isotope or 0)), count, symbol.islower(), _CLOCKWISE.get(chirality)
+
+
+def read_smiles(text: str) -> Molecule:
+    """Read one token. Raises ``MoleculeError`` with 'syntax', 'aromaticity' or 'valence'."""
+    atoms, hydrogens, bonds = [], [], []
+    aromatic, centres, upward = {}, {}, {}
+    branches, open_rings = [], {}
+    current, symbol, atom_due = None, ".", True
+
+    def connect(a: int, b: int, written: str) -> None:
+        bonds[a][b] = bonds[b][a] = BOND_ORDER[written]
+        if written in _FROM_OTHER_END:
+            upward[a, b], upward[b, a] = written == "/", written != "/"
+        elif a in aromatic and b in aromatic and written in ("", ":"):
+            aromatic[a].append(b)
+            aromatic[b].append(a)
+
+    for token in _TOKEN.findall(text):
+        if parsed := _atom_token(token):
+            atom, count, lower_case, clockwise = parsed
+            new = len(atoms)
+            atoms.append(atom)
+            hydrogens.append(count)
+            bonds.append({})
+            if lower_case:
+                aromatic[new] = []
+            if symbol != ".":
+                connect(current, new, symbol)
+                if current in centres:
+                    centres[current].places[current].append(new)
+            if clockwise is not None:
+                centres[new] = StereoMark({new: [*bonds[new], *[CARRIED_HYDROGEN] * count, LONE_PAIR]}, clockwise)
+            current, symbol, atom_due = new, "", False
+        elif not symbol and (token in BOND_ORDER or token == "."):
+            symbol, atom_due = token, atom_due or token == "."
+        elif atom_due:
+            raise MoleculeError("syntax")
+        elif token == "(" and not symbol:
+            branches.append(current)
+            atom_due = True
+        elif token == ")" and not symbol and branches:
+            current = branches.pop()
+        elif ring := _RING_NUMBER.fullmatch(token):
+            number = int(ring[1])
+            around = centres[current].places[current] if current in centres else []
+            if number in open_rings:
+                opener, opening_symbol, opener_around, slot = open_rings.pop(number)
+                clash = opening_symbol and symbol and BOND_ORDER[opening_symbol] != BOND_ORDER[symbol]
+                if clash or opener == current or opener in bonds[current]:
+                    raise MoleculeError("syntax")
+                connect(opener, current, opening_symbol or _FROM_OTHER_END.get(symbol, symbol))
+                opener_around[slot] = current
+                around.append(opener)
+            else:
+                open_rings[number] = (current, symbol, around, len(around))
+                around.append(None)
+            symbol = ""
+        else:
+            raise MoleculeError("syntax")
+    if atom_due or symbol or branches or open_rings:
+        raise MoleculeError("syntax")
+    return assemble(atoms, hydrogens, bonds, aromatic, _centre_marks(centres) + _double_bond_marks(bonds, upward))
+
+
+def _centre_marks(centres: dict[int, StereoMark]) -> list[StereoMark]:
+    """Keep the centres with four neighbours, a lone pair counting as the fourth."""
+    for a, mark in centres.items():
+        if len(mark.places[a]) > 4:
+            mark.places[a].remove(LONE_PAIR)
+    return [mark for a, mark in centres.items() if len(mark.places[a]) == 4]
+
+
+def _double_bond_marks(bonds: list[dict[int, int]], upward: dict[tuple[int, int], bool]) -> list[StereoMark]:
+    """One mark per double bond that has a directed single bond at each end."""
+    directed, marks = dict(upward.keys()), []
+    for a in directed:
+        for b, order in bonds[a].items():
+            if order == 2 and a < b and b in directed and max(len(bonds[a]), len(bonds[b])) <= 3:
+                places = {
+                    end: [directed[end], *(bonds[end].keys() - {other, directed[end]} or [CARRIED_HYDROGEN])]
+                    for end, other in ((a, b), (b, a))
+                }
+                marks.append(StereoMark(places, upward[a, directed[a]] != upward[b, directed[b]]))
+    return marks
+
+
+# SDF codes: the charge column of V2000 atom lines, hydrogen isotopes with their own symbol, the aromatic bond.
+_V2000_CHARGE = {1: 3, 2: 2, 3: 1, 5: -1, 6: -2, 7: -3}
+_HYDROGEN_ISOTOPE = {"D": 2, "T": 3}
+_AROMATIC_BOND = 4
+
+
+def read_sdf_record(lines: list[str]) -> Molecule:
+    """Read a V2000 or V3000 record. Raises ``MoleculeError`` with 'format', 'empty' or 'chemistry'."""
+    try:
+        end = [line.rstrip() for line in lines].index("M  END", 4)
+        read_table = {"V2000": _v2000_table, "V3000": _v3000_table}[lines[3].rstrip()[-5:]]
+        atom_rows, bond_rows = read_table(lines[3], lines[4:end])
+        number = {label: a for a, label in enumerate(atom_rows)}
+        bonds, aromatic = [{} for _ in atom_rows], {}
+        for first, second, kind in bond_rows:
+            a, b = number[first], number[second]
+            if a == b or b in bonds[a] or not 1 <= kind <= _AROMATIC_BOND:
+                raise ValueError("unreadable bond")
+            bonds[a][b] = bonds[b][a] = 1 if kind == _AROMATIC_BOND else kind
+            if kind == _AROMATIC_BOND:
+                aromatic.setdefault(a, []).append(b)
+                aromatic.setdefault(b, []).append(a)
+    except (ValueError, LookupError):
+        raise MoleculeError("format") from None
+    if not atom_rows:
+        raise MoleculeError("empty")
+    try:
+        atoms = [
+            (HYDROGEN, charge, _HYDROGEN_ISOTOPE[symbol]) if symbol in _HYDROGEN_ISOTOPE else (ATOMIC_NUMBER[symbol], charge, mass)
+            for symbol, charge, mass in atom_rows.values()
+        ]
+        return assemble(atoms, [None] * len(atoms), bonds, aromatic)
+    except (KeyError, MoleculeError):
+        raise MoleculeError("chemistry") from None
+
+
+def _v2000_table(counts: str, lines: list[str]) -> tuple[dict, list]:
+    """``{atom label: [symbol, charge, isotope]}`` and ``(label, label, kind)`` per bond, from fixed columns."""
+    atom_count, bond_count = int(counts[:3]), int(counts[3:6])
+    atoms = {
+        label: [line[31:34].split()[0], _V2000_CHARGE.get(int(line[36:39].strip() or 0), 0), 0]
+        for label, line in enumerate(lines[:atom_count], 1)
+    }
+    bonds = [(int(line[:3]), int(line[3:6]), int(line[6:9])) for line in lines[atom_count:][:bond_count]]
+    if (len(atoms), len(bonds)) != (atom_count, bond_count):
+        raise ValueError("table is cut short")
+    properties = [line.split()[1:] for line in lines[atom_count + bond_count :] if line.startswith(("M  CHG", "M  ISO"))]
+    if any(fields[0] == "CHG" for fields in properties):
+        for atom in atoms.values():
+            atom[1] = 0
+    for name, _, *pairs in properties:
+        for label, value in zip(pairs[::2], pairs[1::2], strict=True):
+            atoms[int(label)][1 if name == "CHG" else 2] = int(value)
+    return atoms, bonds
+
+
+def _v3000_table(_counts: str, lines: list[str]) -> tuple[dict, list]:
+    """As ``_v2000_table``, from free-format lines, which continue after a final hyphen."""
+    joined = "\n".join(line[7:].rstrip() for line in lines if line.startswith("M  V30 ")).replace("-\n", "")
+    rows = [line.split() for line in joined.split("\n")]
+
+    def block(name: str) -> list[list[str]]:
+        return rows[rows.index(["BEGIN", name]) + 1 : rows.index(["END", name])] if ["BEGIN", name] in rows else []
+
+    atoms = {}
+    for label, symbol, *rest in block("ATOM"):
+        options = dict(field.split("=", 1) for field in rest if "=" in field)
+        atoms[int(label)] = [symbol, int(options.get("CHG", 0)), int(options.get("MASS", 0))]
+    bonds = [(int(row[2]), int(row[3]), int(row[1])) for row in block("BOND")]
+    if block("CTAB")[0][:3] != ["COUNTS", str(len(atoms)), str(len(bonds))]:
+        raise ValueError("table is cut short")
+    return atoms, bonds

@@ -1,0 +1,158 @@
+"""Canonical SMILES: every choice is made by canonical rank, so the text depends on the molecule alone."""
+
+from __future__ import annotations
+
+from functools import lru_cache
+from itertools import count
+
+from molclaim.functions.chemistry.canonical import Ranks, is_odd, ranked_fragments
+from molclaim.functions.chemistry.molecule import (
+    AROMATIC,
+    CARRIED_HYDROGEN,
+    RING_VALENCES,
+    SYMBOLS,
+    Atom,
+    Molecule,
+    StereoMark,
+    free_valence,
+    pair_up,
+)
+from molclaim.functions.chemistry.reading import BARE_SYMBOLS
+
+_BOND_SYMBOL = {1: "", 2: "=", 3: "#", 4: "$", AROMATIC: ""}
+_LOWER_CASE_SYMBOLS = frozenset("b c n o p s se as".split())
+
+
+def write_smiles(molecule: Molecule, *, stereo: bool = True, kekule: bool = False) -> str:
+    """Canonical SMILES, with aromatic atoms in lower case unless ``kekule``."""
+    ranked = ranked_fragments(molecule, stereo=stereo)
+    molecule = _with_canonical_orders(molecule, ranked, kekule)
+    return ".".join(sorted(_write_fragment(molecule, ranks, marks, kekule) for ranks, marks in ranked))
+
+
+def _with_canonical_orders(molecule: Molecule, ranked: list, kekule: bool) -> Molecule:
+    """Place anew the multiple bonds that the input could have placed otherwise: in rings, or next to radicals."""
+    bonds, rings = molecule.bonds, molecule.rings
+    unpaired = [
+        free_valence(atom, sum(orders.values()) + hydrogens)
+        for atom, orders, hydrogens in zip(molecule.atoms, bonds, molecule.hydrogens)
+    ]
+    if not any(unpaired):
+        visible = bonds if kekule else molecule.bond_types
+        if all(visible[a][b] in (1, AROMATIC) for a in rings for b in rings[a]):
+            return molecule
+    orders = [around.copy() for around in bonds]
+    for ranks, marks in ranked:
+        fixed = {a for mark in marks if len(mark.places) == 2 for a in mark.places}
+        has_radical = any(unpaired[a] for a in ranks)
+        links = {
+            a: sorted((b for b in (bonds[a] if has_radical else rings.get(a, ())) if b not in fixed), key=ranks.get)
+            for a in sorted(ranks.keys() - fixed, key=ranks.get)
+        }
+        slots = {a: [(a, i) for i in range(unpaired[a] + sum(bonds[a][b] - 1 for b in links[a]))] for a in links}
+        for a in links:
+            orders[a].update(dict.fromkeys(links[a], 1))
+        graph = {slot: [other for b in links[a] for other in slots[b]] for a in links for slot in slots[a]}
+        for (a, _), (b, _) in pair_up(graph).items():
+            orders[a][b] += 1
+    return molecule if orders == bonds else Molecule(molecule.atoms, molecule.hydrogens, orders)
+
+
+@lru_cache(maxsize=4096)
+def _atom_text(atom: Atom, hydrogens: int, written: int, hidden: int | None, chirality: str) -> str | None:
+    """An atom with bonds of order ``written`` in all and, if aromatic, ``hidden`` double bonds left implied.
+
+    None if a reader would not get this atom back from a lower-case spelling.
+    """
+    element, charge, isotope = atom
+    symbol = SYMBOLS[element - 1]
+    if hidden is not None:
+        symbol = symbol.lower()
+        if symbol not in _LOWER_CASE_SYMBOLS or hidden != (free_valence(atom, written + hydrogens, RING_VALENCES) > 0):
+            return None
+    implied = free_valence(atom, written) == hydrogens + (hidden or 0) and not (hidden == 0 and hydrogens)
+    if symbol in BARE_SYMBOLS and implied and not (charge or isotope or chirality):
+        return symbol
+    carried = {0: "", 1: "H"}.get(hydrogens, f"H{hydrogens}")
+    sign = {0: "", 1: "+", -1: "-"}.get(charge, f"{charge:+}")
+    return f"[{isotope or ''}{symbol}{chirality}{carried}{sign}]"
+
+
+def _bond_directions(molecule: Molecule, marks: list[StereoMark], position: dict[int, int]) -> dict:
+    """``{(atom, neighbour): points up}`` for the single bonds that spell out the marked double bonds."""
+    marks = sorted((m for m in marks if len(m.places) == 2), key=lambda m: sorted(map(position.get, m.places)))
+    ends, bonds, upward = {a for mark in marks for a in mark.places}, molecule.bonds, {}
+
+    def preference(a: int, b: int) -> tuple:
+        if b < 0:
+            return True, not molecule.hydrogens[a], False, len(position)
+        marks_another = b not in ends and any(o == 2 and not ends.isdisjoint(bonds[c]) for c, o in bonds[b].items())
+        return (a, b) not in upward and b not in ends, bonds[a][b] > 1, marks_another, position[b]
+
+    for places, opposite in marks:
+        sides = {a: side for a, side in zip(sorted(places, key=position.get), (False, opposite))}
+        relative = {(a, b): sides[a] ^ bool(places[a].index(b)) for a in sides for b in places[a]}
+        chosen = [(a, min(places[a], key=lambda b: preference(a, b))) for a in sides]
+        chosen += [(a, b) for a, b in relative if b in ends]
+        flip = next((upward[bond] ^ up for bond, up in relative.items() if bond in upward), relative[chosen[0]])
+        for a, b in chosen:
+            upward[a, b] = relative[a, b] ^ flip
+            upward[b, a] = not upward[a, b]
+    return upward
+
+
+def _write_fragment(molecule: Molecule, ranks: Ranks, marks: list[StereoMark], kekule: bool) -> str:
+    types = molecule.bonds if kekule else molecule.bond_types
+    aromatic = {a for a in ranks if AROMATIC in types[a].values()}
+    parent, children, pending = {}, {a: [] for a in ranks}, [(None, min(ranks, key=ranks.get))]
+    while pending:
+        before, a = pending.pop()
+        if a not in parent:
+            parent[a] = before
+            if before is not None:
+                children[before].append(a)
+            pending += [(a, b) for b in sorted(types[a], key=ranks.get, reverse=True) if b not in parent]
+    position = {a: i for i, a in enumerate(parent)}
+    centres = {a: mark for mark in marks if len(mark.places) == 1 for a in mark.places}
+    upward = _bond_directions(molecule, marks, position) if len(centres) < len(marks) else {}
+
+    def bond_text(a: int, b: int) -> str:
+        if upward and (a, b) in upward:
+            return "/" if upward[a, b] else "\\"
+        return "-" if types[a][b] == 1 and a in aromatic and b in aromatic else _BOND_SYMBOL[types[a][b]]
+
+    if any(b >= 0 and a >= 0 and types[a][b] == AROMATIC for a, b in upward):
+        return _write_fragment(_with_canonical_orders(molecule, [(ranks, marks)], True), ranks, marks, True)
+
+    text, open_rings = [], {}
+    for a, before in parent.items():
+        if before is not None:
+            siblings = children[before]
+            text += (")" * (a != siblings[0]), "(" * (a != siblings[-1]), bond_text(before, a))
+        closures = []
+        if len(types[a]) > len(children[a]) + (before is not None):
+            closures = sorted(types[a].keys() - {before, *children[a]}, key=position.get)
+        chirality = ""
+        if a in centres:
+            around = centres[a].places[a]
+            order = [before, *sorted((b for b in around if b < 0), reverse=True), *closures, *children[a]]
+            chirality = "@@" if centres[a].odd ^ is_odd([around.index(b) for b in order if b is not None]) else "@"
+        spelled_hydrogen = (a, CARRIED_HYDROGEN) in upward
+        written, hidden = sum(molecule.bonds[a].values()), None
+        if a in aromatic:
+            hidden = written - sum([1 if kind == AROMATIC else kind for kind in types[a].values()])
+            written -= hidden
+        hydrogens = molecule.hydrogens[a] - spelled_hydrogen
+        text.append(_atom_text(molecule.atoms[a], hydrogens, written + spelled_hydrogen, hidden, chirality))
+        for b in closures:
+            if (b, a) in open_rings:
+                number = open_rings.pop((b, a))
+            else:
+                number = open_rings[a, b] = next(n for n in count(1) if n not in open_rings.values())
+                text.append(bond_text(a, b))
+            text.append(str(number) if number < 10 else f"%{number}" if number < 100 else f"%({number})")
+        if spelled_hydrogen:
+            text.append(f"({bond_text(a, CARRIED_HYDROGEN)}[H])")
+    if None in text:
+        return _write_fragment(_with_canonical_orders(molecule, [(ranks, marks)], True), ranks, marks, True)
+    return "".join(text)

@@ -1,0 +1,54 @@
+"""Session setup, the size limits that choose between plans, and running independent actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    """A size above which an operator changes its plan. Results never depend on it."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+BROADCAST_BYTES = Limit("spark.molclaim.broadcastBytes", 64 << 20)
+TASK_ROWS = Limit("spark.molclaim.taskRows", 1_000_000)
+TILE_ROWS = Limit("spark.molclaim.tileRows", 20_000)
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even when a following aggregation could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording a Python call site for every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults. Leave ``master`` out under spark-submit."""
+    builder = SparkSession.builder.appName("molclaim").config(map=SESSION_DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a stage that computes much on few bytes, which adaptive execution would merge into one."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

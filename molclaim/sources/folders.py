@@ -1,0 +1,60 @@
+"""Folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """Names and small files below one path, through the session's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self / name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob, sorted."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._hadoop_path(self / pattern)) or []
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def read(self, name: str) -> bytes:
+        stream = self._system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create(self, name: str, content: bytes) -> None:
+        """Make a file appear whole. An existing file is never replaced."""
+        hidden = f"_{uuid.uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self / hidden))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        self.rename(hidden, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file within the folder. An existing file is never replaced."""
+        target = self._hadoop_path(self / new)
+        if self._system.exists(target):
+            raise FileExistsError(self / new)
+        if not self._system.rename(self._hadoop_path(self / old), target):
+            raise OSError(f"could not rename {self / old} to {new}")
+
+    def temporary(self, prefix: str) -> str:
+        """The name of a new, empty subfolder that is removed when the application ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._hadoop_path(self / name))
+        self._system.deleteOnExit(self._hadoop_path(self / name))
+        return name

@@ -1,0 +1,96 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A written table outlives any executor, cuts the lineage of loops, and tells the planner its true size.
+"""
+
+from __future__ import annotations
+
+import io
+import tempfile
+import threading
+import uuid
+import zipfile
+from collections.abc import Iterator
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from molclaim.sources.folders import Folder
+
+_PACKAGE = __name__.partition(".")[0]
+_lock = threading.RLock()
+_application_folders: dict[SparkContext, Folder] = {}
+_shipped_to: set[SparkContext] = set()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PACKAGE}-"))
+    return context.getCheckpointDir()
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    with _lock:
+        if spark.sparkContext not in _application_folders:
+            shared = Folder(spark, shared_folder(spark))
+            _application_folders[spark.sparkContext] = Folder(spark, shared / shared.temporary(_PACKAGE))
+        return _application_folders[spark.sparkContext]
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path that lasts until the application ends."""
+    return _application_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return the written table, in another ``session`` if one is given."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
+    """As ``materialize``, with one aggregate that is observed while the rows are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, measure.alias("value")))
+    return table, observation.get["value"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measured(rows, F.expr("count(*)"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, wherever the application was started."""
+    with _lock:
+        if spark.sparkContext not in _shipped_to:
+            folder, name = _application_folder(spark), f"{_PACKAGE}-tasks.zip"
+            folder.create(name, _package_archive())
+            spark.sparkContext.addPyFile(folder / name)
+            _shipped_to.add(spark.sparkContext)
+
+
+@cache
+def _package_archive() -> bytes:
+    def modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+        for entry in folder.iterdir():
+            if entry.is_dir():
+                yield from modules(entry, f"{prefix}/{entry.name}")
+            elif entry.name.endswith(".py"):
+                yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, source in modules(resources.files(_PACKAGE), _PACKAGE):
+            archive.writestr(name, source)
+    return buffer.getvalue()
