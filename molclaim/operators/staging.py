@@ -23,7 +23,7 @@ STORED_PROPERTIES = ("canonical_smiles", *SEARCH_INDEX)
 def first_in_file(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per file and key, the value on the lowest line."""
     file = [name for name in ("file_name", "file_seq") if name in lines.columns]
-    return lines.groupBy(*keys, *file).agg(F.min_by(value, "line_no").alias(value))
+    return lines.groupBy(*file, *keys).agg(F.min_by(value, "line_no").alias(value))
 
 
 def from_last_file(rows: DataFrame, keys: Sequence[str], value: str, order: str = "file_seq") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import salt_smiles
 from molclaim.operators.pages import with_patent_status
+from molclaim.operators.staging import STORED_PROPERTIES, StagedFeed
+from molclaim.session import side_by_side
 from molclaim.sources.feed_files import with_file_seq, write_feed_files
 from molclaim.sources.scratch import materialize, scratch_path
 from molclaim.sources.snapshots import publish_tables
@@ -38,6 +41,11 @@ def read_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(with_file_seq(read_table(spark, data_dir, "mention_feed")))
 
 
+def stage_feed(spark: SparkSession, data_dir: str, properties: Sequence[str] = STORED_PROPERTIES) -> StagedFeed:
+    lines, salts = side_by_side(spark, lambda: read_ordered_lines(spark, data_dir), lambda: read_salts(spark, data_dir))
+    return StagedFeed(lines, salts, properties)
+
+
 def read_patents_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patents with what their pages say, as a written table."""
     patents, fetches = (read_table(spark, data_dir, name) for name in ("stored_patents", "page_fetches"))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from molclaim.jobs.reshard import SHARD_LINES, reshard_feed, summarize_files
 from molclaim.operators import feed_quality, sketches
 from molclaim.operators.feed import clean_lines, quarantined_lines
-from molclaim.operators.staging import StagedFeed
 from molclaim.plans.common import (
     output_folder,
     published,
     read_clean_lines,
     read_ordered_lines,
-    read_salts,
     restore_feed_files,
+    stage_feed,
 )
 from molclaim.sources.feed_files import read_feed_files
 from molclaim.sources.tables import FEED_FIELDS, read_table
@@ -52,7 +51,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load reads, skips, deduplicates, rejects and stages in each file."""
-    staged = StagedFeed(read_ordered_lines(spark, data_dir), read_salts(spark, data_dir), properties=())
+    staged = stage_feed(spark, data_dir, properties=())
     return feed_quality.file_ledger(read_table(spark, data_dir, "mention_feed"), staged)
 
 

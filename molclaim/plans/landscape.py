@@ -8,8 +8,7 @@ from molclaim.operators import analogues, disclosure, overlap
 from molclaim.operators.graphs import bipartite_pagerank
 from molclaim.operators.molecules import SIMILARITY_INDEX
 from molclaim.operators.sketches import frequency_quantiles
-from molclaim.operators.staging import StagedFeed
-from molclaim.plans.common import read_ordered_lines, read_patents_with_status, read_salts
+from molclaim.plans.common import read_patents_with_status, stage_feed
 from molclaim.session import side_by_side
 from molclaim.sources.scratch import materialize
 from molclaim.sources.tables import read_table
@@ -114,7 +113,7 @@ def approx_nearest_known(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _compounds(spark, data_dir)
 
     def new_compounds() -> DataFrame:
-        staged = StagedFeed(read_ordered_lines(spark, data_dir), read_salts(spark, data_dir), SIMILARITY_INDEX)
+        staged = stage_feed(spark, data_dir, SIMILARITY_INDEX)
         return materialize(staged.compounds.join(stored, "compound_id", "left_anti"))
 
     return analogues.probably_nearest(*side_by_side(spark, new_compounds, lambda: analogues.fingerprints(stored)))

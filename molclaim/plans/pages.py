@@ -27,6 +27,12 @@ def timeline_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.timeline(pages.current_pages(_fetches(spark, data_dir)))
 
 
+def legal_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events from which ``patent_status`` chooses, and whether each names the status or gives a date."""
+    events = timeline_events(spark, data_dir).where(pages.is_legal_status())
+    return events.selectExpr("* EXCEPT (event_type)", f"{pages.names_status()} AS is_status")
+
+
 def patent_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each patent's legal status and expiry, as its current page states them. Publishes ``status``."""
     statuses = published("status", pages.patent_statuses(_fetches(spark, data_dir)), out_dir)
