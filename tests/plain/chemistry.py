@@ -101,7 +101,7 @@ class Graph:
         return types
 
     def only(self, atoms):
-        return Graph({a: self.atoms[a] for a in atoms}, self.bonds)
+        return Graph({a: self.atoms[a] for a in atoms}, self.bonds, self.up)
 
     def typed_part(self, atoms):
         part = self.only(atoms)
