@@ -1,24 +1,44 @@
-"""SQL for 1024-bit vectors held as arrays of 64-bit words.
+"""1024-bit vectors held as sixteen 64-bit words: as SQL on array columns, and as numpy matrices in a task.
 
-The words are written out one by one because, unlike a higher-order function, that is compiled into
+The SQL writes the words out one by one because, unlike a higher-order function, that is compiled into
 the surrounding join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
 from molclaim.functions.chemistry.features import FINGERPRINT_WORDS
 
 _WORDS = range(FINGERPRINT_WORDS)
 
 
-def shared_bits(a: str, b: str) -> str:
-    return "(" + " + ".join(f"bit_count({a}[{word}] & {b}[{word}])" for word in _WORDS) + ")"
+def shared_bits_sql(a: str, b: str) -> str:
+    return " + ".join(f"bit_count({a}[{word}] & {b}[{word}])" for word in _WORDS)
 
 
-def is_subset(a: str, b: str) -> str:
+def is_subset_sql(a: str, b: str) -> str:
     return " AND ".join(f"({a}[{word}] & ~{b}[{word}]) = 0" for word in _WORDS)
 
 
-def folded(vector: str, words: int) -> list[str]:
+def folded_sql(vector: str, words: int) -> list[str]:
     """The vector XOR-ed down to a few words. Two folds differ in no more bits than their vectors do."""
     return [" ^ ".join(f"{vector}[{word}]" for word in _WORDS[start::words]) for start in range(words)]
+
+
+def lookup_sql(values: Iterable[int]) -> str:
+    """A constant array, such as one value per bit. Spark plans one text much faster than a thousand literals."""
+    return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """One row of words per vector."""
+    return vectors.flatten().to_numpy().view(np.uint64).reshape(-1, FINGERPRINT_WORDS)
+
+
+def folded_matrix(matrix: np.ndarray, words: int) -> np.ndarray:
+    """As ``folded_sql``, with one row per word of the fold and one column per vector."""
+    return np.ascontiguousarray(np.bitwise_xor.reduce(matrix.reshape(len(matrix), -1, words), axis=1).T)

@@ -14,6 +14,8 @@ FINGERPRINT_BITS = 1024
 FINGERPRINT_RADIUS = 2
 FINGERPRINT_WORDS = FINGERPRINT_BITS // 64
 LONGEST_SCREEN_PATH = 6
+# Paths hash to 31 bits. Those that fit into 29 are indexed: a quarter of the open walks, and all atoms and rings.
+_PATH_BITS, _INDEXED_PATH_BITS = 31, 29
 
 # The golden ratio in 32 and in 64 bits: the constants of the two hashes.
 _GOLDEN_32 = np.uint32(2654435769)
@@ -34,6 +36,10 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _path_hash(descriptions: np.ndarray, always_indexed: np.ndarray | bool) -> np.ndarray:
+    return _scramble(descriptions) >> (64 - np.where(always_indexed, _INDEXED_PATH_BITS, _PATH_BITS)).astype(np.uint64)
+
+
 def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (owner, 32-bit value) pairs, ascending."""
     packed = np.sort(owners.astype(np.int64) << 32 | values.astype(np.int64))
@@ -109,9 +115,11 @@ class MoleculeBatch:
         that contains another has all of its walks, which makes them a screen that loses no match.
         """
         label, bond = _scramble(self.element), _scramble(-self.bond_type)
-        found = [(self.owner, label)]
+        found = [(self.owner, _path_hash(label, True))]
         for salt, values in enumerate((self.charge, self.isotope), 1):
-            found.append((self.owner[values != 0], _scramble(label + _scramble(values) * np.uint64(salt))[values != 0]))
+            marked = np.flatnonzero(values)
+            marked_label = label[marked] + _scramble(values[marked]) * np.uint64(salt)
+            found.append((self.owner[marked], _path_hash(marked_label, True)))
         first = last = np.arange(len(self.owner))
         previous, forward, backward, weight = np.full(len(first), -1), label, label, np.ones(1, np.uint64)
         for _ in range(LONGEST_SCREEN_PATH):
@@ -122,10 +130,18 @@ class MoleculeBatch:
             forward = (forward[walk] * _GOLDEN_64 + bond[step]) * _GOLDEN_64 + label[last]
             backward = backward[walk] + (bond[step] + label[last] * _GOLDEN_64) * (weight * _GOLDEN_64)
             weight = weight * _GOLDEN_64 * _GOLDEN_64
-            one_way = first <= last
-            found.append((self.owner[first[one_way]], (np.minimum(forward, backward) + (first == last))[one_way]))
-        owners, hashes = map(np.concatenate, zip(*found))
-        return _distinct_pairs(owners, _scramble(hashes) >> 33)
+            one_way = np.flatnonzero(first <= last)
+            is_ring = first[one_way] == last[one_way]
+            either_way = np.minimum(forward[one_way], backward[one_way])
+            found.append((self.owner[first[one_way]], _path_hash(either_way + is_ring, is_ring)))
+        return _distinct_pairs(*map(np.concatenate, zip(*found)))
+
+    @property
+    def indexed_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``paths`` that serve as join keys. Whether one does depends on the path alone, so no match is lost."""
+        owners, hashes = self.paths
+        is_indexed = hashes < 1 << _INDEXED_PATH_BITS
+        return owners[is_indexed], hashes[is_indexed]
 
     def as_lists(self, pairs: tuple[np.ndarray, np.ndarray], dtype: type) -> pa.ListArray:
         """One ascending list of values per molecule."""

@@ -45,7 +45,8 @@ def _atom_token(token: str) -> tuple[Atom, int | None, bool, bool | None] | None
     isotope, symbol, chirality, hydrogens, charge = match.groups("")
     charge = _SIGN_CHARGE[charge] if charge in _SIGN_CHARGE else int(charge)
     count = int(hydrogens[1:] or 1) if hydrogens else 0
-    return (ATOMIC_NUMBER[symbol.capitalize()], charge, int(isotope or 0)), count, symbol.islower(), _CLOCKWISE.get(chirality)
+    atom = (ATOMIC_NUMBER[symbol.capitalize()], charge, int(isotope or 0))
+    return atom, count, symbol.islower(), _CLOCKWISE.get(chirality)
 
 
 def read_smiles(text: str) -> Molecule:
@@ -107,7 +108,9 @@ def read_smiles(text: str) -> Molecule:
             raise MoleculeError("syntax")
     if atom_due or symbol or branches or open_rings:
         raise MoleculeError("syntax")
-    return assemble(atoms, hydrogens, bonds, aromatic, _centre_marks(centres) + _double_bond_marks(bonds, upward))
+    molecule = assemble(atoms, hydrogens, bonds, aromatic, _centre_marks(centres) + _double_bond_marks(bonds, upward))
+    molecule.text = text
+    return molecule
 
 
 def _centre_marks(centres: dict[int, StereoMark]) -> list[StereoMark]:
@@ -160,7 +163,9 @@ def read_sdf_record(lines: list[str]) -> Molecule:
         raise MoleculeError("empty")
     try:
         atoms = [
-            (HYDROGEN, charge, _HYDROGEN_ISOTOPE[symbol]) if symbol in _HYDROGEN_ISOTOPE else (ATOMIC_NUMBER[symbol], charge, mass)
+            (HYDROGEN, charge, _HYDROGEN_ISOTOPE[symbol])
+            if symbol in _HYDROGEN_ISOTOPE
+            else (ATOMIC_NUMBER[symbol], charge, mass)
             for symbol, charge, mass in atom_rows.values()
         ]
         return assemble(atoms, [None] * len(atoms), bonds, aromatic)
@@ -178,7 +183,8 @@ def _v2000_table(counts: str, lines: list[str]) -> tuple[dict, list]:
     bonds = [(int(line[:3]), int(line[3:6]), int(line[6:9])) for line in lines[atom_count:][:bond_count]]
     if (len(atoms), len(bonds)) != (atom_count, bond_count):
         raise ValueError("table is cut short")
-    properties = [line.split()[1:] for line in lines[atom_count + bond_count :] if line.startswith(("M  CHG", "M  ISO"))]
+    property_lines = lines[atom_count + bond_count :]
+    properties = [line.split()[1:] for line in property_lines if line.startswith(("M  CHG", "M  ISO"))]
     if any(fields[0] == "CHG" for fields in properties):
         for atom in atoms.values():
             atom[1] = 0

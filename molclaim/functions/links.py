@@ -37,7 +37,8 @@ def search_url(query: Column, site: str = DEFAULT_SITE) -> Column:
 
 
 def download_url(query: Column, site: str = DEFAULT_SITE) -> Column:
-    return F.concat(F.lit(f"{site}/xhr/query?url="), replace_each(query, DOWNLOAD_ESCAPES), F.lit("&exp=&download=true"))
+    escaped = replace_each(query, DOWNLOAD_ESCAPES)
+    return F.concat(F.lit(f"{site}/xhr/query?url="), escaped, F.lit("&exp=&download=true"))
 
 
 def page_url(patent_num: Column | str, site: str = DEFAULT_SITE) -> Column:

@@ -34,14 +34,18 @@ def iso_day(text: Column) -> Column:
 
 def compact_day(text: Column | str) -> Column:
     """A real day written yyyyMMdd; null for anything else."""
-    return F.when(is_whole_match(text, "[0-9]{8}"), F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3").try_cast("date"))
+    with_hyphens = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
+    return F.when(is_whole_match(text, "[0-9]{8}"), with_hyphens.try_cast("date"))
 
 
 def natural_order(name: Column | str) -> Column:
     """A sort key that compares numbers as numbers, so that x_2 precedes x_10; ties go by the plain name."""
+
+    def padded(run: Column) -> Column:
+        return F.when(is_whole_match(run, "[0-9]{1,19}"), F.lpad(run, 20, "0")).otherwise(run)
+
     runs = F.regexp_extract_all(name, F.lit("[0-9]+|[^0-9]+"), 0)
-    padded = F.transform(runs, lambda run: F.when(is_whole_match(run, "[0-9]{1,19}"), F.lpad(run, 20, "0")).otherwise(run))
-    return F.array(F.array_join(padded, ""), name)
+    return F.array(F.array_join(F.transform(runs, padded), ""), name)
 
 
 def replace_each(text: Column, replacements: dict[str, str]) -> Column:

@@ -1,7 +1,7 @@
 """Training, saving and applying the learned models.
 
-Each job publishes its results as tables, with the saved Spark ML model in the folder that the note
-``model`` names. Supervised jobs also publish ``quality``: one ``measure`` on the held-out rows, for the
+Each job publishes its results as tables, with the saved Spark ML model at the location
+``model``. Supervised jobs also publish ``quality``: one ``measure`` on the held-out rows, for the
 ``model`` and for a simple ``baseline``.
 """
 
@@ -12,21 +12,24 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
+from molclaim.model import Warehouse
 from molclaim.operators.analogues import fingerprints
 from molclaim.operators.examples import claim_examples, patent_examples
 from molclaim.operators.pages import with_patent_status
 from molclaim.operators.twins import group_twins
-from molclaim.sources.scratch import materialize, materialize_measured
+from molclaim.runtime.scratch import materialize, materialize_observing
+from molclaim.runtime.sized import Sized
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
-from molclaim.sources.warehouse import Warehouse
 
 _SEED = 1
+_PATENT = ("patent_id", "patent_num", "pub_date")
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
 _TRAINING_ROWS_PER_TASK = 200_000
 
@@ -42,15 +45,14 @@ def _add_predictions(draft: Draft, examples: DataFrame, keys: Sequence[str], dep
     A regression forest on labels of 0 and 1 estimates a probability. All labels are whole numbers, so
     its sums are exact in any order. Without training rows the ``prediction`` is null.
     """
-    examples, training_rows = materialize_measured(examples, F.expr(f"count_if({_IS_TRAINING})"))
+    examples, (training_rows,) = materialize_observing(examples, f"count_if({_IS_TRAINING})")
     examples = examples.withColumn("features", array_to_vector("features"))
     predicted = examples.withColumn("prediction", F.lit(None).cast("double"))
     if training_rows:
         forest = RandomForestRegressor(
             numTrees=12, maxDepth=depth, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=_SEED
         )
-        draft.notes["model"] = draft.new_path("model")
-        path = draft.folder / draft.notes["model"]
+        path = draft.add_location("model")
         forest.fit(_fixed_layout(examples.where(_IS_TRAINING), training_rows, keys)).save(path)
         predicted = RandomForestRegressionModel.load(path).transform(examples)
     draft.add("predictions", predicted.drop("features"))
@@ -61,7 +63,7 @@ def _add_error(draft: Draft, measure: str, error: str, baseline: str) -> None:
     """Write the mean ``error`` of the model, and of always giving the ``baseline`` aggregate of the training labels."""
     predictions = draft.table("predictions")
     constant = predictions.where(_IS_TRAINING).selectExpr(baseline).scalar()
-    tested = predictions.where("held_out").select("label", F.col("prediction").alias("model"), constant.alias("baseline"))
+    tested = predictions.where("held_out").withColumns({"model": F.col("prediction"), "baseline": constant})
     errors = (f"avg({error.format(f'{name} - label')}) AS {name}" for name in ("model", "baseline"))
     draft.add("quality", tested.selectExpr(f"'{measure}' AS measure", "count(label) AS examples", *errors))
 
@@ -69,7 +71,7 @@ def _add_error(draft: Draft, measure: str, error: str, baseline: str) -> None:
 def learn_in_force(warehouse: Warehouse, fetches: DataFrame, out_dir: str) -> Snapshot:
     """Learn from the warehouse alone how likely each patent is to be in force; pages give only the labels."""
     draft = open_snapshot(fetches.sparkSession, out_dir).draft(empty=True)
-    patents = with_patent_status(warehouse.patents, fetches).select("patent_id", "patent_num", "pub_date", "in_force")
+    patents = with_patent_status(warehouse.patents, fetches).select(*_PATENT, "in_force")
     _add_predictions(draft, patent_examples(patents, warehouse.mentions, "in_force"), ["patent_id"], depth=5)
     _add_error(draft, "mean squared error", "pow({}, 2)", "avg(label)")
     return draft.publish()
@@ -78,7 +80,7 @@ def learn_in_force(warehouse: Warehouse, fetches: DataFrame, out_dir: str) -> Sn
 def learn_expiry(warehouse: Warehouse, fetches: DataFrame, out_dir: str) -> Snapshot:
     """Learn from the warehouse alone the days from publication to expiry; pages give only the labels."""
     draft = open_snapshot(fetches.sparkSession, out_dir).draft(empty=True)
-    patents = with_patent_status(warehouse.patents, fetches).select("patent_id", "patent_num", "pub_date", "expiry_date")
+    patents = with_patent_status(warehouse.patents, fetches).select(*_PATENT, "expiry_date")
     examples = patent_examples(patents, warehouse.mentions, "datediff(expiry_date, date(pub_date))")
     _add_predictions(draft, examples, ["patent_id"], depth=3)
     _add_error(draft, "mean absolute error in days", "abs({})", "median(label)")
@@ -88,8 +90,9 @@ def learn_expiry(warehouse: Warehouse, fetches: DataFrame, out_dir: str) -> Snap
 def learn_claims(warehouse: Warehouse, held_out_from: date, out_dir: str) -> Snapshot:
     """Learn from the patents before a day which disclosed compounds are also claimed, and test on the later ones."""
     draft = open_snapshot(warehouse.mentions.sparkSession, out_dir).draft(empty=True)
-    predictions = _add_predictions(draft, claim_examples(warehouse, held_out_from), ["compound_id", "patent_id"], depth=7)
-    tested = predictions.where("held_out").selectExpr("label", "round(prediction, 4) AS model", "total_freq AS baseline")
+    examples = claim_examples(warehouse, held_out_from)
+    held_out = _add_predictions(draft, examples, ["compound_id", "patent_id"], depth=7).where("held_out")
+    tested = held_out.selectExpr("label", "round(prediction, 4) AS model", "total_freq AS baseline")
     draft.add("quality", area_under_roc(tested, ["model", "baseline"]))
     return draft.publish()
 
@@ -115,24 +118,37 @@ def map_chemical_space(compounds: DataFrame, out_dir: str, regions: int = 20) ->
     """
     draft = open_snapshot(compounds.sparkSession, out_dir).draft(empty=True)
     twins = group_twins(fingerprints(compounds), "compound_id")
-    count = twins.groups.count()
-    placed = twins.groups.withColumn("prediction", F.lit(0))
-    if count > 1:
-        ones = f"transform(sequence(0, {FINGERPRINT_BITS - 1}), i -> double(getbit(fingerprint[i >> 6], i & 63)))"
-        points = _fixed_layout(twins.groups, count, ["twin_id"]).withColumn("features", array_to_vector(F.expr(ones)))
-        placed = KMeans(k=regions, weightCol="twins", maxIter=10, seed=_SEED).fit(points).transform(points)
-    placed = materialize(placed.select("twin_id", "twins", "bit_count", "bits", "prediction"))
-
-    sizes = placed.groupBy("prediction").agg(F.expr("min(twin_id) AS region_id"), F.expr("sum(twins) AS compounds"))
-    setters = placed.selectExpr("prediction", "twins", "explode(bits) AS bit").groupBy("prediction", "bit").sum("twins")
-    setters = setters.groupBy("prediction").agg(F.expr("map_from_entries(collect_list((int(bit), `sum(twins)`))) AS setters"))
-    mean = f"transform(sequence(0, {FINGERPRINT_BITS - 1}), bit -> nvl(setters[bit], 0) / compounds) AS mean_fingerprint"
-    squared_length = "aggregate(mean_fingerprint, 0D, (total, x) -> total + x * x) AS squared_length"
-    draft.add("regions", sizes.join(setters, "prediction").selectExpr(*sizes.columns, mean).selectExpr("*", squared_length))
+    placed = materialize(_k_means(twins.groups, regions).select("twin_id", "twins", "bit_count", "bits", "region"))
+
+    sizes = placed.groupBy("region").agg(F.expr("min(twin_id) AS region_id"), F.expr("sum(twins) AS compounds"))
+    setters = (
+        placed.selectExpr("region", "twins", "explode(bits) AS bit")
+        .groupBy("region", "bit")
+        .agg(F.expr("sum(twins) AS setters"))
+        .groupBy("region")
+        .agg(F.expr("map_from_entries(collect_list((int(bit), setters))) AS setters"))
+    )
+    mean = f"transform(sequence(0, {FINGERPRINT_BITS - 1}), bit -> nvl(setters[bit], 0) / compounds)"
+    means = sizes.join(setters, "region").selectExpr(*sizes.columns, f"{mean} AS mean_fingerprint")
+    squared_length = "aggregate(mean_fingerprint, 0D, (total, x) -> total + x * x)"
+    draft.add("regions", means.withColumn("squared_length", F.expr(squared_length)))
 
     overlap = "aggregate(bits, 0D, (total, bit) -> total + mean_fingerprint[int(bit)])"
-    distances = placed.join(F.broadcast(draft.table("regions")), "prediction").selectExpr(
+    # The broadcast has one row per region.
+    distances = placed.join(F.broadcast(draft.table("regions")), "region").selectExpr(
         "twin_id", "bit_count", "region_id", f"greatest(bit_count - 2 * {overlap} + squared_length, 0) AS distance"
     )
     draft.add("members", twins.members.join(distances, "twin_id").drop("twin_id"))
     return draft.publish()
+
+
+def _k_means(groups: Sized, regions: int) -> DataFrame:
+    """Add the ``region`` of each distinct fingerprint. The vectors are sparse: only a few bits in 1024 are set."""
+    if groups.count < 2:
+        return groups.rows.withColumn("region", F.lit(0))
+    bit_names = [str(bit) for bit in range(FINGERPRINT_BITS)]
+    vectorizer = CountVectorizerModel.from_vocabulary(bit_names, inputCol="bit_names", outputCol="features")
+    in_order = _fixed_layout(groups.rows, groups.count, ["twin_id"])
+    points = vectorizer.transform(in_order.withColumn("bit_names", F.col("bits").cast("array<string>")))
+    k_means = KMeans(k=regions, weightCol="twins", predictionCol="region", maxIter=10, seed=_SEED)
+    return k_means.fit(points).transform(points)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molclaim.runtime.folders import Folder
 from molclaim.sources.feed_files import number_lines, scan_feed_text, shard_name, write_feed_text
-from molclaim.sources.folders import Folder
 
 SHARD_LINES = 25_000_000
 _SIZE_NOTE = "_shard_lines"

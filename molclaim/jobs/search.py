@@ -7,34 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.operators.molecules import SEARCH_INDEX
+from molclaim.model import Warehouse
 from molclaim.operators.reports import expiry_report, hit_patents
-from molclaim.operators.requests import OPTIONS, Requests, check_options, prepare_requests
-from molclaim.operators.search import CompoundIndex, search
-from molclaim.session import side_by_side
-from molclaim.sources.folders import Folder
+from molclaim.operators.requests import MODES, OPTIONS, Requests, check_options, prepare_requests, properties_for
+from molclaim.operators.search import search, with_index
+from molclaim.runtime.folders import Folder
+from molclaim.runtime.session import side_by_side
 from molclaim.sources.json_reports import write_json_documents, write_json_lines
 from molclaim.sources.molecule_files import molecule_extension, read_molecule_files
 from molclaim.sources.named_files import escape_name
-from molclaim.sources.scratch import materialize_counted
 from molclaim.sources.snapshots import Snapshot, open_snapshot
-from molclaim.sources.warehouse import Warehouse
 
-REPORTED_PROPERTIES = ("canonical_smiles", *SEARCH_INDEX)
+REPORTED_PROPERTIES = ("canonical_smiles", *properties_for())
 _LONGEST_REPORT_STEM = 60
 
 
 def prepare_search(
-    requests: DataFrame, warehouse: Warehouse, properties: Sequence[str] = SEARCH_INDEX
+    requests: DataFrame, warehouse: Warehouse, modes: Sequence[str] = MODES, *, for_report: bool = False
 ) -> tuple[Requests, Warehouse]:
-    """Check the requests and, at the same time, index the compounds if they are not indexed yet."""
-    indexed = [name for name in properties if name in SEARCH_INDEX]
-    prepared, index = side_by_side(
+    """Check the requests and, at the same time, index the compounds for the given modes if they are not yet."""
+    prepared, compounds = side_by_side(
         requests.sparkSession,
-        lambda: prepare_requests(requests, properties),
-        lambda: CompoundIndex(warehouse.compounds, indexed),
+        lambda: prepare_requests(requests, REPORTED_PROPERTIES if for_report else properties_for(modes)),
+        lambda: with_index(warehouse.compounds, modes),
     )
-    return prepared, warehouse._replace(compounds=index.table)
+    return prepared, warehouse.with_tables(compounds=compounds)
 
 
 def report_on_requests(
@@ -42,7 +39,7 @@ def report_on_requests(
 ) -> Snapshot:
     """Search for a table of requests. Publishes ``report``, ``rejected_requests`` and, if asked, JSON lines."""
     spark = requests.sparkSession
-    prepared, warehouse = prepare_search(requests, warehouse, REPORTED_PROPERTIES)
+    prepared, warehouse = prepare_search(requests, warehouse, for_report=True)
     draft = open_snapshot(spark, out_dir).draft(empty=True)
     side_by_side(
         spark,
@@ -81,21 +78,22 @@ def report_on_runs(runs: DataFrame, path: str, warehouse: Warehouse, fetches: Da
     def read_requests() -> Requests:
         records = read_molecule_files(spark, path, *REPORTED_PROPERTIES)
         records = records.join(accepted.select("file_name", "run_id", *OPTIONS), "file_name")
-        return Requests(*materialize_counted(records.withColumn("request_id", F.struct("run_id", "record_no"))))
+        return Requests.write(records.withColumn("request_id", F.struct("run_id", "record_no")))
 
     def write_report() -> None:
-        report = expiry_report(hit_patents(search(requests, warehouse._replace(compounds=index.table)), fetches), requests)
+        hits = search(requests, warehouse.with_tables(compounds=compounds))
+        report = expiry_report(hit_patents(hits, fetches), requests)
         draft.add("report", report.selectExpr("request_id.*", "* EXCEPT (request_id)"))
         write_json_documents(draft.table("report").join(accepted.select("run_id", "report_name"), "run_id"), draft)
 
     draft = open_snapshot(spark, out_dir).draft(empty=True)
-    requests, index, _ = side_by_side(
+    requests, compounds, _ = side_by_side(
         spark,
         read_requests,
-        lambda: CompoundIndex(warehouse.compounds),
+        lambda: with_index(warehouse.compounds),
         lambda: draft.add("refused_runs", runs.where("reason IS NOT NULL").select("run_id", "infile", "reason")),
     )
-    dropped = requests.table.where("error IS NOT NULL").select("run_id", "record_no", "mol_name", "smiles", "error")
+    dropped = requests.rows.where("error IS NOT NULL").select("run_id", "record_no", "mol_name", "smiles", "error")
     side_by_side(spark, write_report, lambda: draft.add("dropped_molecules", dropped))
     return draft.publish()
 
@@ -131,9 +129,8 @@ def search_file(
     if option_error:
         raise ValueError(f"unacceptable {option_error}")
     named = run.withColumn("report_name", F.concat(_report_stem(), F.lit(".json")))
-    snapshot = report_on_runs(named, infile, warehouse, fetches, out_dir)
-    written = snapshot.folder.find(f"{snapshot.notes['reports']}/*.json")
-    return snapshot.folder / written[0] if written else None
+    reports = Folder(spark, report_on_runs(named, infile, warehouse, fetches, out_dir).location("reports"))
+    return next((reports / name for name in reports.find("*.json")), None)
 
 
 def _report_stem() -> Column:

@@ -10,7 +10,7 @@ from molclaim.jobs.load import load_feed
 from molclaim.jobs.search import report_on_requests
 from molclaim.operators.molecules import COMMON_SALTS
 from molclaim.sources.snapshots import Snapshot
-from molclaim.sources.warehouse import Warehouse
+from molclaim.sources.warehouse import warehouse_of
 
 
 def run_workflow(
@@ -20,5 +20,5 @@ def run_workflow(
 
     The warehouse knows the files it holds, so a run that resumes after a stop does not load them again.
     """
-    warehouse = Warehouse.of(load_feed(requests.sparkSession, feed_dir, f"{work_dir}/warehouse", salts))
+    warehouse = warehouse_of(load_feed(requests.sparkSession, feed_dir, f"{work_dir}/warehouse", salts))
     return report_on_requests(requests, warehouse, fetches, f"{work_dir}/report", with_json=True)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.functions.chemistry.molecule import AROMATIC
+from molclaim.model import Warehouse, claims
 from molclaim.operators.molecules import describe, describe_valid
 from molclaim.operators.skew import as_lookup
 from molclaim.operators.substructure import keep_containing
-from molclaim.sources.scratch import materialize, materialize_counted
-from molclaim.sources.warehouse import Warehouse, claims
+from molclaim.runtime.scratch import materialize, materialize_observing
+from molclaim.runtime.sized import Sized
 
 _BOND_TYPES = {"aromatic": AROMATIC, "single": 1, "double": 2, "triple": 3}
 
@@ -23,14 +24,14 @@ def desalt(rows: DataFrame, salts: Sequence[str]) -> DataFrame:
 
     Every listed fragment goes, even if nothing is left; every other one stays, and keeps its charge.
     """
-    described = describe(rows, "fragments", "atom_count", "canonical_smiles", salts=salts)
+    described = describe(rows, "fragments", "atom_count", "plain_smiles", salts=salts)
     return described.where("error IS NULL").selectExpr(
         *rows.columns,
         "salts_removed AS removed",
         "fragments AS kept",
         "atom_count",
         "fragments = 0 AS all_salt",
-        "nullif(canonical_smiles, '') AS parent_smiles",
+        "nullif(plain_smiles, '') AS parent_smiles",
     )
 
 
@@ -51,7 +52,7 @@ def group_structures(compounds: DataFrame) -> DataFrame:
         F.expr("count(*) AS structure_size"),
         F.expr("min(flat_smiles) AS exact_key"),
     )
-    return keyed.join(materialize(structures), "structure_key").select("compound_id", *structures.columns[1:])
+    return keyed.join(as_lookup(structures), "structure_key").select("compound_id", *structures.columns[1:])
 
 
 def group_isomers(compounds: DataFrame) -> DataFrame:
@@ -59,9 +60,13 @@ def group_isomers(compounds: DataFrame) -> DataFrame:
     keyed = materialize(describe_valid(compounds, "structure_key", "canonical_smiles").drop("smiles"))
     isomer = ["structure_key", "canonical_smiles"]
     isomers = materialize(keyed.groupBy(*isomer).agg(F.expr("min(compound_id) AS isomer_id")))
-    structures = isomers.groupBy("structure_key").agg(F.expr("min(isomer_id) AS structure_id"), F.expr("count(*) AS isomers"))
+    structures = isomers.groupBy("structure_key").agg(
+        F.expr("min(isomer_id) AS structure_id"), F.expr("count(*) AS isomers")
+    )
     grouped = keyed.join(isomers, isomer).join(as_lookup(structures), "structure_key")
-    return grouped.selectExpr("compound_id", "isomer_id", "structure_id", "isomers", "canonical_smiles AS isomeric_smiles")
+    return grouped.selectExpr(
+        "compound_id", "isomer_id", "structure_id", "isomers", "canonical_smiles AS isomeric_smiles"
+    )
 
 
 def with_repeats(records: DataFrame) -> DataFrame:
@@ -74,7 +79,8 @@ def with_repeats(records: DataFrame) -> DataFrame:
 
 def bit_usage(compounds: DataFrame) -> DataFrame:
     """Per fingerprint bit, used or not, the compounds that set it and the atom environments that collide in it."""
-    coded, total = materialize_counted(describe_valid(compounds, "codes", "bits").select("codes", "bits"))
+    coded = describe_valid(compounds, "codes", "bits").select("codes", "bits")
+    coded, (total,) = materialize_observing(coded, "count(*)")
     setters = coded.selectExpr("explode(bits) AS bit_no").groupBy("bit_no").agg(F.expr("count(*) AS compounds"))
     collisions = (
         coded.selectExpr("explode(codes) AS code")
@@ -89,11 +95,13 @@ def bit_usage(compounds: DataFrame) -> DataFrame:
 
 
 def scaffolds(warehouse: Warehouse) -> DataFrame:
-    """Per ring framework (Bemis and Murcko 1996) its compounds, and the number and dates of the patents that claim them."""
+    """Per ring framework (Bemis and Murcko 1996) its compounds, and the patents that claim them with their dates."""
     described = describe_valid(warehouse.compounds.select("compound_id", "smiles"), "scaffold")
     members = materialize(described.where("scaffold IS NOT NULL").select("compound_id", "scaffold.*"))
     groups = members.groupBy("key").agg(
-        F.expr("min(compound_id) AS scaffold_id"), F.expr("min(atom_count) AS atom_count"), F.expr("count(*) AS compounds")
+        F.expr("min(compound_id) AS scaffold_id"),
+        F.expr("min(atom_count) AS atom_count"),
+        F.expr("count(*) AS compounds"),
     )
     claimed = (
         claims(warehouse.dated_mentions)
@@ -120,7 +128,7 @@ def common_cores(warehouse: Warehouse) -> DataFrame:
     compounds = materialize(describe_valid(compounds, "cores"))
     claimed = claimed.join(compounds, "compound_id")
     sizes = as_lookup(claimed.groupBy("patent_id").agg(F.expr("count(*) AS compounds")))
-    chosen = materialize(
+    chosen = Sized.write(
         claimed.selectExpr("patent_id", "inline(cores)")
         .groupBy("patent_id", "core_smiles", "core_atoms")
         .agg(F.expr("count(*) AS votes"))
@@ -131,8 +139,15 @@ def common_cores(warehouse: Warehouse) -> DataFrame:
         .select("patent_id", "compounds", "best.*")
     )
     # A compound may contain the core without having proposed it, say as part of a larger ring system.
-    others = claimed.join(chosen, "patent_id").where("NOT array_contains(cores.core_smiles, core_smiles)")
-    further = keep_containing(others.selectExpr("patent_id", "smiles", "core_smiles AS fragment")).groupBy("patent_id").count()
-    return chosen.join(further, "patent_id", "left").selectExpr(
-        "patent_id", "core_smiles", "core_atoms", "compounds", "votes + nvl(count, 0) AS covered", "covered / compounds AS share"
+    others = claimed.join(chosen.select("patent_id", fragment="core_smiles").for_join(), "patent_id")
+    others = others.where("NOT array_contains(cores.core_smiles, fragment)")
+    containing = keep_containing(others.select("compound_id", "smiles", "fragment").distinct(), chosen.count)
+    further = others.join(containing, ["compound_id", "fragment"], "left_semi").groupBy("patent_id").count()
+    return chosen.rows.join(further, "patent_id", "left").selectExpr(
+        "patent_id",
+        "core_smiles",
+        "core_atoms",
+        "compounds",
+        "votes + nvl(count, 0) AS covered",
+        "covered / compounds AS share",
     )

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molclaim.operators.molecules import EXACT_INDEX, SUBSTRUCTURE_INDEX, describe_valid
+from molclaim.model import CLAIMS, Warehouse, claims
+from molclaim.operators.molecules import EXACT_INDEX, SUBSTRUCTURE_INDEX, describe_valid, with_properties
 from molclaim.operators.ordering import with_running_sums
-from molclaim.operators.search import CompoundIndex
 from molclaim.operators.skew import as_lookup, join_many
-from molclaim.operators.substructure import substructure_matches
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize, materialize_counted
-from molclaim.sources.warehouse import CLAIMS, Warehouse, claims
+from molclaim.operators.substructure import count_paths, substructure_matches
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 
-_SECTION_COLUMNS = {1: "in_description", 2: "in_claims", 3: "in_abstract", 4: "in_title", 5: "in_image", 6: "in_attachment"}
+_SECTION_COLUMNS = {
+    1: "in_description",
+    2: "in_claims",
+    3: "in_abstract",
+    4: "in_title",
+    5: "in_image",
+    6: "in_attachment",
+}
 
 
 def first_disclosures(warehouse: Warehouse) -> DataFrame:
@@ -80,8 +87,9 @@ def characteristic_compounds(mentions: DataFrame, places: int = 3) -> DataFrame:
         pairs.where("in_claims > 0")
         .join(spread, "compound_id")
         .withColumn("score", F.col("total_freq") * F.ln(all_patents / F.col("patents")))
-        .select("patent_id", F.row_number().over(best_first).alias("rank_no"), "compound_id", "total_freq", "patents", "score")
+        .withColumn("rank_no", F.row_number().over(best_first))
         .where(f"rank_no <= {places}")
+        .select("patent_id", "rank_no", "compound_id", "total_freq", "patents", "score")
     )
 
 
@@ -90,9 +98,11 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
 
     Claims are not paired with earlier patents: those are counted per structure and day, and summed up.
     """
-    structures = CompoundIndex(warehouse.compounds, EXACT_INDEX).table.select("compound_id", "structure_key").dropna()
+    structures = with_properties(warehouse.compounds, EXACT_INDEX).select("compound_id", "structure_key").dropna()
     mentions, day = warehouse.dated_mentions.join(structures, "compound_id"), ["structure_key", "pub_date"]
-    days = mentions.groupBy(*day).agg(F.expr("count(DISTINCT patent_id) AS patents"), F.expr("min(patent_num) AS smallest"))
+    days = mentions.groupBy(*day).agg(
+        F.expr("count(DISTINCT patent_id) AS patents"), F.expr("min(patent_num) AS smallest")
+    )
     days = with_running_sums(days, {"so_far": F.col("patents")}, ["structure_key"], ["pub_date"])
     firsts = as_lookup(days.groupBy("structure_key").agg(F.expr("min(struct(pub_date, smallest)) AS first")))
     return (
@@ -109,21 +119,21 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def prepare_watchlist(watchlist: DataFrame) -> DataFrame:
+def prepare_watchlist(watchlist: DataFrame) -> Sized:
     """The valid fragments of a watchlist, ready for a substructure search."""
-    return materialize(describe_valid(watchlist.select("watch_id", "smiles"), *SUBSTRUCTURE_INDEX))
+    return Sized.write(describe_valid(watchlist.select("watch_id", "smiles"), *SUBSTRUCTURE_INDEX))
 
 
 def fragment_trends(watchlist: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Per watched fragment and year, the patents that claim compounds containing it, and those compounds."""
-    fragments, index = side_by_side(
+    fragments, compounds = side_by_side(
         watchlist.sparkSession,
         lambda: prepare_watchlist(watchlist),
-        lambda: CompoundIndex(warehouse.compounds, SUBSTRUCTURE_INDEX),
+        lambda: with_properties(warehouse.compounds, SUBSTRUCTURE_INDEX),
     )
-    matches, count = materialize_counted(substructure_matches(fragments, "watch_id", index.table))
+    matches = Sized.write(substructure_matches(fragments, compounds, count_paths(compounds)))
     year, group = F.expr("year(pub_date) AS pub_year"), ["watch_id", "pub_year"]
-    hits = join_many(claims(warehouse.mentions).select("compound_id", "patent_id"), matches, ["compound_id"], count)
+    hits = join_many(claims(warehouse.mentions).select("compound_id", "patent_id"), matches, ["compound_id"])
     hits = hits.join(warehouse.patents.select("patent_id", year), "patent_id")
     counts = hits.groupBy(*group).agg(
         F.expr("count(DISTINCT patent_id) AS patents"), F.expr("count(DISTINCT compound_id) AS compounds")

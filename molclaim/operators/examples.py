@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molclaim.model import CLAIMS, FIELD_NAMES, Warehouse
 from molclaim.operators.skew import as_lookup
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize
-from molclaim.sources.warehouse import CLAIMS, FIELD_NAMES, Warehouse
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
 
 _FOLDS = 5
 
@@ -31,9 +31,11 @@ def patent_examples(patents: DataFrame, mentions: DataFrame, label: str) -> Data
         *(F.expr(f"count_if(field_code = {code}) AS in_section_{code}") for code in FIELD_NAMES),
     )
     kind = "regexp_extract(patent_num, '([A-Z][0-9]?)$')"
-    features = _features("unix_date(date(pub_date))", f"ascii({kind})", f"ascii(substr({kind}, 2))", *counts.columns[1:])
+    day, kind_letter, kind_digit = "unix_date(date(pub_date))", f"ascii({kind})", f"ascii(substr({kind}, 2))"
+    features = _features(day, kind_letter, kind_digit, *counts.columns[1:])
     held_out = F.expr(f"crc32(encode(patent_num, 'UTF-8')) % {_FOLDS} = 0 AS held_out")
-    return patents.join(counts, "patent_id", "left").select(*patents.columns, F.expr(f"double({label}) AS label"), held_out, features)
+    counted = patents.join(counts, "patent_id", "left")
+    return counted.select(*patents.columns, F.expr(f"double({label}) AS label"), held_out, features)
 
 
 def claim_examples(warehouse: Warehouse, held_out_from: date) -> DataFrame:
@@ -69,7 +71,7 @@ def claim_examples(warehouse: Warehouse, held_out_from: date) -> DataFrame:
         F.expr(f"{outside_each_fold('1')} AS times_seen"),
     )
     per_patent, per_compound = side_by_side(
-        pairs.sparkSession, lambda: as_lookup(per_patent), lambda: as_lookup(per_compound, row_bytes=200)
+        pairs.sparkSession, lambda: as_lookup(per_patent), lambda: as_lookup(per_compound)
     )
     features = _features(
         *sections,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import NON_SPACE, is_whole_match, iso_day
-from molclaim.sources.tables import FEED_FIELDS
+from molclaim.model import FEED_FIELDS
 
 COMPOUND_PREFIX = "SCHEMBL"
 HOME_OFFICE = "US"

@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from molclaim.model import CLAIMS
 from molclaim.operators.feed import HOME_OFFICE, line_outcome
 from molclaim.operators.molecules import describe
 from molclaim.operators.skew import as_lookup
 from molclaim.operators.staging import MENTION_KEY, StagedFeed, first_in_file
-from molclaim.sources.scratch import materialize
-from molclaim.sources.warehouse import CLAIMS
+from molclaim.runtime.scratch import materialize
 
 
 def file_ledger(raw_lines: DataFrame, staged: StagedFeed) -> DataFrame:
@@ -30,7 +30,7 @@ def file_ledger(raw_lines: DataFrame, staged: StagedFeed) -> DataFrame:
         ),
         per_file(staged.first_smiles, compounds="count(*)"),
         per_file(
-            staged.rejected,
+            staged.rejected.rows,
             invalid_compounds="count_if(reason != 'all_salt')",
             salt_compounds="count_if(reason = 'all_salt')",
         ),
@@ -110,7 +110,8 @@ def coverage_by_office(lines: DataFrame, home: str = HOME_OFFICE) -> DataFrame:
     """Per office and year its patents and compounds, and the claimed compounds that the home office never claims."""
     group = ["office", "pub_year"]
     lines = lines.selectExpr("*", "left(patent_num, 2) AS office", "year(pub_date) AS pub_year")
-    compounds = materialize(lines.groupBy(*group, "compound_id").agg(F.expr(f"any(field_code = {CLAIMS}) AS is_claimed")))
+    is_claimed = F.expr(f"any(field_code = {CLAIMS}) AS is_claimed")
+    compounds = materialize(lines.groupBy(*group, "compound_id").agg(is_claimed))
     at_home = compounds.where(F.col("is_claimed") & (F.col("office") == home)).selectExpr("compound_id", "1 AS at_home")
     compound_counts = (
         compounds.join(at_home.distinct(), "compound_id", "left")

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.operators.skew import broadcast_if_small
-from molclaim.session import TASK_ROWS, TILE_ROWS
-from molclaim.sources.scratch import materialize, materialize_counted, materialize_measured, ship_package
-from molclaim.sources.tables import empty_table
+from molclaim.runtime.scratch import materialize, materialize_observing
+from molclaim.runtime.session import TASK_ROWS, TILE_ROWS, empty_table, task_count
+from molclaim.runtime.shipping import ship_package
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ship_package(spark)
-    edges, count = materialize_counted(edges.select("a", "b"))
+    edges, (count,) = materialize_observing(edges.select("a", "b"), "count(*)")
     levels = []
     while count:
         tasks = math.ceil(count / TASK_ROWS.of(spark))
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         moved = edges.join(levels[-1].toDF("a", "new_a"), "a").join(levels[-1].toDF("b", "new_b"), "b")
         moved = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, count = materialize_counted(moved.where("a < b").distinct())
+        edges, (count,) = materialize_observing(moved.where("a < b").distinct(), "count(*)")
     components = levels.pop() if levels else empty_table(spark, "node bigint, component bigint")
     for level in reversed(levels):
         followed = level.join(components.toDF("component", "final"), "component", "left")
@@ -76,7 +75,7 @@ def greedy_followers(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ship_package(spark)
-    edges, count = materialize_counted(edges.select("later", "earlier", "later_rank"))
+    edges, (count,) = materialize_observing(edges.select("later", "earlier", "later_rank"), "count(*)")
     followers = empty_table(spark, "node bigint")
     while count:
         tasks = math.ceil(count / TASK_ROWS.of(spark))
@@ -89,7 +88,7 @@ def greedy_followers(edges: DataFrame) -> DataFrame:
         if tasks == 1:
             break
         edges = edges.join(taken, "later", "left_anti").join(taken.toDF("earlier"), "earlier", "left_anti")
-        edges, count = materialize_counted(edges.select("later", "earlier", "later_rank"))
+        edges, (count,) = materialize_observing(edges.select("later", "earlier", "later_rank"), "count(*)")
     return followers
 
 
@@ -98,7 +97,11 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_centre: dict[int, bool] = {}
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for node, own_edges in groupby(rows, itemgetter(0)):
-        before = {is_centre.get(a) if is_blocked else is_centre.setdefault(a, True) for _, a, _, is_blocked in own_edges}
+        # None stands for a neighbour that another task, or a later pass, has to settle.
+        before = {
+            is_centre.get(earlier) if is_blocked else is_centre.setdefault(earlier, True)
+            for _, earlier, _, is_blocked in own_edges
+        }
         if True in before or None not in before:
             is_centre[node] = True not in before
     yield pa.record_batch({"earlier": pa.array(filter(is_centre.get, is_centre), pa.int64())})
@@ -111,33 +114,52 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     The sides are updated in turn and over-relaxed by the factor that is best for two sides (Young 1954),
     which takes a sixth of the passes of plain iteration. It stops once the residual proves every score
     to be within ``tolerance`` of the solution, relatively.
+
+    The edges are partitioned once and then stay in place; a pass shuffles only shares and their sums.
     """
-    slices = f"ceil(degree / {TILE_ROWS.of(edges.sparkSession)})"
+    spark = edges.sparkSession
     relaxation = 2 / (1 + math.sqrt(1 - damping**2))
-    edges = edges.toDF("a", "b")
-    directed = edges.selectExpr("0 AS side", "a AS node", "b AS target").union(edges.selectExpr("1", "b", "a"))
-    nodes, count = materialize_counted(directed.groupBy("side", "node").agg(F.expr("count(*) AS degree")))
     # A hub's edges are salted into slices, and its share is sent to each slice.
-    directed = directed.join(broadcast_if_small(nodes, count), ["side", "node"])
-    directed = materialize(directed.selectExpr("side", "node", f"pmod(xxhash64(target), {slices}) AS slice", "target"))
+    slices = f"ceil(degree / {TILE_ROWS.of(spark)})"
+    leaving = [edges.toDF("node", "target"), edges.toDF("target", "node")]
+    ends = leaving[0].selectExpr("0 AS side", "node").union(leaving[1].selectExpr("1 AS side", "node"))
+    nodes, (edge_ends,) = materialize_observing(
+        ends.groupBy("side", "node").agg(F.expr("count(*) AS degree")), "nvl(sum(degree), 0)"
+    )
+    tasks = min(task_count(spark), edge_ends // TILE_ROWS.of(spark) + 1)
+    placed = [
+        leaving[side]
+        .join(nodes.where(f"side = {side}"), "node")
+        .selectExpr("node", f"pmod(xxhash64(target), {slices}) AS slice", "target")
+        .repartition(tasks, "node", "slice")
+        .persist()
+        for side in (0, 1)
+    ]
 
     def updated(side: int, own: DataFrame, other: DataFrame) -> DataFrame:
+        """One side's nodes with their new ``share``, and the ``step`` that plain iteration would have taken."""
         shares = other.selectExpr("node", f"explode(sequence(0, {slices} - 1)) AS slice", "share")
-        sent = directed.where(f"side = {1 - side}").join(broadcast_if_small(shares, count), ["node", "slice"])
+        shares = shares.repartition(tasks, "node", "slice").hint("shuffle_hash")
+        sent = placed[1 - side].join(shares, ["node", "slice"])
         summed = (
-            own.selectExpr("node", "share", "0D AS received")
-            .union(sent.selectExpr("target", "0D", "share"))
+            own.selectExpr("node", "share AS old", "0D AS received")
+            .union(sent.selectExpr("target AS node", "0D AS old", "share AS received"))
+            .where("node IS NOT NULL")
             .groupBy("node")
-            .agg(F.expr("count(*) - 1 AS degree"), F.expr("sum(share) AS old"), F.expr("sum(received) AS received"))
+            .agg(F.expr("count(*) - 1 AS degree"), F.expr("sum(old) AS old"), F.expr("sum(received) AS received"))
         )
         step = f"({1 - damping}D + {damping}D * received) / degree - old AS step"
         return summed.selectExpr(f"{side} AS side", "node", "degree", step, f"old + {relaxation}D * step AS share")
 
-    residual = f"max(abs(step)) * {relaxation - 1 + damping * relaxation}D"
-    unproven = F.expr(f"nvl({residual} * {(1 + tolerance) / (1 - damping)}D > {tolerance}D * min(share), false)")
-    state, goes_on = nodes.selectExpr("*", f"{1 - damping}D / degree + 0.25D AS share"), True
-    while goes_on:
-        first, second = state.where("side = 0"), state.where("side = 1")
-        first = updated(0, first, second)
-        state, goes_on = materialize_measured(first.union(updated(1, second, first)), unproven)
-    return state.selectExpr("side", "node", "degree", "share * degree AS score")
+    state = nodes.selectExpr("*", f"{1 - damping}D / degree + 0.25D AS share")
+    try:
+        while True:
+            first = updated(0, state.where("side = 0"), state.where("side = 1"))
+            both = first.union(updated(1, state.where("side = 1"), first))
+            state, (step, least_share) = materialize_observing(both, "nvl(max(abs(step)), 0)", "nvl(min(share), 1)")
+            greatest_error = step * (relaxation - 1 + damping * relaxation) / (1 - damping)
+            if greatest_error * (1 + tolerance) <= tolerance * least_share:
+                return state.selectExpr("side", "node", "degree", "share * degree AS score")
+    finally:
+        for cached in placed:
+            cached.unpersist()

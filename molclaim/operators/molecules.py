@@ -5,9 +5,10 @@ Everything after it is joins and aggregations on those columns.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from molclaim.functions.chemistry.reading import read_sdf_record, read_smiles
 from molclaim.functions.chemistry.subgraphs import SaltList, cores, framework
 from molclaim.functions.chemistry.writing import write_smiles
 from molclaim.functions.text import WHITE_SPACE
-from molclaim.session import task_count
-from molclaim.sources.scratch import ship_package
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import task_count
+from molclaim.runtime.shipping import ship_package
 
 # The counter-ions, solvents and acids that a load strips unless it is given its own list.
 COMMON_SALTS = (
@@ -40,6 +42,11 @@ def _typed_bonds(molecule: Molecule) -> list[tuple[int, int, int]]:
     return [(a, b, kind) for a, types in enumerate(molecule.bond_types) for b, kind in types.items() if a < b]
 
 
+def _atom_census(molecule: Molecule) -> int:
+    """A cheap hash of the kinds of atoms and their numbers: equal for equal structures, and for few others."""
+    return sum(map(hash, zip(molecule.atoms, molecule.hydrogens, map(len, molecule.bonds)))) % (1 << 63)
+
+
 def _scaffold(molecule: Molecule) -> tuple[str, int] | None:
     atoms = framework(molecule)
     return (shape_key(molecule, atoms), len(atoms)) if atoms else None
@@ -55,7 +62,10 @@ _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
     "hydrogen_count": ("int", lambda m: sum(m.hydrogens)),
     "fragments": ("int", lambda m: len(m.fragments)),
     "bonds": ("array<struct<a: int, b: int, bond_type: int>>", _typed_bonds),
+    "atom_census": ("bigint", _atom_census),
     "structure_key": ("string", structure_key),
+    # The text as it was given, unless salts had to be taken out of it. Far cheaper than the canonical one.
+    "plain_smiles": ("string", lambda m: m.text or write_smiles(m)),
     "canonical_smiles": ("string", write_smiles),
     "flat_smiles": ("string", lambda m: write_smiles(m, stereo=False)),
     "kekule_smiles": ("string", lambda m: write_smiles(m, kekule=True)),
@@ -67,7 +77,7 @@ _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
     "bits": ("array<smallint>", lambda b: b.as_lists(b.morgan_bits, np.int16)),
     "bit_count": ("int", lambda b: b.as_lists(b.morgan_bits, np.int16).value_lengths()),
     "fingerprint": ("array<bigint>", lambda b: b.as_words(b.morgan_bits)),
-    "paths": ("array<int>", lambda b: b.as_lists(b.paths, np.int32)),
+    "paths": ("array<int>", lambda b: b.as_lists(b.indexed_paths, np.int32)),
     "screen": ("array<bigint>", lambda b: b.as_words(b.paths)),
 }
 
@@ -103,6 +113,12 @@ def describe_valid(rows: DataFrame, *properties: str) -> DataFrame:
     return describe(rows, *properties).where("error IS NULL").drop("error")
 
 
+def with_properties(compounds: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """The table itself if it has all the properties; else its valid rows with the missing ones, written out."""
+    missing = [name for name in properties if name not in compounds.columns]
+    return materialize(describe_valid(compounds, *missing)) if missing else compounds
+
+
 def salt_smiles(salt_list: DataFrame) -> list[str]:
     """A table of salts as the setting that ``describe`` takes. It goes to every task, so its size is checked."""
     salts = [row.smiles for row in salt_list.select("smiles").limit(MOST_SALTS + 1).collect()]
@@ -112,11 +128,15 @@ def salt_smiles(salt_list: DataFrame) -> list[str]:
 
 
 def _describe(
-    rows: DataFrame, column: str, read: Callable[[str], Molecule], properties: Sequence[str], salts: Sequence[str] | None
+    rows: DataFrame,
+    column: str,
+    read: Callable[[str], Molecule],
+    properties: Sequence[str],
+    salts: Sequence[str] | None,
 ) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
-    declared = ["error string", *["salts_removed int"] * (salts is not None)]
+    declared = ["error string"] if salts is None else ["error string", "salts_removed int"]
     declared += [f"{name} {(_PER_MOLECULE | _PER_BATCH)[name][0]}" for name in properties]
     added = StructType.fromDDL(", ".join(declared))
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
@@ -142,9 +162,21 @@ def _valid_molecules(texts: Sequence[str]) -> Iterator[Molecule]:
             yield molecule_of(text)
 
 
+@contextmanager
+def _garbage_collection_paused() -> Iterator[None]:
+    """Molecules are many small containers without cycles, and searching them for cycles takes a third of the time."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
+@_garbage_collection_paused()
 def _describe_texts(
     texts: list[str], read: Callable[[str], Molecule], salts: SaltList | None, types: dict[str, pa.DataType]
 ) -> pa.RecordBatch:
+    """One row per text, with the columns that ``types`` names."""
     per_molecule = {name: _PER_MOLECULE[name][1] for name in types if name in _PER_MOLECULE}
     molecules, described = [], []
     for text in texts:

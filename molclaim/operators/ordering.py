@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molclaim.session import TASK_ROWS, task_count
-from molclaim.sources.scratch import materialize, materialize_counted
+from molclaim.runtime.scratch import materialize, materialize_observing
+from molclaim.runtime.session import TASK_ROWS, task_count
 
 
 def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     """The rows with a ``slice_no`` that rises with the order, and whether there is more than one."""
     spark = rows.sparkSession
     task_rows = TASK_ROWS.of(spark)
-    rows, count = materialize_counted(rows)
+    rows, (count,) = materialize_observing(rows, "count(*)")
     if count <= task_rows or rows.groupBy(*keys).count().where(F.col("count") > task_rows).isEmpty():
         return rows.withColumn("slice_no", F.lit(0)), False
     ranges = rows.repartitionByRange(max(task_count(spark), math.ceil(count / task_rows)), *keys, *order)

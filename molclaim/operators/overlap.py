@@ -12,13 +12,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from molclaim.model import claims
 from molclaim.operators.graphs import connected_components
 from molclaim.operators.ordering import with_position
 from molclaim.operators.skew import as_lookup, join_many, tiled_join
 from molclaim.operators.twins import Twins, group_twins
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize, materialize_counted
-from molclaim.sources.warehouse import claims
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 
 MIN_SHARED_COMPOUNDS = 3
 MIN_JACCARD = Fraction(7, 10)
@@ -31,12 +32,12 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
     their other patents all lie in the tail that starts earlier, and are looked up one by one.
     """
     claimed = claims(mentions).select("compound_id", "patent_id")
-    (sizes, all_patents), frequent = side_by_side(
+    sizes, frequent = side_by_side(
         mentions.sparkSession,
-        lambda: materialize_counted(claimed.groupBy("patent_id").agg(F.expr("count(*) AS size"))),
+        lambda: Sized.write(claimed.groupBy("patent_id").agg(F.expr("count(*) AS size"))),
         lambda: as_lookup(claimed.groupBy("compound_id").count().where(f"count >= {min_patents}")),
     )
-    placed = claimed.join(frequent, "compound_id").join(sizes, "patent_id")
+    placed = claimed.join(frequent, "compound_id").join(sizes.for_join(), "patent_id")
     placed = materialize(placed.selectExpr("compound_id", "patent_id", "count", "struct(size, patent_id) AS place"))
     largest_first = Window.partitionBy("compound_id").orderBy(F.desc("place"))
     # The first of a compound's ``ends`` is its last patent before the tail.
@@ -48,7 +49,8 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
     )
     heads = placed.join(ends, "compound_id").where("place <= ends[0]")
     sides = (heads.selectExpr("patent_id", f"compound_id AS compound_{side}") for side in "ab")
-    pairs = tiled_join(*sides, ["patent_id"]).where("compound_a < compound_b").groupBy("compound_a", "compound_b").count()
+    together = tiled_join(*sides, ["patent_id"]).where("compound_a < compound_b")
+    pairs = together.groupBy("compound_a", "compound_b").count()
     for side in "ab":
         named = ends.toDF(f"compound_{side}", f"patents_{side}", f"ends_{side}")
         pairs = pairs.join(named, f"compound_{side}")
@@ -63,7 +65,8 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
         .groupBy(*pair)
         .agg(F.expr("count + count(place) AS patents"))
         .where(f"patents >= {min_patents}")
-        .selectExpr(*pair[:2], "patents", *pair[2:4], f"patents * {all_patents}D / (double(patents_a) * patents_b) AS lift")
+        .withColumn("lift", F.expr(f"patents * {sizes.count}D / (double(patents_a) * patents_b)"))
+        .select("compound_a", "compound_b", "patents", "patents_a", "patents_b", "lift")
     )
 
 
@@ -82,8 +85,9 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
         lambda: group_twins(materialize(digests.where(f"size >= {min_shared}")), "patent_id"),
         lambda: as_lookup(claimed.groupBy("compound_id").count()),
     )
-    elements = claimed.join(sets.groups.selectExpr("twin_id AS patent_id", "size", "fold"), "patent_id")
-    elements = with_position(elements.join(popularity, "compound_id"), "position", ["patent_id"], ["count", "compound_id"])
+    distinct_sets = sets.groups.select("size", "fold", patent_id="twin_id").for_join()
+    elements = claimed.join(distinct_sets, "patent_id").join(popularity, "compound_id")
+    elements = with_position(elements, "position", ["patent_id"], ["count", "compound_id"])
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
         enough_left = f"(size - position + 1) * {share.denominator} >= size * {share.numerator}"
@@ -94,7 +98,7 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
         return f"{shared} * {min_jaccard.denominator} >= (size_a + size_b - {shared}) * {min_jaccard.numerator}"
 
     # The smaller set ``b`` must share more of its elements. Two folds differ in no more bits than their sets do.
-    candidates, count = materialize_counted(
+    candidates = Sized.write(
         tiled_join(prefixes("a", min_jaccard), prefixes("b", 2 * min_jaccard / (1 + min_jaccard)), ["compound_id"])
         .where("size_b < size_a OR size_b = size_a AND b < a")
         .where(reaches("least(size_b, (size_a + size_b - bit_count(fold_a ^ fold_b)) div 2)"))
@@ -102,9 +106,9 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
         .distinct()
     )
     pairs = (
-        join_many(claimed.toDF("b", "compound_id"), candidates, ["b"], count)
+        join_many(claimed.toDF("b", "compound_id"), candidates, ["b"])
         .join(claimed.toDF("a", "compound_id"), ["a", "compound_id"])
-        .groupBy(*candidates.columns)
+        .groupBy(*candidates.rows.columns)
         .agg(F.expr("count(*) AS shared"))
         .where(f"shared >= {min_shared} AND {reaches('shared')}")
     )
@@ -120,11 +124,15 @@ def overlapping_patents(
 
 
 def families(mentions: DataFrame, patents: DataFrame) -> DataFrame:
-    """Patents ``with_patent_status``, grouped by chains of ``overlapping_patents``, and when each group's protection ends."""
-    sets, pairs = _overlapping_sets(mentions.join(patents, "patent_id", "left_semi"), MIN_SHARED_COMPOUNDS, MIN_JACCARD)
+    """Patents ``with_patent_status`` in families linked by ``overlapping_patents``, and each family's last expiry."""
+    of_stored = mentions.join(patents, "patent_id", "left_semi")
+    sets, pairs = _overlapping_sets(of_stored, MIN_SHARED_COMPOUNDS, MIN_JACCARD)
     linked = sets.members.join(connected_components(pairs).toDF("twin_id", "component"), "twin_id", "left")
     members = patents.join(linked, "patent_id", "left").selectExpr(
-        "patent_num", "pub_date", "if(in_force, expiry_date, NULL) AS ends", "coalesce(component, twin_id, patent_id) AS family"
+        "patent_num",
+        "pub_date",
+        "if(in_force, expiry_date, NULL) AS ends",
+        "coalesce(component, twin_id, patent_id) AS family",
     )
     members = materialize(members)
     totals = members.groupBy("family").agg(

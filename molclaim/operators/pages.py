@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from molclaim.functions.markup import read_page
 from molclaim.functions.text import first_token, iso_day
-from molclaim.operators.skew import narrowed_to
-from molclaim.session import task_count
-from molclaim.sources.scratch import materialize, ship_package
+from molclaim.operators.skew import as_lookup, narrowed_to
+from molclaim.runtime.session import task_count
+from molclaim.runtime.shipping import ship_package
+from molclaim.runtime.sized import Sized
 
 GOOD_FETCH = "(http_status <=> 200 AND html IS NOT NULL)"
 FETCH_ORDER = "struct(fetched_at, fetch_id)"
@@ -23,6 +24,7 @@ _PAGE = "title string, events array<struct<event_type: string, event_title: stri
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetches that were answered with status 200 and a body."""
     return fetches.where(GOOD_FETCH).select("patent_num", "fetch_id", "fetched_at", "html")
 
 
@@ -50,6 +52,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             parsed = pa.array([read_page(html.as_py()) for html in batch["html"]], arrow_page)
             yield batch.drop_columns("html").append_column("page", parsed)
 
+    # A small log would be parsed by a single task; a large one has partitions enough as it is.
     if len(pages.inputFiles()) < task_count(spark):
         pages = pages.repartition(task_count(spark))
     kept = pages.drop("html")
@@ -88,7 +91,8 @@ def with_status(pages: DataFrame) -> DataFrame:
     def last(condition: str) -> str:
         return f"try_element_at(filter(events, e -> {is_legal_status('e.')} AND {condition}), -1)"
 
-    chosen = pages.selectExpr("*", f"{last(names_status('e.'))} AS named", f"{last('NOT ' + names_status('e.'))} AS dated")
+    is_named = names_status("e.")
+    chosen = pages.selectExpr("*", f"{last(is_named)} AS named", f"{last(f'NOT {is_named}')} AS dated")
     return chosen.selectExpr(
         *pages.columns,
         "dated.event_date AS expiry",
@@ -103,9 +107,9 @@ def patent_statuses(fetches: DataFrame) -> DataFrame:
     return with_status(current_pages(fetches)).select("patent_num", "fetch_id", "fetched_at", *STATUS_COLUMNS)
 
 
-def statuses_for(wanted: DataFrame, count: int, fetches: DataFrame) -> DataFrame:
-    """A written status table that covers the patents of ``count`` rows. If those are few, no other page is parsed."""
-    return materialize(patent_statuses(narrowed_to(fetches, wanted.select("patent_num").distinct(), count)))
+def statuses_for(wanted: Sized, fetches: DataFrame) -> DataFrame:
+    """A lookup table of statuses for each wanted ``patent_num``. If those are few, no other page is parsed."""
+    return as_lookup(patent_statuses(narrowed_to(fetches, wanted.select("patent_num"))))
 
 
 def with_patent_status(patents: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.links import DEFAULT_SITE, page_url
+from molclaim.model import Warehouse
 from molclaim.operators.ordering import with_position
 from molclaim.operators.pages import GOOD_FETCH, statuses_for
 from molclaim.operators.requests import Requests
+from molclaim.operators.search import search
 from molclaim.operators.skew import as_lookup
-from molclaim.sources.scratch import materialize_counted
+from molclaim.runtime.sized import Sized
 
 REPORT_VALUES = ("expiry", "status", "status_detail")
 PAGES_PER_BATCH = 50
@@ -18,13 +20,13 @@ PAGES_PER_BATCH = 50
 
 def hit_patents(hits: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per request and patent among the hits, with the patent's status if it has a page."""
-    patents, count = materialize_counted(hits.select("request_id", "patent_num").distinct())
-    return patents.join(statuses_for(patents, count, fetches), "patent_num", "left")
+    patents = Sized.write(hits.select("request_id", "patent_num").distinct())
+    return patents.rows.join(statuses_for(patents, fetches), "patent_num", "left")
 
 
 def expiry_report(patents: DataFrame, requests: Requests) -> DataFrame:
     """The flat report on ``hit_patents``. A patent without a page keeps its row, under its own number."""
-    molecules = requests.valid.selectExpr("request_id", "canonical_smiles AS query_smiles")
+    molecules = requests.valid.select("request_id", query_smiles="canonical_smiles").for_join()
     return patents.join(molecules, "request_id").selectExpr(
         "request_id",
         "patent_num",
@@ -53,13 +55,13 @@ def status_totals(patents: DataFrame) -> DataFrame:
     )
 
 
-def clearance(patents: DataFrame, requests: Requests) -> DataFrame:
-    """One ``verdict`` per request on whether its ``hit_patents`` still cover the molecule, with ``status_totals``."""
-    totals = status_totals(patents)
+def clearance(requests: Requests, warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """One ``verdict`` per request on whether patents in force still cover its molecule, with ``status_totals``."""
+    totals = requests.answer_once(lambda searches: status_totals(hit_patents(search(searches, warehouse), fetches)))
     verdict = """CASE WHEN error IS NOT NULL THEN 'invalid' WHEN patents = 0 THEN 'no_claims'
         WHEN in_force_patents > 0 THEN 'in_force' WHEN pending_patents > 0 THEN 'pending'
         WHEN unknown_patents > 0 THEN 'unknown' ELSE 'none_in_force' END AS verdict"""
-    counted = requests.table.select("request_id", "error").join(totals, "request_id", "left").fillna(0)
+    counted = requests.rows.select("request_id", "error").join(totals, "request_id", "left").fillna(0)
     return counted.selectExpr("request_id", verdict, *totals.columns[1:])
 
 

@@ -2,46 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.links import site_query
 from molclaim.functions.text import compact_day, first_token
-from molclaim.operators.molecules import EXACT_INDEX, SEARCH_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_INDEX, describe
-from molclaim.operators.skew import broadcast_if_small
-from molclaim.sources.scratch import materialize_counted
+from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_INDEX, describe
+from molclaim.operators.skew import join_many
+from molclaim.runtime.sized import Sized
 
 # The kinds of search, and the molecule properties that each compares.
-MODE_INDEX = {"exact": EXACT_INDEX, "similarity": SIMILARITY_INDEX, "substructure": SUBSTRUCTURE_INDEX}
+MODE_PROPERTIES = {
+    "exact": (*EXACT_INDEX, "atom_census"),
+    "similarity": SIMILARITY_INDEX,
+    "substructure": SUBSTRUCTURE_INDEX,
+}
+MODES = tuple(MODE_PROPERTIES)
 DEFAULT_MODE = "exact"
 DEFAULT_THRESHOLD = 0.75
 EARLIEST_CUTOFF = "1962-01-01"
 OPTIONS = ("mode", "threshold", "after_day", "before_day")
 
 
-class Requests(NamedTuple):
-    """A written table of checked requests with their molecules' properties, and a bound on its rows."""
+def properties_for(modes: Iterable[str] = MODES) -> tuple[str, ...]:
+    return tuple(name for mode in modes for name in MODE_PROPERTIES[mode])
 
-    table: DataFrame
-    size: int
+
+class Requests(Sized):
+    """A written table of checked requests: ``request_id``, ``error``, ``OPTIONS`` and the molecule's properties."""
 
     @property
-    def valid(self) -> DataFrame:
-        return self.table.where("error IS NULL")
+    def valid(self) -> Requests:
+        return self.where("error IS NULL")
 
     @property
     def rejected(self) -> DataFrame:
-        return self.table.where("error IS NOT NULL").select("request_id", "smiles", "error")
+        return self.rows.where("error IS NOT NULL").select("request_id", "smiles", "error")
 
     def of_mode(self, mode: str) -> Requests:
-        return self._replace(table=self.valid.where(f"mode = '{mode}'"))
+        return self.valid.where(f"mode = '{mode}'")
+
+    def answer_once(self, answer: Callable[[Requests], DataFrame]) -> DataFrame:
+        """Apply ``answer`` to one valid request per ``search_id``, and give its rows to all requests that share it.
 
-    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add short columns of the request to rows that carry its id."""
-        return rows.join(broadcast_if_small(self.table.select("request_id", *columns), self.size), "request_id")
+        For results that sum hits up: however many requests ask for a solvent, its hits are gone through once.
+        """
+        searches = self.valid.rows.withColumn("request_id", F.col("search_id")).dropDuplicates(["request_id"])
+        answers = answer(Requests.write(searches))
+        askers = self.valid.select(asker="request_id", request_id="search_id")
+        handed_out = join_many(answers, askers, ["request_id"], costly=True)
+        return handed_out.withColumn("request_id", F.col("asker")).select(*answers.columns)
 
 
 def check_options(rows: DataFrame) -> DataFrame:
@@ -50,7 +62,7 @@ def check_options(rows: DataFrame) -> DataFrame:
     Only null means absent. The threshold is checked in every mode. A date must lie between 1962 and
     the day of ``submitted_at``; a window that holds no day is allowed.
     """
-    modes = ", ".join(f"'{mode}'" for mode in MODE_INDEX)
+    modes = ", ".join(f"'{mode}'" for mode in MODES)
     date_tests = " ".join(
         f"""WHEN {bound}_date IS NOT NULL
             AND ({bound}_day BETWEEN DATE '{EARLIEST_CUTOFF}' AND date(submitted_at)) IS NOT TRUE THEN '{bound}'"""
@@ -77,8 +89,12 @@ def check_requests(requests: DataFrame, *properties: str, salts: Sequence[str] |
     return checked.withColumns({name: F.expr(f"nvl2(error, NULL, {name})") for name in OPTIONS}).drop("option_error")
 
 
-def prepare_requests(requests: DataFrame, properties: Sequence[str] = SEARCH_INDEX) -> Requests:
-    return Requests(*materialize_counted(check_requests(requests, *properties)))
+def prepare_requests(requests: DataFrame, properties: Sequence[str] = properties_for()) -> Requests:
+    """``check_requests``, written out. Requests that are certain to have the same hits share a ``search_id``."""
+    deciding = [*OPTIONS, *(name for name in ("structure_key", "fingerprint") if name in properties)]
+    fragment = F.when(F.col("mode") == "substructure", first_token("smiles")).alias("fragment")
+    search_id = F.md5(F.to_json(F.struct(*deciding, fragment)))
+    return Requests.write(check_requests(requests, *properties).withColumn("search_id", search_id))
 
 
 def site_queries(checked: DataFrame) -> DataFrame:

@@ -2,70 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from molclaim.operators.molecules import SEARCH_INDEX, describe_valid
-from molclaim.operators.requests import MODE_INDEX, Requests
-from molclaim.operators.similarity import rank_bits, similar_to
+from molclaim.model import Warehouse, claims
+from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_INDEX, describe, with_properties
+from molclaim.operators.requests import DEFAULT_MODE, MODES, Requests, properties_for
+from molclaim.operators.similarity import similar_to
 from molclaim.operators.skew import join_many
-from molclaim.operators.substructure import substructure_matches
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize, materialize_counted
-from molclaim.sources.warehouse import Warehouse, claims
+from molclaim.operators.substructure import count_paths, substructure_matches
+from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 
+# The date window of a request: from midnight of ``after_day`` until, but without, midnight of ``before_day``.
 IN_WINDOW = """(after_day IS NULL OR pub_date >= cast(after_day AS timestamp_ntz))
     AND (before_day IS NULL OR pub_date < cast(before_day AS timestamp_ntz))"""
 
+# What every match says about its request, so that the requests need not be joined to their many hits.
+_CARRIED = ("request_id", "mode", "after_day", "before_day")
+
+
+def with_index(compounds: DataFrame, modes: Iterable[str] = MODES) -> DataFrame:
+    """Compounds with the columns that searches in the given modes compare.
+
+    A published warehouse has them all. For plain SMILES they are computed once and written out, except
+    for the costly ``structure_key``, which an exact search works out for its few candidates.
+    """
+    wanted = [name for name in properties_for(modes) if name != "structure_key"]
+    if "structure_key" in compounds.columns and "atom_census" in wanted:
+        wanted.remove("atom_census")
+    return with_properties(compounds, wanted)
+
 
 class CompoundIndex:
-    """Compounds with the columns that searches compare. Those that the table lacks are computed once."""
+    """Matches requests to compounds ``with_index``. A match has ``compound_id``, and its request's id and options."""
 
-    def __init__(self, compounds: DataFrame, properties: Sequence[str] = SEARCH_INDEX):
-        missing = [name for name in properties if name not in compounds.columns]
-        self.table = materialize(describe_valid(compounds, *missing)) if missing else compounds
+    def __init__(self, compounds: DataFrame):
+        self.compounds = compounds
 
     @cached_property
-    def bit_ranks(self) -> list[int]:
-        return rank_bits(self.table)
+    def _path_counts(self) -> DataFrame:
+        return count_paths(self.compounds)
 
     def exact(self, requests: Requests) -> DataFrame:
         """The compounds that are the same structure as a request's molecule, stereo aside."""
-        queries = requests.valid.select("request_id", "structure_key")
-        stored = self.table.select("compound_id", "structure_key")
-        return join_many(stored, queries, ["structure_key"], requests.size).select("request_id", "compound_id")
+        stored, is_keyed = self.compounds, "structure_key" in self.compounds.columns
+        if not is_keyed:
+            candidates = stored.join(requests.valid.select("atom_census").for_join(), "atom_census", "left_semi")
+            stored = describe(candidates.select("compound_id", "smiles"), "structure_key")
+        queries = requests.valid.select(*_CARRIED, "structure_key")
+        matches = join_many(stored.select("compound_id", "structure_key"), queries, EXACT_INDEX, costly=not is_keyed)
+        return matches.drop("structure_key")
 
     def substructure(self, requests: Requests) -> DataFrame:
         """The compounds that contain a request's molecule."""
-        return substructure_matches(requests.valid, "request_id", self.table)
+        queries = requests.valid.select(*_CARRIED, "smiles", *SUBSTRUCTURE_INDEX)
+        return substructure_matches(queries, self.compounds, self._path_counts)
+
+    def similarity(self, requests: Requests, threshold: float | None = None) -> DataFrame:
+        """The compounds whose Tanimoto similarity reaches the threshold, by default a request's own, with scores."""
+        queries = requests.valid.select(*_CARRIED, "threshold", *SIMILARITY_INDEX)
+        if threshold is not None:
+            queries = queries.shrunk_to(queries.rows.withColumn("threshold", F.lit(threshold)))
+        return similar_to(queries, self.compounds.select("compound_id", *SIMILARITY_INDEX))
+
+    def matches(self, requests: Requests) -> Sized:
+        """The matches of each request in its own mode; ``tanimoto`` is null but in similarity mode."""
+        matchers = {"exact": self.exact, "similarity": self.similarity, "substructure": self.substructure}
 
-    def similarity(self, requests: Requests) -> DataFrame:
-        """The compounds whose Tanimoto similarity to a request's molecule reaches its threshold, with the scores."""
-        return similar_to(requests.valid, self.table, ("request_id", "compound_id"), self.bit_ranks)
+        def match(mode: str) -> Sized:
+            score = "tanimoto" if mode == "similarity" else "double(NULL) AS tanimoto"
+            return Sized.write(matchers[mode](requests.of_mode(mode)).selectExpr(*_CARRIED, "compound_id", score))
 
-    def matches(self, requests: Requests) -> DataFrame:
-        """``request_id``, ``compound_id`` and, in similarity mode, ``tanimoto``: each request in its own mode."""
-        searches = (partial(getattr(self, mode), requests.of_mode(mode)) for mode in MODE_INDEX)
-        found = side_by_side(self.table.sparkSession, *searches)
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-        return stacked.select("request_id", "compound_id", "tanimoto")
+        # The corpus is not read for a mode that no request has.
+        asked = [mode for mode, in requests.valid.rows.select("mode").distinct().collect()] or [DEFAULT_MODE]
+        return reduce(Sized.union, side_by_side(self.compounds.sparkSession, *(partial(match, m) for m in asked)))
 
 
-def mentions_of(matches: DataFrame, requests: Requests, warehouse: Warehouse) -> DataFrame:
+def mentions_of(matches: Sized, warehouse: Warehouse) -> DataFrame:
     """Each match with every mention of its compound by a stored patent inside the request's date window."""
-    matches, count = materialize_counted(requests.attach(matches, "mode", "after_day", "before_day"))
     mentions = warehouse.mentions.select("compound_id", "patent_id", "field_code", "freq")
-    found = warehouse._replace(mentions=join_many(mentions, matches, ["compound_id"], count))
+    found = warehouse.with_tables(mentions=join_many(mentions, matches, ["compound_id"]))
     return found.dated_mentions.where(IN_WINDOW).drop("after_day", "before_day")
 
 
-def claims_on(matches: DataFrame, requests: Requests, warehouse: Warehouse) -> DataFrame:
+def claims_on(matches: Sized, warehouse: Warehouse) -> DataFrame:
     """As ``mentions_of``, for Claims only. A patent comes once for each matching compound that it claims."""
-    return mentions_of(matches, requests, warehouse._replace(mentions=claims(warehouse.mentions)))
+    return mentions_of(matches, warehouse.with_tables(mentions=claims(warehouse.mentions)))
 
 
 def search(requests: Requests, warehouse: Warehouse) -> DataFrame:
     """The hits of all valid requests: one row per request, matching compound and claiming patent."""
-    return claims_on(CompoundIndex(warehouse.compounds).matches(requests), requests, warehouse)
+    return claims_on(CompoundIndex(with_index(warehouse.compounds)).matches(requests), warehouse)

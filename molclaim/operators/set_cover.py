@@ -21,28 +21,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from molclaim.operators.ordering import with_running_sums
 from molclaim.operators.skew import as_lookup
-from molclaim.session import TASK_ROWS, task_count
-from molclaim.sources.scratch import materialize, materialize_counted, ship_package
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import TASK_ROWS, task_count
+from molclaim.runtime.shipping import ship_package
+from molclaim.runtime.sized import Sized
 
 _PATENT = ["request_id", "pub_date", "patent_num"]
 _COMPOUND = ["request_id", "compound_id"]
 
 
 def reading_list(hits: DataFrame) -> DataFrame:
-    """Per request the patents picked, each the one with most uncovered compounds, ties to the earliest, then by number."""
+    """Per request the patents picked: each has the most uncovered compounds, ties going by date, then number."""
     task_rows = TASK_ROWS.of(hits.sparkSession)
-    open_claims, count = materialize_counted(hits.select(*_PATENT, "compound_id").distinct())
-    totals = open_claims.groupBy("request_id").agg(F.count_distinct("compound_id").alias("compounds"))
+    open_claims = Sized.write(hits.select(*_PATENT, "compound_id").distinct())
+    totals = open_claims.rows.groupBy("request_id").agg(F.count_distinct("compound_id").alias("compounds"))
     picks = []
-    while count > task_rows:
-        large = materialize(open_claims.groupBy("request_id").count().where(F.col("count") > task_rows))
-        if large.isEmpty():
+    while open_claims.count > task_rows:
+        large = Sized.write(open_claims.rows.groupBy("request_id").count().where(F.col("count") > task_rows))
+        if not large.count:
             break
-        certain = materialize(_certain_picks(open_claims.join(large, "request_id", "left_semi")))
+        certain = materialize(_certain_picks(open_claims.rows.join(large.for_join(), "request_id", "left_semi")))
         picks.append(certain)
-        covered = open_claims.join(certain, _PATENT).select(*_COMPOUND)
-        open_claims, count = materialize_counted(open_claims.join(covered, _COMPOUND, "left_anti"))
-    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims)).join(totals, "request_id")
+        covered = open_claims.rows.join(certain, _PATENT).select(*_COMPOUND)
+        open_claims = Sized.write(open_claims.rows.join(covered, _COMPOUND, "left_anti"))
+    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims.rows)).join(totals, "request_id")
     numbered = with_running_sums(
         picked.withColumn("fewest", -F.col("new_compounds")),
         {"pick_no": F.lit(1), "covered": F.col("new_compounds")},

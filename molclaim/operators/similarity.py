@@ -1,136 +1,185 @@
-"""Tanimoto joins between tables of fingerprints, as equi-joins that score inside the JVM.
+"""Exact Tanimoto joins between tables of fingerprints.
 
-Exact joins use prefix filtering (Bayardo, Ma and Srikant 2007): with bits ordered rarest first, two
-fingerprints that reach a threshold must share one of their first few bits, so only those are join keys.
-Approximate joins use MinHash bands as keys. Either way a pair is scored once, under the first key it shares.
+Spark brings together the fingerprints that share a key, and cuts a frequent key into tiles of bounded
+size. A task then scores one tile at a time with numpy, and emits only the pairs that reach the
+threshold. There are two kinds of key, and neither loses a pair:
 
-Inputs have an id and ``SIMILARITY_INDEX``; results have both ids, ``shared_bits``, ``either_bits`` and ``tanimoto``.
+* The number of set bits, since similarity is at most the smaller number over the larger (Swamidass and
+  Baldi 2007). Each corpus row is shuffled once, which suits few queries or low thresholds.
+* The rarest bits (Bayardo, Ma and Srikant 2007): two similar fingerprints must share one of their first
+  few. That copies each row once per such bit but prunes far more, which suits two large tables.
+
+Inputs have ``SIMILARITY_INDEX``. Results have their other columns, ``shared_bits``, ``either_bits`` and ``tanimoto``.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.functions import bit_vectors
+from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
-from molclaim.operators.skew import join_many, tiled_join
-from molclaim.sources.scratch import materialize, ship_package
-
-_FOLDS = 3
-_ENTRY_BYTES = 320
+from molclaim.operators.molecules import SIMILARITY_INDEX
+from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles
+from molclaim.runtime.session import TILE_ROWS, task_count
+from molclaim.runtime.shipping import ship_package
+from molclaim.runtime.sized import Sized
+
+# Below this threshold the rarest bits are so many that most pairs share one.
+_LEAST_PREFIX_THRESHOLD = 0.7
+_SIZES_PER_KEY = 4
 # Bounds are widened by this much, so that a pair exactly on its threshold is not lost to floating point.
-_SLACK = 1e-9
-
-
-def rank_bits(corpus: DataFrame) -> list[int]:
-    """For each of the 1024 bits, its place among them from the rarest to the most common."""
-    counts = dict(corpus.selectExpr("explode(bits) AS bit").groupBy("bit").count().collect())
-    rarest_first = sorted(range(FINGERPRINT_BITS), key=lambda bit: counts.get(bit, 0))
-    return np.argsort(rarest_first).tolist()
-
-
-def similar_to(queries: DataFrame, corpus: DataFrame, ids: tuple[str, str], bit_ranks: list[int]) -> DataFrame:
-    """All pairs of a query and a corpus row that reach the query's own ``threshold``.
-
-    While the queries' keys fit a broadcast, the corpus is only scanned, never shuffled.
-    """
-    entries, lowest = queries.selectExpr(f"nvl(sum({_prefix_length('threshold')}), 0)", "nvl(min(threshold), 1)").first()
-    left = _prefix_entries(queries, "l", ids[0], bit_ranks, "threshold", "threshold")
-    right = _prefix_entries(corpus, "r", ids[1], bit_ranks, f"{lowest}D")
-    return _scored(join_many(right, left, ["key"], entries, _ENTRY_BYTES), ids, "threshold", _IS_FIRST_SHARED_BIT)
+ROUNDING_SLACK = 1e-9
+# Comparisons that numpy makes in one step, few enough to stay in the processor's cache.
+_STEP_CELLS = 1 << 16
+_STEPS_PER_OUTPUT_BATCH = 32
+
+
+def similar_to(queries: Sized, corpus: DataFrame) -> DataFrame:
+    """Each query with each corpus row that reaches the query's own ``threshold``."""
+    if queries.count <= TILE_ROWS.of(corpus.sparkSession):
+        return _join_on_size(queries.rows, corpus)
+    is_strict = F.col("threshold") >= _LEAST_PREFIX_THRESHOLD
+    ranks = _rank_bits(corpus)
+    strict = _score_by_key(
+        _prefix_keys(queries.rows.where(is_strict), ranks, "threshold"),
+        _prefix_keys(corpus, ranks, f"{_LEAST_PREFIX_THRESHOLD}D"),
+        ranks,
+    )
+    return strict.union(_join_on_size(queries.rows.where(~is_strict), corpus))
 
 
 def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFrame:
     """Each pair of rows that reaches the threshold, once, as ``a`` and ``b`` in either order.
 
-    In a pair the fingerprint with fewer bits must share more of them, so its prefix is shorter.
+    The fingerprint with fewer bits, ``b``, must share a larger part of them, so it needs fewer keys.
     """
-    ranks = rank_bits(rows)
-    larger = _prefix_entries(rows, "l", f"{id_column} AS a", ranks, f"{threshold}D")
-    smaller = _prefix_entries(rows, "r", f"{id_column} AS b", ranks, f"{2 * threshold / (1 + threshold)}D")
-    once = f"(r_size < l_size OR r_size = l_size AND b < a) AND {_IS_FIRST_SHARED_BIT}"
-    return _scored(tiled_join(larger, smaller, ["key"]), ("a", "b"), f"{threshold}D", once)
-
-
-def _prefix_length(share: str) -> str:
-    """How many of the rarest bits must include a shared one, if ``share`` of the bits are shared."""
-    return f"int(bit_count - ceil(bit_count * {share} - {_SLACK}) + 1)"
-
-
-_IS_FIRST_SHARED_BIT = "NOT arrays_overlap(l_earlier, r_earlier)"
-
-
-def _prefix_entries(rows: DataFrame, side: str, id_column: str, ranks: list[int], share: str, *carried: str) -> DataFrame:
-    ranked = f"sort_array(transform(bits, bit -> array({', '.join(f'{rank}S' for rank in ranks)})[int(bit)]))"
-    sided = _one_side(rows, side, id_column, *carried, f"slice({ranked}, 1, {_prefix_length(share)}) AS prefix")
-    entries = sided.selectExpr("*", "posexplode_outer(prefix) AS (position, key)")
-    return entries.selectExpr(*sided.columns[:-1], "key", f"slice(prefix, 1, position) AS {side}_earlier")
-
-
-def _one_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-    folds = (f"{fold} AS {side}_fold{i}" for i, fold in enumerate(bit_vectors.folded("fingerprint", _FOLDS)))
-    return rows.selectExpr(f"bit_count AS {side}_size", f"fingerprint AS {side}_words", *folds, *columns)
+    ranks = _rank_bits(rows)
+    larger, smaller = (
+        rows.selectExpr(f"{id_column} AS {side}", f"bit_count AS {side}_size", *SIMILARITY_INDEX) for side in "ab"
+    )
+    pairs = _score_by_key(
+        _prefix_keys(larger.withColumn("threshold", F.lit(threshold)), ranks, "threshold"),
+        _prefix_keys(smaller, ranks, f"{2 * threshold / (1 + threshold)}D"),
+        ranks,
+        largest_partner="bit_count",
+    )
+    return pairs.where("b_size < a_size OR b_size = a_size AND b < a").drop("a_size", "b_size")
 
 
-def _scored(candidates: DataFrame, ids: tuple[str, str], threshold: str, once: str) -> DataFrame:
-    """Keep the candidates that reach the threshold. Nearly all others fall to a bound on three words each."""
-    differing = " + ".join(f"bit_count(l_fold{i} ^ r_fold{i})" for i in range(_FOLDS))
-    may_reach = f"({differing}) * (1 + {threshold}) <= (l_size + r_size) * (1 - {threshold}) + {_SLACK}"
-    shared = f"{bit_vectors.shared_bits('l_words', 'r_words')} AS shared_bits"
+def size_bounds(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add ``min_bits`` and ``max_bits`` that could reach a query's ``threshold``, and the ``candidates`` between."""
+    sizes = dict(corpus.groupBy("bit_count").count().collect())  # At most one row per possible bit count.
+    up_to = lookup_sql(accumulate(sizes.get(size, 0) for size in range(FINGERPRINT_BITS + 1)))
+    could_reach = "n -> least(n, bit_count) / greatest(n, bit_count) >= threshold"
     return (
-        candidates.where(f"{may_reach} AND {once}")
-        .selectExpr("*", shared, "l_size + r_size - shared_bits AS either_bits", "shared_bits / either_bits AS tanimoto")
-        .where(f"tanimoto >= {threshold}")
-        .select(*ids, "shared_bits", "either_bits", "tanimoto")
+        queries.selectExpr("*", f"filter(sequence(1, {FINGERPRINT_BITS}), {could_reach}) AS feasible")
+        .selectExpr(*queries.columns, "array_min(feasible) AS min_bits", "array_max(feasible) AS max_bits")
+        .selectExpr("*", f"{up_to}[max_bits] - {up_to}[min_bits - 1] AS candidates")
     )
 
 
-def size_bounds(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add the least and greatest bit count that could reach a query's ``threshold``, and the ``candidates`` between.
-
-    Similarity is at most the smaller bit count over the larger (Swamidass and Baldi 2007).
-    """
-    sizes = dict(corpus.groupBy("bit_count").count().collect())
-    up_to = f"array({', '.join(f'{n}L' for n in accumulate(sizes.get(n, 0) for n in range(FINGERPRINT_BITS + 1)))})"
-    feasible = f"filter(sequence(1, {FINGERPRINT_BITS}), n -> least(n, bit_count) / greatest(n, bit_count) >= threshold)"
-    bounds = queries.selectExpr("*", f"{feasible} AS feasible").selectExpr(
-        *queries.columns, "array_min(feasible) AS min_bits", "array_max(feasible) AS max_bits"
+def _join_on_size(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    fewest, most = "int(bit_count * threshold)", f"int(least(bit_count / threshold, {FINGERPRINT_BITS}) + 1)"
+    keys = f"explode(sequence({fewest} div {_SIZES_PER_KEY}, {most} div {_SIZES_PER_KEY}))"
+    return _score_by_key(
+        queries.selectExpr("*", "0 AS skipped_bits", f"{keys} AS key"),
+        corpus.where("bit_count IS NOT NULL").selectExpr("*", f"bit_count div {_SIZES_PER_KEY} AS key"),
     )
-    return bounds.selectExpr("*", f"{up_to}[max_bits] - {up_to}[min_bits - 1] AS candidates")
 
 
-def with_bands(rows: DataFrame, bands: int = 48, hashes_per_band: int = 5) -> DataFrame:
-    """Add the MinHash ``bands`` of each fingerprint and write the result out.
+def _rank_bits(corpus: DataFrame) -> list[int]:
+    """For each of the 1024 bits, its place among them from the rarest to the most common."""
+    counts = dict(corpus.selectExpr("explode(bits) AS bit").groupBy("bit").count().collect())
+    rarest_first = sorted(range(FINGERPRINT_BITS), key=lambda bit: counts.get(bit, 0))
+    return np.argsort(rarest_first).tolist()
 
-    Two fingerprints of similarity s share a band with probability 1 - (1 - s^hashes_per_band)^bands:
-    by default 98% at 0.6, certainly at 1, and 0.4% at the 0.15 of unrelated compounds.
-    """
-    ship_package(rows.sparkSession)
 
-    @F.arrow_udf("array<int>")
-    def band_keys(bits: pa.Array) -> pa.Array:
-        random = np.random.RandomState(0)
-        orders = np.stack([random.permutation(FINGERPRINT_BITS) for _ in range(bands * hashes_per_band)], 1)
-        orders = orders.astype(np.uint16)
-        least = np.stack([orders[row].min(0) for row in bits.to_numpy(zero_copy_only=False)])
-        weights = random.randint(1 << 62, size=(bands, hashes_per_band), dtype=np.int64)
-        keys = ((least.reshape(-1, bands, hashes_per_band) + 1) * weights).sum(2) >> 32
-        return pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * bands, keys.astype(np.int32).ravel())
+def _prefix_keys(rows: DataFrame, ranks: Sequence[int], share: str) -> DataFrame:
+    """One row per ``key``: the rank of each of the rarest bits, of which a partner with that ``share`` must have one.
 
-    return materialize(rows.withColumn("bands", band_keys("bits")).drop("bits"))
+    ``skipped_bits`` counts the still rarer ones, which the partner lacks if this is the first key they share.
+    """
+    ranked = f"sort_array(transform(bits, bit -> {lookup_sql(ranks)}[int(bit)]))"
+    length = f"int(bit_count - ceil(bit_count * {share} - {ROUNDING_SLACK}) + 1)"
+    keyed = rows.where("bit_count IS NOT NULL")
+    return keyed.selectExpr("*", f"posexplode(slice({ranked}, 1, {length})) AS (skipped_bits, key)")
 
 
-def probably_similar(
-    left: DataFrame, right: DataFrame, ids: tuple[str, str], threshold: float, condition: str = "true"
+def _score_by_key(
+    queries: DataFrame, corpus: DataFrame, ranks: Sequence[int] = (), largest_partner: str = str(FINGERPRINT_BITS)
 ) -> DataFrame:
-    """The pairs of two ``with_bands`` tables that share a band and reach the threshold, with their exact scores."""
-    sides = (
-        _one_side(rows, side, id_column, "bands").selectExpr("* EXCEPT (bands)", "explode(bands) AS key")
-        for rows, side, id_column in ((left, "l", ids[0]), (right, "r", ids[1]))
+    """The similar pairs among rows with the same ``key``.
+
+    Where the keys are the ``ranks`` of bits, a pair is emitted only under the first one that it shares.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    internal = {*SIMILARITY_INDEX, "threshold", "key", "skipped_bits"}
+    query_columns = [name for name in queries.columns if name not in internal]
+    corpus_columns = [name for name in corpus.columns if name not in internal]
+
+    # A partner with more bits than this cannot reach the threshold on the bits that are left to share.
+    reachable = f"((bit_count - skipped_bits) * (1 + threshold) + {ROUNDING_SLACK}) / threshold - bit_count"
+    max_size = f"int(least({reachable}, {largest_partner})) AS max_size"
+    compared = ("key", "bit_count", "fingerprint")
+    queries, corpus = cut_into_tiles(
+        queries.selectExpr(*query_columns, *compared, "true AS is_query", "threshold", max_size),
+        corpus.selectExpr(*corpus_columns, *compared, "false AS is_query"),
+        ["key"],
     )
-    return _scored(tiled_join(*sides, ["key"]), ids, f"{threshold}D", condition).distinct()
+    entries = queries.unionByName(corpus, allowMissingColumns=True)
+    scores = ("0 AS shared_bits", "0 AS either_bits")
+    schema = entries.selectExpr(*query_columns, *corpus_columns, *scores).schema
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(batches)
+        left = tile.filter(tile["is_query"]).sort_by("max_size")
+        right = tile.filter(pc.invert(tile["is_query"])).sort_by("bit_count")
+        is_earlier = np.less(ranks, tile["key"][0].as_py()) if ranks else np.zeros(FINGERPRINT_BITS, np.bool_)
+        earlier_keys = np.packbits(is_earlier, bitorder="little").view(np.uint64)
+        for steps in batched(_pairs_in_tile(left, right, earlier_keys), _STEPS_PER_OUTPUT_BATCH):
+            i, j, shared, either = map(np.concatenate, zip(*steps))
+            carried = left.select(query_columns).take(i).columns + right.select(corpus_columns).take(j).columns
+            yield pa.record_batch([*carried, shared, either], schema.names)
+
+    tile_key = ("key", *TILE_COLUMNS)
+    scored = entries.repartition(task_count(spark), *tile_key).groupBy(*tile_key).applyInArrow(score_tile, schema)
+    return scored.selectExpr("*", "shared_bits / either_bits AS tanimoto")
+
+
+def _pairs_in_tile(left: pa.RecordBatch, right: pa.RecordBatch, excluded: np.ndarray) -> Iterator[tuple]:
+    """The similar pairs that share none of the ``excluded`` bits, as arrays: left row, right row, shared, either.
+
+    Both sides are sorted, so each step reads only the right rows that are small enough. Nearly all of
+    those are dismissed because their folds already differ too much (Baldi, Hirschberg and Nasr 2008).
+    """
+    if not len(left) or not len(right):
+        return
+    left_words, right_words = as_matrix(left["fingerprint"]), as_matrix(right["fingerprint"])
+    left_sizes, right_sizes = left["bit_count"].to_numpy(), right["bit_count"].to_numpy()
+    thresholds, max_sizes = left["threshold"].to_numpy(), np.minimum(left["max_size"].to_numpy(), right_sizes[-1])
+    allowed = (left_sizes + max_sizes) * (1 - thresholds) / (1 + thresholds) + ROUNDING_SLACK
+    allowed = allowed.clip(0, 255).astype(np.uint8)
+    fold_words = 2 if thresholds.min() >= 0.6 else 4
+    left_folds, right_folds = folded_matrix(left_words, fold_words), folded_matrix(right_words, fold_words)
+
+    step = max(1, _STEP_CELLS // len(right))
+    for start in range(0, len(left), step):
+        rows = slice(start, start + step)
+        width = np.searchsorted(right_sizes, max_sizes[rows][-1], side="right")
+        differing = sum(np.bitwise_count(a[rows, None] ^ b[:width]) for a, b in zip(left_folds, right_folds))
+        i, j = np.divmod(np.flatnonzero(differing <= allowed[rows, None]), width)
+        if len(i):
+            i += start
+            common = left_words[i] & right_words[j]
+            shared = np.bitwise_count(common).sum(axis=1, dtype=np.int32)
+            either = left_sizes[i] + right_sizes[j] - shared
+            kept = (shared / either >= thresholds[i]) & ~(common & excluded).any(axis=1)
+            yield i[kept], j[kept], shared[kept], either[kept]

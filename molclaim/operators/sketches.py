@@ -38,10 +38,14 @@ def frequent_compounds(lines: DataFrame, one_in: int = 200) -> DataFrame:
     """
     ids = lines.select("compound_id")
     candidates = ids.freqItems(["compound_id"], 1 / (2 * one_in)).first()[0]
-    counts = ids.groupBy(F.when(F.col("compound_id").isin(candidates), F.col("compound_id")).alias("compound_id")).count()
-    totals = counts.selectExpr("collect_list(struct(compound_id, count AS lines)) AS counts", "sum(count) AS total_lines")
-    return totals.selectExpr("inline(counts)", "total_lines").where(
-        f"compound_id IS NOT NULL AND lines * {one_in} >= total_lines"
+    candidate = F.when(F.col("compound_id").isin(candidates), F.col("compound_id"))
+    return (
+        ids.groupBy(candidate.alias("compound_id"))
+        .agg(F.expr("count(*) AS lines"))
+        # At most 2 * one_in candidates, and one row for all other compounds.
+        .selectExpr("collect_list(struct(compound_id, lines)) AS counts", "sum(lines) AS total_lines")
+        .selectExpr("inline(counts)", "total_lines")
+        .where(f"compound_id IS NOT NULL AND lines * {one_in} >= total_lines")
     )
 
 

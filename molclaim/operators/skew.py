@@ -1,7 +1,7 @@
 """Joins that hold when one key has a large share of all rows.
 
 A solvent is mentioned by a third of all patents, and one request can match half the corpus. So nothing
-is broadcast before its rows are counted, and a key that is frequent in a many-to-many join is cut up.
+is broadcast before it has been measured, and a key that is frequent in a many-to-many join is cut up.
 """
 
 from __future__ import annotations
@@ -11,57 +11,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.session import BROADCAST_BYTES, TILE_ROWS, task_count
-from molclaim.sources.scratch import materialize_counted
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import TILE_ROWS, task_count
+from molclaim.runtime.sized import Sized
 
-NARROW_ROW_BYTES = 96
+TILE_COLUMNS = ("left_slice", "right_slice")
 
 # Only this many of the largest keys are tiled, which bounds their broadcast. Any other key has at most
 # one part in as many of the rows, and is joined in one piece.
 _MOST_TILED_KEYS = 50_000
 
 
-def fits_broadcast(rows: DataFrame, count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    return count * row_bytes <= BROADCAST_BYTES.of(rows.sparkSession)
-
-
-def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
-    """Mark at most ``count`` rows for a broadcast join if they fit, and for a sort-merge join if not."""
-    return rows.hint("broadcast" if fits_broadcast(rows, count, row_bytes) else "merge")
-
-
-def as_lookup(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a computed table, with one row per key, for being joined onto skewed rows.
 
-    It is written out and counted. If small it is broadcast. If not, both sides of the join are plain
+    It is written out and measured. If small it is broadcast. If not, both sides of the join are plain
     shuffles, the only shape in which adaptive execution splits a hot key.
     """
-    return broadcast_if_small(*materialize_counted(rows), row_bytes)
+    return Sized.write(rows).for_join()
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """Drop rows that match none of ``count`` keys, if that takes no shuffle. The caller still joins."""
-    return table.join(keys.hint("broadcast"), keys.columns, "left_semi") if fits_broadcast(keys, count) else table
+def narrowed_to(table: DataFrame, keys: Sized) -> DataFrame:
+    """Drop the rows that match none of the keys, if that takes no shuffle. The caller still joins."""
+    return table.join(keys.for_join(), keys.rows.columns, "left_semi") if keys.fits_broadcast else table
 
 
-def join_many(
-    table: DataFrame, other: DataFrame, keys: Sequence[str], count: int, row_bytes: int = NARROW_ROW_BYTES
-) -> DataFrame:
-    """Many-to-many inner join with at most ``count`` other rows: a broadcast if they fit, else tiled."""
-    if fits_broadcast(other, count, row_bytes):
-        return table.join(other.hint("broadcast"), list(keys))
-    return tiled_join(table, other, keys)
+def join_many(table: DataFrame, other: Sized, keys: Sequence[str], *, costly: bool = False) -> DataFrame:
+    """Many-to-many inner join: by a broadcast of ``other`` if that fits, else tiled.
+
+    Say that ``table`` is ``costly`` to have it written out before a tiled join reads it twice.
+    """
+    if other.fits_broadcast:
+        return table.join(other.for_join(), list(keys))
+    return tiled_join(materialize(table) if costly else table, other.rows, keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join in which no task meets much more than ``TILE_ROWS`` rows of a key per side.
+    """Many-to-many inner join in which no task meets much more than ``TILE_ROWS`` rows of a key per side."""
+    tile, tasks = [*keys, *TILE_COLUMNS], task_count(left.sparkSession)
+    left, right = (side.repartition(tasks, *tile) for side in cut_into_tiles(left, right, keys))
+    return left.join(right.hint("merge"), tile).drop(*TILE_COLUMNS)
+
+
+def cut_into_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``TILE_COLUMNS`` to both sides of a join, as further keys that split up the frequent ones.
 
-    Each side of a frequent key is cut into slices, and each slice is copied once per slice of the other
-    side. Every pair of rows still meets exactly once. Both inputs are read twice, so they should be cheap.
+    Each side of a frequent key is cut into slices of about ``TILE_ROWS`` rows, and each slice is copied
+    once per slice of the other side, so every pair of rows still meets exactly once. Both inputs are
+    read twice.
     """
-    spark = left.sparkSession
-    tile_rows, tile = TILE_ROWS.of(spark), [*keys, "left_slice", "right_slice"]
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    tile_rows = TILE_ROWS.of(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false AS is_left"))
     frequent = (
         sides.groupBy(*keys)
         .agg(
@@ -69,20 +69,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
             F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_slices"),
         )
         .where("left_slices > 1 OR right_slices > 1")
-        .orderBy(F.expr("-(left_slices + right_slices)"), *keys)
+        .orderBy(F.expr("left_slices + right_slices").desc(), *keys)
         .limit(_MOST_TILED_KEYS)
-        .hint("broadcast")
     )
 
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(frequent, list(keys), "left")
-            .selectExpr(
-                *rows.columns,
-                f"int(pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_slices, 1))) AS {own}_slice",
-                f"explode(sequence(0, int(greatest({other}_slices, 1)) - 1)) AS {other}_slice",
-            )
-            .repartition(task_count(spark), *tile)
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(F.broadcast(frequent), list(keys), "left").selectExpr(
+            *rows.columns,
+            f"int(pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_slices, 1))) AS {own}_slice",
+            f"explode(sequence(0, int(greatest({other}_slices, 1)) - 1)) AS {other}_slice",
         )
 
-    return tiles(left, "left", "right").join(tiles(right, "right", "left").hint("merge"), tile).drop(*tile[-2:])
+    return sliced(left, "left", "right"), sliced(right, "right", "left")

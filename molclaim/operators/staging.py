@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.operators.molecules import SEARCH_INDEX, describe
-from molclaim.operators.skew import broadcast_if_small
-from molclaim.sources.scratch import materialize, materialize_counted
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.sized import Sized
 
 MENTION_KEY = ("compound_id", "patent_num", "field_code")
 LAST_FILE_FIRST_LINE = "struct(file_seq, ~line_no)"
@@ -23,7 +23,8 @@ STORED_PROPERTIES = ("canonical_smiles", *SEARCH_INDEX)
 def first_in_file(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per file and key, the value on the lowest line."""
     file = [name for name in ("file_name", "file_seq") if name in lines.columns]
-    return lines.groupBy(*file, *keys).agg(F.min_by(value, "line_no").alias(value))
+    # The keys go first because Spark sorts to aggregate a text, and file names all begin alike.
+    return lines.groupBy(*keys, *file).agg(F.min_by(value, "line_no").alias(value)).select(*file, *keys, value)
 
 
 def from_last_file(rows: DataFrame, keys: Sequence[str], value: str, order: str = "file_seq") -> DataFrame:
@@ -47,10 +48,10 @@ class StagedFeed:
         reason = "if(fragments = 0, 'all_salt', error) AS reason"
         self.structures = materialize(described.selectExpr("smiles", reason, *properties))
         rejected = self.first_smiles.join(self.structures.where("reason IS NOT NULL"), "smiles")
-        self.rejected, self._rejections = materialize_counted(rejected.select("file_name", "compound_id", "smiles", "reason"))
+        self.rejected = Sized.write(rejected.select("file_name", "compound_id", "smiles", "reason"))
 
     def _with_accepted(self, rows: DataFrame) -> DataFrame:
-        rejected = broadcast_if_small(self.rejected.drop("smiles"), self._rejections)
+        rejected = self.rejected.select("file_name", "compound_id", "reason").for_join()
         marked = rows.join(rejected, ["file_name", "compound_id"], "left")
         return marked.selectExpr(*rows.columns, "reason IS NULL AS accepted")
 
@@ -68,10 +69,11 @@ class StagedFeed:
 
     @property
     def compounds(self) -> DataFrame:
-        """``compound_id``, ``source_file`` and the properties of the desalted structure."""
+        """``compound_id``, ``source_file`` and the desalted structure's properties, its spelling as ``smiles``."""
         accepted = self._with_accepted(self.first_smiles).where("accepted")
         winners = from_last_file(accepted, ["compound_id"], "smiles").join(self.structures, "smiles")
-        return winners.drop("smiles", "reason").withColumnRenamed("canonical_smiles", "smiles")
+        spellings = {"canonical_smiles": "smiles", "plain_smiles": "smiles"}
+        return winners.drop("smiles", "reason").withColumnsRenamed(spellings)
 
     @property
     def patents(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import iso_day
+from molclaim.model import claims
 from molclaim.operators.ordering import with_previous
 from molclaim.operators.pages import (
     GOOD_FETCH,
@@ -18,13 +19,14 @@ from molclaim.operators.pages import (
     with_patent_status,
     with_status,
 )
-from molclaim.sources.scratch import materialize
-from molclaim.sources.warehouse import claims
+from molclaim.runtime.scratch import materialize
 
 MAX_PAGE_AGE_DAYS = 90
 
 
-def pages_to_refresh(patents: DataFrame, fetches: DataFrame, today: date, max_age_days: int = MAX_PAGE_AGE_DAYS) -> DataFrame:
+def pages_to_refresh(
+    patents: DataFrame, fetches: DataFrame, today: date, max_age_days: int = MAX_PAGE_AGE_DAYS
+) -> DataFrame:
     """The patents whose status is missing, has outlived its expiry date, or may have changed since it was read."""
     reason = f"""CASE WHEN fetch_id IS NULL THEN 'missing' WHEN status IS NULL THEN 'no_status'
         WHEN in_force AND expiry_date < DATE '{today}' THEN 'overdue'
@@ -49,10 +51,11 @@ def changes_between_fetches(fetches: DataFrame) -> DataFrame:
 
 def key_clashes(statuses: DataFrame) -> DataFrame:
     """The report keys that several patents share, and whether a report loses information by keeping one."""
-    outcomes = statuses.groupBy(F.expr("nvl(title_id, patent_num) AS report_key"), "expiry", "status", "status_detail").agg(
+    keyed = statuses.selectExpr("*", "nvl(title_id, patent_num) AS report_key")
+    outcomes = keyed.groupBy("report_key", "expiry", "status", "status_detail").agg(
         F.expr("count(*) AS patents"),
         F.expr("max(patent_num) AS winner"),
-        F.expr("any(patent_num = nvl(title_id, patent_num)) AS has_owner"),
+        F.expr("any(patent_num = report_key) AS has_owner"),
     )
     keys = outcomes.groupBy("report_key").agg(
         F.expr("sum(patents) AS patents"),
@@ -76,7 +79,16 @@ def outcomes_by_year(patents: DataFrame) -> DataFrame:
         )
     )
     years = counts.groupBy("pub_year").agg(F.expr("sum(patents) AS in_year"))
-    return counts.join(years, "pub_year").selectExpr(*counts.columns[:3], "patents / in_year AS share", *counts.columns[3:])
+    return counts.join(years, "pub_year").selectExpr(
+        "pub_year",
+        "outcome",
+        "patents",
+        "patents / in_year AS share",
+        "with_expiry",
+        "adjusted",
+        "first_expiry",
+        "last_expiry",
+    )
 
 
 def terms_by_filing_year(fetches: DataFrame) -> DataFrame:
@@ -86,7 +98,9 @@ def terms_by_filing_year(fetches: DataFrame) -> DataFrame:
         with_status(current_pages(fetches))
         .withColumn("filed", F.array_min(F.transform(filings, iso_day)))
         .selectExpr(
-            "year(filed) AS filing_year", "nvl(status_detail, '(none)') AS status_detail", "datediff(expiry_date, filed) AS days"
+            "year(filed) AS filing_year",
+            "nvl(status_detail, '(none)') AS status_detail",
+            "datediff(expiry_date, filed) AS days",
         )
         .groupBy("filing_year", "status_detail", "days")
         .agg(F.expr("count(days) AS count"))
@@ -124,12 +138,13 @@ def expiries_by_quarter(mentions: DataFrame, patents: DataFrame) -> DataFrame:
     """Per quarter, empty ones too, the patents in force that expire and the compounds that lose their last one."""
     ends = patents.where("in_force AND expiry_date IS NOT NULL")
     ends = ends.selectExpr("patent_id", "trunc(expiry_date, 'quarter') AS quarter_start")
-    last_ends = claims(mentions).join(ends, "patent_id").groupBy("compound_id").agg(F.max("quarter_start").alias("last"))
+    claim_ends = claims(mentions).join(ends, "patent_id")
+    last_ends = claim_ends.groupBy("compound_id").agg(F.max("quarter_start").alias("last"))
     span = ends.selectExpr("sequence(min(quarter_start), max(quarter_start), INTERVAL 3 MONTHS) AS quarters")
     counts = (
         span.selectExpr("explode(quarters) AS quarter_start", "0 AS patents", "0 AS compounds")
-        .union(ends.selectExpr("quarter_start", "1", "0"))
-        .union(last_ends.selectExpr("last", "0", "1"))
+        .union(ends.selectExpr("quarter_start", "1 AS patents", "0 AS compounds"))
+        .union(last_ends.selectExpr("last AS quarter_start", "0 AS patents", "1 AS compounds"))
         .groupBy("quarter_start")
         .agg(F.sum("patents").alias("patents"), F.sum("compounds").alias("compounds"))
     )

@@ -3,10 +3,14 @@
 A compound that contains a query has all of the query's paths. So each query is joined only to the
 compounds that have its rarest path, the join compares their ``screen`` bits, and Python sees just the
 few pairs that are left.
+
+Queries have ``smiles`` and ``SUBSTRUCTURE_INDEX``; their other columns are carried into the result.
+A text that many queries share is screened and matched once, as one ``fragment``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,53 +18,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.functions.bit_vectors import is_subset
+from molclaim.functions.bit_vectors import is_subset_sql
 from molclaim.functions.chemistry.subgraphs import Pattern
 from molclaim.functions.text import first_token
-from molclaim.operators.molecules import molecule_of
-from molclaim.operators.skew import join_many, narrowed_to
-from molclaim.session import task_count
-from molclaim.sources.scratch import materialize_measured, ship_package
+from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, molecule_of
+from molclaim.operators.skew import as_lookup, join_many
+from molclaim.runtime.session import TILE_ROWS, task_count
+from molclaim.runtime.shipping import ship_package
+from molclaim.runtime.sized import Sized
 
-_ANCHOR_BYTES = 200
 
+def count_paths(compounds: DataFrame) -> DataFrame:
+    """The number of compounds with each ``path``, as a lookup table that serves any number of searches."""
+    return as_lookup(compounds.selectExpr("explode_outer(paths) AS path").groupBy("path").count())
 
-def substructure_matches(queries: DataFrame, query_id: str, compounds: DataFrame) -> DataFrame:
-    """The id of each query, and the ``compound_id`` of each compound that contains it.
 
-    Both sides have ``smiles`` and ``SUBSTRUCTURE_INDEX``. A text that many queries share is matched once.
-    """
-    queries = queries.withColumn("fragment", first_token("smiles"))
-    matches = keep_containing(_screened(queries, compounds, "compound_id", "smiles"))
-    return matches.join(queries.select(query_id, "fragment"), "fragment").select(query_id, "compound_id")
-
-
-def screen_candidates(queries: DataFrame, query_id: str, summaries: DataFrame) -> DataFrame:
-    """The pairs in which a compound's summary has every path of the query: all matches, and few others."""
-    queries = queries.withColumn("fragment", first_token("smiles"))
-    pairs = _screened(queries, summaries, "compound_id", "paths")
-    wanted = queries.selectExpr(query_id, "fragment", "paths AS wanted")
-    return pairs.join(wanted, "fragment").where("size(array_except(wanted, paths)) = 0").select(query_id, "compound_id")
-
-
-def _screened(queries: DataFrame, compounds: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct ``fragment`` with the given columns of the compounds that pass its screen."""
-    wanted = queries.selectExpr("fragment", "screen AS wanted_screen", "explode(paths) AS path")
-    wanted_paths = queries.selectExpr("nvl(sum(size(paths)), 0)").first()[0]
-    offered = narrowed_to(compounds.selectExpr("explode(paths) AS path"), wanted.select("path").distinct(), wanted_paths)
-    anchors, anchor_bytes = materialize_measured(
-        wanted.join(offered.groupBy("path").count().hint("merge"), "path", "left")
-        .groupBy("fragment", "wanted_screen")
-        .agg(F.expr("int(min(shiftleft(nvl(count, 0), 31) + path) % shiftleft(1L, 31)) AS path")),
-        F.expr(f"nvl(sum(octet_length(fragment) + {_ANCHOR_BYTES}), 0)"),
+def substructure_matches(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
+    """Each query with the ``compound_id`` of each compound that contains it."""
+    queries = _with_fragment(queries)
+    candidates = _screened(queries, compounds.select("compound_id", "smiles", *SUBSTRUCTURE_INDEX), path_counts)
+    return _for_each_query(keep_containing(candidates, queries.count), queries)
+
+
+def screen_candidates(queries: Sized, summaries: DataFrame) -> DataFrame:
+    """Each query with each ``compound_id`` whose summary has the query's paths: all matches, and few others."""
+    queries = _with_fragment(queries)
+    return _for_each_query(_screened(queries, summaries, count_paths(summaries)), queries)
+
+
+def _with_fragment(queries: Sized) -> Sized:
+    others = [name for name in queries.rows.columns if name != "smiles"]
+    renamed = queries.select(*others, fragment="smiles")
+    return renamed.shrunk_to(renamed.rows.withColumn("fragment", first_token("fragment")))
+
+
+def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
+    """Each distinct ``fragment`` with the compounds that have its rarest path and all of its screen bits."""
+    rarest_paths = (
+        queries.rows.selectExpr("fragment", "screen AS wanted", "explode(paths) AS path")
+        .join(path_counts, "path", "left")
+        .groupBy("fragment", "wanted")
+        # A path has 31 bits, so this orders by count and then by path.
+        .agg(F.expr("min_by(path, shiftleft(nvl(count, 0), 31) + path) AS path"))
     )
-    entries = compounds.selectExpr(*columns, "screen", "explode(paths) AS path")
-    pairs = join_many(entries, anchors, ["path"], anchor_bytes, row_bytes=1)
-    return pairs.where(is_subset("wanted_screen", "screen")).select("fragment", *columns)
+    anchors = queries.select("fragment", wanted="screen").shrunk_to(rarest_paths)
+    entries = compounds.selectExpr("* EXCEPT (paths)", "explode_outer(paths) AS path")
+    pairs = join_many(entries, anchors, ["path"]).where(is_subset_sql("wanted", "screen"))
+    return pairs.drop("path", "wanted", "screen")
+
 
+def _for_each_query(pairs: DataFrame, queries: Sized) -> DataFrame:
+    askers = queries.select(*(name for name in queries.rows.columns if name not in SUBSTRUCTURE_INDEX))
+    return join_many(pairs.select("fragment", "compound_id"), askers, ["fragment"], costly=True).drop("fragment")
 
-def keep_containing(pairs: DataFrame) -> DataFrame:
-    """Keep the rows whose molecule ``smiles`` contains the molecule ``fragment``; both must be valid."""
+
+def keep_containing(pairs: DataFrame, most_fragments: int) -> DataFrame:
+    """Keep the rows whose molecule ``smiles`` contains the molecule ``fragment``; both must be valid.
+
+    The rows of a ``compound_id`` go to one task, which reads its molecule once. They are salted if
+    ``most_fragments``, the most rows that a compound can have, is more than a task should get.
+    """
     spark = pairs.sparkSession
     ship_package(spark)
 
@@ -72,6 +89,6 @@ def keep_containing(pairs: DataFrame) -> DataFrame:
             verdicts = map(contains, batch["smiles"].to_pylist(), batch["fragment"].to_pylist())
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    # Dealing rows out keeps tasks even; sorting lets each task read a compound once for all its fragments.
-    dealt = pairs.repartition(task_count(spark)).sortWithinPartitions("smiles", "fragment")
-    return dealt.mapInArrow(match, pairs.schema)
+    salt = F.pmod(F.xxhash64("fragment"), F.lit(max(1, math.ceil(most_fragments / TILE_ROWS.of(spark)))))
+    by_compound = pairs.repartition(task_count(spark), "compound_id", salt).sortWithinPartitions("smiles", "fragment")
+    return by_compound.mapInArrow(match, pairs.schema)

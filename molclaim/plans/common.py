@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molclaim.model import Warehouse
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import salt_smiles
 from molclaim.operators.pages import with_patent_status
-from molclaim.operators.staging import STORED_PROPERTIES, StagedFeed
-from molclaim.session import side_by_side
+from molclaim.operators.staging import MENTION_KEY, STORED_PROPERTIES, StagedFeed
+from molclaim.runtime.scratch import materialize, scratch_path
+from molclaim.runtime.session import side_by_side
 from molclaim.sources.feed_files import with_file_seq, write_feed_files
-from molclaim.sources.scratch import materialize, scratch_path
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
 
+LOADED_COLUMNS = (*MENTION_KEY, "freq", "pub_date", "bit_count")
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_path(spark, "output")
@@ -59,7 +61,6 @@ def restore_feed_files(spark: SparkSession, data_dir: str) -> str:
     return feed_dir
 
 
-def duckdb_sql(name: str) -> str:
-    """The DuckDB statement that says what the named query returns, over views named like the input tables."""
-    folder = resources.files(__package__) / "sql"
-    return f"{(folder / 'shared_views.sql').read_text()}\nSELECT * FROM (\n{(folder / f'{name}.sql').read_text()})"
+def loaded_mentions(warehouse: Warehouse) -> DataFrame:
+    """Each mention with its patent's number and date and its compound's ``bit_count``."""
+    return warehouse.dated_mentions.join(warehouse.compounds.select("compound_id", "bit_count"), "compound_id")

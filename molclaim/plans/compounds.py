@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from molclaim.operators import compounds
 from molclaim.operators.molecules import SIMILARITY_INDEX, describe, describe_valid
 from molclaim.plans.common import output_folder, published, read_salts
-from molclaim.sources.scratch import materialize
+from molclaim.runtime.scratch import materialize
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
 from molclaim.sources.warehouse import read_stored_tables
@@ -46,7 +46,7 @@ def stereoisomer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_fingerprint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each stored compound's Morgan fingerprint. Publishes ``fingerprints``, which a similarity search can use as is."""
+    """Each stored compound's Morgan fingerprint. Publishes ``fingerprints``, which similarity searches can reuse."""
     described = describe_valid(read_table(spark, data_dir, "stored_compounds"), *SIMILARITY_INDEX)
     fingerprints = published("fingerprints", described.drop("smiles"), out_dir)
     return fingerprints.selectExpr("compound_id", "array_join(bits, ',') AS bits", "bit_count")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molclaim.jobs.reshard import SHARD_LINES, reshard_feed, summarize_files
+from molclaim.model import FEED_FIELDS
 from molclaim.operators import feed_quality, sketches
 from molclaim.operators.feed import clean_lines, quarantined_lines
 from molclaim.plans.common import (
@@ -19,7 +20,7 @@ from molclaim.plans.common import (
     stage_feed,
 )
 from molclaim.sources.feed_files import read_feed_files
-from molclaim.sources.tables import FEED_FIELDS, read_table
+from molclaim.sources.tables import read_table
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

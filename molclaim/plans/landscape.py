@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molclaim.model import claims
 from molclaim.operators import analogues, disclosure, overlap
 from molclaim.operators.graphs import bipartite_pagerank
 from molclaim.operators.molecules import SIMILARITY_INDEX
 from molclaim.operators.sketches import frequency_quantiles
 from molclaim.plans.common import read_patents_with_status, stage_feed
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
 from molclaim.sources.tables import read_table
-from molclaim.sources.warehouse import claims, read_stored_tables
+from molclaim.sources.warehouse import read_stored_tables
 
 
 def _compounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,9 @@ def compound_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unprotected_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds with no known claim in force that closely resemble compounds which have one."""
     compounds, patents = side_by_side(
-        spark, lambda: analogues.fingerprints(_compounds(spark, data_dir)), lambda: read_patents_with_status(spark, data_dir)
+        spark,
+        lambda: analogues.fingerprints(_compounds(spark, data_dir)),
+        lambda: read_patents_with_status(spark, data_dir),
     )
     protected = claims(_mentions(spark, data_dir)).join(patents.where("in_force"), "patent_id", "left_semi")
     return analogues.near_protected(compounds, materialize(protected.select("compound_id").distinct()))

@@ -38,4 +38,5 @@ def in_force_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def chemical_space_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored compounds in twenty learned regions of chemical space."""
-    return map_chemical_space(read_table(spark, data_dir, "stored_compounds"), output_folder(spark, out_dir)).table("members")
+    compounds = read_table(spark, data_dir, "stored_compounds")
+    return map_chemical_space(compounds, output_folder(spark, out_dir)).table("members")

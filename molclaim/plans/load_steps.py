@@ -25,7 +25,7 @@ def dedupe_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds that each file gives an invalid or all-salt structure, with the reason."""
-    return stage_feed(spark, data_dir, properties=()).rejected
+    return stage_feed(spark, data_dir, properties=()).rejected.rows
 
 
 def drop_invalid_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patent's latest good fetch, its number of good fetches, and the patent number in the page's title."""
     fetches = _fetches(spark, data_dir)
-    counted = pages.current_pages(fetches).join(pages.fetch_counts(fetches, pages.GOOD_FETCH, "good_fetches"), "patent_num")
+    counts = pages.fetch_counts(fetches, pages.GOOD_FETCH, "good_fetches")
+    counted = pages.current_pages(fetches).join(counts, "patent_num")
     return counted.select("patent_num", "fetch_id", "fetched_at", "good_fetches", "title_id")
 
 
@@ -70,9 +71,11 @@ def patent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claimed compound, its patents in force and when the first and the last of them expire."""
-    return status.expiry_by_compound(read_table(spark, data_dir, "stored_mentions"), read_patents_with_status(spark, data_dir))
+    mentions = read_table(spark, data_dir, "stored_mentions")
+    return status.expiry_by_compound(mentions, read_patents_with_status(spark, data_dir))
 
 
 def expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter by quarter, the patents that expire and the compounds that lose their last protection."""
-    return status.expiries_by_quarter(read_table(spark, data_dir, "stored_mentions"), read_patents_with_status(spark, data_dir))
+    mentions = read_table(spark, data_dir, "stored_mentions")
+    return status.expiries_by_quarter(mentions, read_patents_with_status(spark, data_dir))

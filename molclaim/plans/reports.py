@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from molclaim.functions.links import DEFAULT_SITE
-from molclaim.jobs.search import REPORTED_PROPERTIES, export_json, prepare_search, report_on_requests, report_on_runs
+from molclaim.jobs.search import export_json, prepare_search, report_on_requests, report_on_runs
 from molclaim.jobs.workflow import run_workflow
+from molclaim.model import Warehouse
 from molclaim.operators.compounds import with_repeats
 from molclaim.operators.reports import clearance, expiry_report, hit_patents, pages_to_fetch
 from molclaim.operators.search import search
 from molclaim.operators.skew import as_lookup
 from molclaim.plans.common import output_folder, published, read_salts, restore_feed_files
+from molclaim.runtime.scratch import scratch_path
 from molclaim.sources import molecule_files
 from molclaim.sources.json_reports import read_json_lines
 from molclaim.sources.molecule_files import SDF_EXTENSIONS, SMILES_EXTENSIONS, with_run_id
-from molclaim.sources.scratch import scratch_path
 from molclaim.sources.tables import read_table
-from molclaim.sources.warehouse import Warehouse, read_stored_tables
+from molclaim.sources.warehouse import read_stored_tables
 
 
 def _restore_uploads(
@@ -74,7 +75,7 @@ def patent_expiry_report(spark: SparkSession, data_dir: str, out_dir: str | None
 def report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The expiry report exported as nested JSON lines and read back, with each request's number of entries."""
     requests, stored, fetches = _search_inputs(spark, data_dir)
-    requests, stored = prepare_search(requests, stored, REPORTED_PROPERTIES)
+    requests, stored = prepare_search(requests, stored, for_report=True)
     report = expiry_report(hit_patents(search(requests, stored), fetches), requests)
     entries = read_json_lines(export_json(report, output_folder(spark, out_dir)))
     sizes = entries.groupBy("request_id").count().withColumnRenamed("count", "entries")
@@ -91,11 +92,12 @@ def feed_to_expiry_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 def request_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per request on whether patents in force cover its molecule, and until when."""
     requests, stored, fetches = _search_inputs(spark, data_dir)
-    requests, stored = prepare_search(requests, stored)
-    return clearance(hit_patents(search(requests, stored), fetches), requests)
+    return clearance(*prepare_search(requests, stored), fetches)
 
 
-def page_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = DEFAULT_SITE) -> DataFrame:
+def page_worklist(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = DEFAULT_SITE
+) -> DataFrame:
     """The pages that a fetcher must still get for each request, in batches of 50. Publishes ``worklist``."""
     requests, stored, fetches = _search_inputs(spark, data_dir)
     return published("worklist", pages_to_fetch(search(*prepare_search(requests, stored)), fetches, site), out_dir)

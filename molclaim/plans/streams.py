@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.operators.disclosure import prepare_watchlist
 from molclaim.operators.pages import patent_statuses
-from molclaim.operators.search import CompoundIndex
-from molclaim.plans.common import output_folder, read_salts
-from molclaim.plans.warehouse import LOADED_COLUMNS, loaded_mentions
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize
+from molclaim.operators.search import with_index
+from molclaim.plans.common import LOADED_COLUMNS, loaded_mentions, output_folder, read_salts
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
 from molclaim.sources.snapshots import Snapshot, open_snapshot
 from molclaim.sources.tables import read_table
 from molclaim.sources.warehouse import read_stored_tables, read_warehouse
@@ -39,20 +38,22 @@ def _backfill(
 def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the feed files into a warehouse in the order they landed, and read its mentions back with their files."""
     warehouse_dir, salts = output_folder(spark, out_dir), read_salts(spark, data_dir)
-    backfill_feed_files(
-        read_table(spark, data_dir, "mention_feed"),
-        lambda landing_dir: feed.load_landing_files(spark, landing_dir, warehouse_dir, f"{landing_dir}/_progress", salts),
-    )
+
+    def start(landing_dir: str) -> StreamingQuery:
+        return feed.load_landing_files(spark, landing_dir, warehouse_dir, f"{landing_dir}/_progress", salts)
+
+    backfill_feed_files(read_table(spark, data_dir, "mention_feed"), start)
     return loaded_mentions(read_warehouse(spark, warehouse_dir)).select(*LOADED_COLUMNS, "source_file")
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each watched fragment with each US patent that claims a compound containing it."""
     fragments, salts = prepare_watchlist(read_table(spark, data_dir, "watchlist")), read_salts(spark, data_dir)
-    snapshot = _backfill(
-        spark, data_dir, "mention_feed", out_dir, lambda lines, folder: feed.watch_claims(lines, fragments, folder, salts)
-    )
-    return feed.summarize_hits(snapshot.table("hits"))
+
+    def start(lines: DataFrame, folder: str) -> StreamingQuery:
+        return feed.watch_claims(lines, fragments, folder, salts)
+
+    return feed.summarize_hits(_backfill(spark, data_dir, "mention_feed", out_dir, start).table("hits"))
 
 
 def stream_compound_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def stream_compound_totals(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_publication_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per month, how long after publication its US patents reached the feed."""
-    return feed.lag_by_month(_backfill(spark, data_dir, "mention_feed", out_dir, feed.track_publications).table("publications"))
+    snapshot = _backfill(spark, data_dir, "mention_feed", out_dir, feed.track_publications)
+    return feed.lag_by_month(snapshot.table("publications"))
 
 
 def stream_patent_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,13 +81,13 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_request_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One answer per search request: its error, or its compounds, patents and last expiry."""
     stored = read_stored_tables(spark, data_dir)
-    index, statuses = side_by_side(
+    compounds, statuses = side_by_side(
         spark,
-        lambda: CompoundIndex(stored.compounds),
+        lambda: with_index(stored.compounds),
         lambda: materialize(patent_statuses(read_table(spark, data_dir, "page_fetches"))),
     )
-    indexed = stored._replace(compounds=index.table)
-    snapshot = _backfill(
-        spark, data_dir, "search_requests", out_dir, lambda requests, folder: answer_requests(requests, indexed, statuses, folder)
-    )
-    return snapshot.table("answers")
+
+    def start(requests: DataFrame, folder: str) -> StreamingQuery:
+        return answer_requests(requests, stored.with_tables(compounds=compounds), statuses, folder)
+
+    return _backfill(spark, data_dir, "search_requests", out_dir, start).table("answers")

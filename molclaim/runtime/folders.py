@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full address, with the scheme of the file system."""
+        return self._system.makeQualified(self._hadoop_path(self / name)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -20,6 +20,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+# The largest table that is broadcast, the largest group that one task gets, and the side of a join's tile.
 BROADCAST_BYTES = Limit("spark.molclaim.broadcastBytes", 64 << 20)
 TASK_ROWS = Limit("spark.molclaim.taskRows", 1_000_000)
 TILE_ROWS = Limit("spark.molclaim.tileRows", 20_000)
@@ -52,3 +53,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer drops from any plan."""
+    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS columns WHERE false").select("columns.*")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import natural_order
+from molclaim.model import FEED_FIELDS, FEED_SCHEMA
 from molclaim.operators.ordering import with_position
+from molclaim.runtime.scratch import materialize
 from molclaim.sources.named_files import escape_name, unescape_name, write_named_files
-from molclaim.sources.scratch import materialize
-from molclaim.sources.tables import FEED_FIELDS, FEED_SCHEMA
 
 FEED_SUFFIX = ".txt.gz"
 _SUFFIX_PATTERN = r"\.txt\.gz\z"
@@ -47,8 +47,9 @@ def number_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     on_disk = unescape_name(F.col("source"))
     file_name = unescape_name(F.regexp_replace(on_disk, _ADDED_SUFFIX_MARK + _SUFFIX_PATTERN, ""))
     files = _ranked(lines.groupBy("source").agg(F.min("row_id").alias("first_id")).withColumn("file_name", file_name))
-    numbered = lines.join(files, "source").selectExpr("file_name", "file_seq", "row_id - first_id + 1 AS line_no", "text")
-    return numbered, files
+    content = scan.drop("source").columns
+    numbers = ("file_name", "file_seq", "row_id - first_id + 1 AS line_no")
+    return lines.join(files, "source").selectExpr(*numbers, *content), files
 
 
 def with_file_seq(lines: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """Replace ``text`` by the eight columns of ``FEED_SCHEMA``; an empty or missing field is null.
 
     Spark's CSV reader is not used because it skips lines of empty fields, which would shift line numbers.
+    Write the result out before filtering it: a pushed-down filter would split the text once per test.
     """
     fields = ", ".join(f"nullif(get(parts, {position}), '')" for position in range(len(FEED_FIELDS)))
     split = lines.withColumn("parts", F.split("text", "\t"))
@@ -74,8 +76,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every line of the feed files: ``file_name``, ``file_seq``, ``line_no`` and the eight fields as text."""
-    lines, _ = number_lines(scan_feed_text(spark, feed_dir))
-    return split_fields(lines)
+    lines, _ = number_lines(split_fields(scan_feed_text(spark, feed_dir)))
+    return lines
 
 
 def write_feed_files(lines: DataFrame, feed_dir: str) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from molclaim.operators.reports import REPORT_VALUES, report_entries
 from molclaim.operators.skew import as_lookup
-from molclaim.sources.named_files import write_named_files
-from molclaim.sources.scratch import materialize_counted
+from molclaim.runtime.scratch import materialize_observing
+from molclaim.runtime.session import empty_table
+from molclaim.sources.named_files import write_many_files
 from molclaim.sources.snapshots import Draft, Snapshot
-from molclaim.sources.tables import empty_table
 
 ENTRIES_PER_LINE = 1000
 _LINE_SCHEMA = "request_id bigint, report map<string, map<string, array<string>>>"
@@ -23,10 +23,10 @@ _VALUES = f"array({', '.join(REPORT_VALUES)})"
 def write_json_lines(report: DataFrame, draft: Draft, entries_per_line: int = ENTRIES_PER_LINE) -> bool:
     """Write a flat report as lines of ``{"request_id": ..., "report": ...}``, if it has any row; returns whether so.
 
-    A large request is spread over lines of about ``entries_per_line`` patents. The note ``json_lines``
-    names the folder.
+    A large request is spread over lines of about ``entries_per_line`` patents. The files go to the
+    draft's location ``json_lines``.
     """
-    entries, count = materialize_counted(report_entries(report, "request_id"))
+    entries, (count,) = materialize_observing(report_entries(report, "request_id"), "count(*)")
     if not count:
         return False
     lines = (
@@ -35,8 +35,7 @@ def write_json_lines(report: DataFrame, draft: Draft, entries_per_line: int = EN
         .agg(F.expr(f"map_from_entries(sort_array(collect_list(struct(report_key, {_VALUES})))) AS patents"))
         .selectExpr("request_id", "map(query_smiles, patents) AS report")
     )
-    draft.notes["json_lines"] = draft.new_path("json_lines")
-    lines.write.json(draft.folder / draft.notes["json_lines"], encoding="UTF-8")
+    lines.write.json(draft.add_location("json_lines"), encoding="UTF-8")
     return True
 
 
@@ -44,8 +43,8 @@ def read_json_lines(snapshot: Snapshot) -> DataFrame:
     """A published export, flat again: one row per request and ``report_key``."""
     spark = snapshot.folder.spark
     lines = empty_table(spark, _LINE_SCHEMA)
-    if "json_lines" in snapshot.notes:
-        lines = spark.read.json(snapshot.folder / snapshot.notes["json_lines"], schema=_LINE_SCHEMA, mode="FAILFAST")
+    if "json_lines" in snapshot:
+        lines = spark.read.json(snapshot.location("json_lines"), schema=_LINE_SCHEMA, mode="FAILFAST")
     molecules = lines.selectExpr("request_id", "explode(report) AS (query_smiles, patents)")
     entries = molecules.selectExpr("request_id", "query_smiles", "explode(patents) AS (report_key, entry)")
     values = (f"entry[{position}] AS {name}" for position, name in enumerate(REPORT_VALUES))
@@ -53,7 +52,7 @@ def read_json_lines(snapshot: Snapshot) -> DataFrame:
 
 
 def write_json_documents(report: DataFrame, draft: Draft) -> None:
-    """Write one JSON object per ``report_name``, as a file of that name. The note ``reports`` names the folder.
+    """Write one JSON object per ``report_name``, as a file of that name in the draft's location ``reports``.
 
     Each patent becomes a line that carries the braces and commas around it, so a file is streamed.
     """
@@ -72,6 +71,5 @@ def write_json_documents(report: DataFrame, draft: Draft) -> None:
         {inner_json(f"map(report_key, {_VALUES})")},
         if(below <=> query_smiles, '', '}}'),
         if(below IS NULL, '}}', ','))"""
-    draft.notes["reports"] = draft.new_path("reports")
     lines = entries.selectExpr("report_name AS name", *order, f"{text} AS text")
-    write_named_files(lines, draft.folder / draft.notes["reports"], order)
+    write_many_files(lines, draft.add_location("reports"), order)

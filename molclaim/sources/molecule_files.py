@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from molclaim.functions.text import after_first_token, first_token, trim_to_null
 from molclaim.operators.molecules import describe, describe_sdf_records
 from molclaim.operators.ordering import with_position, with_running_sums
-from molclaim.session import side_by_side
-from molclaim.sources.named_files import unescape_name, write_named_files
+from molclaim.runtime.session import side_by_side
+from molclaim.sources.named_files import unescape_name, write_many_files
 
 SMILES_EXTENSIONS = ("txt", "smi")
 SDF_EXTENSIONS = ("sdf",)
@@ -29,7 +29,8 @@ def _lines(spark: SparkSession, path: str, extensions: tuple[str, ...], line_end
     """``file_name``, ``text``, and a ``place`` that sorts in line order however a file is split among tasks."""
     scan = spark.read.text(path, lineSep=line_end, pathGlobFilter=f"*.{{{','.join(extensions)}}}")
     place = F.expr("struct(_metadata.file_block_start, monotonically_increasing_id() AS row_id) AS place")
-    return scan.select(unescape_name(F.col("_metadata.file_name")).alias("file_name"), place, F.col("value").alias("text"))
+    file_name = unescape_name(F.col("_metadata.file_name"))
+    return scan.select(file_name.alias("file_name"), place, F.col("value").alias("text"))
 
 
 def read_smiles_files(spark: SparkSession, path: str, *properties: str) -> DataFrame:
@@ -56,7 +57,8 @@ def read_sdf_files(spark: SparkSession, path: str, *properties: str) -> DataFram
         .withColumn("mol_name", trim_to_null(F.expr(rf"nullif(substring_index(record, '\n', 1), '{SDF_RECORD_END}')")))
     )
     described = describe_sdf_records(records, *dict.fromkeys(("canonical_smiles", *properties)))
-    return described.selectExpr("file_name", "record_no", "mol_name", "canonical_smiles AS smiles", "error", *properties)
+    smiles = F.col("canonical_smiles").alias("smiles")
+    return described.select("file_name", "record_no", "mol_name", smiles, "error", *properties)
 
 
 def read_molecule_files(spark: SparkSession, path: str, *properties: str) -> DataFrame:
@@ -74,7 +76,7 @@ def save_uploads(runs: DataFrame, upload_dir: str) -> DataFrame:
     runs = runs.withColumn("file_name", name)
     # The writer ends the text with a line end of its own.
     files = runs.selectExpr("file_name AS name", r"regexp_replace(content, '\n\\z', '') AS text")
-    write_named_files(files.where("name IS NOT NULL"), upload_dir, [])
+    write_many_files(files.where("name IS NOT NULL"), upload_dir, [])
     return runs.drop("content")
 
 

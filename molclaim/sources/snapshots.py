@@ -16,22 +16,35 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from molclaim.session import side_by_side
-from molclaim.sources.folders import Folder
+from molclaim.runtime.folders import Folder
+from molclaim.runtime.session import side_by_side
 
 # A part is rewritten together with the later ones once it is no more than this many times their size.
 _MERGE_RATIO = 4
 
 
 class Snapshot:
-    """The tables of one version, and the ``notes`` that its job left for the next run."""
+    """One version of a folder: its tables, its other files, and the ``notes`` that its job left for the next run."""
 
-    def __init__(self, folder: Folder, version: int = 0, tables: dict | None = None, notes: dict | None = None):
+    def __init__(self, folder: Folder, version: int = 0, content: dict | None = None):
+        content = content or {}
         self.folder, self.version = folder, version
-        self._tables, self.notes = dict(tables or {}), dict(notes or {})
+        self._tables: dict[str, dict] = dict(content.get("tables", {}))
+        self._files: dict[str, str] = dict(content.get("files", {}))
+        self.notes: dict = dict(content.get("notes", {}))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._tables or name in self._files
+
+    @property
+    def paths(self) -> dict[str, list[str]]:
+        """The subfolders that this version uses, by name. Any other belongs to an older or unfinished version."""
+        of_tables = {name: [part["path"] for part in table["parts"]] for name, table in self._tables.items()}
+        return of_tables | {name: [path] for name, path in self._files.items()}
+
+    def location(self, name: str) -> str:
+        """The folder of files that are no table, such as JSON reports or a saved model."""
+        return self.folder / self._files[name]
 
     def table(self, name: str) -> DataFrame:
         """A whole table. In a keyed table, a row of a later part hides the row with its key in earlier ones."""
@@ -46,7 +59,10 @@ class Snapshot:
 
     def draft(self, *, empty: bool = False) -> Draft:
         """The next version, starting from this one's tables unless ``empty``."""
-        return Draft(self.folder, self.version + 1, *(() if empty else (self._tables, self.notes)))
+        return Draft(self.folder, self.version + 1, None if empty else self._content())
+
+    def _content(self) -> dict:
+        return {"tables": self._tables, "files": self._files, "notes": self.notes}
 
     def _read(self, name: str, part: dict) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
@@ -56,9 +72,10 @@ class Snapshot:
 class Draft(Snapshot):
     """A version that is being written. No reader sees any of it before ``publish``."""
 
-    def new_path(self, name: str) -> str:
-        """An unused relative path for files of this version."""
-        return f"{name}/{self.version:08}-{uuid.uuid4().hex[:12]}"
+    def add_location(self, name: str) -> str:
+        """An unused path for the caller to write files to, which become this version's ``location(name)``."""
+        self._files[name] = self._new_path(name)
+        return self.location(name)
 
     def add(self, name: str, rows: DataFrame, *, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
         """Append rows to a table or, given ``keys``, upsert them.
@@ -70,7 +87,7 @@ class Draft(Snapshot):
         sizes = [part["rows"] for part in parts]
         kept = next((i for i, size in enumerate(sizes) if size <= _MERGE_RATIO * sum(sizes[i + 1 :])), len(parts))
         merged = _stack([*(self._read(name, part) for part in parts[kept:]), rows], keys)
-        path, written = self.new_path(name), Observation()
+        path, written = self._new_path(name), Observation()
         merged.observe(written, F.expr("count(*) AS rows")).write.partitionBy(*partition_by).parquet(self.folder / path)
         self._tables[name] = {
             "schema": merged.schema.jsonValue(),
@@ -80,12 +97,16 @@ class Draft(Snapshot):
 
     def publish(self, **notes) -> Snapshot:
         """Make this the current version. Fails if another writer has published since the draft was begun."""
-        content = {"tables": self._tables, "notes": self.notes | notes}
-        self.folder.create(f"version-{self.version:08}.json", json.dumps(content).encode())
-        return Snapshot(self.folder, self.version, **content)
+        self.notes.update(notes)
+        self.folder.create(f"version-{self.version:08}.json", json.dumps(self._content()).encode())
+        return Snapshot(self.folder, self.version, self._content())
+
+    def _new_path(self, name: str) -> str:
+        return f"{name}/{self.version:08}-{uuid.uuid4().hex[:12]}"
 
 
 def _stack(parts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of all parts, without those whose key comes again in a later part."""
     *earlier, stacked = parts
     later_keys = stacked.select(*keys)
     for part in reversed(earlier):
@@ -101,7 +122,7 @@ def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
     if not versions:
         return Snapshot(folder)
     number = int(versions[-1].removeprefix("version-").removesuffix(".json"))
-    return Snapshot(folder, number, **json.loads(folder.read(versions[-1])))
+    return Snapshot(folder, number, json.loads(folder.read(versions[-1])))
 
 
 def publish_tables(spark: SparkSession, path: str, **tables: DataFrame) -> Snapshot:

@@ -1,38 +1,10 @@
-"""The input tables and their declared schemas."""
+"""Reading the input tables with their declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_FIELDS = (
-    "compound_ref",
-    "smiles",
-    "inchi_key",
-    "corpus_freq",
-    "patent_ref",
-    "pub_date",
-    "field_type",
-    "field_freq",
-)
-FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_FIELDS)
-_OPTIONS = "search_type string, threshold double, after_date string, before_date string"
-
-SCHEMAS = {
-    "mention_feed": f"file_name string, line_no bigint, landed_at timestamp_ntz, {FEED_SCHEMA}",
-    "stored_compounds": "compound_id bigint, smiles string",
-    "stored_patents": "patent_id bigint, patent_num string, pub_date timestamp_ntz",
-    "stored_mentions": "compound_id bigint, patent_id bigint, field_code bigint, freq int",
-    "patent_fields": "field_code bigint, details string",
-    "page_fetches": (
-        "fetch_id bigint, patent_num string, url string, fetched_at timestamp_ntz, http_status int, html string"
-    ),
-    "search_requests": f"request_id bigint, submitted_at timestamp_ntz, smiles string, {_OPTIONS}",
-    "search_runs": (
-        f"run_id bigint, submitted_at timestamp_ntz, infile string, content string, outfile string, {_OPTIONS}"
-    ),
-    "salt_list": "salt_name string, smiles string",
-    "watchlist": "watch_id bigint, watch_name string, smiles string",
-}
+from molclaim.model import INPUT_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,9 +14,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at any path, with the schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer drops from any plan."""
-    return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS columns WHERE false").select("columns.*")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)

@@ -1,59 +1,32 @@
-"""The warehouse: compounds, patents, the sections of a patent, and the mentions that tie them together."""
+"""Reading and writing the warehouse's four tables."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from molclaim.model import FIELD_NAMES, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS, Warehouse
+from molclaim.runtime.session import empty_table
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
-from molclaim.sources.tables import empty_table, read_table
-
-# The sections of a patent, by the code that the feed gives them.
-FIELD_NAMES = {1: "Description", 2: "Claims", 3: "Abstract", 4: "Title", 5: "Image", 6: "MOL Attachment"}
-CLAIMS = 2
-
-# ``source_file`` names the feed file that gave a row; it is null for rows from before the feed.
-TABLE_SCHEMAS = {
-    "compounds": """compound_id bigint, smiles string, structure_key string, bit_count int, bits array<smallint>,
-        fingerprint array<bigint>, paths array<int>, screen array<bigint>, source_file string""",
-    "patents": "patent_id bigint, patent_num string, pub_date timestamp_ntz, source_file string",
-    "mentions": "compound_id bigint, patent_id bigint, freq int, source_file string, field_code bigint",
-    "fields": "field_code bigint, details string",
-}
-TABLE_KEYS = {
-    "compounds": ("compound_id",),
-    "patents": ("patent_id",),
-    "mentions": ("compound_id", "patent_id", "field_code"),
-    "fields": ("field_code",),
-}
-
-
-class Warehouse(NamedTuple):
-    compounds: DataFrame
-    patents: DataFrame
-    mentions: DataFrame
-    fields: DataFrame
+from molclaim.sources.tables import read_table
 
-    @classmethod
-    def of(cls, snapshot: Snapshot) -> Warehouse:
-        return cls(*map(snapshot.table, cls._fields))
 
-    @property
-    def dated_mentions(self) -> DataFrame:
-        """The mentions whose patent is stored, with its ``patent_num`` and ``pub_date``."""
-        return self.mentions.join(self.patents.select("patent_id", "patent_num", "pub_date"), "patent_id")
-
-
-def claims(mentions: DataFrame) -> DataFrame:
-    """The mentions in a patent's Claims, whatever their frequency. In a published warehouse, one partition."""
-    return mentions.where(f"field_code = {CLAIMS}")
+def warehouse_of(snapshot: Snapshot) -> Warehouse:
+    """The tables of one version; they are empty if nothing has been published."""
+    spark = snapshot.folder.spark
+    tables = {
+        name: snapshot.table(name) if snapshot.version else empty_table(spark, schema)
+        for name, schema in WAREHOUSE_SCHEMAS.items()
+    }
+    return Warehouse(**tables)
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """The tables that a load last published. Its compounds carry every search index column."""
-    return Warehouse.of(open_snapshot(spark, warehouse_dir))
+    snapshot = open_snapshot(spark, warehouse_dir)
+    if not snapshot.version:
+        raise FileNotFoundError(f"no warehouse has been published in {warehouse_dir}")
+    return warehouse_of(snapshot)
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -62,16 +35,13 @@ def read_stored_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(*(read_table(spark, data_dir, name) for name in names))
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(*(empty_table(spark, TABLE_SCHEMAS[table]) for table in Warehouse._fields))
-
-
 def field_table(spark: SparkSession) -> DataFrame:
+    """The six sections of a patent."""
     rows = ", ".join(f"({code}L, '{name}')" for code, name in FIELD_NAMES.items())
     return spark.sql(f"VALUES {rows} AS fields(field_code, details)").coalesce(1)
 
 
 def add_rows(draft: Draft, table: str, rows: DataFrame) -> None:
     """Upsert rows into one of the four tables, in its declared schema. Mentions are partitioned by section."""
-    declared = rows.to(StructType.fromDDL(TABLE_SCHEMAS[table]))
-    draft.add(table, declared, keys=TABLE_KEYS[table], partition_by=["field_code"] if table == "mentions" else [])
+    declared = rows.to(StructType.fromDDL(WAREHOUSE_SCHEMAS[table]))
+    draft.add(table, declared, keys=WAREHOUSE_KEYS[table], partition_by=["field_code"] if table == "mentions" else [])

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from molclaim.runtime.folders import Folder
+from molclaim.runtime.scratch import scratch_path
 from molclaim.sources.feed_files import name_on_disk, write_feed_files
-from molclaim.sources.folders import Folder
-from molclaim.sources.scratch import scratch_path
 
 DELIVERIES = 3
 # Spark does not list names that start with an underscore, so files wait here unseen until they are due.

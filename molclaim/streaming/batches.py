@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from molclaim.sources.folders import Folder
+from molclaim.model import INPUT_SCHEMAS
+from molclaim.runtime.folders import Folder
+from molclaim.runtime.scratch import materialize
 from molclaim.sources.snapshots import Draft, open_snapshot
-from molclaim.sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
     """The Parquet files that land in a folder or below it, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
 
 
@@ -52,3 +53,14 @@ def publish_batches(
         draft.publish(stream=stream_id, batch=number)
 
     return start_batches(stream, progress.path, handle, every)
+
+
+def publish_updates(
+    aggregate: DataFrame, out_dir: str, table: str, keys: Sequence[str], every: str | None
+) -> StreamingQuery:
+    """Keep a published table equal to a streaming aggregate, by upserting the rows that each batch changes."""
+
+    def upsert(batch: DataFrame, draft: Draft) -> None:
+        draft.add(table, materialize(batch), keys=keys)
+
+    return publish_batches(aggregate, out_dir, upsert, every)

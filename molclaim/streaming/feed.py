@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.jobs.load import load_scan
+from molclaim.model import CLAIMS, claims
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, describe
-from molclaim.operators.skew import broadcast_if_small, narrowed_to
+from molclaim.operators.skew import narrowed_to
 from molclaim.operators.staging import LAST_FILE_FIRST_LINE, MENTION_KEY
-from molclaim.operators.substructure import substructure_matches
-from molclaim.session import side_by_side
+from molclaim.operators.substructure import count_paths, substructure_matches
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 from molclaim.sources.feed_files import stream_feed_text, with_file_seq
-from molclaim.sources.scratch import materialize, materialize_counted
 from molclaim.sources.snapshots import Draft
-from molclaim.sources.warehouse import CLAIMS, claims
-from molclaim.streaming.batches import publish_batches, start_batches
+from molclaim.streaming.batches import publish_batches, publish_updates, start_batches
 
+FILES_PER_BATCH = 1000
 LATE_AFTER_DAYS = 120
 
 
@@ -30,7 +32,7 @@ def load_landing_files(
     warehouse_dir: str,
     progress_dir: str,
     salts: Sequence[str] = COMMON_SALTS,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Fold gzip feed files into a warehouse as they land, publishing it after each batch.
@@ -42,7 +44,7 @@ def load_landing_files(
 
 
 def watch_claims(
-    lines: DataFrame, fragments: DataFrame, out_dir: str, salts: Sequence[str] = COMMON_SALTS, every: str | None = None
+    lines: DataFrame, fragments: Sized, out_dir: str, salts: Sequence[str] = COMMON_SALTS, every: str | None = None
 ) -> StreamingQuery:
     """Watch for claims on compounds that, once desalted, contain one of the ``fragments`` of ``prepare_watchlist``.
 
@@ -53,14 +55,16 @@ def watch_claims(
 
     def write(batch: DataFrame, draft: Draft) -> None:
         claimed = materialize(batch)
-        parents = describe(claimed.select("smiles").distinct(), "canonical_smiles", *SUBSTRUCTURE_INDEX, salts=salts)
-        parents = materialize(parents.selectExpr("smiles AS compound_id", "canonical_smiles AS smiles", *SUBSTRUCTURE_INDEX))
-        matches = substructure_matches(fragments, "watch_id", parents).toDF("watch_id", "smiles")
-        hits, count = materialize_counted(claimed.join(matches, "smiles").drop("smiles").distinct())
-        alerts = summarize_hits(hits)
+        # Each line is judged by its own text, so the text stands in for the compound's id.
+        parents = describe(claimed.select("smiles").distinct(), "plain_smiles", *SUBSTRUCTURE_INDEX, salts=salts)
+        parents = materialize(parents.withColumnsRenamed({"smiles": "compound_id", "plain_smiles": "smiles"}))
+        matches = substructure_matches(fragments, parents, count_paths(parents))
+        hitting = claimed.join(matches.withColumnRenamed("compound_id", "smiles"), "smiles")
+        hits = Sized.write(hitting.drop("smiles").distinct())
+        alerts = summarize_hits(hits.rows)
         if "alerts" in draft:
-            alerts = alerts.join(narrowed_to(draft.table("alerts"), hits.select(*alert), count), alert, "left_anti")
-        side_by_side(hits.sparkSession, lambda: draft.add("hits", hits), lambda: draft.add("alerts", alerts))
+            alerts = alerts.join(narrowed_to(draft.table("alerts"), hits.select(*alert)), alert, "left_anti")
+        side_by_side(batch.sparkSession, lambda: draft.add("hits", hits.rows), lambda: draft.add("alerts", alerts))
 
     claim_lines = claims(clean_lines(lines)).select("smiles", "compound_id", "patent_num", "landed_at", "pub_date")
     return publish_batches(claim_lines, out_dir, write, every)
@@ -83,12 +87,12 @@ def keep_compound_totals(lines: DataFrame, out_dir: str, every: str | None = Non
     line, pair = [*MENTION_KEY, "freq", "file_name", "line_no"], ["compound_id", "patent_num"]
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        arrived, count = materialize_counted(batch)
+        arrived = Sized.write(batch)
 
         def touched(table: str, keys: list[str]) -> DataFrame:
-            return draft.table(table).join(broadcast_if_small(arrived.select(*keys), count), keys, "left_semi")
+            return draft.table(table).join(arrived.select(*keys).for_join(), keys, "left_semi")
 
-        rivals = arrived.selectExpr("*", "int(NULL) AS old_freq")
+        rivals = arrived.rows.selectExpr("*", "int(NULL) AS old_freq")
         if "mentions" in draft:
             rivals = rivals.unionByName(materialize(touched("mentions", pair).selectExpr("*", "freq AS old_freq")))
         winner = F.expr(f"max_by(struct(freq, file_name, line_no), {LAST_FILE_FIRST_LINE}) AS winner")
@@ -116,7 +120,7 @@ def track_publications(lines: DataFrame, out_dir: str, every: str | None = None)
     """Keep ``publications``: per patent and publication date its lines, and when the first of them landed."""
     key = ["patent_num", "pub_date"]
     seen = clean_lines(lines).groupBy(*key).agg(F.expr("count(*) AS lines"), F.expr("min(landed_at) AS first_landed"))
-    return publish_batches(seen, out_dir, lambda batch, draft: draft.add("publications", materialize(batch), keys=key), every)
+    return publish_updates(seen, out_dir, "publications", key, every)
 
 
 def lag_by_month(publications: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.operators.pages import GOOD_FETCH, latest_per_patent, patent_statuses
-from molclaim.operators.skew import broadcast_if_small
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize, materialize_counted
+from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 from molclaim.sources.snapshots import Draft
-from molclaim.streaming.batches import publish_batches
+from molclaim.streaming.batches import publish_batches, publish_updates
 
 
 def keep_patent_status(fetches: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -19,10 +18,11 @@ def keep_patent_status(fetches: DataFrame, out_dir: str, every: str | None = Non
 
     def write(batch: DataFrame, draft: Draft) -> None:
         def upsert_status() -> None:
-            statuses, count = materialize_counted(patent_statuses(batch))
+            arrived = Sized.write(patent_statuses(batch))
+            statuses = arrived.rows
             if "status" in draft:
-                touched = broadcast_if_small(statuses.select("patent_num"), count)
-                statuses = latest_per_patent(statuses.unionByName(draft.table("status").join(touched, "patent_num", "left_semi")))
+                rivals = draft.table("status").join(arrived.select("patent_num").for_join(), "patent_num", "left_semi")
+                statuses = latest_per_patent(statuses.unionByName(rivals))
             draft.add("status", statuses, keys=["patent_num"])
 
         failed = batch.where(f"NOT {GOOD_FETCH}").drop("html").distinct()
@@ -46,4 +46,4 @@ def watch_fetch_health(fetches: DataFrame, out_dir: str, every: str | None = Non
             F.expr("count_if(NOT is_good) / count(*) AS failure_rate"),
         )
     )
-    return publish_batches(hours, out_dir, lambda batch, draft: draft.add("hours", materialize(batch), keys=["hour_start"]), every)
+    return publish_updates(hours, out_dir, "hours", ["hour_start"], every)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.jobs.search import REPORTED_PROPERTIES
+from molclaim.model import Warehouse
 from molclaim.operators.reports import expiry_report, status_totals
 from molclaim.operators.requests import Requests, prepare_requests
-from molclaim.operators.search import CompoundIndex, claims_on
-from molclaim.session import side_by_side
-from molclaim.sources.scratch import materialize
+from molclaim.operators.search import CompoundIndex, claims_on, with_index
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import side_by_side
 from molclaim.sources.snapshots import Draft
-from molclaim.sources.warehouse import Warehouse
 from molclaim.streaming.batches import publish_batches
 
 
@@ -25,12 +25,13 @@ def answer_requests(
     Appends to ``report``, to ``rejected_requests``, and to ``answers``, which has one row per request.
     """
     spark = requests.sparkSession
-    index = CompoundIndex(warehouse.compounds)
+    index = CompoundIndex(with_index(warehouse.compounds))
 
     def write(batch: DataFrame, draft: Draft) -> None:
         # A stateful stream's own session runs without adaptive execution, which the search relies on.
         prepared = prepare_requests(materialize(batch, spark), REPORTED_PROPERTIES)
-        hits = materialize(claims_on(index.matches(prepared), prepared, warehouse).select("request_id", "compound_id", "patent_num"))
+        hits = claims_on(index.matches(prepared), warehouse)
+        hits = materialize(hits.select("request_id", "compound_id", "patent_num"))
         patents = hits.drop("compound_id").distinct().join(statuses, "patent_num", "left")
         side_by_side(
             spark,
@@ -46,5 +47,5 @@ def _answers(requests: Requests, hits: DataFrame, patents: DataFrame) -> DataFra
     compounds = hits.groupBy("request_id").agg(F.expr("count(DISTINCT compound_id) AS compounds"))
     totals = compounds.join(status_totals(patents), "request_id")
     counts = (f"nvl2(error, NULL, nvl({name}, 0)) AS {name}" for name in ("compounds", "patents", "in_force_patents"))
-    answered = requests.table.select("request_id", "error").join(totals, "request_id", "left")
+    answered = requests.rows.select("request_id", "error").join(totals, "request_id", "left")
     return answered.selectExpr("request_id", "error", *counts, "covered_until AS last_expiry")

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from molclaim.session import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, build_session
+from molclaim.runtime.session import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, build_session
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from itertools import product
 
 import pyarrow.parquet as pq
 
-from molclaim.sources.tables import SCHEMAS
+from molclaim.model import INPUT_SCHEMAS
 from tests.support import arrow_table, event, page, v2000, v3000
 
 CORES = [
@@ -135,7 +135,7 @@ def _runs(rng):
 
 
 def write_tables(folder, **tables):
-    for name in SCHEMAS:
+    for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
     return str(folder)
 

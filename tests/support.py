@@ -10,17 +10,17 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from molclaim.sources.tables import SCHEMAS
+from molclaim.model import INPUT_SCHEMAS
 
 
 def arrow_table(rows, schema):
     """Rows as an Arrow table; ``schema`` is the name of an input table or a list of columns."""
-    declared = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    declared = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], declared)
 
 
 def frame(spark, rows, schema):
-    return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), INPUT_SCHEMAS.get(schema, schema))
 
 
 def rows_of(table, *columns):

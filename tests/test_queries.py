@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-import pkgutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from importlib import import_module, resources
 from statistics import mean, median
 from zlib import crc32
 
@@ -16,23 +13,16 @@ import duckdb
 import numpy as np
 import pytest
 
-from molclaim import plans
-from molclaim.plans.common import duckdb_sql
-from molclaim.sources.tables import SCHEMAS
+from molclaim.model import INPUT_SCHEMAS
+from molclaim.plans.catalog import all_queries, duckdb_sql, has_sql
 from tests.odd_tables import write_odd_tables
 from tests.plain import chemistry, results
 from tests.plain.world import World, grouped
 from tests.support import assert_same_rows, rows_of
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(plans.__path__, "molclaim.plans.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name != "molclaim.plans.common"
-    if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-}
+QUERIES = all_queries()
 FIXED = [name for name in QUERIES if hasattr(results, name)]
-WITH_SQL = [name for name in QUERIES if (resources.files(plans) / "sql" / f"{name}.sql").is_file()]
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
 OPEN_COLUMNS = {
     "compound_desalt": ["parent_smiles"],
     "compound_canonicalize": ["exact_key"],
@@ -68,7 +58,7 @@ def running(request, dataset):
     """The selected queries, a few at a time, since on small tables each mostly waits."""
     selected = (getattr(item, "callspec", None) for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(call.params["name"] for call in selected if call and "name" in call.params)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(lambda name: QUERIES[name](*dataset).toArrow(), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
@@ -86,7 +76,7 @@ def test_equals_brute_force(name, result, world):
 @about(*WITH_SQL)
 def test_equals_its_sql(name, result, world):
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in INPUT_SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{world.data_dir}/{table}.parquet'")
     expected = connection.sql(duckdb_sql(name))
     assert list(expected.columns) == result.column_names
