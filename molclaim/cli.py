@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from molclaim.jobs.load import load_feed, rebuild_warehouse
+from molclaim.jobs.load import compact_warehouse, load_feed, rebuild_warehouse
 from molclaim.jobs.reshard import SHARD_LINES, reshard_feed
 from molclaim.jobs.search import report_on_requests, search_file
 from molclaim.jobs.workflow import run_workflow
@@ -20,7 +20,7 @@ from molclaim.runtime.session import build_session
 from molclaim.sources.snapshots import Snapshot, open_snapshot, publish_tables
 from molclaim.sources.tables import read_as
 from molclaim.sources.warehouse import read_stored_tables, read_warehouse
-from molclaim.streaming.feed import FILES_PER_BATCH, load_landing_files
+from molclaim.streaming.feed import load_landing_files
 
 _PATHS = {
     "feed": "folder of gzip feed files",
@@ -37,7 +37,7 @@ _PATHS = {
 
 def _reshard(spark: SparkSession, args: Namespace) -> None:
     """Cut oversized feed files into ordered shards."""
-    shards = reshard_feed(spark, args.feed, args.shards, args.shard_lines)
+    shards = reshard_feed(spark, args.feed, args.shards, args.shard_lines, as_parts=args.as_parts)
     print(f"{shards.count()} shards in {args.shards}")
 
 
@@ -53,6 +53,11 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _print_tables(open_snapshot(spark, args.warehouse))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the parts that updates have added to a warehouse, for faster searches."""
+    _print_tables(compact_warehouse(spark, args.warehouse))
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Create or reset a warehouse from exported tables."""
     _print_tables(rebuild_warehouse(read_stored_tables(spark, args.tables), args.warehouse))
@@ -124,13 +129,15 @@ def build_parser() -> ArgumentParser:
 
     reshard = command("reshard", _reshard, "feed", "shards")
     reshard.add_argument("--shard-lines", type=int, default=SHARD_LINES, help="default: %(default)s")
+    reshard.add_argument("--as-parts", action="store_true", help="name the shards so that they load as one file")
 
     command("load", _load, "feed", "warehouse", salts=True)
 
     follow = command("follow", _follow, "landing", "warehouse", "progress", salts=True)
-    follow.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
+    follow.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
     follow.add_argument("--every", help="keep looking at this interval, such as '10 minutes'; default: catch up, stop")
 
+    command("compact", _compact, "warehouse")
     command("rebuild", _rebuild, "tables", "warehouse")
 
     by_file = command("search", _search, "warehouse", "pages", "out")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -30,6 +31,7 @@ def _fold(state: np.ndarray, *values: np.ndarray) -> np.ndarray:
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash."""
     mixed = values.astype(np.uint64) + _GOLDEN_64
     for _ in range(3):
         mixed = (mixed ^ (mixed >> 31)) * _GOLDEN_64
@@ -75,32 +77,48 @@ class MoleculeBatch:
 
     @cached_property
     def morgan_codes(self) -> tuple[np.ndarray, np.ndarray]:
-        """(molecule, code) for each distinct circular atom environment (Rogers and Hahn 2010)."""
-        atoms, zeros = np.arange(len(self.owner)), np.zeros(len(self.owner), np.uint32)
+        """(molecule, code) for each distinct circular atom environment (Rogers and Hahn 2010).
+
+        Of environments that cover the same bonds, the one of the smallest radius and then code is kept.
+        """
+        code = atom_code = self._atom_codes()
+        bonded, environments = np.flatnonzero(self.degree), []
+        for radius, cover in enumerate(self._covers()):
+            code = self._widened(code, radius)
+            by_code = bonded[np.argsort(code[bonded])]
+            environments.append((cover[by_code], self.owner[by_code], code[by_code]))
+        covers, owners, codes = map(np.concatenate, zip(*environments))
+        _, first = np.unique(covers, return_index=True)
+        return _distinct_pairs(np.append(self.owner, owners[first]), np.append(atom_code, codes[first]))
+
+    def _atom_codes(self) -> np.ndarray:
+        zeros = np.zeros(len(self.owner), np.uint32)
         code = _fold(zeros, self.element, self.degree + self.hydrogens, self.hydrogens, self.charge, self.isotope)
-        code = atom_code = np.where(self.in_ring, _fold(code, self.in_ring), code)
-        ends = np.minimum(self.source, self.target) * len(atoms) + np.maximum(self.source, self.target)
-        bond = np.unique(ends, return_inverse=True)[1]
-        centre, rim, environments = atoms, atoms, []
-        for radius in range(FINGERPRINT_RADIUS):
-            order = np.argsort(self.source << 36 | self.bond_type << 32 | code[self.target])
-            neighbour = _fold(zeros[self.source], self.bond_type[order], code[self.target[order]])
-            code = _fold(zeros + radius, code)
-            for nth in range(self.degree.max(initial=0)):
-                reaching = np.flatnonzero(self.degree > nth)
-                code[reaching] = _fold(code[reaching], neighbour[self.first_step[reaching] + nth])
-            # The set of bonds an environment covers is identified by a sum of one 64-bit hash per bond.
+        return np.where(self.in_ring, _fold(code, self.in_ring), code)
+
+    def _widened(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The codes of the next radius: each atom's own, then its neighbours' in order of bond type and code."""
+        order = np.argsort(self.source << 36 | self.bond_type << 32 | code[self.target])
+        neighbour = _fold(np.zeros(len(order), np.uint32), self.bond_type[order], code[self.target[order]])
+        widened = _fold(np.full(len(code), radius, np.uint32), code)
+        for nth in range(self.degree.max(initial=0)):
+            reaching = np.flatnonzero(self.degree > nth)
+            widened[reaching] = _fold(widened[reaching], neighbour[self.first_step[reaching] + nth])
+        return widened
+
+    def _covers(self) -> Iterator[np.ndarray]:
+        """For each radius from 1, the set of bonds around each atom, as the sum of one 64-bit hash per bond."""
+        atom_count = len(self.owner)
+        ends = np.minimum(self.source, self.target) * atom_count + np.maximum(self.source, self.target)
+        _, bond_of_step = np.unique(ends, return_inverse=True)
+        centre = rim = np.arange(atom_count)
+        for _ in range(FINGERPRINT_RADIUS):
             position, step = self._steps_from(rim)
             centre, rim = centre[position], self.target[step]
-            covering, covered = _distinct_pairs(centre, bond[step])
-            cover = np.zeros(len(atoms), np.uint64)
+            covering, covered = _distinct_pairs(centre, bond_of_step[step])
+            cover = np.zeros(atom_count, np.uint64)
             np.add.at(cover, covering, _scramble(covered))
-            by_code = np.flatnonzero(self.degree)
-            by_code = by_code[np.argsort(code[by_code])]
-            environments.append((cover[by_code], self.owner[by_code], code[by_code]))
-        covers, owners, codes = map(np.concatenate, zip(*environments))
-        first = np.unique(covers, return_index=True)[1]
-        return _distinct_pairs(np.append(self.owner, owners[first]), np.append(atom_code, codes[first]))
+            yield cover
 
     @cached_property
     def morgan_bits(self) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +138,7 @@ class MoleculeBatch:
             marked = np.flatnonzero(values)
             marked_label = label[marked] + _scramble(values[marked]) * np.uint64(salt)
             found.append((self.owner[marked], _path_hash(marked_label, True)))
+        # Each walk carries a polynomial hash in either direction; the smaller of the two stands for it.
         first = last = np.arange(len(self.owner))
         previous, forward, backward, weight = np.full(len(first), -1), label, label, np.ones(1, np.uint64)
         for _ in range(LONGEST_SCREEN_PATH):

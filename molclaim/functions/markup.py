@@ -74,6 +74,8 @@ def read_page(html: str) -> tuple[str | None, list[Event]]:
                     open_events.pop()
 
     def text(start: int | None) -> str | None:
-        return start and "".join(map(unescape, texts[start : ends.get(start)])).strip(WHITE_SPACE) or None
+        if start is None:
+            return None
+        return "".join(map(unescape, texts[start : ends.get(start)])).strip(WHITE_SPACE) or None
 
     return text(title), [tuple(text(found.get(field)) for field in EVENT_FIELDS) for found in events.values()]

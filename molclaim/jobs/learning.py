@@ -150,5 +150,6 @@ def _k_means(groups: Sized, regions: int) -> DataFrame:
     vectorizer = CountVectorizerModel.from_vocabulary(bit_names, inputCol="bit_names", outputCol="features")
     in_order = _fixed_layout(groups.rows, groups.count, ["twin_id"])
     points = vectorizer.transform(in_order.withColumn("bit_names", F.col("bits").cast("array<string>")))
-    k_means = KMeans(k=regions, weightCol="twins", predictionCol="region", maxIter=10, seed=_SEED)
+    # Random seeds give tighter regions here than Spark's default, which favours far-away points.
+    k_means = KMeans(k=regions, initMode="random", weightCol="twins", predictionCol="region", maxIter=10, seed=_SEED)
     return k_means.fit(points).transform(points)

@@ -6,36 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molclaim.runtime.folders import Folder
-from molclaim.sources.feed_files import number_lines, scan_feed_text, shard_name, write_feed_text
+from molclaim.sources.feed_files import number_lines, part_name, scan_feed_text, shard_name, whole_name, write_feed_text
 
 SHARD_LINES = 25_000_000
-_SIZE_NOTE = "_shard_lines"
+_LAYOUT_NOTE = "_layout"
 
 
-def reshard_feed(spark: SparkSession, feed_dir: str, shard_dir: str, shard_lines: int = SHARD_LINES) -> DataFrame:
+def reshard_feed(
+    spark: SparkSession, feed_dir: str, shard_dir: str, shard_lines: int = SHARD_LINES, *, as_parts: bool = False
+) -> DataFrame:
     """Write each feed file as consecutive shards of ``shard_lines`` unchanged lines; the inputs stay in place.
 
-    A shard appears only when it is whole, so a run that was stopped is finished by running it again.
-    A folder holds shards of one size only, since those of two sizes would repeat lines.
+    A load takes each shard for a file of its own, so a later shard overrides an earlier one. Named
+    ``as_parts`` they load exactly as the whole file would. A shard appears only when it is whole, so a
+    run that was stopped is finished by running it again.
     Returns ``file_name``, ``shard_no`` and ``shard_name`` of every shard.
     """
     if shard_lines < 1:
         raise ValueError("a shard must hold at least one line")
-    folder = Folder(spark, shard_dir)
-    if not folder.has(_SIZE_NOTE):
-        if folder.find("[^_.]*"):
-            raise ValueError(f"{shard_dir} holds files that are no shards")
-        folder.create(_SIZE_NOTE, str(shard_lines).encode())
-    elif (earlier := int(folder.read(_SIZE_NOTE))) != shard_lines:
-        raise ValueError(f"{shard_dir} holds shards of {earlier} lines")
-
+    _claim_folder(Folder(spark, shard_dir), f"{'parts' if as_parts else 'shards'} of {shard_lines} lines")
     lines, _ = number_lines(scan_feed_text(spark, feed_dir))
     lines = lines.withColumn("shard_no", F.expr(f"int((line_no - 1) div {shard_lines}) + 1"))
-    name = shard_name("file_name", "shard_no")
-    write_feed_text(lines.withColumn("file_name", name), shard_dir)
+    name = part_name("file_name", "shard_no") if as_parts else shard_name("file_name", "shard_no")
+    write_feed_text(lines, shard_dir, name if as_parts else whole_name(name))
     return lines.select("file_name", "shard_no").distinct().withColumn("shard_name", name)
 
 
+def _claim_folder(folder: Folder, layout: str) -> None:
+    """A folder holds shards of one layout only, since those of two would repeat lines."""
+    if not folder.has(_LAYOUT_NOTE):
+        if folder.find("[^_.]*"):
+            raise ValueError(f"{folder.path} holds files that are no shards")
+        folder.create(_LAYOUT_NOTE, layout.encode())
+    elif (earlier := folder.read(_LAYOUT_NOTE).decode()) != layout:
+        raise ValueError(f"{folder.path} holds {earlier}")
+
+
 def summarize_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per feed file its ``lines`` and ``characters``, and its ``first_line`` and ``last_line``."""
     lines, _ = number_lines(scan_feed_text(spark, feed_dir))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molclaim.model import CLAIMS, Warehouse, claims
-from molclaim.operators.molecules import EXACT_INDEX, SUBSTRUCTURE_INDEX, describe_valid, with_properties
+from molclaim.operators.molecules import (
+    EXACT_INDEX,
+    SUBSTRUCTURE_INDEX,
+    SUBSTRUCTURE_QUERY,
+    describe_valid,
+    with_properties,
+)
 from molclaim.operators.ordering import with_running_sums
 from molclaim.operators.skew import as_lookup, join_many
 from molclaim.operators.substructure import count_paths, substructure_matches
@@ -121,7 +127,7 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
 
 def prepare_watchlist(watchlist: DataFrame) -> Sized:
     """The valid fragments of a watchlist, ready for a substructure search."""
-    return Sized.write(describe_valid(watchlist.select("watch_id", "smiles"), *SUBSTRUCTURE_INDEX))
+    return Sized.write(describe_valid(watchlist.select("watch_id", "smiles"), *SUBSTRUCTURE_QUERY).drop("smiles"))
 
 
 def fragment_trends(watchlist: DataFrame, warehouse: Warehouse) -> DataFrame:

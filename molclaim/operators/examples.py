@@ -20,6 +20,7 @@ _FOLDS = 5
 
 
 def _features(*expressions: str) -> Column:
+    """An array of numbers, with 0 for null."""
     return F.expr(f"array({', '.join(f'double(nvl({value}, 0))' for value in expressions)}) AS features")
 
 

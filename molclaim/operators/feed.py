@@ -24,9 +24,8 @@ FAULTY_FIELD = {
 
 
 def compound_id(compound_ref: Column | str) -> Column:
-    """The number after the supplier's prefix; null unless the whole text is the prefix and 1 to 18 digits."""
-    digits = F.substring(compound_ref, len(COMPOUND_PREFIX) + 1, 18)
-    return F.when(is_whole_match(compound_ref, COMPOUND_PREFIX + "[0-9]{1,18}"), digits.try_cast("bigint"))
+    """The number after the supplier's prefix, in a text that has passed ``line_outcome``."""
+    return F.substring(compound_ref, len(COMPOUND_PREFIX) + 1, 18).try_cast("bigint")
 
 
 def patent_num(patent_ref: Column | str) -> Column:
@@ -38,7 +37,7 @@ def line_outcome(office: str = HOME_OFFICE) -> Column:
     """'clean', 'foreign', or the first reason in ``FAULTY_FIELD`` that applies. Null fails every test."""
     number = patent_num("patent_ref")
     passes = {
-        "bad_id": compound_id("compound_ref").isNotNull(),
+        "bad_id": is_whole_match("compound_ref", COMPOUND_PREFIX + "[0-9]{1,18}"),
         "bad_patent": is_whole_match(number, f"{NON_SPACE}{{1,{LONGEST_PATENT_NUM}}}"),
         "foreign": number.startswith(office),
         "no_smiles": F.col("smiles").rlike(NON_SPACE),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import closing
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,6 +20,9 @@ from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.session import TASK_ROWS, TILE_ROWS, empty_table, task_count
 from molclaim.runtime.shipping import ship_package
 
+# Where PageRank starts from. Any value gives the same scores, and this one saves a pass on a graph of claims.
+_TYPICAL_SHARE = 0.25
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge (``a``, ``b``), the id of one node that stands for its ``component``.
@@ -111,55 +115,71 @@ def bipartite_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     """``side`` (0 or 1), ``node``, ``degree`` and ``score`` for distinct undirected edges between two kinds of ids.
 
     A score is ``1 - damping`` plus ``damping`` times the ``share`` (score per edge) of each neighbour.
-    The sides are updated in turn and over-relaxed by the factor that is best for two sides (Young 1954),
-    which takes a sixth of the passes of plain iteration. It stops once the residual proves every score
-    to be within ``tolerance`` of the solution, relatively.
-
-    The edges are partitioned once and then stay in place; a pass shuffles only shares and their sums.
+    Only side 1 keeps state: a pass sends its shares to side 0 and back, and then moves them with the
+    momentum that is best for this damping (Polyak 1964), which takes a third of the plain passes. It
+    stops once the last step proves every score to be within ``tolerance`` of the solution, relatively.
     """
-    spark = edges.sparkSession
-    relaxation = 2 / (1 + math.sqrt(1 - damping**2))
-    # A hub's edges are salted into slices, and its share is sent to each slice.
-    slices = f"ceil(degree / {TILE_ROWS.of(spark)})"
-    leaving = [edges.toDF("node", "target"), edges.toDF("target", "node")]
-    ends = leaving[0].selectExpr("0 AS side", "node").union(leaving[1].selectExpr("1 AS side", "node"))
-    nodes, (edge_ends,) = materialize_observing(
-        ends.groupBy("side", "node").agg(F.expr("count(*) AS degree")), "nvl(sum(degree), 0)"
-    )
-    tasks = min(task_count(spark), edge_ends // TILE_ROWS.of(spark) + 1)
-    placed = [
-        leaving[side]
-        .join(nodes.where(f"side = {side}"), "node")
-        .selectExpr("node", f"pmod(xxhash64(target), {slices}) AS slice", "target")
-        .repartition(tasks, "node", "slice")
-        .persist()
-        for side in (0, 1)
-    ]
-
-    def updated(side: int, own: DataFrame, other: DataFrame) -> DataFrame:
-        """One side's nodes with their new ``share``, and the ``step`` that plain iteration would have taken."""
-        shares = other.selectExpr("node", f"explode(sequence(0, {slices} - 1)) AS slice", "share")
-        shares = shares.repartition(tasks, "node", "slice").hint("shuffle_hash")
-        sent = placed[1 - side].join(shares, ["node", "slice"])
-        summed = (
-            own.selectExpr("node", "share AS old", "0D AS received")
-            .union(sent.selectExpr("target AS node", "0D AS old", "share AS received"))
-            .where("node IS NOT NULL")
+    edges, (edge_count,) = materialize_observing(edges.toDF("node_0", "node_1"), "count(*)")
+    root = math.sqrt(1 - damping**2)
+    stride, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    there, back = (_PlacedEdges(edges, edge_count, f"node_{side}", f"node_{1 - side}") for side in (1, 0))
+    share = f"({1 - damping}D + {damping}D * sum(received)) / count(received)"
+
+    def side_0(state: DataFrame) -> DataFrame:
+        return there.send(state).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr(f"{share} AS share"))
+
+    def next_pass(state: DataFrame) -> DataFrame:
+        return (
+            back.send(side_0(state))
+            .unionByName(state.select("node", "share", "moved"), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.expr("count(*) - 1 AS degree"), F.expr("sum(old) AS old"), F.expr("sum(received) AS received"))
+            .agg(
+                F.expr("count(received) AS degree"),
+                F.expr("max(share) AS old_share"),
+                F.expr("max(moved) AS old_move"),
+                F.expr(f"{share} - max(share) AS step"),
+            )
+            .selectExpr("*", f"{stride}D * step + {momentum}D * old_move AS moved", "old_share + moved AS share")
+        )
+
+    state = there.degrees.selectExpr("*", f"{1 - damping}D / degree + {_TYPICAL_SHARE}D AS share", "0D AS moved")
+    with closing(there), closing(back):
+        greatest_error, least_share = math.inf, 0
+        while greatest_error * (1 + tolerance) > tolerance * least_share:
+            state, (step, least_share) = materialize_observing(
+                next_pass(state), "nvl(max(abs(step)), 0)", "nvl(min(old_share + step), 1)"
+            )
+            greatest_error = step * damping**2 / (1 - damping**2)
+        final = state.selectExpr("node", "degree", "old_share + step AS share")
+        sides = side_0(final).withColumn("side", F.lit(0)).union(final.withColumn("side", F.lit(1)))
+        return materialize(sides.selectExpr("side", "node", "degree", "share * degree AS score"))
+
+
+class _PlacedEdges:
+    """Edges partitioned once by their source and kept there, so that a pass shuffles only what is sent along them.
+
+    A hub's edges are salted into slices, and its share goes to each slice. A partition lost with its
+    executor is made again from the written edges.
+    """
+
+    def __init__(self, edges: DataFrame, count: int, source: str, target: str):
+        tile_rows = TILE_ROWS.of(edges.sparkSession)
+        self._tasks = min(task_count(edges.sparkSession), count // tile_rows + 2)
+        self._slices = f"ceil(degree / {tile_rows})"
+        directed = edges.selectExpr(f"{source} AS node", f"{target} AS target")
+        self.degrees = materialize(directed.groupBy("node").agg(F.expr("count(*) AS degree")))
+        self._placed = (
+            directed.join(self.degrees, "node")
+            .selectExpr("node", f"pmod(xxhash64(target), {self._slices}) AS slice", "target")
+            .repartition(self._tasks, "node", "slice")
+            .persist()
         )
-        step = f"({1 - damping}D + {damping}D * received) / degree - old AS step"
-        return summed.selectExpr(f"{side} AS side", "node", "degree", step, f"old + {relaxation}D * step AS share")
-
-    state = nodes.selectExpr("*", f"{1 - damping}D / degree + 0.25D AS share")
-    try:
-        while True:
-            first = updated(0, state.where("side = 0"), state.where("side = 1"))
-            both = first.union(updated(1, state.where("side = 1"), first))
-            state, (step, least_share) = materialize_observing(both, "nvl(max(abs(step)), 0)", "nvl(min(share), 1)")
-            greatest_error = step * (relaxation - 1 + damping * relaxation) / (1 - damping)
-            if greatest_error * (1 + tolerance) <= tolerance * least_share:
-                return state.selectExpr("side", "node", "degree", "share * degree AS score")
-    finally:
-        for cached in placed:
-            cached.unpersist()
+
+    def send(self, nodes: DataFrame) -> DataFrame:
+        """For each edge its target ``node`` and the share ``received`` from its source."""
+        shares = nodes.selectExpr("node", f"explode(sequence(0, {self._slices} - 1)) AS slice", "share")
+        alongside = shares.repartition(self._tasks, "node", "slice").hint("shuffle_hash")
+        return self._placed.join(alongside, ["node", "slice"]).selectExpr("target AS node", "share AS received")
+
+    def close(self) -> None:
+        self._placed.unpersist()

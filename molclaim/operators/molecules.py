@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from molclaim.functions.chemistry.canonical import shape_key, structure_key
 from molclaim.functions.chemistry.features import MoleculeBatch
 from molclaim.functions.chemistry.molecule import Molecule, MoleculeError
-from molclaim.functions.chemistry.reading import read_sdf_record, read_smiles
+from molclaim.functions.chemistry.sdf_reader import read_sdf_record
+from molclaim.functions.chemistry.smiles_reader import read_smiles
+from molclaim.functions.chemistry.smiles_writer import write_smiles
 from molclaim.functions.chemistry.subgraphs import SaltList, cores, framework
-from molclaim.functions.chemistry.writing import write_smiles
 from molclaim.functions.text import WHITE_SPACE
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import task_count
@@ -68,6 +69,8 @@ _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
     "plain_smiles": ("string", lambda m: m.text or write_smiles(m)),
     "canonical_smiles": ("string", write_smiles),
     "flat_smiles": ("string", lambda m: write_smiles(m, stereo=False)),
+    # The molecule as a substructure query, so that all spellings of a query are searched for once.
+    "fragment": ("string", lambda m: write_smiles(m, stereo=False, keep_bonds=True)),
     "kekule_smiles": ("string", lambda m: write_smiles(m, kekule=True)),
     "scaffold": ("struct<key: string, atom_count: int>", _scaffold),
     "cores": ("array<struct<core_smiles: string, core_atoms: int>>", _cores),
@@ -85,6 +88,7 @@ _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
 EXACT_INDEX = ("structure_key",)
 SIMILARITY_INDEX = ("bit_count", "bits", "fingerprint")
 SUBSTRUCTURE_INDEX = ("paths", "screen")
+SUBSTRUCTURE_QUERY = ("fragment", *SUBSTRUCTURE_INDEX)
 SEARCH_INDEX = (*EXACT_INDEX, *SIMILARITY_INDEX, *SUBSTRUCTURE_INDEX)
 
 

@@ -28,8 +28,8 @@ MIN_JACCARD = Fraction(7, 10)
 def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
     """The pairs of compounds that at least ``min_patents`` patents both claim, with their lift.
 
-    Each compound's ``min_patents - 1`` largest patents are its tail. Pairs are counted outside the tails;
-    their other patents all lie in the tail that starts earlier, and are looked up one by one.
+    Each compound's ``min_patents - 1`` largest patents are its tail, and a frequent pair must share a
+    patent outside both tails. So only those patents pair compounds up, and the tails are then looked up.
     """
     claimed = claims(mentions).select("compound_id", "patent_id")
     sizes, frequent = side_by_side(
@@ -39,35 +39,49 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
     )
     placed = claimed.join(frequent, "compound_id").join(sizes.for_join(), "patent_id")
     placed = materialize(placed.selectExpr("compound_id", "patent_id", "count", "struct(size, patent_id) AS place"))
+    tails = materialize(_tails(placed, min_patents - 1))
+
+    heads = placed.join(tails, "compound_id").where("place <= last_head")
+    sides = (heads.selectExpr("patent_id", f"compound_id AS compound_{side}") for side in "ab")
+    pairs = (
+        tiled_join(*sides, ["patent_id"])
+        .where("compound_a < compound_b")
+        .groupBy("compound_a", "compound_b")
+        .agg(F.expr("count(*) AS in_heads"))
+    )
+    return (
+        _count_with_tails(pairs, tails, placed)
+        .where(f"patents >= {min_patents}")
+        .withColumn("lift", F.expr(f"patents * {sizes.count}D / (double(patents_a) * patents_b)"))
+        .select("compound_a", "compound_b", "patents", "patents_a", "patents_b", "lift")
+    )
+
+
+def _tails(placed: DataFrame, length: int) -> DataFrame:
+    """Per compound its ``count`` of patents, the ids in its ``tail``, and the place of the last patent before that."""
     largest_first = Window.partitionBy("compound_id").orderBy(F.desc("place"))
-    # The first of a compound's ``ends`` is its last patent before the tail.
-    ends = materialize(
+    return (
         placed.withColumn("from_end", F.row_number().over(largest_first))
-        .where(f"from_end <= {min_patents}")
+        .where(f"from_end <= {length + 1}")
         .groupBy("compound_id", "count")
         .agg(F.expr("sort_array(collect_list(place)) AS ends"))
+        .selectExpr("compound_id", "count", f"slice(ends.patent_id, 2, {length}) AS tail", "ends[0] AS last_head")
     )
-    heads = placed.join(ends, "compound_id").where("place <= ends[0]")
-    sides = (heads.selectExpr("patent_id", f"compound_id AS compound_{side}") for side in "ab")
-    together = tiled_join(*sides, ["patent_id"]).where("compound_a < compound_b")
-    pairs = together.groupBy("compound_a", "compound_b").count()
+
+
+def _count_with_tails(pairs: DataFrame, tails: DataFrame, placed: DataFrame) -> DataFrame:
+    """All ``patents`` of each pair. Those not counted yet lie in the tail that starts earlier."""
     for side in "ab":
-        named = ends.toDF(f"compound_{side}", f"patents_{side}", f"ends_{side}")
+        named = tails.toDF(f"compound_{side}", f"patents_{side}", f"tail_{side}", f"last_head_{side}")
         pairs = pairs.join(named, f"compound_{side}")
-    pair = ["compound_a", "compound_b", "patents_a", "patents_b", "count"]
+    pair = ["compound_a", "compound_b", "patents_a", "patents_b", "in_heads"]
     probes = pairs.selectExpr(
         *pair,
-        "if(ends_a[0] < ends_b[0], compound_b, compound_a) AS compound_id",
-        f"explode_outer(slice(if(ends_a[0] < ends_b[0], ends_a, ends_b).patent_id, 2, {min_patents})) AS patent_id",
-    )
-    return (
-        probes.join(placed.select("compound_id", "patent_id", "place"), ["compound_id", "patent_id"], "left")
-        .groupBy(*pair)
-        .agg(F.expr("count + count(place) AS patents"))
-        .where(f"patents >= {min_patents}")
-        .withColumn("lift", F.expr(f"patents * {sizes.count}D / (double(patents_a) * patents_b)"))
-        .select("compound_a", "compound_b", "patents", "patents_a", "patents_b", "lift")
+        "if(last_head_a < last_head_b, compound_b, compound_a) AS compound_id",
+        "explode_outer(if(last_head_a < last_head_b, tail_a, tail_b)) AS patent_id",
     )
+    found = probes.join(placed, ["compound_id", "patent_id"], "left")
+    return found.groupBy(*pair).agg(F.expr("in_heads + count(place) AS patents"))
 
 
 def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fraction) -> tuple[Twins, DataFrame]:
@@ -87,6 +101,19 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
     )
     distinct_sets = sets.groups.select("size", "fold", patent_id="twin_id").for_join()
     elements = claimed.join(distinct_sets, "patent_id").join(popularity, "compound_id")
+    candidates = Sized.write(_candidate_pairs(elements, min_shared, min_jaccard))
+    pairs = (
+        join_many(claimed.toDF("b", "compound_id"), candidates, ["b"])
+        .join(claimed.toDF("a", "compound_id"), ["a", "compound_id"])
+        .groupBy(*candidates.rows.columns)
+        .agg(F.expr("count(*) AS shared"))
+        .where(f"shared >= {min_shared} AND {_reaches('shared', min_jaccard)}")
+    )
+    return sets, pairs.selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+
+
+def _candidate_pairs(elements: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """Sets ``a`` and ``b``, the smaller, that share one of their rarest elements and whose folds are close enough."""
     elements = with_position(elements, "position", ["patent_id"], ["count", "compound_id"])
 
     def prefixes(side: str, share: Fraction) -> DataFrame:
@@ -94,25 +121,19 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
         keys = elements.where(f"count > 1 AND size - position + 1 >= {min_shared} AND {enough_left}")
         return keys.selectExpr("compound_id", f"patent_id AS {side}", f"size AS size_{side}", f"fold AS fold_{side}")
 
-    def reaches(shared: str) -> str:
-        return f"{shared} * {min_jaccard.denominator} >= (size_a + size_b - {shared}) * {min_jaccard.numerator}"
-
-    # The smaller set ``b`` must share more of its elements. Two folds differ in no more bits than their sets do.
-    candidates = Sized.write(
+    # The smaller set must share more of its elements. Two folds differ in no more bits than their sets do.
+    return (
         tiled_join(prefixes("a", min_jaccard), prefixes("b", 2 * min_jaccard / (1 + min_jaccard)), ["compound_id"])
         .where("size_b < size_a OR size_b = size_a AND b < a")
-        .where(reaches("least(size_b, (size_a + size_b - bit_count(fold_a ^ fold_b)) div 2)"))
+        .where(_reaches("least(size_b, (size_a + size_b - bit_count(fold_a ^ fold_b)) div 2)", min_jaccard))
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
-    pairs = (
-        join_many(claimed.toDF("b", "compound_id"), candidates, ["b"])
-        .join(claimed.toDF("a", "compound_id"), ["a", "compound_id"])
-        .groupBy(*candidates.rows.columns)
-        .agg(F.expr("count(*) AS shared"))
-        .where(f"shared >= {min_shared} AND {reaches('shared')}")
-    )
-    return sets, pairs.selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+
+
+def _reaches(shared: str, jaccard: Fraction) -> str:
+    """SQL, in whole numbers, for whether sets of ``size_a`` and ``size_b`` with this overlap reach the fraction."""
+    return f"{shared} * {jaccard.denominator} >= (size_a + size_b - {shared}) * {jaccard.numerator}"
 
 
 def overlapping_patents(

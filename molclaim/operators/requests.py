@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.links import site_query
 from molclaim.functions.text import compact_day, first_token
-from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_INDEX, describe
+from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_QUERY, describe
 from molclaim.operators.skew import join_many
 from molclaim.runtime.sized import Sized
 
-# The kinds of search, and the molecule properties that each compares.
+# The kinds of search, and what each needs to know about a request's molecule.
 MODE_PROPERTIES = {
     "exact": (*EXACT_INDEX, "atom_census"),
     "similarity": SIMILARITY_INDEX,
-    "substructure": SUBSTRUCTURE_INDEX,
+    "substructure": SUBSTRUCTURE_QUERY,
 }
 MODES = tuple(MODE_PROPERTIES)
 DEFAULT_MODE = "exact"
@@ -30,9 +31,16 @@ def properties_for(modes: Iterable[str] = MODES) -> tuple[str, ...]:
     return tuple(name for mode in modes for name in MODE_PROPERTIES[mode])
 
 
+@dataclass(frozen=True)
 class Requests(Sized):
     """A written table of checked requests: ``request_id``, ``error``, ``OPTIONS`` and the molecule's properties."""
 
+    modes: Sequence[str] = MODES  # Those that occur among the valid requests.
+
+    @classmethod
+    def write(cls, rows: DataFrame) -> Requests:
+        return super().write(rows, modes="collect_set(if(error IS NULL, mode, NULL))")
+
     @property
     def valid(self) -> Requests:
         return self.where("error IS NULL")
@@ -44,6 +52,11 @@ class Requests(Sized):
     def of_mode(self, mode: str) -> Requests:
         return self.valid.where(f"mode = '{mode}'")
 
+    def as_similarity(self, threshold: float) -> Requests:
+        """The valid requests as if each had asked for a similarity search at this threshold."""
+        rows = self.valid.rows.withColumns({"mode": F.lit("similarity"), "threshold": F.lit(threshold)})
+        return self.shrunk_to(_with_search_id(rows))
+
     def answer_once(self, answer: Callable[[Requests], DataFrame]) -> DataFrame:
         """Apply ``answer`` to one valid request per ``search_id``, and give its rows to all requests that share it.
 
@@ -90,11 +103,14 @@ def check_requests(requests: DataFrame, *properties: str, salts: Sequence[str] |
 
 
 def prepare_requests(requests: DataFrame, properties: Sequence[str] = properties_for()) -> Requests:
-    """``check_requests``, written out. Requests that are certain to have the same hits share a ``search_id``."""
-    deciding = [*OPTIONS, *(name for name in ("structure_key", "fingerprint") if name in properties)]
-    fragment = F.when(F.col("mode") == "substructure", first_token("smiles")).alias("fragment")
-    search_id = F.md5(F.to_json(F.struct(*deciding, fragment)))
-    return Requests.write(check_requests(requests, *properties).withColumn("search_id", search_id))
+    """``check_requests``, written out and ready for a search."""
+    return Requests.write(_with_search_id(check_requests(requests, *properties)))
+
+
+def _with_search_id(checked: DataFrame) -> DataFrame:
+    """Add a ``search_id`` that requests share if they are certain to have the same hits."""
+    molecule = (name for name in ("structure_key", "fingerprint", "fragment") if name in checked.columns)
+    return checked.withColumn("search_id", F.md5(F.to_json(F.struct(*OPTIONS, *molecule))))
 
 
 def site_queries(checked: DataFrame) -> DataFrame:

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from molclaim.model import Warehouse, claims
-from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_INDEX, describe, with_properties
-from molclaim.operators.requests import DEFAULT_MODE, MODES, Requests, properties_for
+from molclaim.operators.molecules import (
+    EXACT_INDEX,
+    SIMILARITY_INDEX,
+    SUBSTRUCTURE_INDEX,
+    SUBSTRUCTURE_QUERY,
+    describe,
+    with_properties,
+)
+from molclaim.operators.requests import DEFAULT_MODE, MODES, Requests
 from molclaim.operators.similarity import similar_to
-from molclaim.operators.skew import join_many
+from molclaim.operators.skew import join_many, skipping_to
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.session import side_by_side
 from molclaim.runtime.sized import Sized
@@ -31,42 +37,40 @@ def with_index(compounds: DataFrame, modes: Iterable[str] = MODES) -> DataFrame:
     A published warehouse has them all. For plain SMILES they are computed once and written out, except
     for the costly ``structure_key``, which an exact search works out for its few candidates.
     """
-    wanted = [name for name in properties_for(modes) if name != "structure_key"]
-    if "structure_key" in compounds.columns and "atom_census" in wanted:
-        wanted.remove("atom_census")
-    return with_properties(compounds, wanted)
+    compared = {
+        "exact": EXACT_INDEX if "structure_key" in compounds.columns else ("atom_census",),
+        "similarity": SIMILARITY_INDEX,
+        "substructure": SUBSTRUCTURE_INDEX,
+    }
+    return with_properties(compounds, [name for mode in modes for name in compared[mode]])
 
 
 class CompoundIndex:
     """Matches requests to compounds ``with_index``. A match has ``compound_id``, and its request's id and options."""
 
-    def __init__(self, compounds: DataFrame):
-        self.compounds = compounds
-
-    @cached_property
-    def _path_counts(self) -> DataFrame:
-        return count_paths(self.compounds)
+    def __init__(self, compounds: DataFrame, path_counts: DataFrame | None = None):
+        """Give the result of ``count_paths`` to share it among many substructure searches."""
+        self.compounds, self._path_counts = compounds, path_counts
 
     def exact(self, requests: Requests) -> DataFrame:
         """The compounds that are the same structure as a request's molecule, stereo aside."""
-        stored, is_keyed = self.compounds, "structure_key" in self.compounds.columns
-        if not is_keyed:
-            candidates = stored.join(requests.valid.select("atom_census").for_join(), "atom_census", "left_semi")
-            stored = describe(candidates.select("compound_id", "smiles"), "structure_key")
         queries = requests.valid.select(*_CARRIED, "structure_key")
+        if is_keyed := "structure_key" in self.compounds.columns:
+            stored = skipping_to(self.compounds, queries, "structure_key")
+        else:
+            alike = self.compounds.join(requests.valid.select("atom_census").for_join(), "atom_census", "left_semi")
+            stored = describe(alike.select("compound_id", "smiles"), "structure_key")
         matches = join_many(stored.select("compound_id", "structure_key"), queries, EXACT_INDEX, costly=not is_keyed)
         return matches.drop("structure_key")
 
     def substructure(self, requests: Requests) -> DataFrame:
         """The compounds that contain a request's molecule."""
-        queries = requests.valid.select(*_CARRIED, "smiles", *SUBSTRUCTURE_INDEX)
-        return substructure_matches(queries, self.compounds, self._path_counts)
+        queries = requests.valid.select(*_CARRIED, *SUBSTRUCTURE_QUERY)
+        return substructure_matches(queries, self.compounds, self._path_counts or count_paths(self.compounds))
 
-    def similarity(self, requests: Requests, threshold: float | None = None) -> DataFrame:
-        """The compounds whose Tanimoto similarity reaches the threshold, by default a request's own, with scores."""
+    def similarity(self, requests: Requests) -> DataFrame:
+        """The compounds whose Tanimoto similarity to a request's molecule reaches its threshold, with the scores."""
         queries = requests.valid.select(*_CARRIED, "threshold", *SIMILARITY_INDEX)
-        if threshold is not None:
-            queries = queries.shrunk_to(queries.rows.withColumn("threshold", F.lit(threshold)))
         return similar_to(queries, self.compounds.select("compound_id", *SIMILARITY_INDEX))
 
     def matches(self, requests: Requests) -> Sized:
@@ -78,15 +82,15 @@ class CompoundIndex:
             return Sized.write(matchers[mode](requests.of_mode(mode)).selectExpr(*_CARRIED, "compound_id", score))
 
         # The corpus is not read for a mode that no request has.
-        asked = [mode for mode, in requests.valid.rows.select("mode").distinct().collect()] or [DEFAULT_MODE]
-        return reduce(Sized.union, side_by_side(self.compounds.sparkSession, *(partial(match, m) for m in asked)))
+        searches = [partial(match, mode) for mode in requests.modes or [DEFAULT_MODE]]
+        return reduce(Sized.union, side_by_side(self.compounds.sparkSession, *searches))
 
 
 def mentions_of(matches: Sized, warehouse: Warehouse) -> DataFrame:
     """Each match with every mention of its compound by a stored patent inside the request's date window."""
     mentions = warehouse.mentions.select("compound_id", "patent_id", "field_code", "freq")
-    found = warehouse.with_tables(mentions=join_many(mentions, matches, ["compound_id"]))
-    return found.dated_mentions.where(IN_WINDOW).drop("after_day", "before_day")
+    found = join_many(skipping_to(mentions, matches, "compound_id"), matches, ["compound_id"])
+    return warehouse.with_tables(mentions=found).dated_mentions.where(IN_WINDOW).drop("after_day", "before_day")
 
 
 def claims_on(matches: Sized, warehouse: Warehouse) -> DataFrame:

@@ -20,6 +20,7 @@ TILE_COLUMNS = ("left_slice", "right_slice")
 # Only this many of the largest keys are tiled, which bounds their broadcast. Any other key has at most
 # one part in as many of the rows, and is joined in one piece.
 _MOST_TILED_KEYS = 50_000
+_MOST_PUSHED_KEYS = 100
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -31,6 +32,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return Sized.write(rows).for_join()
 
 
+def skipping_to(table: DataFrame, keys: Sized, column: str) -> DataFrame:
+    """If there is only a handful of keys, hand them to the table's scan as a filter. The caller still joins."""
+    if keys.count > _MOST_PUSHED_KEYS:
+        return table
+    return table.where(F.col(column).isin(list({row[column] for row in keys.rows.select(column).collect()})))
+
+
 def narrowed_to(table: DataFrame, keys: Sized) -> DataFrame:
     """Drop the rows that match none of the keys, if that takes no shuffle. The caller still joins."""
     return table.join(keys.for_join(), keys.rows.columns, "left_semi") if keys.fits_broadcast else table

@@ -4,8 +4,8 @@ A compound that contains a query has all of the query's paths. So each query is
 compounds that have its rarest path, the join compares their ``screen`` bits, and Python sees just the
 few pairs that are left.
 
-Queries have ``smiles`` and ``SUBSTRUCTURE_INDEX``; their other columns are carried into the result.
-A text that many queries share is screened and matched once, as one ``fragment``.
+Queries have the ``SUBSTRUCTURE_QUERY`` properties; their other columns are carried into the result.
+A ``fragment`` that many queries share is screened and matched once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from molclaim.functions.bit_vectors import is_subset_sql
 from molclaim.functions.chemistry.subgraphs import Pattern
-from molclaim.functions.text import first_token
 from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, molecule_of
 from molclaim.operators.skew import as_lookup, join_many
 from molclaim.runtime.session import TILE_ROWS, task_count
@@ -35,23 +34,15 @@ def count_paths(compounds: DataFrame) -> DataFrame:
 
 def substructure_matches(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
     """Each query with the ``compound_id`` of each compound that contains it."""
-    queries = _with_fragment(queries)
     candidates = _screened(queries, compounds.select("compound_id", "smiles", *SUBSTRUCTURE_INDEX), path_counts)
     return _for_each_query(keep_containing(candidates, queries.count), queries)
 
 
 def screen_candidates(queries: Sized, summaries: DataFrame) -> DataFrame:
     """Each query with each ``compound_id`` whose summary has the query's paths: all matches, and few others."""
-    queries = _with_fragment(queries)
     return _for_each_query(_screened(queries, summaries, count_paths(summaries)), queries)
 
 
-def _with_fragment(queries: Sized) -> Sized:
-    others = [name for name in queries.rows.columns if name != "smiles"]
-    renamed = queries.select(*others, fragment="smiles")
-    return renamed.shrunk_to(renamed.rows.withColumn("fragment", first_token("fragment")))
-
-
 def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
     """Each distinct ``fragment`` with the compounds that have its rarest path and all of its screen bits."""
     rarest_paths = (

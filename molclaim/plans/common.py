@@ -13,7 +13,7 @@ from molclaim.operators.pages import with_patent_status
 from molclaim.operators.staging import MENTION_KEY, STORED_PROPERTIES, StagedFeed
 from molclaim.runtime.scratch import materialize, scratch_path
 from molclaim.runtime.session import side_by_side
-from molclaim.sources.feed_files import with_file_seq, write_feed_files
+from molclaim.sources.feed_files import balanced_part_name, whole_name, with_file_seq, write_feed_files
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
 
@@ -21,6 +21,7 @@ LOADED_COLUMNS = (*MENTION_KEY, "freq", "pub_date", "bit_count")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The given folder, or else one that lasts until the application ends."""
     return out_dir or scratch_path(spark, "output")
 
 
@@ -54,10 +55,10 @@ def read_patents_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_patent_status(patents, fetches))
 
 
-def restore_feed_files(spark: SparkSession, data_dir: str) -> str:
-    """Turn the archived feed table back into the supplier's files; returns their folder."""
-    feed_dir = scratch_path(spark, "feed")
-    write_feed_files(read_table(spark, data_dir, "mention_feed"), feed_dir)
+def restore_feed_files(spark: SparkSession, data_dir: str, *, in_parts: bool) -> str:
+    """Turn the archived feed table back into gzip files, large ones perhaps in parts; returns their folder."""
+    lines, feed_dir = read_table(spark, data_dir, "mention_feed"), scratch_path(spark, "feed")
+    write_feed_files(lines, feed_dir, balanced_part_name(lines) if in_parts else whole_name("file_name"))
     return feed_dir
 
 

@@ -25,7 +25,7 @@ from molclaim.sources.tables import read_table
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the feed, written as gzip files and read back with its file order and line order."""
-    lines = read_feed_files(spark, restore_feed_files(spark, data_dir))
+    lines = read_feed_files(spark, restore_feed_files(spark, data_dir, in_parts=False))
     return lines.selectExpr("file_name", "line_no AS line_pos", "file_seq", *FEED_FIELDS)
 
 
@@ -34,7 +34,7 @@ def feed_reshard(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     longest = read_table(spark, data_dir, "mention_feed").groupBy("file_name").count().agg(F.max("count")).first()[0]
     shard_lines = min(SHARD_LINES, math.ceil((longest or 1) / 4))
     shard_dir = output_folder(spark, out_dir)
-    shards = reshard_feed(spark, restore_feed_files(spark, data_dir), shard_dir, shard_lines)
+    shards = reshard_feed(spark, restore_feed_files(spark, data_dir, in_parts=False), shard_dir, shard_lines)
     written = summarize_files(spark, shard_dir).withColumnRenamed("file_name", "shard_name")
     return shards.join(written, "shard_name").select("file_name", "shard_no", *written.columns)
 

@@ -85,7 +85,7 @@ def report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def feed_to_expiry_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The expiry report on a warehouse that is built from the feed files alone."""
     requests, _, fetches = _search_inputs(spark, data_dir)
-    feed_dir, salts = restore_feed_files(spark, data_dir), read_salts(spark, data_dir)
+    feed_dir, salts = restore_feed_files(spark, data_dir, in_parts=True), read_salts(spark, data_dir)
     return run_workflow(feed_dir, requests, fetches, output_folder(spark, out_dir), salts).table("report")
 
 

@@ -15,7 +15,7 @@ from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
 from molclaim.sources.snapshots import Snapshot, open_snapshot
 from molclaim.sources.tables import read_table
-from molclaim.sources.warehouse import read_stored_tables, read_warehouse
+from molclaim.sources.warehouse import read_stored_tables, warehouse_of
 from molclaim.streaming import feed, fetches
 from molclaim.streaming.backfill import backfill_feed_files, backfill_table
 from molclaim.streaming.batches import stream_table
@@ -27,6 +27,7 @@ _ARRIVAL = {"mention_feed": "landed_at", "page_fetches": "fetched_at", "search_r
 def _backfill(
     spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: Callable[[DataFrame, str], StreamingQuery]
 ) -> Snapshot:
+    """Stream an archived table through a job, which is given the stream and the folder to publish in."""
     out_dir = output_folder(spark, out_dir)
     if open_snapshot(spark, out_dir).version:
         raise ValueError(f"a backfill needs an unused folder, but {out_dir} has tables")
@@ -43,7 +44,7 @@ def incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return feed.load_landing_files(spark, landing_dir, warehouse_dir, f"{landing_dir}/_progress", salts)
 
     backfill_feed_files(read_table(spark, data_dir, "mention_feed"), start)
-    return loaded_mentions(read_warehouse(spark, warehouse_dir)).select(*LOADED_COLUMNS, "source_file")
+    return loaded_mentions(warehouse_of(open_snapshot(spark, warehouse_dir))).select(*LOADED_COLUMNS, "source_file")
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,13 @@ class Folder:
         self._system.mkdirs(self._hadoop_path(self / name))
         self._system.deleteOnExit(self._hadoop_path(self / name))
         return name
+
+    @contextmanager
+    def workspace(self, prefix: str) -> Iterator[str]:
+        """As ``temporary``, but the subfolder is removed as soon as the block ends."""
+        name = self.temporary(prefix)
+        try:
+            yield name
+        finally:
+            self._system.delete(self._hadoop_path(self / name), True)
+            self._system.cancelDeleteOnExit(self._hadoop_path(self / name))

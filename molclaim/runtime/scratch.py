@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from molclaim.runtime.folders import Folder
 
 _lock = threading.Lock()
-_application_folders: dict[SparkContext, Folder] = {}
+_application_folders: dict[tuple[SparkContext, str], Folder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +38,29 @@ def shared_folder(spark: SparkSession) -> str:
 def application_folder(spark: SparkSession) -> Folder:
     """This application's own subfolder of the shared folder, which is removed when the application ends."""
     with _lock:
-        if spark.sparkContext not in _application_folders:
-            shared = Folder(spark, shared_folder(spark))
-            _application_folders[spark.sparkContext] = Folder(spark, shared / shared.temporary("molclaim"))
-        return _application_folders[spark.sparkContext]
+        path = shared_folder(spark)
+        key = spark.sparkContext, path
+        if key not in _application_folders:
+            shared = Folder(spark, path)
+            _application_folders[key] = Folder(spark, shared / shared.temporary("molclaim"))
+        return _application_folders[key]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long-running job does not pile them up."""
+    folder = application_folder(spark)
+    with folder.workspace("scope") as name:
+        outer = _scope.set(folder / name)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path that lasts until the application ends."""
-    return application_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts until the current ``scratch_scope`` or else the application ends."""
+    return f"{_scope.get() or application_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:

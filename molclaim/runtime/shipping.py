@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from molclaim.runtime.scratch import application_folder
-
 _PACKAGE = __name__.partition(".")[0]
 _lock = threading.Lock()
 _shipped_to: set[SparkContext] = set()
@@ -23,20 +21,15 @@ def ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application. Called before any Python stage is planned."""
     with _lock:
         if spark.sparkContext not in _shipped_to:
-            folder, name = application_folder(spark), f"{_PACKAGE}-tasks.zip"
-            folder.create(name, _archive())
-            spark.sparkContext.addPyFile(folder / name)
+            # Spark itself serves the files of this folder to every executor, also to one that starts later.
+            path = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE}-tasks.zip")
+            with zipfile.ZipFile(path, "w") as archive:
+                for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
+                    archive.writestr(zipfile.ZipInfo(name), source)
+            spark.sparkContext.addPyFile(str(path))
             _shipped_to.add(spark.sparkContext)
 
 
-def _archive() -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    return buffer.getvalue()
-
-
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

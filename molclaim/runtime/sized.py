@@ -25,11 +25,12 @@ class Sized:
     column_bytes: Mapping[str, int]
 
     @classmethod
-    def write(cls, rows: DataFrame) -> Self:
-        """Materialize rows and measure them in the same pass."""
+    def write(cls, rows: DataFrame, **further_fields: str) -> Self:
+        """Materialize rows and measure them in the same pass. A subclass can have its own fields aggregated too."""
         sizes = [f"nvl(sum({_bytes_of(f'`{field.name}`', field.dataType)}), 0)" for field in rows.schema]
-        table, (count, *column_bytes) = materialize_observing(rows, "count(*)", *sizes)
-        return cls(table, count, dict(zip(rows.columns, column_bytes)))
+        aggregates = ("count(*)", f"array({', '.join(sizes)})", *further_fields.values())
+        table, (count, column_bytes, *further) = materialize_observing(rows, *aggregates)
+        return cls(table, count, dict(zip(rows.columns, column_bytes)), **dict(zip(further_fields, further)))
 
     def where(self, condition: Column | str) -> Self:
         return replace(self, rows=self.rows.where(condition))

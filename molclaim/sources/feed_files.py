@@ -2,35 +2,49 @@
 
 The first line of a file wins over later ones and a later file wins over earlier ones, so every line
 carries ``line_no``, its place in the file, and ``file_seq``, its file's place among the names.
+
+Gzip cannot be split, so one task reads a file from start to end. A huge file can instead lie on disk in
+numbered parts, ``NAME~1.txt.gz``, ``NAME~2.txt.gz`` and so on, which are read side by side and count as
+the one file ``NAME``. All parts of a file must go into the same load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molclaim.functions.text import natural_order
+from molclaim.functions.text import is_whole_match, natural_order
 from molclaim.model import FEED_FIELDS, FEED_SCHEMA
-from molclaim.operators.ordering import with_position
+from molclaim.operators.ordering import with_running_sums
 from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import task_count
+from molclaim.runtime.sized import Sized
 from molclaim.sources.named_files import escape_name, unescape_name, write_named_files
 
 FEED_SUFFIX = ".txt.gz"
 _SUFFIX_PATTERN = r"\.txt\.gz\z"
-# Put before the suffix when writing a file whose name lacks it, and taken off with it on reading.
-_ADDED_SUFFIX_MARK = "~"
+_PART_PATTERN = r"~(-?[0-9]+)" + _SUFFIX_PATTERN
+_LEAST_PART_LINES = 20_000
+_PARTS_PER_TASK = 4
 
 
 def scan_feed_text(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The unnumbered lines of the feed files in a folder: ``source`` and ``text``."""
+    """The unnumbered lines of the feed files in a folder: ``source``, the name on disk, and ``text``."""
     return _with_source(spark.read.text(feed_dir, pathGlobFilter=f"*{FEED_SUFFIX}"))
 
 
-def stream_feed_text(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    """As ``scan_feed_text``, as a stream of whole files."""
-    reader = spark.readStream.options(pathGlobFilter=f"*{FEED_SUFFIX}", maxFilesPerTrigger=files_per_batch)
+def scan_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """As ``scan_feed_text``, with the eight columns of ``FEED_SCHEMA`` in place of the text."""
+    return _split_fields(scan_feed_text(spark, feed_dir))
+
+
+def stream_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    """As ``scan_feed``, as a stream of whole files."""
     # A file keeps its old modification time when it is moved in, and must not be skipped for that.
-    return _with_source(reader.option("maxFileAge", "36500d").text(landing_dir))
+    reader = spark.readStream.options(pathGlobFilter=f"*{FEED_SUFFIX}", maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _split_fields(_with_source(reader.text(landing_dir)))
 
 
 def _with_source(scan: DataFrame) -> DataFrame:
@@ -38,31 +52,42 @@ def _with_source(scan: DataFrame) -> DataFrame:
 
 
 def number_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of an unshuffled scan with ``file_name``, ``file_seq`` and ``line_no``, and one row per file.
+    """The lines of an unshuffled scan with ``file_name``, ``file_seq`` and ``line_no``, and one row per ``source``.
 
-    Gzip cannot be split, so one task reads a file from start to end and gives its lines consecutive
-    row ids. That task does nothing else: the lines are written to Parquet, which every core can read.
+    The task that reads a source gives its lines consecutive row ids and writes them to Parquet, which
+    every core can read. A table with one row per source then turns row ids into line numbers, so the
+    lines are never shuffled or sorted.
     """
     lines = materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
-    on_disk = unescape_name(F.col("source"))
-    file_name = unescape_name(F.regexp_replace(on_disk, _ADDED_SUFFIX_MARK + _SUFFIX_PATTERN, ""))
-    files = _ranked(lines.groupBy("source").agg(F.min("row_id").alias("first_id")).withColumn("file_name", file_name))
+    on_disk = unescape_name(F.col("source"))  # Spark gives the name as it would stand in a URL.
+    parts_so_far = Window.partitionBy("file_name").orderBy("part_no", "source")
+    sources = (
+        lines.groupBy("source")
+        .agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS lines"))
+        .withColumn("file_name", unescape_name(F.regexp_replace(on_disk, _PART_PATTERN, "")))
+        .withColumn("part_no", F.regexp_extract(on_disk, _PART_PATTERN, 1).try_cast("bigint"))
+        .withColumn("lines_before", F.sum("lines").over(parts_so_far) - F.col("lines"))
+    )
+    sources = Sized.write(_ranked(sources))
     content = scan.drop("source").columns
-    numbers = ("file_name", "file_seq", "row_id - first_id + 1 AS line_no")
-    return lines.join(files, "source").selectExpr(*numbers, *content), files
+    line_no = "lines_before + row_id - first_id + 1 AS line_no"
+    return lines.join(sources.for_join(), "source").selectExpr("file_name", "file_seq", line_no, *content), sources.rows
 
 
 def with_file_seq(lines: DataFrame) -> DataFrame:
     """Add ``file_seq`` to feed lines that come from a table."""
-    return lines.join(_ranked(lines.select("file_name").distinct()), "file_name")
+    files = _ranked(lines.select("file_name").distinct().withColumn("lines_before", F.lit(0)))
+    return lines.join(files.drop("lines_before"), "file_name")
 
 
-def _ranked(files: DataFrame) -> DataFrame:
-    ranked = with_position(files.withColumn("file_order", natural_order("file_name")), "file_seq", [], ["file_order"])
-    return ranked.selectExpr(*files.columns, "int(file_seq) AS file_seq")
+def _ranked(parts: DataFrame) -> DataFrame:
+    """Add ``file_seq`` to the parts of files, by counting the first parts up to each."""
+    ordered = parts.withColumn("file_order", natural_order("file_name"))
+    ranked = with_running_sums(ordered, {"files": F.expr("int(lines_before = 0)")}, [], ["file_order", "lines_before"])
+    return ranked.selectExpr(*parts.columns, "int(files) AS file_seq")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
+def _split_fields(lines: DataFrame) -> DataFrame:
     """Replace ``text`` by the eight columns of ``FEED_SCHEMA``; an empty or missing field is null.
 
     Spark's CSV reader is not used because it skips lines of empty fields, which would shift line numbers.
@@ -76,26 +101,43 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every line of the feed files: ``file_name``, ``file_seq``, ``line_no`` and the eight fields as text."""
-    lines, _ = number_lines(split_fields(scan_feed_text(spark, feed_dir)))
+    lines, _ = number_lines(scan_feed(spark, feed_dir))
     return lines
 
 
-def write_feed_files(lines: DataFrame, feed_dir: str) -> None:
+def write_feed_files(lines: DataFrame, feed_dir: str, name: Column) -> None:
     """Write a table of feed lines in the supplier's format; a tab or line end within a value becomes a space."""
-    text = F.concat_ws("\t", *(F.expr(rf"regexp_replace(nvl({name}, ''), '[\t\r\n]', ' ')") for name in FEED_FIELDS))
-    write_feed_text(lines.select("file_name", "line_no", text.alias("text")), feed_dir)
+    as_given = F.array_join(F.array(*FEED_FIELDS), "\t", null_replacement="")
+    spaced = F.array(*(F.regexp_replace(field, r"[\t\r\n]", " ") for field in FEED_FIELDS))
+    # One look at the whole line spares nearly all lines eight replacements.
+    is_fine = is_whole_match(as_given, r"\t".join([r"[^\t\r\n]*+"] * len(FEED_FIELDS)))
+    text = F.when(is_fine, as_given).otherwise(F.array_join(spaced, "\t", null_replacement=""))
+    write_feed_text(lines.withColumn("text", text), feed_dir, name)
+
+
+def write_feed_text(lines: DataFrame, feed_dir: str, name: Column) -> None:
+    """Write each ``text``, in the order of ``line_no``, to the gzip file that ``whole_name`` or ``part_name`` gives."""
+    write_named_files(lines.select(name.alias("name"), "line_no", "text"), feed_dir, ["line_no"], compression="gzip")
+
+
+def whole_name(file_name: Column | str) -> Column:
+    """The name on disk of a file in one piece. One without the feed's suffix becomes its own only part."""
+    has_suffix = F.endswith(file_name, F.lit(FEED_SUFFIX))
+    return F.when(has_suffix, escape_name(file_name)).otherwise(part_name(file_name, F.lit(1)))
 
 
-def write_feed_text(lines: DataFrame, feed_dir: str) -> None:
-    """Write each ``text`` to the gzip file ``file_name``, in the order of ``line_no``."""
-    named = lines.select(name_on_disk("file_name").alias("name"), "line_no", "text")
-    write_named_files(named, feed_dir, ["line_no"], compression="gzip")
+def part_name(file_name: Column | str, part_no: Column | str) -> Column:
+    return F.concat(escape_name(file_name), F.lit("~"), part_no, F.lit(FEED_SUFFIX))
 
 
-def name_on_disk(file_name: Column | str) -> Column:
-    suffix = F.when(F.endswith(file_name, F.lit(FEED_SUFFIX)), "").otherwise(_ADDED_SUFFIX_MARK + FEED_SUFFIX)
-    return F.concat(escape_name(file_name), suffix)
+def balanced_part_name(lines: DataFrame) -> Column:
+    """A ``part_name`` for a table of lines such that no part is more than a fraction of one task's share."""
+    spans = lines.groupBy("file_name").agg(F.expr("double(max(line_no)) - min(line_no) + 1 AS span"))
+    total = spans.agg(F.sum("span")).first()[0] or 0
+    part_lines = max(_LEAST_PART_LINES, int(total / (_PARTS_PER_TASK * task_count(lines.sparkSession))))
+    return part_name("file_name", F.expr(f"line_no div {part_lines} + 1"))
 
 
 def shard_name(file_name: Column | str, shard_no: Column | str) -> Column:
+    """The name of a shard. Unlike a part, a shard counts as a file of its own."""
     return F.concat(F.regexp_replace(file_name, _SUFFIX_PATTERN, ""), F.lit("_"), shard_no, F.lit(FEED_SUFFIX))

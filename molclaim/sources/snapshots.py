@@ -77,7 +77,19 @@ class Draft(Snapshot):
         self._files[name] = self._new_path(name)
         return self.location(name)
 
-    def add(self, name: str, rows: DataFrame, *, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version. Its files stay, for the readers of earlier versions."""
+        del self._tables[name]
+
+    def add(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
         """Append rows to a table or, given ``keys``, upsert them.
 
         Earlier parts stay in place until the later ones have grown near their size, so the cost of
@@ -88,7 +100,10 @@ class Draft(Snapshot):
         kept = next((i for i, size in enumerate(sizes) if size <= _MERGE_RATIO * sum(sizes[i + 1 :])), len(parts))
         merged = _stack([*(self._read(name, part) for part in parts[kept:]), rows], keys)
         path, written = self._new_path(name), Observation()
-        merged.observe(written, F.expr("count(*) AS rows")).write.partitionBy(*partition_by).parquet(self.folder / path)
+        merged = merged.observe(written, F.expr("count(*) AS rows"))
+        if sort_by:
+            merged = merged.sortWithinPartitions(*partition_by, *sort_by)
+        merged.write.partitionBy(*partition_by).parquet(self.folder / path)
         self._tables[name] = {
             "schema": merged.schema.jsonValue(),
             "keys": list(keys),

@@ -10,6 +10,12 @@ from molclaim.runtime.session import empty_table
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
 from molclaim.sources.tables import read_table
 
+# A search reads only the Claims partition, and one for a few molecules skips to them by Parquet's statistics.
+_LAYOUTS = {
+    "compounds": {"sort_by": ["structure_key"]},
+    "mentions": {"partition_by": ["field_code"], "sort_by": ["compound_id"]},
+}
+
 
 def warehouse_of(snapshot: Snapshot) -> Warehouse:
     """The tables of one version; they are empty if nothing has been published."""
@@ -42,6 +48,6 @@ def field_table(spark: SparkSession) -> DataFrame:
 
 
 def add_rows(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Upsert rows into one of the four tables, in its declared schema. Mentions are partitioned by section."""
+    """Upsert rows into one of the four tables, in its declared schema and layout."""
     declared = rows.to(StructType.fromDDL(WAREHOUSE_SCHEMAS[table]))
-    draft.add(table, declared, keys=WAREHOUSE_KEYS[table], partition_by=["field_code"] if table == "mentions" else [])
+    draft.add(table, declared, keys=WAREHOUSE_KEYS[table], **_LAYOUTS.get(table, {}))

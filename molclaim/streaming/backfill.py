@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.runtime.folders import Folder
 from molclaim.runtime.scratch import scratch_path
-from molclaim.sources.feed_files import name_on_disk, write_feed_files
+from molclaim.sources.feed_files import balanced_part_name, write_feed_files
 
 DELIVERIES = 3
 # Spark does not list names that start with an underscore, so files wait here unseen until they are due.
@@ -28,19 +28,24 @@ def backfill_table(rows: DataFrame, arrival: str, start: StartOn, deliveries: in
     cuts = rows.selectExpr(f"{day} AS day").approxQuantile("day", [i / deliveries for i in range(1, deliveries)], 0.01)
     delivery = " + ".join(["0", *(f"int({day} > {cut})" for cut in cuts)])
     rows.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(landing / _WAITING)
+    if not cuts:  # Without rows, one empty file lets the job publish its empty tables.
+        rows.write.parquet(landing / f"{_WAITING}/delivery=0")
     _deliver(landing, [[name.removeprefix(f"{_WAITING}/")] for name in landing.find(f"{_WAITING}/delivery=*")], start)
 
 
 def backfill_feed_files(lines: DataFrame, start: StartOn, deliveries: int = DELIVERIES) -> None:
-    """Land a table of feed lines as whole gzip files, in the order in which they first arrived."""
+    """Land a table of feed lines as gzip files, each with all its parts, in the order of their arrival."""
     landing = Folder(lines.sparkSession, scratch_path(lines.sparkSession, "landing"))
-    write_feed_files(lines, landing / _WAITING)
-    arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    names = [name for _, name in sorted(arrivals.select("landed_at", name_on_disk("file_name")).collect())]
-    _deliver(landing, list(batched(names, max(1, math.ceil(len(names) / deliveries)))), start)
+    name = balanced_part_name(lines)
+    write_feed_files(lines, landing / _WAITING, name)
+    # One row per file, as in the listing that a file stream holds in memory anyway.
+    files = sorted(lines.groupBy("file_name").agg(F.min("landed_at"), F.collect_set(name)).drop("file_name").collect())
+    groups = batched(files, max(1, math.ceil(len(files) / deliveries)))
+    _deliver(landing, [[part for _, parts in group for part in parts] for group in groups], start)
 
 
 def _deliver(landing: Folder, deliveries: Sequence[Sequence[str]], start: StartOn) -> None:
+    """Move each delivery into the landing folder, start the job, and wait until it has caught up and stopped."""
     for names in deliveries:
         for name in names:
             landing.rename(f"{_WAITING}/{name}", name)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.model import INPUT_SCHEMAS
 from molclaim.runtime.folders import Folder
-from molclaim.runtime.scratch import materialize
+from molclaim.runtime.scratch import materialize, scratch_scope
+from molclaim.runtime.shipping import ship_package
 from molclaim.sources.snapshots import Draft, open_snapshot
 
 
@@ -24,9 +25,16 @@ def start_batches(
     stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Hand new or updated rows to ``handle``: at the interval ``every``, or, without one, until caught up."""
+
+    def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, number)
+
+    # Files added from inside a batch would reach only that stream's own session.
+    ship_package(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_and_tidy_up).trigger(**trigger).start()
 
 
 def publish_batches(

@@ -18,11 +18,10 @@ from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
 from molclaim.runtime.sized import Sized
-from molclaim.sources.feed_files import stream_feed_text, with_file_seq
+from molclaim.sources.feed_files import stream_feed, with_file_seq
 from molclaim.sources.snapshots import Draft
 from molclaim.streaming.batches import publish_batches, publish_updates, start_batches
 
-FILES_PER_BATCH = 1000
 LATE_AFTER_DAYS = 120
 
 
@@ -32,14 +31,15 @@ def load_landing_files(
     warehouse_dir: str,
     progress_dir: str,
     salts: Sequence[str] = COMMON_SALTS,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Fold gzip feed files into a warehouse as they land, publishing it after each batch.
 
     A replayed batch or a file delivered twice changes nothing, because the warehouse knows its files.
+    A batch takes all waiting files unless ``files_per_batch`` is given, which suits only files in one piece.
     """
-    scan = stream_feed_text(spark, landing_dir, files_per_batch)
+    scan = stream_feed(spark, landing_dir, files_per_batch)
     return start_batches(scan, progress_dir, lambda batch, _: load_scan(batch, warehouse_dir, salts), every)
 
 
@@ -71,6 +71,7 @@ def watch_claims(
 
 
 def summarize_hits(hits: DataFrame) -> DataFrame:
+    """Per watch and patent, the compounds that hit, and the earliest arrival and publication among their lines."""
     return hits.groupBy("watch_id", "patent_num").agg(
         F.expr("count(DISTINCT compound_id) AS compounds"),
         F.expr("min(landed_at) AS first_landed"),

@@ -11,6 +11,7 @@ from molclaim.model import Warehouse
 from molclaim.operators.reports import expiry_report, status_totals
 from molclaim.operators.requests import Requests, prepare_requests
 from molclaim.operators.search import CompoundIndex, claims_on, with_index
+from molclaim.operators.substructure import count_paths
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
 from molclaim.sources.snapshots import Draft
@@ -25,7 +26,8 @@ def answer_requests(
     Appends to ``report``, to ``rejected_requests``, and to ``answers``, which has one row per request.
     """
     spark = requests.sparkSession
-    index = CompoundIndex(with_index(warehouse.compounds))
+    compounds = with_index(warehouse.compounds)
+    index = CompoundIndex(compounds, count_paths(compounds))
 
     def write(batch: DataFrame, draft: Draft) -> None:
         # A stateful stream's own session runs without adaptive execution, which the search relies on.

@@ -27,7 +27,9 @@ SALTED = ["CCN.Cl", "[Na+].CC[O-]", "[Na+].[Cl-]", "Cl", ANALOGUES[0] + ".O.O",
 INVALID = ["C1CC", "c1cccc1", "C(C)(C)(C)(C)C", "n/a", "C*", " ", ""]
 NUMBERS = [f"US{7000 + n}{kind}" for n, kind in enumerate(["B2", "A1", "B1"] * 30)] + ["USé1B2", "US" + "9" * 31]
 FILES = ["map_1_2.txt.gz", "map_1_10.txt.gz", "map_01_2.txt.gz", "map_2_1.txt.gz", "_é +%41*/x:[1].txt.gz", "notes"]
-STATUSES = ["Active", "Active", "Active - Reinstated", "Pending", "Abandoned", 'Expiré &quot;1&quot; \\ \U0001f600', " "]
+STATUSES = [
+    "Active", "Active", "Active - Reinstated", "Pending", "Abandoned", 'Expiré &quot;1&quot; \\ \U0001f600', " "
+]
 
 
 def _moment(rng, year, days):
@@ -83,7 +85,8 @@ def _fetches(rng):
             event("legal-status", "Anticipated expiration", "2040-01-01"),
             event("legal-status", rng.choice(["Adjusted expiration", "Anticipated expiration", ""]), expiry),
             event("legal-status", "Undated", " "),
-            f"<!-- {event('legal-status', 'Hidden', 'Status')} --><script>{event('legal-status', 'No', 'Status')}</script>",
+            f"<!-- {event('legal-status', 'Hidden', 'Status')} -->",
+            f"<script>{event('legal-status', 'No', 'Status')}</script>",
         ]
         whole = page(rng.choice([number] * 6 + NUMBERS[:2]), *(text for text in events if rng.random() < 0.85))
         return rng.choice([whole] * 9 + [whole.rpartition("</span>")[0], whole.replace("title>", "h1>"), "", None])
@@ -91,7 +94,8 @@ def _fetches(rng):
     fetches = []
     for key in range(200):
         number = NUMBERS[3] if key % 3 == 0 else rng.choice([*NUMBERS[:80], "US8001B2", "us7000b2"])
-        fetches.append((key, number, "url", _moment(rng, 2024, 4) + timedelta(key % 2 * 150), rng.choice([200] * 5 + [429, None]), html(number)))
+        moment = _moment(rng, 2024, 4) + timedelta(key % 2 * 150)
+        fetches.append((key, number, "url", moment, rng.choice([200] * 5 + [429, None]), html(number)))
     return fetches + fetches[::11]
 
 
@@ -101,7 +105,12 @@ def _options(rng):
 
     mode = rng.choice([None, "exact", *["similarity", "substructure"] * 2] * 5 + ["Exact", ""])
     threshold = rng.choice([None, 0.05, 0.55, 0.6, 0.9] * 8 + [0.0, 1.0, float("nan")])
-    return mode, threshold, sometimes("20120102", "19620101", "19611231", "2012-1-1"), sometimes("20160102", "20110101", "20250101")
+    return (
+        mode,
+        threshold,
+        sometimes("20120102", "19620101", "19611231", "2012-1-1"),
+        sometimes("20160102", "20110101", "20250101"),
+    )
 
 
 def _requests(rng):
@@ -129,7 +138,9 @@ def _runs(rng):
         ("c.smi", "SMILES name\r\n\r\n CCO  Étha nol \rOCC\n\xa0\nC1CC\n" + "\n".join(ANALOGUES[:45]) + "\n"),
         ("d e.txt", "c1ccccc1\tbenzene\nC/C=C\\C"),
     ]
-    files = files * 3 + [("f.SMI", "CCO"), ("g.csv", "CCO"), (None, "CCO"), ("h.smi", None), ("i.smi", ""), ("j.sdf", "")]
+    files = files * 3 + [
+        ("f.SMI", "CCO"), ("g.csv", "CCO"), (None, "CCO"), ("h.smi", None), ("i.smi", ""), ("j.sdf", "")
+    ]
     names = ["report", "report", None, "../é x", "x" * 400]
     return [(key, _moment(rng, 2024, 150), *file, names[key % 5], *_options(rng)) for key, file in enumerate(files, -1)]
 
@@ -154,5 +165,7 @@ def write_odd_tables(folder, seed=0):
         search_requests=_requests(rng),
         search_runs=_runs(rng),
         salt_list=[(text, text) for text in ("Cl", "[Na+]", "O", "CC(=O)O", "no salt", "CCN.Br")],
-        watchlist=[(n, None, text) for n, text in enumerate(["c1ccsc1", "S1C=CC=C1", "CO", "F.C1COCCN1", "[2H]O", "c1", None])],
+        watchlist=[
+            (n, None, text) for n, text in enumerate(["c1ccsc1", "S1C=CC=C1", "CO", "F.C1COCCN1", "[2H]O", "c1", None])
+        ],
     )

@@ -14,7 +14,9 @@ NORMAL = dict(B=[3], C=[4], N=[3, 5], O=[2], Si=[4], P=[3, 5], S=[2, 4, 6], F=[1
 LIMIT = dict(H=1, F=1, Cl=1, Br=1, O=2, B=3, N=3, C=4, Si=4, I=5, S=6, P=7)
 ORDER = {"=": 2, "#": 3, "$": 4}
 BOND = r"[-=#$:/\\]"
-ATOM = re.compile(r"(Cl|Br|[BCNOPSFIbcnops])|\[(\d*)([A-Z][a-z]?|se|as|[bcnops])(@{0,2})(H\d?)?([-+]\d*)?(?::\d+)?\]", re.A)
+ATOM = re.compile(
+    r"(Cl|Br|[BCNOPSFIbcnops])|\[(\d*)([A-Z][a-z]?|se|as|[bcnops])(@{0,2})(H\d?)?([-+]\d*)?(?::\d+)?\]", re.A
+)
 RING = re.compile(rf"({BOND}?)(?:(\d)|%(\d\d))", re.A)
 
 
@@ -201,7 +203,9 @@ def parse(text):
             if (bare or element).capitalize() not in ELEMENTS:
                 raise Invalid("syntax")
             a, at = len(atoms), match.end()
-            atom = atoms[a] = Atom((bare or element).capitalize(), lower=(bare or element).islower(), chirality=chirality)
+            atom = atoms[a] = Atom(
+                (bare or element).capitalize(), lower=(bare or element).islower(), chirality=chirality
+            )
             if not bare:
                 atom.isotope, atom.charge = int(isotope or 0), int(charge + "1" if len(charge) == 1 else charge or 0)
                 atom.hydrogens = int(hydrogens[1:] or len(hydrogens))
@@ -300,7 +304,11 @@ def embeddings(small, large, atom_fits, typed):
 def contains(compound, query):
     def fits(a, x):
         wanted, found = query.atoms[a], compound.atoms[x]
-        return wanted.element == found.element and wanted.charge in (0, found.charge) and wanted.isotope in (0, found.isotope)
+        return (
+            wanted.element == found.element
+            and wanted.charge in (0, found.charge)
+            and wanted.isotope in (0, found.isotope)
+        )
 
     return formula(query) <= formula(compound) and any(embeddings(query, compound, fits, typed=True))
 
@@ -312,7 +320,9 @@ def formula(molecule):
 
 @cache
 def colours(molecule, typed):
-    colour = {a: x.element if typed else (x.element, x.charge, x.isotope, x.hydrogens) for a, x in molecule.atoms.items()}
+    colour = {
+        a: x.element if typed else (x.element, x.charge, x.isotope, x.hydrogens) for a, x in molecule.atoms.items()
+    }
     for _ in range(4):
         colour = {a: hash((str(colour[a]), *sorted(str(colour[b]) for b in molecule.bonds[a]))) for a in colour}
     return colour
@@ -345,7 +355,9 @@ def configurations(molecule, names):
                 sides = []
                 for end, other in ((a, b), (b, a)):
                     greatest = max((names[x] for x in molecule.bonds[end] if x != other), default=-1)
-                    sides.append({up == (names.get(x, -1) == greatest) for (at, x), up in molecule.up.items() if at == end})
+                    sides.append(
+                        {up == (names.get(x, -1) == greatest) for (at, x), up in molecule.up.items() if at == end}
+                    )
                 if all(sides):
                     found[frozenset((names[a], names[b]))] = int(sides[0] == sides[1])
     return found
@@ -356,7 +368,9 @@ def telling_places(molecule):
     own = configurations(molecule, {a: a for a in molecule.atoms})
     images = [(names, configurations(molecule, names)) for names in pairings(molecule, molecule)] if own else []
     while True:
-        moved = [{image: found[image] for image in (frozenset(map(names.get, p)) for p in own)} for names, found in images]
+        moved = [
+            {image: found[image] for image in (frozenset(map(names.get, p)) for p in own)} for names, found in images
+        ]
         telling = {place: hand for place, hand in own.items() if own | {place: 1 - hand} not in moved}
         if telling == own:
             return own

@@ -60,7 +60,17 @@ def feed_reshard(world):
 
 def feed_clean(world):
     for x in world.clean_lines():
-        yield x.file_name, x.line_no, world.file_seq[x.file_name], x.compound, x.smiles, x.patent, x.published, x.field, x.freq
+        yield (
+            x.file_name,
+            x.line_no,
+            world.file_seq[x.file_name],
+            x.compound,
+            x.smiles,
+            x.patent,
+            x.published,
+            x.field,
+            x.freq,
+        )
 
 
 def feed_quarantine(world):
@@ -89,7 +99,9 @@ def compound_conflicts(world):
         valid = {smiles: chemistry.graph(smiles) for smiles in spellings if chemistry.graph(smiles)}
         structures = len(set(chemistry.classes(valid).values()))
         if structures > 1 or 0 < len(valid) < len(spellings):
-            yield key, len(spellings), len(spellings) - len(valid), structures, len(lines), _distinct(lines, "file_name")
+            yield (
+                key, len(spellings), len(spellings) - len(valid), structures, len(lines), _distinct(lines, "file_name")
+            )
 
 
 def mention_history(world):
@@ -123,7 +135,9 @@ def dedupe_mentions(world):
 
 
 def rejected_compounds(world):
-    return [(*row, chemistry.read(row[2])[1] or "all_salt") for row in dedupe_compounds(world) if not world.parent(row[2])]
+    return [
+        (*row, chemistry.read(row[2])[1] or "all_salt") for row in dedupe_compounds(world) if not world.parent(row[2])
+    ]
 
 
 def drop_invalid_mentions(world):
@@ -163,9 +177,17 @@ def upsert_mentions(world):
 
 def warehouse_rebuild(world):
     for field in world.table("patent_fields"):
-        own = [m for m in world.mentions if m.field_code == field.field_code and m.compound_id in world.stored.compounds]
+        own = [
+            m for m in world.mentions if m.field_code == field.field_code and m.compound_id in world.stored.compounds
+        ]
         counts = len(own), _distinct(own, "compound_id"), _distinct(own, "patent_id"), sum(m.freq for m in own)
-        yield field.field_code, field.details, *counts, least(m.published for m in own), greatest(m.published for m in own)
+        yield (
+            field.field_code,
+            field.details,
+            *counts,
+            least(m.published for m in own),
+            greatest(m.published for m in own),
+        )
 
 
 def upsert_compounds(world):
@@ -180,7 +202,15 @@ def upsert_patents(world):
     old, new = world.stored.patents, world.loaded.patents
     ids = {patent.patent_num: key for key, patent in world.patents.items()}
     for key, published in (old | new).items():
-        change = "inserted" if key not in old else "kept" if key not in new else "same" if old[key] == new[key] else "redated"
+        change = (
+            "inserted"
+            if key not in old
+            else "kept"
+            if key not in new
+            else "same"
+            if old[key] == new[key]
+            else "redated"
+        )
         yield key, ids.get(key), published, change
 
 
@@ -193,7 +223,9 @@ def integrity_audit(world):
     yield "stored", "molecule", len(world.stored.compounds) - len(world.compounds)
     lines = [_varied(line, number=(line.patent_ref or "").replace("-", "")) for line in world.raw_lines]
     lines = [x for x in lines if x.number.startswith("US")]
-    yield "staged", "not_null", sum(None in (x.compound_ref, x.smiles, x.pub_date, x.field_type, x.field_freq) for x in lines)
+    yield "staged", "not_null", sum(
+        None in (x.compound_ref, x.smiles, x.pub_date, x.field_type, x.field_freq) for x in lines
+    )
     yield "staged", "num_length", sum(len(x.number) > 32 for x in lines)
     yield "staged", "field_ref", sum(x.field_type not in (None, *map(str, codes)) for x in lines)
     triples = [key for x in lines if None not in (key := (x.compound_ref, x.number, x.field_type))]
@@ -213,13 +245,23 @@ def compound_desalt(world):
     for smiles in {line.smiles for line in world.raw_lines}:
         if molecule := chemistry.graph(smiles):
             parent = chemistry.desalted(molecule, world.salts)
-            yield smiles, len(molecule.pieces) - len(parent.pieces), len(parent.pieces), len(parent.atoms), not parent.atoms
+            yield (
+                smiles,
+                len(molecule.pieces) - len(parent.pieces),
+                len(parent.pieces),
+                len(parent.atoms),
+                not parent.atoms,
+            )
 
 
 def compound_aromatize(world):
     for key, molecule in world.compounds.items():
         ends = Counter(kind for around in molecule.types.values() for kind in around.values())
-        yield key, sum(12 in around.values() for around in molecule.types.values()), *(ends[k] // 2 for k in (12, 1, 2, 3))
+        yield (
+            key,
+            sum(12 in around.values() for around in molecule.types.values()),
+            *(ends[k] // 2 for k in (12, 1, 2, 3)),
+        )
 
 
 def compound_canonicalize(world):
@@ -299,7 +341,9 @@ def download_links(world):
 
 
 def _matches(world, mode):
-    return [(key, c) for key, r in world.valid_requests(mode) for c in world.stored.matches(r.molecule, mode, r.threshold)]
+    return [
+        (key, c) for key, r in world.valid_requests(mode) for c in world.stored.matches(r.molecule, mode, r.threshold)
+    ]
 
 
 def exact_match(world):
@@ -381,7 +425,9 @@ def patent_reading_list(world):
 
 
 def _report(world, store):
-    return [(key, p, *world.report_row(p)) for key, request in world.valid_requests() for p in store.hit_patents(request)]
+    return [
+        (key, p, *world.report_row(p)) for key, request in world.valid_requests() for p in store.hit_patents(request)
+    ]
 
 
 def patent_expiry_report(world):
@@ -414,7 +460,13 @@ def request_clearance(world):
             "unknown": sum(page.status is None for page in found),
         }
         verdicts = {"invalid": request.error, "no_claims": not found, **counts, "none_in_force": True}
-        yield key, next(filter(verdicts.get, verdicts)), len(found), *counts.values(), greatest(page.ends for page in found)
+        yield (
+            key,
+            next(filter(verdicts.get, verdicts)),
+            len(found),
+            *counts.values(),
+            greatest(page.ends for page in found),
+        )
 
 
 def page_worklist(world):
@@ -489,7 +541,9 @@ def patent_terms(world):
         filed = least(pages.real_day(day) for kind, _, day in page.events if kind == "filed")
         if filed and page.expiry_date:
             terms.setdefault((filed.year, page.status_detail or "(none)"), []).append((page.expiry_date - filed).days)
-    return [(*key, len(days), min(days), max(days), float(mean(days)), float(median(days))) for key, days in terms.items()]
+    return [
+        (*key, len(days), min(days), max(days), float(mean(days)), float(median(days))) for key, days in terms.items()
+    ]
 
 
 def compound_expiry(world):
@@ -507,14 +561,21 @@ def expiry_calendar(world):
     patents = quarters(world.page(number).ends for number in world.stored.patents)
     compounds = quarters(row[5] for row in compound_expiry(world))
     for q in range(min(patents), max(patents) + 1) if patents else ():
-        yield date(q // 4, q % 4 * 3 + 1, 1), patents[q], compounds[q], sum(n for later, n in compounds.items() if later > q)
+        yield (
+            date(q // 4, q % 4 * 3 + 1, 1),
+            patents[q],
+            compounds[q],
+            sum(n for later, n in compounds.items() if later > q),
+        )
 
 
 def first_disclosure(world):
     for key, mentions in grouped(world.mentions, lambda mention: mention.compound_id).items():
         day, patent = min((m.published, m.patent) for m in mentions)
         claims = sorted((m.published, m.patent) for m in mentions if m.field_code == 2) or [(None, None)]
-        yield key, patent, day, *claims[0][::-1], claims[-1][0], claims[0][0] and (claims[0][0].date() - day.date()).days
+        yield (
+            key, patent, day, *claims[0][::-1], claims[-1][0], claims[0][0] and (claims[0][0].date() - day.date()).days
+        )
 
 
 def section_profile(world):
@@ -585,7 +646,9 @@ def patent_families(world):
     links = [row[:2] for row in patent_overlap(world) if row[0] in world.patents and row[1] in world.patents]
     for key, family in _components(world.patents, links).items():
         numbers = [world.patents[member].patent_num for member in family]
-        first, last = min(map(world.stored.patents.get, numbers)), greatest(world.page(number).ends for number in numbers)
+        first, last = (
+            min(map(world.stored.patents.get, numbers)), greatest(world.page(number).ends for number in numbers)
+        )
         yield world.patents[key].patent_num, min(numbers), len(family), first, last
 
 
@@ -621,7 +684,12 @@ def unprotected_analogues(world):
 def stream_watchlist_alerts(world):
     claims = grouped((line for line in world.clean_lines() if line.field == 2), lambda line: world.parent(line.smiles))
     for key, fragment in _fragments(world):
-        hits = (line for parent, lines in claims.items() if parent and chemistry.contains(parent, fragment) for line in lines)
+        hits = (
+            line
+            for parent, lines in claims.items()
+            if parent and chemistry.contains(parent, fragment)
+            for line in lines
+        )
         for patent, own in grouped(hits, lambda line: line.patent).items():
             yield key, patent, _distinct(own, "compound"), min(x.landed_at for x in own), min(x.published for x in own)
 
@@ -629,7 +697,13 @@ def stream_watchlist_alerts(world):
 def stream_compound_totals(world):
     freqs = {key: freq for file in world.files.values() for key, freq in file.freqs.items()}
     for compound, keys in grouped(freqs, lambda key: key[0]).items():
-        yield compound, len(keys), len({key[1] for key in keys}), sum(key[2] == 2 for key in keys), sum(map(freqs.get, keys))
+        yield (
+            compound,
+            len(keys),
+            len({key[1] for key in keys}),
+            sum(key[2] == 2 for key in keys),
+            sum(map(freqs.get, keys)),
+        )
 
 
 def stream_publication_lag(world):
@@ -645,7 +719,9 @@ def stream_patent_status(world):
 
 def stream_fetch_health(world):
     fetches = (fetch for own in world.fetches.values() for fetch in own)
-    for hour, own in grouped(fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0)).items():
+    for hour, own in grouped(
+        fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0)
+    ).items():
         good, statuses = sum(f.http_status == 200 and f.html is not None for f in own), [f.http_status for f in own]
         yield hour, len(own), good, statuses.count(429), statuses.count(None), 1 - good / len(own)
 
@@ -653,5 +729,7 @@ def stream_fetch_health(world):
 def stream_request_search(world):
     for key, _, patents, in_force, _, _, until in request_clearance(world):
         request = world.requests[key]
-        found = [None] * 4 if request.error else (_distinct(world.stored.hits(request), "compound"), patents, in_force, until)
+        found = [None] * 4 if request.error else (
+            _distinct(world.stored.hits(request), "compound"), patents, in_force, until
+        )
         yield key, request.error, *found

@@ -155,7 +155,9 @@ class World:
     def load_into(self, store):
         for name, file in self.files.items():
             for (compound, patent, code), freq in file.accepted.items():
-                store.compounds[compound], store.patents[patent] = self.parent(file.smiles[compound]), file.dates[patent]
+                store.compounds[compound], store.patents[patent] = (
+                    self.parent(file.smiles[compound]), file.dates[patent]
+                )
                 store.mentions[compound, patent, code] = freq
                 store.sources[compound] = store.sources[compound, patent, code] = name
         return store
@@ -226,7 +228,9 @@ class World:
     def requests(self):
         requests = {}
         for row in self.table("search_requests"):
-            request = requests[row.request_id] = Record(**vars(options(row)), row=row, molecule=chemistry.graph(row.smiles))
+            request = requests[row.request_id] = Record(
+                **vars(options(row)), row=row, molecule=chemistry.graph(row.smiles)
+            )
             request.error = request.error or (None if request.molecule else "molecule")
         return requests
 
@@ -243,14 +247,18 @@ class World:
                     if line.strip():
                         smiles, name, *_ = [*line.strip().split(None, 1), None]
                         molecule, error = chemistry.read(smiles)
-                        records.append(Record(run=run, number=number, smiles=smiles, name=name, molecule=molecule, error=error))
+                        records.append(
+                            Record(run=run, number=number, smiles=smiles, name=name, molecule=molecule, error=error)
+                        )
             elif run.content is not None and (run.infile or "").endswith(".sdf"):
                 blocks = [[]]
                 for line in re.split("\r?\n", run.content):
                     blocks.append([]) if line == "$$$$" else blocks[-1].append(line)
                 for number, lines in enumerate(blocks if "".join(blocks[-1]).strip() else blocks[:-1], 1):
                     (molecule, error), name = chemistry.read_record(lines), "".join(lines[:1]).strip() or None
-                    records.append(Record(run=run, number=number, smiles=None, name=name, molecule=molecule, error=error))
+                    records.append(
+                        Record(run=run, number=number, smiles=None, name=name, molecule=molecule, error=error)
+                    )
         return records
 
     @cached_property
@@ -261,7 +269,9 @@ class World:
 
     @cached_property
     def good_fetches(self):
-        good = {key: [f for f in own if f.http_status == 200 and f.html is not None] for key, own in self.fetches.items()}
+        good = {
+            key: [f for f in own if f.http_status == 200 and f.html is not None] for key, own in self.fetches.items()
+        }
         return {key: own for key, own in good.items() if own}
 
     def page(self, number):

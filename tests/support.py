@@ -35,7 +35,9 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(map(tuple, rows), key=exact_part) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert found == tuple(
+                pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            )
     assert len(actual) == len(expected)
 
 
@@ -47,7 +49,9 @@ def write_feed_file(path: Path, *lines):
 
 
 def event(kind, title, day):
-    fields = f'<time itemprop="date">{day}</time><span itemprop="title">{title}</span><span itemprop="type">{kind}</span>'
+    fields = (
+        f'<time itemprop="date">{day}</time><span itemprop="title">{title}</span><span itemprop="type">{kind}</span>'
+    )
     return f'<dd itemprop="events">{fields}</dd>'
 
 
@@ -63,7 +67,10 @@ def v2000(title, symbols, bonds, *properties):
 
 def v3000(title, atoms, bonds):
     table = ["BEGIN CTAB", f"COUNTS {len(atoms)} {len(bonds)} 0 0 0", "BEGIN ATOM"]
-    table += [f"{n} {atom.partition(' ')[0]} 0.0 0.0 0.0 0 {atom.partition(' ')[2]}".strip() for n, atom in enumerate(atoms, 1)]
+    table += [
+        f"{n} {atom.partition(' ')[0]} 0.0 0.0 0.0 0 {atom.partition(' ')[2]}".strip()
+        for n, atom in enumerate(atoms, 1)
+    ]
     table += ["END ATOM", "BEGIN BOND", *(f"{n} {kind} {a} {b}" for n, (a, b, kind) in enumerate(bonds, 1))]
     head = [title, "  test", "", "  0  0  0     0  0            999 V3000"]
     return "\n".join([*head, *(f"M  V30 {line}" for line in (*table, "END BOND", "END CTAB")), "M  END"])

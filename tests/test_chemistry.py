@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from molclaim.functions.chemistry.canonical import structure_key
 from molclaim.functions.chemistry.features import MoleculeBatch
 from molclaim.functions.chemistry.molecule import Molecule, MoleculeError
-from molclaim.functions.chemistry.reading import read_sdf_record
+from molclaim.functions.chemistry.sdf_reader import read_sdf_record
+from molclaim.functions.chemistry.smiles_writer import write_smiles
 from molclaim.functions.chemistry.subgraphs import Pattern, SaltList, cores
-from molclaim.functions.chemistry.writing import write_smiles
 from molclaim.operators.molecules import COMMON_SALTS, molecule_of
 from tests.odd_tables import ANALOGUES, SMALL
 from tests.plain import chemistry as plain
@@ -103,6 +103,22 @@ def test_look_alike_graphs_are_told_apart():
     assert len({write_smiles(molecule_of(text)) for text in CAGES}) == len(CAGES)
 
 
+def test_large_symmetric_molecules_do_not_stall():
+    dendrimer = "CCN"
+    for _ in range(6):
+        dendrimer = f"CCN({dendrimer}){dendrimer}"
+    for text in (dendrimer, "C" * 3000, "C1" + "C" * 600 + "C1"):
+        assert structure_key(renumbered(molecule_of(text), 0)) == structure_key(molecule_of(text))
+    phenylene = "c1ccc(cc1)"
+    assert not Pattern(molecule_of(phenylene * 30 + "C")).occurs_in(molecule_of(phenylene * 29 + "C.c1ccccc1"))
+
+
+def test_shifted_double_bonds_are_one_structure_but_two_queries():
+    one, other = molecule_of("CC1=C(C)C=CC=CC=C1"), molecule_of("CC1=CC=CC=CC=C1C")
+    assert write_smiles(one) == write_smiles(other)
+    assert write_smiles(one, keep_bonds=True) != write_smiles(other, keep_bonds=True)
+
+
 def test_a_mark_that_means_nothing_is_dropped():
     assert write_smiles(molecule_of("C[C@H](C)O")) == write_smiles(molecule_of("CC(C)O"))
 
@@ -125,7 +141,9 @@ def test_containment(compound, query, expected):
 
 
 @pytest.mark.parametrize(
-    "text, parent", [("CCN.Cl", "CCN"), ("[Na+].[Cl-]", ""), ("CCCl", "CCCl"), ("C.O.C", "C.C"), ("[K+].C[O-]", "C[O-]")]
+    "text, parent", [
+        ("CCN.Cl", "CCN"), ("[Na+].[Cl-]", ""), ("CCCl", "CCCl"), ("C.O.C", "C.C"), ("[K+].C[O-]", "C[O-]")
+    ]
 )
 def test_desalting(text, parent):
     assert write_smiles(SaltList(map(molecule_of, COMMON_SALTS)).strip(molecule_of(text))) == parent
@@ -147,6 +165,7 @@ def test_random_molecules_survive_writing_and_renumbering(molecule, seed):
     assert identity(renumbered(molecule, seed)) == (key, smiles, kekule, own_bits)
     assert structure_key(molecule_of(smiles)) == structure_key(molecule_of(kekule)) == key
     assert bits(molecule_of(smiles)) == plain.graph(smiles).bits
+    assert bits(molecule_of(write_smiles(molecule, keep_bonds=True))) == own_bits
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)

@@ -6,11 +6,12 @@ from unittest.mock import patch
 
 import pytest
 
-from molclaim.jobs.load import load_feed, rebuild_warehouse
+from molclaim.jobs.load import compact_warehouse, load_feed, rebuild_warehouse
 from molclaim.jobs.reshard import reshard_feed
 from molclaim.model import Warehouse
 from molclaim.operators.integrity import IntegrityError, require_integrity
 from molclaim.runtime.folders import Folder
+from molclaim.sources.feed_files import read_feed_files
 from molclaim.sources.snapshots import Draft
 from molclaim.sources.warehouse import field_table, read_warehouse
 from tests.support import frame, rows_of, write_feed_file
@@ -44,9 +45,14 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     with patch.object(Draft, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
         load()
     assert contents(spark, folder) == {("CCO", "US1B2", 5, 2001)}
-    load()
+    updated = load()
     assert contents(spark, folder) == {("CCN", "US1B2", 7, 2003)}
 
+    compacted = compact_warehouse(spark, str(folder))
+    assert len(updated.paths["mentions"]) > len(compacted.paths["mentions"]) == 1
+    assert contents(spark, folder) == {("CCN", "US1B2", 7, 2003)}
+    assert load().version == compacted.version
+
     late_lines = [(1, "CCS", number, "2004-01-01", 2, 8) for number in ("US-1-B2", "US-5-B2")]
     write_feed_file(feed / "map_3.txt.gz", *late_lines)
     last = load()
@@ -57,6 +63,15 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     assert rows_of(last.table("rejected_compounds"), "compound_id", "reason") == [(2, "all_salt")]
 
 
+def test_parts_read_exactly_as_the_whole_files(session, tmp_path):
+    for name in ("map_10.txt.gz", "map_2.txt.gz"):
+        write_feed_file(tmp_path / "feed" / name, *((n, "C", name, "2001-01-01", 2, n) for n in range(45)))
+    reshard_feed(session, str(tmp_path / "feed"), str(tmp_path / "parts"), 2, as_parts=True)
+    whole, in_parts = (sorted(rows_of(read_feed_files(session, str(tmp_path / name)))) for name in ("feed", "parts"))
+    assert len(list((tmp_path / "parts").glob("*.gz"))) == 46
+    assert in_parts == whole
+
+
 def test_broken_tables_fail_the_integrity_check(spark):
     day = datetime(2001, 1, 1)
     tables = Warehouse(

@@ -86,7 +86,9 @@ def test_equals_its_sql(name, result, world):
 @about("compound_desalt")
 def test_parent_smiles_is_the_desalted_isomer(result, world):
     for smiles, parent in rows_of(result, "smiles", "parent_smiles"):
-        assert chemistry.same_isomer(chemistry.graph(parent), world.parent(smiles)) if parent else not world.parent(smiles)
+        assert (
+            chemistry.same_isomer(chemistry.graph(parent), world.parent(smiles)) if parent else not world.parent(smiles)
+        )
 
 
 @about("compound_canonicalize")
@@ -146,7 +148,9 @@ def test_screen_loses_no_match_and_passes_few_others(result, world):
 @about("patent_common_core")
 def test_core_is_found_in_most_claimed_compounds(result, world):
     for patent, smiles, atoms, compounds, covered, share in rows_of(result):
-        core, claimed = chemistry.graph(smiles), [world.compounds[c] for c in world.claim_sets[patent] & world.compounds.keys()]
+        core, claimed = chemistry.graph(smiles), [
+            world.compounds[c] for c in world.claim_sets[patent] & world.compounds.keys()
+        ]
         assert (atoms, compounds) == (len(core.atoms), len(claimed))
         assert covered == sum(chemistry.contains(compound, core) for compound in claimed)
         assert share == covered / compounds > 0.5
@@ -171,7 +175,9 @@ def test_distinct_counts_are_close(result, world):
     groups = {}
     for by_year, by_field in ((1, 1), (1, 0), (0, 1), (0, 0)):
         groups |= grouped(world.clean_lines(), lambda line: (line.published.year * by_year, line.field * by_field))
-    assert_same_rows(rows_of(result, "pub_year", "field_code", "lines"), [(*key, len(own)) for key, own in groups.items()])
+    assert_same_rows(
+        rows_of(result, "pub_year", "field_code", "lines"), [(*key, len(own)) for key, own in groups.items()]
+    )
     for year, field, _, compounds, patents in rows_of(result):
         assert compounds == pytest.approx(len({line.compound for line in groups[year, field]}), rel=0.05, abs=2)
         assert patents == pytest.approx(len({line.patent for line in groups[year, field]}), rel=0.05, abs=2)
@@ -183,22 +189,32 @@ def test_quantiles_are_close_in_rank(result, world):
     assert len(set(rows_of(result, "field_code", "pct"))) == len(result) == 5 * len(fields)
     for field, percent, count, freq in rows_of(result):
         places = [place for place, value in enumerate(sorted(m.freq for m in fields[field]), 1) if value == freq]
-        assert count == len(fields[field]) and min(abs(place - count * percent / 100) for place in places) <= 0.005 * count + 1
+        assert (
+            count == len(fields[field])
+            and min(abs(place - count * percent / 100) for place in places) <= 0.005 * count + 1
+        )
 
 
 @about("approx_similar_pairs")
 def test_nearly_all_loose_pairs_are_found(result, world):
     found = {(a, b): score for a, b, score in rows_of(result)}
-    assert len(result) == len(found) >= math.floor(0.9 * len(world.loose_pairs)) and found.items() <= world.loose_pairs.items()
+    assert (
+        len(result) == len(found) >= math.floor(0.9 * len(world.loose_pairs))
+        and found.items() <= world.loose_pairs.items()
+    )
     assert all(pair in found for pair, score in world.loose_pairs.items() if score == 1)
 
 
 @about("approx_nearest_known")
 def test_nearly_all_nearest_compounds_are_found(result, world):
-    assert sorted(result["compound_id"].to_pylist()) == sorted(world.loaded.compounds.keys() - world.stored.compounds.keys())
+    assert sorted(result["compound_id"].to_pylist()) == sorted(
+        world.loaded.compounds.keys() - world.stored.compounds.keys()
+    )
     close = []
     for compound, nearest, score in rows_of(result):
-        scores = {key: chemistry.tanimoto(world.loaded.compounds[compound], known) for key, known in world.compounds.items()}
+        scores = {
+            key: chemistry.tanimoto(world.loaded.compounds[compound], known) for key, known in world.compounds.items()
+        }
         assert score is None if nearest is None else score == scores[nearest] >= 0.6
         if (best := max(scores.values(), default=0)) >= 0.6:
             close.append((score or 0) >= best - 0.02)
@@ -206,7 +222,9 @@ def test_nearly_all_nearest_compounds_are_found(result, world):
 
 
 def area_under_curve(labels, scores):
-    positives, negatives = (np.array([s for s, label in zip(scores, labels) if label == side]) for side in (True, False))
+    positives, negatives = (
+        np.array([s for s, label in zip(scores, labels) if label == side]) for side in (True, False)
+    )
     return np.mean([(np.sign(score - negatives).mean() + 1) / 2 for score in positives])
 
 
@@ -258,7 +276,9 @@ def test_regions_are_tighter_than_the_whole(result, world):
         points = np.array([[world.compounds[key].mask >> bit & 1 for bit in range(1024)] for key in ids])
         return ((points - points.mean(0)) ** 2).sum(1)
 
-    assert_same_rows(rows_of(result, "compound_id", "bit_count"), [(key, len(m.bits)) for key, m in world.compounds.items()])
+    assert_same_rows(
+        rows_of(result, "compound_id", "bit_count"), [(key, len(m.bits)) for key, m in world.compounds.items()]
+    )
     regions = grouped(rows_of(result), lambda row: row[2])
     placed = {(world.compounds[row[0]].mask, row[2]) for row in rows_of(result)}
     assert len(regions) <= 20 and len(placed) == len(dict(placed))

@@ -112,6 +112,7 @@ def test_an_exact_search_of_a_warehouse_reads_little_and_runs_no_python(spark, d
     plans = plan_of(matches, capsys) + plan_of(claims_on(Sized.write(matches), warehouse), capsys)
     assert "ReadSchema: struct<compound_id:bigint,structure_key:string>" in plans
     assert re.search(r"PartitionFilters: \[.*field_code#\d+L = 2", plans)
+    assert re.search(r"PushedFilters: .*In\(structure_key.*PushedFilters: .*In\(compound_id", plans, re.DOTALL)
     assert not re.search("Arrow|Python|hashpartitioning|Cartesian|NestedLoop", plans)
 
 

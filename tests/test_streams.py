@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from molclaim.operators.disclosure import prepare_watchlist
+from molclaim.plans.catalog import all_queries
 from molclaim.sources.snapshots import Draft, open_snapshot
 from molclaim.streaming.batches import stream_table
 from molclaim.streaming.feed import keep_compound_totals, watch_claims
 from molclaim.streaming.fetches import watch_fetch_health
+from tests.odd_tables import write_tables
 from tests.support import arrow_table, frame, rows_of
 
 NOON = datetime(2024, 1, 1, 12)
@@ -62,6 +64,11 @@ def test_a_repeated_fetch_is_counted_once(spark, tmp_path, after_publishing):
     assert rows_of(snapshot.table("hours")) == [(NOON, 2, 1, 1, 0, 0.5)]
 
 
+@pytest.mark.parametrize("name", ["incremental_load", "stream_compound_totals", "stream_fetch_health"])
+def test_an_empty_archive_gives_an_empty_table(spark, tmp_path, name):
+    assert all_queries()[name](spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_an_alert_is_raised_once(spark, tmp_path):
     fragments = prepare_watchlist(frame(spark, [(1, "amine", "CN"), (2, "chloride", "Cl")], "watchlist"))
 
