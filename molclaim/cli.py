@@ -13,26 +13,40 @@ from molclaim.jobs.load import compact_warehouse, load_feed, rebuild_warehouse
 from molclaim.jobs.reshard import SHARD_LINES, reshard_feed
 from molclaim.jobs.search import report_on_requests, search_file
 from molclaim.jobs.workflow import run_workflow
+from molclaim.operators.disclosure import prepare_watchlist
 from molclaim.operators.molecules import COMMON_SALTS, salt_smiles
+from molclaim.operators.pages import patent_statuses
 from molclaim.operators.requests import DEFAULT_MODE, DEFAULT_THRESHOLD, MODES
 from molclaim.plans.catalog import all_queries
+from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import build_session
 from molclaim.sources.snapshots import Snapshot, open_snapshot, publish_tables
 from molclaim.sources.tables import read_as
 from molclaim.sources.warehouse import read_stored_tables, read_warehouse
-from molclaim.streaming.feed import load_landing_files
+from molclaim.streaming.batches import stream_table
+from molclaim.streaming.feed import keep_compound_totals, load_landing_files, track_publications, watch_claims
+from molclaim.streaming.fetches import keep_patent_status, watch_fetch_health
+from molclaim.streaming.requests import answer_requests
 
 _PATHS = {
     "feed": "folder of gzip feed files",
     "shards": "folder for the shards",
-    "landing": "folder in which gzip feed files land",
+    "landing": "folder in which new files land",
     "progress": "folder in which the stream keeps its progress",
     "warehouse": "folder of the warehouse",
     "tables": "folder of input tables, each as NAME.parquet",
     "requests": "Parquet table of search requests",
     "pages": "Parquet table of page fetches",
+    "watchlist": "Parquet table of the fragments to watch for",
     "out": "folder in which the results are published",
 }
+# The streams that need nothing but their input: its table, and the job.
+_PLAIN_STREAMS = {
+    "compound-totals": ("mention_feed", keep_compound_totals),
+    "publications": ("mention_feed", track_publications),
+    "patent-status": ("page_fetches", keep_patent_status),
+    "fetch-health": ("page_fetches", watch_fetch_health),
+}
 
 
 def _reshard(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +97,29 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
     _print_tables(run_workflow(args.feed, requests, _fetches(spark, args), args.out, _salts(spark, args)))
 
 
+def _keep(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date as Parquet files of feed lines or of page fetches land."""
+    table, job = _PLAIN_STREAMS[args.name]
+    job(stream_table(spark, args.landing, table), args.out, args.every).awaitTermination()
+    _print_tables(open_snapshot(spark, args.out))
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Raise alerts for a watchlist as Parquet files of feed lines land."""
+    lines = stream_table(spark, args.landing, "mention_feed")
+    fragments = prepare_watchlist(read_as(spark, args.watchlist, "watchlist"))
+    watch_claims(lines, fragments, args.out, _salts(spark, args), args.every).awaitTermination()
+    _print_tables(open_snapshot(spark, args.out))
+
+
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Answer search requests, each once, as Parquet files of them land."""
+    requests, warehouse = stream_table(spark, args.landing, "search_requests"), read_warehouse(spark, args.warehouse)
+    statuses = materialize(patent_statuses(_fetches(spark, args)))
+    answer_requests(requests, warehouse, statuses, args.out, args.every).awaitTermination()
+    _print_tables(open_snapshot(spark, args.out))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and publish its rows as the table 'result'. Its own outputs go to OUT/NAME."""
     query = all_queries()[args.name]
@@ -123,6 +160,8 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        if "landing" in paths:
+            added.add_argument("--every", help="keep running at this interval, such as '10 minutes', instead of once")
         if salts:
             added.add_argument("--salts", help="Parquet table of the fragments to strip, instead of the common ones")
         return added
@@ -135,7 +174,6 @@ def build_parser() -> ArgumentParser:
 
     follow = command("follow", _follow, "landing", "warehouse", "progress", salts=True)
     follow.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
-    follow.add_argument("--every", help="keep looking at this interval, such as '10 minutes'; default: catch up, stop")
 
     command("compact", _compact, "warehouse")
     command("rebuild", _rebuild, "tables", "warehouse")
@@ -153,6 +191,10 @@ def build_parser() -> ArgumentParser:
 
     command("workflow", _workflow, "feed", "requests", "pages", "out", salts=True)
 
+    command("keep", _keep, "landing", "out").add_argument("name", choices=_PLAIN_STREAMS)
+    command("watch", _watch, "landing", "watchlist", "out", salts=True)
+    command("answer", _answer, "landing", "warehouse", "pages", "out")
+
     commands.add_parser("queries", help="List the ready-made queries.")
     command("query", _query, "tables", "out").add_argument("name", choices=all_queries(), metavar="NAME")
 

@@ -124,8 +124,8 @@ def common_cores(warehouse: Warehouse) -> DataFrame:
     to a substructure search as it is; ``covered`` counts the patent's ``compounds`` that this finds.
     """
     claimed = claims(warehouse.mentions).select("patent_id", "compound_id")
-    compounds = warehouse.compounds.select("compound_id", "smiles").join(claimed, "compound_id", "left_semi")
-    compounds = materialize(describe_valid(compounds, "cores"))
+    compounds = warehouse.compounds.join(claimed.select("compound_id").distinct(), "compound_id")
+    compounds = materialize(describe_valid(compounds.select("compound_id", "smiles"), "cores"))
     claimed = claimed.join(compounds, "compound_id")
     sizes = as_lookup(claimed.groupBy("patent_id").agg(F.expr("count(*) AS compounds")))
     chosen = Sized.write(

@@ -109,7 +109,7 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
     days = mentions.groupBy(*day).agg(
         F.expr("count(DISTINCT patent_id) AS patents"), F.expr("min(patent_num) AS smallest")
     )
-    days = with_running_sums(days, {"so_far": F.col("patents")}, ["structure_key"], ["pub_date"])
+    days = materialize(with_running_sums(days, {"so_far": F.col("patents")}, ["structure_key"], ["pub_date"]))
     firsts = as_lookup(days.groupBy("structure_key").agg(F.expr("min(struct(pub_date, smallest)) AS first")))
     return (
         claims(mentions)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import NON_SPACE, is_whole_match, iso_day
-from molclaim.model import FEED_FIELDS
+from molclaim.model import FEED_FIELDS, FIELD_NAMES
 
 COMPOUND_PREFIX = "SCHEMBL"
 HOME_OFFICE = "US"
@@ -40,9 +40,10 @@ def line_outcome(office: str = HOME_OFFICE) -> Column:
         "bad_id": is_whole_match("compound_ref", COMPOUND_PREFIX + "[0-9]{1,18}"),
         "bad_patent": is_whole_match(number, f"{NON_SPACE}{{1,{LONGEST_PATENT_NUM}}}"),
         "foreign": number.startswith(office),
-        "no_smiles": F.col("smiles").rlike(NON_SPACE),
+        # Nearly every text starts with a visible ASCII character, which takes no pattern to see.
+        "no_smiles": F.col("smiles").between("!", "~") | F.col("smiles").rlike(NON_SPACE),
         "bad_date": iso_day(F.col("pub_date")).isNotNull(),
-        "bad_field": is_whole_match("field_type", "[1-6]"),
+        "bad_field": F.col("field_type").isin(*map(str, FIELD_NAMES)),
         "bad_freq": is_whole_match("field_freq", "[0-9]{1,9}"),
     }
     return F.coalesce(*(F.when(test, None).otherwise(failure) for failure, test in passes.items()), F.lit("clean"))

@@ -29,11 +29,11 @@ from molclaim.runtime.session import task_count
 from molclaim.runtime.shipping import ship_package
 
 # The counter-ions, solvents and acids that a load strips unless it is given its own list.
-COMMON_SALTS = (
-    *("Cl", "Br", "I", "[Li+]", "[Na+]", "[K+]", "[Ca+2]", "[Mg+2]", "O", "N"),
-    *("O[N+](=O)[O-]", "OP(=O)(O)O", "F[P-](F)(F)(F)(F)F", "OS(=O)(=O)O", "CS(=O)(=O)O", "Cc1ccc(cc1)S(=O)(=O)O"),
-    *("CC(=O)O", "OC(=O)C(F)(F)F", "OC(=O)C=CC(=O)O", "OC(=O)C(=O)O", "OC(=O)C(O)C(O)C(=O)O", "C1CCCCC1NC1CCCCC1"),
-)
+COMMON_SALTS = """
+    Cl Br I [Li+] [Na+] [K+] [Ca+2] [Mg+2] O N
+    O[N+](=O)[O-] OP(=O)(O)O F[P-](F)(F)(F)(F)F OS(=O)(=O)O CS(=O)(=O)O Cc1ccc(cc1)S(=O)(=O)O
+    CC(=O)O OC(=O)C(F)(F)F OC(=O)C=CC(=O)O OC(=O)C(=O)O OC(=O)C(O)C(O)C(=O)O C1CCCCC1NC1CCCCC1
+""".split()
 MOST_SALTS = 100_000
 _MOLECULES_AT_ONCE = 256
 _FIRST_TOKEN = re.compile(f"[{WHITE_SPACE}]*([^{WHITE_SPACE}]*)")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from molclaim.functions.markup import read_page
 from molclaim.functions.text import first_token, iso_day
 from molclaim.operators.skew import as_lookup, narrowed_to
-from molclaim.runtime.session import task_count
+from molclaim.runtime.session import spread
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
@@ -42,8 +42,7 @@ def fetch_counts(fetches: DataFrame, condition: str, name: str) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``title_id``, the first token of its title, and the array of its ``events``."""
-    spark = pages.sparkSession
-    ship_package(spark)
+    ship_package(pages.sparkSession)
     page = StructType.fromDDL(_PAGE)
     arrow_page = to_arrow_type(page)
 
@@ -52,11 +51,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             parsed = pa.array([read_page(html.as_py()) for html in batch["html"]], arrow_page)
             yield batch.drop_columns("html").append_column("page", parsed)
 
-    # A small log would be parsed by a single task; a large one has partitions enough as it is.
-    if len(pages.inputFiles()) < task_count(spark):
-        pages = pages.repartition(task_count(spark))
     kept = pages.drop("html")
-    parsed = pages.mapInArrow(parse, StructType(list(kept.schema)).add("page", page))
+    parsed = spread(pages).mapInArrow(parse, StructType(list(kept.schema)).add("page", page))
     return parsed.select(*kept.columns, first_token("page.title").alias("title_id"), "page.events")
 
 

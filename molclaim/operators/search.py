@@ -18,7 +18,7 @@ from molclaim.operators.molecules import (
 )
 from molclaim.operators.requests import DEFAULT_MODE, MODES, Requests
 from molclaim.operators.similarity import similar_to
-from molclaim.operators.skew import join_many, skipping_to
+from molclaim.operators.skew import join_many, semi_join, skipping_to
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.session import side_by_side
 from molclaim.runtime.sized import Sized
@@ -58,7 +58,7 @@ class CompoundIndex:
         if is_keyed := "structure_key" in self.compounds.columns:
             stored = skipping_to(self.compounds, queries, "structure_key")
         else:
-            alike = self.compounds.join(requests.valid.select("atom_census").for_join(), "atom_census", "left_semi")
+            alike = semi_join(self.compounds, requests.valid.select("atom_census"))
             stored = describe(alike.select("compound_id", "smiles"), "structure_key")
         matches = join_many(stored.select("compound_id", "structure_key"), queries, EXACT_INDEX, costly=not is_keyed)
         return matches.drop("structure_key")

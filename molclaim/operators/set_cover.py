@@ -44,9 +44,9 @@ def reading_list(hits: DataFrame) -> DataFrame:
         picks.append(certain)
         covered = open_claims.rows.join(certain, _PATENT).select(*_COMPOUND)
         open_claims = Sized.write(open_claims.rows.join(covered, _COMPOUND, "left_anti"))
-    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims.rows)).join(totals, "request_id")
+    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims.rows))
     numbered = with_running_sums(
-        picked.withColumn("fewest", -F.col("new_compounds")),
+        picked.join(as_lookup(totals), "request_id").withColumn("fewest", -F.col("new_compounds")),
         {"pick_no": F.lit(1), "covered": F.col("new_compounds")},
         ["request_id"],
         ["fewest", "pub_date", "patent_num"],

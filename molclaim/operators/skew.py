@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.runtime.scratch import materialize
-from molclaim.runtime.session import TILE_ROWS, task_count
+from molclaim.runtime.session import TILE_ROWS, spread, task_count
 from molclaim.runtime.sized import Sized
 
 TILE_COLUMNS = ("left_slice", "right_slice")
@@ -41,7 +41,13 @@ def skipping_to(table: DataFrame, keys: Sized, column: str) -> DataFrame:
 
 def narrowed_to(table: DataFrame, keys: Sized) -> DataFrame:
     """Drop the rows that match none of the keys, if that takes no shuffle. The caller still joins."""
-    return table.join(keys.for_join(), keys.rows.columns, "left_semi") if keys.fits_broadcast else table
+    return semi_join(table, keys) if keys.fits_broadcast else table
+
+
+def semi_join(table: DataFrame, keys: Sized) -> DataFrame:
+    """The rows that match one of the keys. A repeated key is reduced to one row before any shuffle."""
+    wanted = keys if keys.fits_broadcast else keys.shrunk_to(keys.rows.distinct())
+    return table.join(wanted.for_join(), keys.rows.columns, "left_semi")
 
 
 def join_many(table: DataFrame, other: Sized, keys: Sequence[str], *, costly: bool = False) -> DataFrame:
@@ -49,9 +55,10 @@ def join_many(table: DataFrame, other: Sized, keys: Sequence[str], *, costly: bo
 
     Say that ``table`` is ``costly`` to have it written out before a tiled join reads it twice.
     """
-    if other.fits_broadcast:
-        return table.join(other.for_join(), list(keys))
-    return tiled_join(materialize(table) if costly else table, other.rows, keys)
+    if not other.fits_broadcast:
+        return tiled_join(materialize(table) if costly else table, other.rows, keys)
+    may_multiply = other.count > TILE_ROWS.of(table.sparkSession)
+    return (spread(table) if may_multiply else table).join(other.for_join(), list(keys))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -49,6 +49,13 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from fewer files than there are tasks. A large input has partitions enough as it is."""
+    tasks = task_count(rows.sparkSession)
+    # Counted in the JVM, since ``DataFrame.inputFiles`` would fetch the names one by one.
+    return rows.repartition(tasks) if len(rows._jdf.inputFiles()) < tasks else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

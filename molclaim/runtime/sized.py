@@ -1,4 +1,4 @@
-"""Tables of measured size. Every broadcast of data in this library is decided on such a measurement."""
+"""Tables of measured size, by which a join chooses between a broadcast and a shuffle."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molclaim.functions.text import is_whole_match, natural_order
+from molclaim.functions.text import natural_order
 from molclaim.model import FEED_FIELDS, FEED_SCHEMA
 from molclaim.operators.ordering import with_running_sums
 from molclaim.runtime.scratch import materialize
@@ -107,11 +107,11 @@ def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def write_feed_files(lines: DataFrame, feed_dir: str, name: Column) -> None:
     """Write a table of feed lines in the supplier's format; a tab or line end within a value becomes a space."""
-    as_given = F.array_join(F.array(*FEED_FIELDS), "\t", null_replacement="")
-    spaced = F.array(*(F.regexp_replace(field, r"[\t\r\n]", " ") for field in FEED_FIELDS))
-    # One look at the whole line spares nearly all lines eight replacements.
-    is_fine = is_whole_match(as_given, r"\t".join([r"[^\t\r\n]*+"] * len(FEED_FIELDS)))
-    text = F.when(is_fine, as_given).otherwise(F.array_join(spaced, "\t", null_replacement=""))
+    fields = [F.coalesce(field, F.lit("")) for field in FEED_FIELDS]
+    spaced = [F.regexp_replace(field, r"[\t\r\n]", " ") for field in fields]
+    # A look at all fields together spares nearly every line eight replacements.
+    has_tab, has_return, has_newline = map(F.concat(*fields).contains, "\t\r\n")
+    text = F.when(has_tab | has_return | has_newline, F.concat_ws("\t", *spaced)).otherwise(F.concat_ws("\t", *fields))
     write_feed_text(lines.withColumn("text", text), feed_dir, name)
 
 

@@ -12,7 +12,7 @@ from molclaim.jobs.load import load_scan
 from molclaim.model import CLAIMS, claims
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, describe
-from molclaim.operators.skew import narrowed_to
+from molclaim.operators.skew import narrowed_to, semi_join
 from molclaim.operators.staging import LAST_FILE_FIRST_LINE, MENTION_KEY
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.scratch import materialize
@@ -89,13 +89,10 @@ def keep_compound_totals(lines: DataFrame, out_dir: str, every: str | None = Non
 
     def write(batch: DataFrame, draft: Draft) -> None:
         arrived = Sized.write(batch)
-
-        def touched(table: str, keys: list[str]) -> DataFrame:
-            return draft.table(table).join(arrived.select(*keys).for_join(), keys, "left_semi")
-
         rivals = arrived.rows.selectExpr("*", "int(NULL) AS old_freq")
         if "mentions" in draft:
-            rivals = rivals.unionByName(materialize(touched("mentions", pair).selectExpr("*", "freq AS old_freq")))
+            touched = semi_join(draft.table("mentions"), arrived.select(*pair))
+            rivals = rivals.unionByName(materialize(touched.selectExpr("*", "freq AS old_freq")))
         winner = F.expr(f"max_by(struct(freq, file_name, line_no), {LAST_FILE_FIRST_LINE}) AS winner")
         winners = with_file_seq(rivals).groupBy(*MENTION_KEY).agg(winner, F.max("old_freq").alias("old_freq"))
         winners = materialize(winners.select(*MENTION_KEY, "winner.*", "old_freq"))
@@ -106,7 +103,7 @@ def keep_compound_totals(lines: DataFrame, out_dir: str, every: str | None = Non
             F.expr("sum(freq - nvl(old_freq, 0)) AS total_freq"),
         ).drop("patent_num")
         if "totals" in draft:
-            totals = totals.unionByName(touched("totals", ["compound_id"]))
+            totals = totals.unionByName(semi_join(draft.table("totals"), arrived.select("compound_id")))
         totals = totals.groupBy("compound_id").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
         side_by_side(
             winners.sparkSession,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.operators.pages import GOOD_FETCH, latest_per_patent, patent_statuses
+from molclaim.operators.skew import semi_join
 from molclaim.runtime.session import side_by_side
 from molclaim.runtime.sized import Sized
 from molclaim.sources.snapshots import Draft
@@ -21,7 +22,7 @@ def keep_patent_status(fetches: DataFrame, out_dir: str, every: str | None = Non
             arrived = Sized.write(patent_statuses(batch))
             statuses = arrived.rows
             if "status" in draft:
-                rivals = draft.table("status").join(arrived.select("patent_num").for_join(), "patent_num", "left_semi")
+                rivals = semi_join(draft.table("status"), arrived.select("patent_num"))
                 statuses = latest_per_patent(statuses.unionByName(rivals))
             draft.add("status", statuses, keys=["patent_num"])
 

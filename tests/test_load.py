@@ -40,6 +40,9 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     first = load()
     assert contents(spark, folder) == {("CCO", "US1B2", 5, 2001)}
     assert load().version == first.version
+    write_feed_file(tmp_path / "stray" / "map_2.txt.gz~2.txt.gz", (1, "C", "US-1-B2", "2001-01-01", 2, 9))
+    with pytest.raises(ValueError, match="loaded before"):
+        load_feed(spark, str(tmp_path / "stray"), str(folder))
 
     write_feed_file(feed / "map_10.txt.gz", (1, "NCC", "US-1-B2", "2003-01-01", 2, 7))
     with patch.object(Draft, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
