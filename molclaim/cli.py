@@ -151,6 +151,7 @@ def _print_tables(snapshot: Snapshot) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per job; each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="molclaim", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)

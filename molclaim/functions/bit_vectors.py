@@ -17,10 +17,12 @@ _WORDS = range(FINGERPRINT_WORDS)
 
 
 def shared_bits_sql(a: str, b: str) -> str:
+    """The number of bits set in both vectors."""
     return " + ".join(f"bit_count({a}[{word}] & {b}[{word}])" for word in _WORDS)
 
 
 def is_subset_sql(a: str, b: str) -> str:
+    """Whether every bit of ``a`` is also set in ``b``."""
     return " AND ".join(f"({a}[{word}] & ~{b}[{word}]) = 0" for word in _WORDS)
 
 

@@ -33,13 +33,16 @@ def site_query(
 
 
 def search_url(query: Column, site: str = DEFAULT_SITE) -> Column:
+    """The page that shows the results of a ``site_query``."""
     return F.concat(F.lit(f"{site}/?"), query)
 
 
 def download_url(query: Column, site: str = DEFAULT_SITE) -> Column:
+    """The download of the results of a ``site_query``, which is encoded a second time for it."""
     escaped = replace_each(query, DOWNLOAD_ESCAPES)
     return F.concat(F.lit(f"{site}/xhr/query?url="), escaped, F.lit("&exp=&download=true"))
 
 
 def page_url(patent_num: Column | str, site: str = DEFAULT_SITE) -> Column:
+    """The page of one patent."""
     return F.concat(F.lit(f"{site}/patent/"), patent_num)

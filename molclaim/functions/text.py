@@ -11,6 +11,7 @@ SPACE, NON_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 
 def is_whole_match(text: Column | str, pattern: str) -> Column:
+    """Whether a pattern matches all of the text, without even a line end left over."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
@@ -20,10 +21,12 @@ def first_token(text: Column | str) -> Column:
 
 
 def after_first_token(text: Column | str) -> Column:
+    """What follows the first token, trimmed, or null."""
     return trim_to_null(F.regexp_replace(text, rf"\A{SPACE}*{NON_SPACE}+", ""))
 
 
 def trim_to_null(text: Column | str) -> Column:
+    """The text without surrounding white space, or null if nothing is left."""
     return F.regexp_substr(text, F.lit(f"(?s){NON_SPACE}(?:.*{NON_SPACE})?"))
 
 

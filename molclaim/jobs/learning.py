@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.model import Warehouse
-from molclaim.operators.analogues import fingerprints
+from molclaim.operators.analogues import fingerprint_twins
 from molclaim.operators.examples import claim_examples, patent_examples
 from molclaim.operators.pages import with_patent_status
-from molclaim.operators.twins import group_twins
 from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.sized import Sized
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
@@ -117,7 +116,7 @@ def map_chemical_space(compounds: DataFrame, out_dir: str, regions: int = 20) ->
     each compound with its region and its squared distance from that mean.
     """
     draft = open_snapshot(compounds.sparkSession, out_dir).draft(empty=True)
-    twins = group_twins(fingerprints(compounds), "compound_id")
+    twins = fingerprint_twins(compounds)
     placed = materialize(_k_means(twins.groups, regions).select("twin_id", "twins", "bit_count", "bits", "region"))
 
     sizes = placed.groupBy("region").agg(F.expr("min(twin_id) AS region_id"), F.expr("sum(twins) AS compounds"))

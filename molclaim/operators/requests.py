@@ -28,6 +28,7 @@ OPTIONS = ("mode", "threshold", "after_day", "before_day")
 
 
 def properties_for(modes: Iterable[str] = MODES) -> tuple[str, ...]:
+    """The properties that requests need for searches in the given modes."""
     return tuple(name for mode in modes for name in MODE_PROPERTIES[mode])
 
 

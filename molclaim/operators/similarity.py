@@ -27,12 +27,15 @@ from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.operators.molecules import SIMILARITY_INDEX
 from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles
-from molclaim.runtime.session import TILE_ROWS, task_count
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import TILE_ROWS, spread, task_count
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
 # Below this threshold the rarest bits are so many that most pairs share one.
 _LEAST_PREFIX_THRESHOLD = 0.7
+# With fewer tiles' worth of queries than this, copying the corpus per rare bit costs more than it saves.
+_LEAST_PREFIX_TILES = 5
 _SIZES_PER_KEY = 4
 # Bounds are widened by this much, so that a pair exactly on its threshold is not lost to floating point.
 ROUNDING_SLACK = 1e-9
@@ -43,13 +46,13 @@ _STEPS_PER_OUTPUT_BATCH = 32
 
 def similar_to(queries: Sized, corpus: DataFrame) -> DataFrame:
     """Each query with each corpus row that reaches the query's own ``threshold``."""
-    if queries.count <= TILE_ROWS.of(corpus.sparkSession):
+    if queries.count < _LEAST_PREFIX_TILES * TILE_ROWS.of(corpus.sparkSession):
         return _join_on_size(queries.rows, corpus)
     is_strict = F.col("threshold") >= _LEAST_PREFIX_THRESHOLD
     ranks = _rank_bits(corpus)
     strict = _score_by_key(
-        _prefix_keys(queries.rows.where(is_strict), ranks, "threshold"),
-        _prefix_keys(corpus, ranks, f"{_LEAST_PREFIX_THRESHOLD}D"),
+        _prefix_keys(_rarest_first(queries.rows.where(is_strict), ranks), "threshold"),
+        _prefix_keys(_rarest_first(corpus, ranks), f"{_LEAST_PREFIX_THRESHOLD}D"),
         ranks,
     )
     return strict.union(_join_on_size(queries.rows.where(~is_strict), corpus))
@@ -61,12 +64,13 @@ def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFram
     The fingerprint with fewer bits, ``b``, must share a larger part of them, so it needs fewer keys.
     """
     ranks = _rank_bits(rows)
+    ranked = _rarest_first(rows, ranks)
     larger, smaller = (
-        rows.selectExpr(f"{id_column} AS {side}", f"bit_count AS {side}_size", *SIMILARITY_INDEX) for side in "ab"
+        ranked.selectExpr(f"{id_column} AS {side}", f"bit_count AS {side}_size", *SIMILARITY_INDEX) for side in "ab"
     )
     pairs = _score_by_key(
-        _prefix_keys(larger.withColumn("threshold", F.lit(threshold)), ranks, "threshold"),
-        _prefix_keys(smaller, ranks, f"{2 * threshold / (1 + threshold)}D"),
+        _prefix_keys(larger.withColumn("threshold", F.lit(threshold)), "threshold"),
+        _prefix_keys(smaller, f"{2 * threshold / (1 + threshold)}D"),
         ranks,
         largest_partner="bit_count",
     )
@@ -101,15 +105,19 @@ def _rank_bits(corpus: DataFrame) -> list[int]:
     return np.argsort(rarest_first).tolist()
 
 
-def _prefix_keys(rows: DataFrame, ranks: Sequence[int], share: str) -> DataFrame:
-    """One row per ``key``: the rank of each of the rarest bits, of which a partner with that ``share`` must have one.
+def _rarest_first(rows: DataFrame, ranks: Sequence[int]) -> DataFrame:
+    """Replace ``bits`` by their sorted ranks, and write the rows out, since cutting tiles reads them twice."""
+    ranked = F.expr(f"sort_array(transform(bits, bit -> smallint({lookup_sql(ranks)}[int(bit)])))")
+    return materialize(spread(rows.where("bit_count IS NOT NULL")).withColumn("bits", ranked))
+
+
+def _prefix_keys(ranked: DataFrame, share: str) -> DataFrame:
+    """One row per ``key``: each of the rarest bits, of which a partner with that ``share`` of them all must have one.
 
     ``skipped_bits`` counts the still rarer ones, which the partner lacks if this is the first key they share.
     """
-    ranked = f"sort_array(transform(bits, bit -> {lookup_sql(ranks)}[int(bit)]))"
     length = f"int(bit_count - ceil(bit_count * {share} - {ROUNDING_SLACK}) + 1)"
-    keyed = rows.where("bit_count IS NOT NULL")
-    return keyed.selectExpr("*", f"posexplode(slice({ranked}, 1, {length})) AS (skipped_bits, key)")
+    return ranked.selectExpr("*", f"posexplode(slice(bits, 1, {length})) AS (skipped_bits, key)")
 
 
 def _score_by_key(

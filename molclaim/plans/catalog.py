@@ -25,6 +25,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether ``duckdb_sql`` knows the query. Those that need chemistry or HTML have no statement."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 

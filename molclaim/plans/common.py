@@ -32,10 +32,12 @@ def published(name: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def read_salts(spark: SparkSession, data_dir: str) -> list[str]:
+    """The SMILES of the fragments that a load strips."""
     return salt_smiles(read_table(spark, data_dir, "salt_list"))
 
 
 def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's well-formed US lines, typed."""
     return clean_lines(read_table(spark, data_dir, "mention_feed"))
 
 
@@ -45,6 +47,7 @@ def read_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_feed(spark: SparkSession, data_dir: str, properties: Sequence[str] = STORED_PROPERTIES) -> StagedFeed:
+    """The whole feed as one staged batch, with the given properties of its structures."""
     lines, salts = side_by_side(spark, lambda: read_ordered_lines(spark, data_dir), lambda: read_salts(spark, data_dir))
     return StagedFeed(lines, salts, properties)
 

@@ -127,6 +127,7 @@ def whole_name(file_name: Column | str) -> Column:
 
 
 def part_name(file_name: Column | str, part_no: Column | str) -> Column:
+    """The name on disk of one part of a file."""
     return F.concat(escape_name(file_name), F.lit("~"), part_no, F.lit(FEED_SUFFIX))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from molclaim.model import FIELD_NAMES, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS, Warehouse
+from molclaim.operators.molecules import INDEX_VERSION
 from molclaim.runtime.session import empty_table
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
 from molclaim.sources.tables import read_table
@@ -20,6 +21,8 @@ _LAYOUTS = {
 def warehouse_of(snapshot: Snapshot) -> Warehouse:
     """The tables of one version; they are empty if nothing has been published."""
     spark = snapshot.folder.spark
+    if snapshot.notes.get("index_version", INDEX_VERSION) != INDEX_VERSION:
+        raise ValueError(f"{snapshot.folder.path} was indexed by another release; load the feed into a new folder")
     tables = {
         name: snapshot.table(name) if snapshot.version else empty_table(spark, schema)
         for name, schema in WAREHOUSE_SCHEMAS.items()
@@ -50,4 +53,5 @@ def field_table(spark: SparkSession) -> DataFrame:
 def add_rows(draft: Draft, table: str, rows: DataFrame) -> None:
     """Upsert rows into one of the four tables, in its declared schema and layout."""
     declared = rows.to(StructType.fromDDL(WAREHOUSE_SCHEMAS[table]))
+    draft.notes["index_version"] = INDEX_VERSION
     draft.add(table, declared, keys=WAREHOUSE_KEYS[table], **_LAYOUTS.get(table, {}))

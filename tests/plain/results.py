@@ -202,15 +202,10 @@ def upsert_patents(world):
     old, new = world.stored.patents, world.loaded.patents
     ids = {patent.patent_num: key for key, patent in world.patents.items()}
     for key, published in (old | new).items():
-        change = (
-            "inserted"
-            if key not in old
-            else "kept"
-            if key not in new
-            else "same"
-            if old[key] == new[key]
-            else "redated"
-        )
+        if key in old and key in new:
+            change = "same" if old[key] == new[key] else "redated"
+        else:
+            change = "kept" if key in old else "inserted"
         yield key, ids.get(key), published, change
 
 
@@ -223,9 +218,8 @@ def integrity_audit(world):
     yield "stored", "molecule", len(world.stored.compounds) - len(world.compounds)
     lines = [_varied(line, number=(line.patent_ref or "").replace("-", "")) for line in world.raw_lines]
     lines = [x for x in lines if x.number.startswith("US")]
-    yield "staged", "not_null", sum(
-        None in (x.compound_ref, x.smiles, x.pub_date, x.field_type, x.field_freq) for x in lines
-    )
+    required = [(x.compound_ref, x.smiles, x.pub_date, x.field_type, x.field_freq) for x in lines]
+    yield "staged", "not_null", sum(None in fields for fields in required)
     yield "staged", "num_length", sum(len(x.number) > 32 for x in lines)
     yield "staged", "field_ref", sum(x.field_type not in (None, *map(str, codes)) for x in lines)
     triples = [key for x in lines if None not in (key := (x.compound_ref, x.number, x.field_type))]
@@ -646,9 +640,8 @@ def patent_families(world):
     links = [row[:2] for row in patent_overlap(world) if row[0] in world.patents and row[1] in world.patents]
     for key, family in _components(world.patents, links).items():
         numbers = [world.patents[member].patent_num for member in family]
-        first, last = (
-            min(map(world.stored.patents.get, numbers)), greatest(world.page(number).ends for number in numbers)
-        )
+        first = min(map(world.stored.patents.get, numbers))
+        last = greatest(world.page(number).ends for number in numbers)
         yield world.patents[key].patent_num, min(numbers), len(family), first, last
 
 
@@ -719,9 +712,8 @@ def stream_patent_status(world):
 
 def stream_fetch_health(world):
     fetches = (fetch for own in world.fetches.values() for fetch in own)
-    for hour, own in grouped(
-        fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0)
-    ).items():
+    by_hour = grouped(fetches, lambda fetch: fetch.fetched_at.replace(minute=0, second=0, microsecond=0))
+    for hour, own in by_hour.items():
         good, statuses = sum(f.http_status == 200 and f.html is not None for f in own), [f.http_status for f in own]
         yield hour, len(own), good, statuses.count(429), statuses.count(None), 1 - good / len(own)
 
@@ -729,7 +721,7 @@ def stream_fetch_health(world):
 def stream_request_search(world):
     for key, _, patents, in_force, _, _, until in request_clearance(world):
         request = world.requests[key]
-        found = [None] * 4 if request.error else (
-            _distinct(world.stored.hits(request), "compound"), patents, in_force, until
-        )
+        found = [None] * 4
+        if not request.error:
+            found = _distinct(world.stored.hits(request), "compound"), patents, in_force, until
         yield key, request.error, *found

@@ -155,9 +155,8 @@ class World:
     def load_into(self, store):
         for name, file in self.files.items():
             for (compound, patent, code), freq in file.accepted.items():
-                store.compounds[compound], store.patents[patent] = (
-                    self.parent(file.smiles[compound]), file.dates[patent]
-                )
+                store.compounds[compound] = self.parent(file.smiles[compound])
+                store.patents[patent] = file.dates[patent]
                 store.mentions[compound, patent, code] = freq
                 store.sources[compound] = store.sources[compound, patent, code] = name
         return store

@@ -107,6 +107,10 @@ def test_rebuilding_replaces_the_warehouse_and_sets_orphans_aside(spark, tmp_pat
     assert rows_of(again.table("mentions"), "compound_id", "patent_id", "freq") == [(1, 1, 4)]
     assert rows_of(again.table("orphan_mentions"), "patent_id", "reason") == [(9, "patent_ref")]
 
+    again.draft().publish(index_version=0)
+    with pytest.raises(ValueError, match="another release"):
+        read_warehouse(spark, str(tmp_path))
+
 
 def test_resharding_is_finished_by_a_rerun(spark, tmp_path):
     feed, shards = tmp_path / "feed", tmp_path / "shards"

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 from statistics import mean, median
 from zlib import crc32
 
@@ -73,6 +74,16 @@ def test_equals_brute_force(name, result, world):
     assert_same_rows(rows_of(result.drop_columns(OPEN_COLUMNS.get(name, []))), getattr(results, name)(world))
 
 
+@about(*QUERIES)
+def test_has_the_documented_columns_and_key(name, result):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    (row,) = (line for line in guide.splitlines() if line.startswith(f"| `{name}` |"))
+    columns = row.strip("| ").rpartition("| ")[2].split(", ")
+    assert [column.strip("*") for column in columns] == result.column_names
+    key = [column.strip("*") for column in columns if column.startswith("**")]
+    assert len(set(rows_of(result, *key))) == len(result)
+
+
 @about(*WITH_SQL)
 def test_equals_its_sql(name, result, world):
     connection = duckdb.connect()
