@@ -82,7 +82,9 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     options = {name: getattr(args, name) for name in ("search_type", "threshold", "after", "before")}
     warehouse = read_warehouse(spark, args.warehouse)
     written = search_file(args.infile, args.outfile, warehouse, _fetches(spark, args), args.out, **options)
-    print(written or "no patent claims any of these molecules")
+    if dropped := open_snapshot(spark, args.out).table("dropped_molecules").count():
+        print(f"molclaim: {dropped} invalid molecules were not searched for; see dropped_molecules", file=sys.stderr)
+    print(written or "no patent was found")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

@@ -39,7 +39,15 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _path_hash(descriptions: np.ndarray, always_indexed: np.ndarray | bool) -> np.ndarray:
-    return _scramble(descriptions) >> (64 - np.where(always_indexed, _INDEXED_PATH_BITS, _PATH_BITS)).astype(np.uint64)
+    hashes = descriptions * _GOLDEN_64 >> (64 - _PATH_BITS)
+    hashes[always_indexed] >>= _PATH_BITS - _INDEXED_PATH_BITS
+    return hashes
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the given ranges, with the position of its range."""
+    position = np.repeat(np.arange(len(starts)), lengths)
+    return position, (starts - np.cumsum(lengths) + lengths)[position] + np.arange(len(position))
 
 
 def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,9 +79,7 @@ class MoleculeBatch:
 
     def _steps_from(self, atoms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every step that leaves one of ``atoms``: the position in ``atoms`` and the step."""
-        counts = self.degree[atoms]
-        position = np.repeat(np.arange(len(atoms)), counts)
-        return position, (self.first_step[atoms] - np.cumsum(counts) + counts)[position] + np.arange(len(position))
+        return _ranges(self.first_step[atoms], self.degree[atoms])
 
     @cached_property
     def morgan_codes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -132,28 +138,36 @@ class MoleculeBatch:
         A walk is told by its elements, its bond types and whether it ends where it began. A molecule
         that contains another has all of its walks, which makes them a screen that loses no match.
         """
-        label, bond = _scramble(self.element), _scramble(-self.bond_type)
+        label = _scramble(self.element)
         found = [(self.owner, _path_hash(label, True))]
         for salt, values in enumerate((self.charge, self.isotope), 1):
             marked = np.flatnonzero(values)
             marked_label = label[marked] + _scramble(values[marked]) * np.uint64(salt)
             found.append((self.owner[marked], _path_hash(marked_label, True)))
-        # Each walk carries a polynomial hash in either direction; the smaller of the two stands for it.
-        first = last = np.arange(len(self.owner))
-        previous, forward, backward, weight = np.full(len(first), -1), label, label, np.ones(1, np.uint64)
-        for _ in range(LONGEST_SCREEN_PATH):
-            walk, step = self._steps_from(last)
-            onward = self.target[step] != previous[walk]
-            walk, step = walk[onward], step[onward]
-            first, previous, last = first[walk], last[walk], self.target[step]
-            forward = (forward[walk] * _GOLDEN_64 + bond[step]) * _GOLDEN_64 + label[last]
-            backward = backward[walk] + (bond[step] + label[last] * _GOLDEN_64) * (weight * _GOLDEN_64)
-            weight = weight * _GOLDEN_64 * _GOLDEN_64
+        return _distinct_pairs(*map(np.concatenate, zip(*found, *self._walks(label))))
+
+    def _walks(self, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(molecule, hash) of the walks of each length. Of its hashes in both directions, a walk takes the smaller."""
+        before, onward = self._steps_from(self.target)
+        onward = onward[self.target[onward] != self.source[before]]
+        onward_count = self.degree[self.target] - 1
+        first_onward = np.cumsum(onward_count) - onward_count
+
+        bond, leaving, reaching = _scramble(-self.bond_type), label[self.source], label[self.target]
+        step_forward = _scramble(bond + leaving + reaching * _GOLDEN_64)
+        step_backward = _scramble(bond + reaching + leaving * _GOLDEN_64)
+        first, step, weight = self.source, np.arange(len(self.source)), np.ones(1, np.uint64)
+        forward, backward = step_forward, step_backward
+        for length in range(1, LONGEST_SCREEN_PATH + 1):
+            if length > 1:
+                walk, place = _ranges(first_onward[step], onward_count[step])
+                first, step, weight = first[walk], onward[place], weight * _GOLDEN_64
+                forward = forward[walk] * _GOLDEN_64 + step_forward[step]
+                backward = backward[walk] + step_backward[step] * weight
+            last = self.target[step]
             one_way = np.flatnonzero(first <= last)
-            is_ring = first[one_way] == last[one_way]
-            either_way = np.minimum(forward[one_way], backward[one_way])
-            found.append((self.owner[first[one_way]], _path_hash(either_way + is_ring, is_ring)))
-        return _distinct_pairs(*map(np.concatenate, zip(*found)))
+            is_ring = (first == last)[one_way]
+            yield self.owner[first[one_way]], _path_hash(np.minimum(forward, backward)[one_way] + is_ring, is_ring)
 
     @property
     def indexed_paths(self) -> tuple[np.ndarray, np.ndarray]:

@@ -66,12 +66,14 @@ def _with_canonical_orders(molecule: Molecule, ranked: list[tuple[Ranks, list[St
 
 
 @lru_cache(maxsize=4096)
-def _atom_text(atom: Atom, hydrogens: int, written: int, hidden: int | None, chirality: str) -> str:
-    """An atom with bonds of order ``written`` in all and, if aromatic, ``hidden`` double bonds left implied."""
+def _atom_text(atom: Atom, hydrogens: int, kinds: tuple[int, ...], order: int, chirality: str) -> str:
+    """An atom whose bonds have the given types and, in a Kekulé form, this order in all."""
     element, charge, isotope = atom
-    symbol = SYMBOLS[element - 1]
-    if hidden is not None:
-        symbol = symbol.lower()
+    symbol, written, hidden = SYMBOLS[element - 1], order, None
+    if AROMATIC in kinds:
+        # Aromatic bonds are written as single, and a reader must be able to tell whether one of them is double.
+        symbol, written = symbol.lower(), sum(1 if kind == AROMATIC else kind for kind in kinds)
+        hidden = order - written
         if symbol not in _LOWER_CASE_SYMBOLS or hidden != (free_valence(atom, written + hydrogens, True) > 0):
             raise _NeedsKekuleForm
     implied = free_valence(atom, written) == hydrogens + (hidden or 0) and not (hidden == 0 and hydrogens)
@@ -125,6 +127,7 @@ class _FragmentWriter:
         self.position = dict(zip(self.parent, count()))
         self.centres = {a: mark for mark in marks if len(mark.places) == 1 for a in mark.places}
         self.upward = _bond_directions(molecule, marks, self.position) if len(self.centres) < len(marks) else {}
+        self.spelling_hydrogen = {a for a, b in self.upward if b == CARRIED_HYDROGEN}
         self.open_rings: dict[tuple[int, int], int] = {}
 
     def _walk(self, ranks: Ranks) -> tuple[dict[int, int | None], dict[int, list[int]]]:
@@ -134,7 +137,8 @@ class _FragmentWriter:
             if a not in parent:
                 parent[a], children[a] = before, []
                 children[before].append(a)
-                pending += [(a, b) for b in sorted(self.types[a], key=ranks.get, reverse=True) if b not in parent]
+                onward = [(a, b) for b in self.types[a] if b not in parent]
+                pending += sorted(onward, key=lambda bond: -ranks[bond[1]]) if len(onward) > 1 else onward
         return parent, children
 
     def text(self) -> str:
@@ -150,7 +154,7 @@ class _FragmentWriter:
                 pieces += [self._atom(a, closures), *(self._ring_number(a, b) for b in closures)]
             else:
                 pieces.append(self._atom(a, ()))
-            if (a, CARRIED_HYDROGEN) in self.upward:
+            if a in self.spelling_hydrogen:
                 pieces.append(f"({self._bond(a, CARRIED_HYDROGEN)}[H])")
         return "".join(pieces)
 
@@ -163,14 +167,12 @@ class _FragmentWriter:
         return "-" if kind == 1 and a in self.aromatic and b in self.aromatic else _BOND_SYMBOL[kind]
 
     def _atom(self, a: int, closures: Sequence[int]) -> str:
-        written, hidden = sum(self.molecule.bonds[a].values()), None
-        if a in self.aromatic:
-            hidden = written - sum([1 if kind == AROMATIC else kind for kind in self.types[a].values()])
-            written -= hidden
-        spelled_out = (a, CARRIED_HYDROGEN) in self.upward
-        hydrogens = self.molecule.hydrogens[a] - spelled_out
+        molecule, kinds = self.molecule, tuple(self.types[a].values())
+        hydrogens, order = molecule.hydrogens[a], sum(molecule.bonds[a].values())
+        if a in self.spelling_hydrogen:
+            hydrogens, kinds, order = hydrogens - 1, (*kinds, 1), order + 1
         chirality = self._chirality(a, closures) if a in self.centres else ""
-        return _atom_text(self.molecule.atoms[a], hydrogens, written + spelled_out, hidden, chirality)
+        return _atom_text(molecule.atoms[a], hydrogens, kinds, order, chirality)
 
     def _chirality(self, a: int, closures: Sequence[int]) -> str:
         """The centre's mark, restated for the order in which this text gives the neighbours."""

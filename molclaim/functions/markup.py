@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 
@@ -29,7 +29,6 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 Event = tuple[str | None, str | None, str | None]
 
 
-@lru_cache(maxsize=512)
 def _read_tag(markup: str) -> tuple[str | None, str | None, bool, bool]:
     """A tag's name and itemprop, and whether it opens and closes an element. Comments and scripts do neither."""
     tag = _TAG.fullmatch(markup)
@@ -42,28 +41,45 @@ def _read_tag(markup: str) -> tuple[str | None, str | None, bool, bool]:
     return name, unescape(next(values, "")), True, name in _VOID_ELEMENTS or markup.endswith("/>")
 
 
+# Pages repeat the same few tags. Long markup, such as a script, is not remembered, so the cache stays small.
+_read_short_tag = lru_cache(maxsize=1 << 15)(_read_tag)
+
+
 def read_page(html: str) -> tuple[str | None, list[Event]]:
     """The text of the first title element, and each event's (type, title, date) in page order.
 
     Texts are stripped, and None where missing or blank. An unclosed element ends with its parent or the page.
     """
     pieces = _MARKUP.split(html)
-    texts, tags = pieces[::2], pieces[1::2]
+    texts, (title, events, ends) = pieces[::2], _find_elements(pieces[1::2])
+
+    def text(element: int | None) -> str | None:
+        if element is None:
+            return None
+        return "".join(map(unescape, texts[element : ends.get(element)])).strip(WHITE_SPACE) or None
+
+    return text(title), [tuple(map(text, map(fields.get, EVENT_FIELDS))) for fields in events]
+
+
+def _find_elements(tags: list[str]) -> tuple[int | None, list[dict], dict[int, int]]:
+    """The title, each event's first element of every (name, itemprop), and the end of each element that has one.
+
+    An element is known by the position of the first text inside it, and its end by that of the first text after it.
+    """
     title, events, ends = None, {}, {}
-    stack, open_names, open_events = [], Counter(), []
-    # An element is known by the position of the first text inside it.
-    for position, (name, itemprop, opens, closes) in enumerate(map(_read_tag, tags), 1):
+    stack, open_names, open_events = [], defaultdict(int), []
+    for position, tag in enumerate(tags, 1):
+        name, itemprop, opens, closes = _read_short_tag(tag) if len(tag) < 200 else _read_tag(tag)
         if opens:
             stack.append((name, position))
             open_names[name] += 1
             if name == "title":
                 title = title or position
             elif (name, itemprop) == EVENT:
-                events[position] = {}
-                open_events.append(position)
+                open_events.append(events.setdefault(position, {}))
             elif itemprop:
-                for event in open_events:
-                    events[event].setdefault((name, itemprop), position)
+                for fields in open_events:
+                    fields.setdefault((name, itemprop), position)
         if closes and open_names[name]:
             ended = None
             while ended != name:
@@ -72,10 +88,4 @@ def read_page(html: str) -> tuple[str | None, list[Event]]:
                 ends[start] = position
                 if start in events:
                     open_events.pop()
-
-    def text(start: int | None) -> str | None:
-        if start is None:
-            return None
-        return "".join(map(unescape, texts[start : ends.get(start)])).strip(WHITE_SPACE) or None
-
-    return text(title), [tuple(text(found.get(field)) for field in EVENT_FIELDS) for found in events.values()]
+    return title, list(events.values()), ends

@@ -6,9 +6,9 @@ Each pass ends in a written table, so lineage stays short and a lost executor re
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,12 +20,13 @@ from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.session import TASK_ROWS, TILE_ROWS, empty_table, task_count
 from molclaim.runtime.shipping import ship_package
 
-# Where PageRank starts from. Any value gives the same scores, and this one saves a pass on a graph of claims.
+_BATCHES_THINNED_AT_ONCE = 100
+# Where PageRank starts from. Any value leads to the same solution; this one is near that of a graph of claims.
 _TYPICAL_SHARE = 0.25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge (``a``, ``b``), the id of one node that stands for its ``component``.
+    """For each ``node`` on an edge from ``a`` to another ``b``, the id that stands for its ``component``.
 
     In a pass, each task contracts the edges of a range of nodes to the node with the smallest hash. That
     shrinks any graph, a long chain too, by a constant factor (Bögeholz, Brand and Todor 2020). The
@@ -33,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ship_package(spark)
-    edges, (count,) = materialize_observing(edges.select("a", "b"), "count(*)")
+    thinned = edges.select("a", "b").mapInArrow(_thin_out, "a bigint, b bigint")
+    edges, (count,) = materialize_observing(thinned, "count(*)")
     levels = []
     while count:
         tasks = math.ceil(count / TASK_ROWS.of(spark))
@@ -53,21 +55,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges, as they are made, by stars that connect the same nodes, so a dense cluster is never written."""
+    for some in batched(batches, _BATCHES_THINNED_AT_ONCE):
+        nodes, ends = np.unique(np.concatenate(_columns(some)), return_inverse=True)
+        leaders = nodes[_leaders(len(nodes), ends.reshape(2, -1))]
+        yield pa.record_batch({"a": nodes[nodes != leaders], "b": leaders[nodes != leaders]})
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each ``a`` of a task's edges with the leader of its component among those edges."""
     batches = list(batches)
     if not batches:
         return
-    a, b, a_hash, b_hash = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    a, b, a_hash, b_hash = _columns(batches)
     hashes, first_seen, ends = np.unique(np.append(a_hash, b_hash), return_index=True, return_inverse=True)
-    nodes, ends, leader = np.append(a, b)[first_seen], ends.reshape(2, -1), np.arange(len(hashes))
+    nodes, ends = np.append(a, b)[first_seen], ends.reshape(2, -1)
+    own = np.unique(ends[0])
+    leaders = _leaders(len(nodes), ends)[own]
+    yield pa.record_batch({"node": nodes[own], "component": nodes[leaders], "hash": hashes[leaders]})
+
+
+def _columns(batches: Sequence[pa.RecordBatch]) -> list[np.ndarray]:
+    return [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+
+
+def _leaders(node_count: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and the two rows of their edges' ends, the lowest node that each is connected to."""
+    leader = np.arange(node_count)
     while (apart := leader[ends[0]] != leader[ends[1]]).any():
         linked = leader[ends[:, apart]]
-        np.minimum.at(leader, linked.max(0), linked.min(0))
+        np.minimum.at(leader, linked.max(axis=0), linked.min(axis=0))
         while (leader[leader] != leader).any():
             leader = leader[leader]
-    own = np.unique(ends[0])
-    yield pa.record_batch({"node": nodes[own], "component": nodes[leader[own]], "hash": hashes[leader[own]]})
+    return leader
 
 
 def greedy_followers(edges: DataFrame) -> DataFrame:

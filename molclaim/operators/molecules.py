@@ -91,7 +91,7 @@ SUBSTRUCTURE_INDEX = ("paths", "screen")
 SUBSTRUCTURE_QUERY = ("fragment", *SUBSTRUCTURE_INDEX)
 SEARCH_INDEX = (*EXACT_INDEX, *SIMILARITY_INDEX, *SUBSTRUCTURE_INDEX)
 # Raise this when the values of SEARCH_INDEX change: stored ones would then silently fail to match new ones.
-INDEX_VERSION = 1
+INDEX_VERSION = 2
 
 
 def molecule_of(text: str | None) -> Molecule:

@@ -62,7 +62,9 @@ def test_workflow_reports_and_does_not_load_twice(spark, site):
 def test_search_writes_one_json_object(site, tmp_path, capsys):
     (tmp_path / "my molecules.smi").write_text("OC methanol\nnonsense\nCO\nCCC\n")
     assert run_search(site, tmp_path / "my molecules.smi", "--search-type", "substructure") == 0
-    written = Path(capsys.readouterr().out.splitlines()[-1])
+    printed = capsys.readouterr()
+    written = Path(printed.out.splitlines()[-1])
+    assert "1 invalid molecules" in printed.err
     assert written.name == "found.json"
     unknown = {"US2A1": [None, None, None]}
     assert json.loads(written.read_text()) == {"CO": {"US1": ACTIVE, **unknown}, "CCC": unknown}

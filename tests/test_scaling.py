@@ -72,7 +72,8 @@ def test_running_values_carry_over_the_slices_of_a_large_group(cramped):
 
 def test_components_of_a_long_chain_and_a_hub(cramped):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1150)]
-    components = dict(rows_of(connected_components(frame(cramped, edges, "a bigint, b bigint"))))
+    scattered = frame(cramped, edges, "a bigint, b bigint").repartition(12)
+    components = dict(rows_of(connected_components(scattered)))
     assert len(components) == 451
     assert len(set(components.values())) == 2
     assert all(components[a] == components[b] for a, b in edges)
