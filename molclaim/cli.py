@@ -149,7 +149,8 @@ def _fetches(spark: SparkSession, args: Namespace) -> DataFrame:
 def _print_tables(snapshot: Snapshot) -> None:
     print(f"version {snapshot.version} of {snapshot.folder.path}")
     for name, paths in sorted(snapshot.paths.items()):
-        print(f"  {name}: {' '.join(paths)}")
+        size = f"{snapshot.rows_written[name]} rows written" if name in snapshot.rows_written else "files"
+        print(f"  {name}: {size} in {', '.join(paths)}")
 
 
 def build_parser() -> ArgumentParser:

@@ -42,6 +42,11 @@ class Snapshot:
         of_tables = {name: [part["path"] for part in table["parts"]] for name, table in self._tables.items()}
         return of_tables | {name: [path] for name, path in self._files.items()}
 
+    @property
+    def rows_written(self) -> dict[str, int]:
+        """The rows in each table's parts, including those that an upsert has since hidden."""
+        return {name: sum(part["rows"] for part in table["parts"]) for name, table in self._tables.items()}
+
     def location(self, name: str) -> str:
         """The folder of files that are no table, such as JSON reports or a saved model."""
         return self.folder / self._files[name]

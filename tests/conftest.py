@@ -12,7 +12,6 @@ def spark():
         {
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",

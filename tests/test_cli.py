@@ -1,15 +1,20 @@
 """The commands, from feed files to JSON reports. All patents and pages are made up for the tests."""
 
 import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from molclaim.cli import main
+from molclaim.jobs.search import report_on_runs
+from molclaim.sources.molecule_files import save_uploads
 from molclaim.sources.snapshots import open_snapshot
+from molclaim.sources.tables import read_table
+from molclaim.sources.warehouse import read_warehouse
 from tests.odd_tables import write_tables
-from tests.support import event, page, rows_of, v2000, write_feed_file
+from tests.support import event, frame, page, rows_of, v2000, write_feed_file
 
 NOW = datetime(2024, 1, 1)
 ACTIVE = ["2031-05-06", "Active", "Expiration prévue"]
@@ -87,6 +92,37 @@ def test_search_refuses_bad_arguments(site, tmp_path, capsys, name, options, bla
     assert f"unacceptable {blamed}" in capsys.readouterr().err
 
 
+def test_runs_that_share_an_outfile_get_a_report_each(spark, site, tmp_path):
+    files = [("a.smi", "CCO"), ("b.txt", "CCCO\nC1CC"), ("c.smi", "CCCCC"), ("d.smi", None)]
+    runs = frame(spark, [(key, NOW, *file, "same") for key, file in enumerate(files, 1)], "search_runs")
+    uploads, warehouse = str(tmp_path / "uploads"), read_warehouse(spark, str(site / "warehouse"))
+    fetches = read_table(spark, str(site), "page_fetches")
+    snapshot = report_on_runs(save_uploads(runs, uploads), uploads, warehouse, fetches, str(tmp_path / "out"))
+    assert {path.name: json.loads(path.read_text()) for path in Path(snapshot.location("reports")).iterdir()} == {
+        "same~1.json": {"CCO": {"US1": ACTIVE}},
+        "same~2.json": {"CCCO": {"US2A1": [None, None, None]}},
+    }
+    assert rows_of(snapshot.table("refused_runs"), "run_id", "reason") == [(4, "missing_file")]
+    assert rows_of(snapshot.table("dropped_molecules"), "run_id", "record_no", "error") == [(2, 2, "syntax")]
+
+
+def test_a_request_that_lands_twice_is_answered_once(spark, site, tmp_path):
+    (tmp_path / "landing").mkdir()
+    folders = ("--landing", tmp_path / "landing", "--warehouse", site / "warehouse", "--out", tmp_path / "out")
+    for name in ("1.parquet", "2.parquet"):
+        shutil.copy(site / "search_requests.parquet", tmp_path / "landing" / name)
+        assert run(site, "answer", *folders) == 0
+    snapshot = open_snapshot(spark, str(tmp_path / "out"))
+    assert snapshot.version == 2
+    assert snapshot.rows_written == {"answers": 2, "report": 1, "rejected_requests": 1}
+
+
+def test_following_a_folder_with_lost_progress_loads_nothing_twice(spark, site, tmp_path):
+    folders = ("--landing", site / "feed", "--warehouse", site / "warehouse", "--progress", tmp_path)
+    assert main(["follow", *map(str, folders)]) == 0
+    assert open_snapshot(spark, str(site / "warehouse")).version == 1
+
+
 def test_a_ready_made_query_is_listed_run_and_shown(site, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "patent_status" in capsys.readouterr().out
