@@ -139,10 +139,10 @@ def common_cores(warehouse: Warehouse) -> DataFrame:
         .select("patent_id", "compounds", "best.*")
     )
     # A compound may contain the core without having proposed it, say as part of a larger ring system.
-    others = claimed.join(chosen.select("patent_id", fragment="core_smiles").for_join(), "patent_id")
-    others = others.where("NOT array_contains(cores.core_smiles, fragment)")
-    containing = keep_containing(others.select("compound_id", "smiles", "fragment").distinct(), chosen.count)
-    further = others.join(containing, ["compound_id", "fragment"], "left_semi").groupBy("patent_id").count()
+    others = claimed.join(chosen.select("patent_id", pattern="core_smiles").for_join(), "patent_id")
+    others = others.where("NOT array_contains(cores.core_smiles, pattern)")
+    containing = keep_containing(others.select("compound_id", "smiles", "pattern").distinct(), chosen.count)
+    further = others.join(containing, ["compound_id", "pattern"], "left_semi").groupBy("patent_id").count()
     return chosen.rows.join(further, "patent_id", "left").selectExpr(
         "patent_id",
         "core_smiles",

@@ -65,21 +65,25 @@ _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
     "bonds": ("array<struct<a: int, b: int, bond_type: int>>", _typed_bonds),
     "atom_census": ("bigint", _atom_census),
     "structure_key": ("string", structure_key),
-    # The text as it was given, unless salts had to be taken out of it. Far cheaper than the canonical one.
-    "plain_smiles": ("string", lambda m: m.text or write_smiles(m)),
+    # Spellings that depend on the isomer alone, or without stereo on the structure alone.
     "canonical_smiles": ("string", write_smiles),
-    "flat_smiles": ("string", lambda m: write_smiles(m, stereo=False)),
-    # The molecule as a substructure query, so that all spellings of a query are searched for once.
-    "fragment": ("string", lambda m: write_smiles(m, stereo=False, keep_bonds=True)),
     "kekule_smiles": ("string", lambda m: write_smiles(m, kekule=True)),
+    "flat_smiles": ("string", lambda m: write_smiles(m, stereo=False)),
+    # Canonical spellings for matching, which must keep every bond type: of a compound, and of a substructure query.
+    "stored_smiles": ("string", lambda m: write_smiles(m, keep_bonds=True)),
+    "pattern": ("string", lambda m: write_smiles(m, stereo=False, keep_bonds=True)),
+    # The text as it was given, unless salts had to be taken out of it. Far cheaper than any of the above.
+    "plain_smiles": ("string", lambda m: m.text or write_smiles(m)),
     "scaffold": ("struct<key: string, atom_count: int>", _scaffold),
     "cores": ("array<struct<core_smiles: string, core_atoms: int>>", _cores),
 }
 _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
+    # The Morgan fingerprint: its atom environments, the bits that they set, their number, and those bits as words.
     "codes": ("array<bigint>", lambda b: b.as_lists(b.morgan_codes, np.int64)),
     "bits": ("array<smallint>", lambda b: b.as_lists(b.morgan_bits, np.int16)),
     "bit_count": ("int", lambda b: b.as_lists(b.morgan_bits, np.int16).value_lengths()),
     "fingerprint": ("array<bigint>", lambda b: b.as_words(b.morgan_bits)),
+    # The paths that serve as join keys, and all paths folded into words.
     "paths": ("array<int>", lambda b: b.as_lists(b.indexed_paths, np.int32)),
     "screen": ("array<bigint>", lambda b: b.as_words(b.paths)),
 }
@@ -88,7 +92,7 @@ _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
 EXACT_INDEX = ("structure_key",)
 SIMILARITY_INDEX = ("bit_count", "bits", "fingerprint")
 SUBSTRUCTURE_INDEX = ("paths", "screen")
-SUBSTRUCTURE_QUERY = ("fragment", *SUBSTRUCTURE_INDEX)
+SUBSTRUCTURE_QUERY = ("pattern", *SUBSTRUCTURE_INDEX)
 SEARCH_INDEX = (*EXACT_INDEX, *SIMILARITY_INDEX, *SUBSTRUCTURE_INDEX)
 # Raise this when the values of SEARCH_INDEX change: stored ones would then silently fail to match new ones.
 INDEX_VERSION = 2

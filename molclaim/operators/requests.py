@@ -110,7 +110,7 @@ def prepare_requests(requests: DataFrame, properties: Sequence[str] = properties
 
 def _with_search_id(checked: DataFrame) -> DataFrame:
     """Add a ``search_id`` that requests share if they are certain to have the same hits."""
-    molecule = (name for name in ("structure_key", "fingerprint", "fragment") if name in checked.columns)
+    molecule = (name for name in ("structure_key", "fingerprint", "pattern") if name in checked.columns)
     return checked.withColumn("search_id", F.md5(F.to_json(F.struct(*OPTIONS, *molecule))))
 
 

@@ -17,7 +17,7 @@ from molclaim.runtime.sized import Sized
 
 MENTION_KEY = ("compound_id", "patent_num", "field_code")
 LAST_FILE_FIRST_LINE = "struct(file_seq, ~line_no)"
-STORED_PROPERTIES = ("canonical_smiles", *SEARCH_INDEX)
+STORED_PROPERTIES = ("stored_smiles", *SEARCH_INDEX)
 
 
 def first_in_file(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -72,7 +72,7 @@ class StagedFeed:
         """``compound_id``, ``source_file`` and the desalted structure's properties, its spelling as ``smiles``."""
         accepted = self._with_accepted(self.first_smiles).where("accepted")
         winners = from_last_file(accepted, ["compound_id"], "smiles").join(self.structures, "smiles")
-        spellings = {"canonical_smiles": "smiles", "plain_smiles": "smiles"}
+        spellings = {"stored_smiles": "smiles", "plain_smiles": "smiles"}
         return winners.drop("smiles", "reason").withColumnsRenamed(spellings)
 
     @property

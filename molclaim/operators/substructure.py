@@ -5,7 +5,7 @@ compounds that have its rarest path, the join compares their ``screen`` bits, an
 few pairs that are left.
 
 Queries have the ``SUBSTRUCTURE_QUERY`` properties; their other columns are carried into the result.
-A ``fragment`` that many queries share is screened and matched once.
+A ``pattern`` that many queries share is screened and matched once.
 """
 
 from __future__ import annotations
@@ -44,15 +44,15 @@ def screen_candidates(queries: Sized, summaries: DataFrame) -> DataFrame:
 
 
 def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
-    """Each distinct ``fragment`` with the compounds that have its rarest path and all of its screen bits."""
+    """Each distinct ``pattern`` with the compounds that have its rarest path and all of its screen bits."""
     rarest_paths = (
-        queries.rows.selectExpr("fragment", "screen AS wanted", "explode(paths) AS path")
+        queries.rows.selectExpr("pattern", "screen AS wanted", "explode(paths) AS path")
         .join(path_counts, "path", "left")
-        .groupBy("fragment", "wanted")
+        .groupBy("pattern", "wanted")
         # A path has 31 bits, so this orders by count and then by path.
         .agg(F.expr("min_by(path, shiftleft(nvl(count, 0), 31) + path) AS path"))
     )
-    anchors = queries.select("fragment", wanted="screen").shrunk_to(rarest_paths)
+    anchors = queries.select("pattern", wanted="screen").shrunk_to(rarest_paths)
     entries = compounds.selectExpr("* EXCEPT (paths)", "explode_outer(paths) AS path")
     pairs = join_many(entries, anchors, ["path"]).where(is_subset_sql("wanted", "screen"))
     return pairs.drop("path", "wanted", "screen")
@@ -60,26 +60,26 @@ def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> D
 
 def _for_each_query(pairs: DataFrame, queries: Sized) -> DataFrame:
     askers = queries.select(*(name for name in queries.rows.columns if name not in SUBSTRUCTURE_INDEX))
-    return join_many(pairs.select("fragment", "compound_id"), askers, ["fragment"], costly=True).drop("fragment")
+    return join_many(pairs.select("pattern", "compound_id"), askers, ["pattern"], costly=True).drop("pattern")
 
 
-def keep_containing(pairs: DataFrame, most_fragments: int) -> DataFrame:
-    """Keep the rows whose molecule ``smiles`` contains the molecule ``fragment``; both must be valid.
+def keep_containing(pairs: DataFrame, most_patterns: int) -> DataFrame:
+    """Keep the rows whose molecule ``smiles`` contains the molecule ``pattern``; both must be valid.
 
     The rows of a ``compound_id`` go to one task, which reads its molecule once. They are salted if
-    ``most_fragments``, the most rows that a compound can have, is more than a task should get.
+    ``most_patterns``, the most rows that a compound can have, is more than a task should get.
     """
     spark = pairs.sparkSession
     ship_package(spark)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         molecule = lru_cache(maxsize=1)(molecule_of)
-        pattern = lru_cache(maxsize=4096)(lambda fragment: Pattern(molecule_of(fragment)))
-        contains = lru_cache(maxsize=1)(lambda smiles, fragment: pattern(fragment).occurs_in(molecule(smiles)))
+        prepared = lru_cache(maxsize=4096)(lambda pattern: Pattern(molecule_of(pattern)))
+        contains = lru_cache(maxsize=1)(lambda smiles, pattern: prepared(pattern).occurs_in(molecule(smiles)))
         for batch in batches:
-            verdicts = map(contains, batch["smiles"].to_pylist(), batch["fragment"].to_pylist())
+            verdicts = map(contains, batch["smiles"].to_pylist(), batch["pattern"].to_pylist())
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    salt = F.pmod(F.xxhash64("fragment"), F.lit(max(1, math.ceil(most_fragments / TILE_ROWS.of(spark)))))
-    by_compound = pairs.repartition(task_count(spark), "compound_id", salt).sortWithinPartitions("smiles", "fragment")
+    salt = F.pmod(F.xxhash64("pattern"), F.lit(max(1, math.ceil(most_patterns / TILE_ROWS.of(spark)))))
+    by_compound = pairs.repartition(task_count(spark), "compound_id", salt).sortWithinPartitions("smiles", "pattern")
     return by_compound.mapInArrow(match, pairs.schema)

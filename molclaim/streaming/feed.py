@@ -96,12 +96,7 @@ def keep_compound_totals(lines: DataFrame, out_dir: str, every: str | None = Non
         winner = F.expr(f"max_by(struct(freq, file_name, line_no), {LAST_FILE_FIRST_LINE}) AS winner")
         winners = with_file_seq(rivals).groupBy(*MENTION_KEY).agg(winner, F.max("old_freq").alias("old_freq"))
         winners = materialize(winners.select(*MENTION_KEY, "winner.*", "old_freq"))
-        totals = winners.groupBy(*pair).agg(
-            F.expr("count_if(old_freq IS NULL) AS mentions"),
-            F.expr("bigint(every(old_freq IS NULL)) AS patents"),
-            F.expr(f"count_if(old_freq IS NULL AND field_code = {CLAIMS}) AS claiming_patents"),
-            F.expr("sum(freq - nvl(old_freq, 0)) AS total_freq"),
-        ).drop("patent_num")
+        totals = _changes_to_totals(winners)
         if "totals" in draft:
             totals = totals.unionByName(semi_join(draft.table("totals"), arrived.select("compound_id")))
         totals = totals.groupBy("compound_id").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
@@ -114,6 +109,17 @@ def keep_compound_totals(lines: DataFrame, out_dir: str, every: str | None = Non
     return publish_batches(clean_lines(lines).select(*line), out_dir, write, every)
 
 
+def _changes_to_totals(winners: DataFrame) -> DataFrame:
+    """What each patent adds to a compound's totals, from all their mentions with the ``old_freq``, null if new."""
+    per_patent = winners.groupBy("compound_id", "patent_num").agg(
+        F.expr("count_if(old_freq IS NULL) AS mentions"),
+        F.expr("bigint(every(old_freq IS NULL)) AS patents"),
+        F.expr(f"count_if(old_freq IS NULL AND field_code = {CLAIMS}) AS claiming_patents"),
+        F.expr("sum(freq - nvl(old_freq, 0)) AS total_freq"),
+    )
+    return per_patent.drop("patent_num")
+
+
 def track_publications(lines: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep ``publications``: per patent and publication date its lines, and when the first of them landed."""
     key = ["patent_num", "pub_date"]

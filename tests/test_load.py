@@ -9,9 +9,15 @@ import pytest
 from molclaim.jobs.load import compact_warehouse, load_feed, rebuild_warehouse
 from molclaim.jobs.reshard import reshard_feed
 from molclaim.model import Warehouse
+from molclaim.operators.feed import clean_lines
 from molclaim.operators.integrity import IntegrityError, require_integrity
+from molclaim.operators.molecules import COMMON_SALTS
+from molclaim.operators.requests import prepare_requests
+from molclaim.operators.search import CompoundIndex
+from molclaim.operators.staging import StagedFeed
 from molclaim.runtime.folders import Folder
-from molclaim.sources.feed_files import read_feed_files
+from molclaim.runtime.scratch import materialize
+from molclaim.sources.feed_files import read_feed_files, with_file_seq
 from molclaim.sources.snapshots import Draft
 from molclaim.sources.warehouse import field_table, read_warehouse
 from tests.support import frame, rows_of, write_feed_file
@@ -75,6 +81,15 @@ def test_parts_read_exactly_as_the_whole_files(session, tmp_path):
     assert in_parts == whole
 
 
+def test_a_staged_compound_contains_itself_wherever_its_double_bonds_lie(spark):
+    day, texts = datetime(2001, 1, 1), dict(enumerate(["CC1=C(C)C=CC=CC=C1", "CC1=CC=CC=CC=C1C"]))
+    lines = [("f", n, day, f"SCHEMBL{n}", text, "KEY", "1", "US1", "2001-01-01", "2", "1") for n, text in texts.items()]
+    staged = StagedFeed(clean_lines(with_file_seq(frame(spark, lines, "mention_feed"))), COMMON_SALTS)
+    requests = prepare_requests(frame(spark, [(n, day, text) for n, text in texts.items()], "search_requests"))
+    matches = CompoundIndex(materialize(staged.compounds)).substructure(requests)
+    assert sorted(rows_of(matches, "request_id", "compound_id")) == [(0, 0), (1, 1)]
+
+
 def test_broken_tables_fail_the_integrity_check(spark):
     day = datetime(2001, 1, 1)
     tables = Warehouse(
