@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from molclaim.runtime.folders import Folder
+from molclaim.runtime.session import on_one_machine
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[SparkContext, str], Folder] = {}
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if not on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="molclaim-"))
     return context.getCheckpointDir()

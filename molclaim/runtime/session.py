@@ -46,9 +46,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run where the application does."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that computes much on few bytes, which adaptive execution would merge into one."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """Partitions for a stage that computes much on few bytes, which adaptive execution would merge into one.
+
+    One per core on a single machine. A cluster may yet grow, so there the shuffle partitions count if they are more.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def spread(rows: DataFrame) -> DataFrame:

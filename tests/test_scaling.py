@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import accumulate, combinations, product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from molclaim.operators.search import CompoundIndex, claims_on, with_index
 from molclaim.operators.similarity import similar_pairs, similar_to
 from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles, tiled_join
 from molclaim.plans.catalog import all_queries
-from molclaim.runtime.session import BROADCAST_BYTES, TILE_ROWS
+from molclaim.runtime.session import BROADCAST_BYTES, TILE_ROWS, task_count
 from molclaim.runtime.sized import Sized
 from molclaim.sources.tables import read_table
 from molclaim.sources.warehouse import read_stored_tables, warehouse_of
@@ -62,6 +63,12 @@ def test_a_broadcast_is_decided_by_measured_bytes(spark):
     assert table.select("id").fits_broadcast
 
 
+@pytest.mark.parametrize("master, tasks", [("local[4]", 4), ("yarn", 900)])
+def test_compute_stages_follow_the_cores_or_the_cluster_setting(master, tasks):
+    context = SimpleNamespace(master=master, defaultParallelism=4)
+    assert task_count(SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "900"})) == tasks
+
+
 def test_running_values_carry_over_the_slices_of_a_large_group(cramped):
     rows = cramped.range(300).selectExpr("int(id > 250) AS key", "id")
     summed = with_running_sums(rows, {"total": F.col("id")}, ["key"], ["id"])
