@@ -23,11 +23,11 @@ from molclaim.llm.bpe_merges import MergeTable
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The distinct pre-tokens of so much text share one rank queue.
+ENCODED_AT_ONCE_BYTES = 6 << 20
 
 # A vocabulary goes to every executor. The largest public rank files have a tenth of this size.
 _LARGEST_RANK_FILE_BYTES = 64 << 20
-# The distinct pre-tokens of so much text share one rank queue.
-_ENCODED_AT_ONCE_BYTES = 6 << 20
 
 
 class Tokenizer:
@@ -59,6 +59,10 @@ class Tokenizer:
         ids = self._merges.encode([piece.encode() for piece in numbers]).take(np.asarray(occurrences))
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        return self.encode(texts).value_lengths().to_numpy()
+
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null for a null list, and for one with an id that is null or unknown."""
         ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), self._merges.none
@@ -81,7 +85,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> Da
         return ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids
 
     fields = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
-    return with_computed(docs, "text", compute, fields, chunk_size=_ENCODED_AT_ONCE_BYTES)
+    return with_computed(docs, "text", compute, fields, chunk_size=ENCODED_AT_ONCE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molclaim.llm import bpe, sharding
+from molclaim.llm import bpe, quality, sharding, url_filter
+from molclaim.llm.decontamination import find_leaks
+from molclaim.llm.language_model import fit_language_model, score_texts
+from molclaim.llm.near_duplicates import duplicate_classes
 from molclaim.llm.tables import read_table
 from molclaim.runtime.session import spread
 
 SHARD_COUNT = 24
 
+SITE_RULES = """
+VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+AS site_rules(host, path, verdict)
+"""
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
@@ -21,6 +29,45 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, verbatim or reworded, with the item and the evidence."""
+    return find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the site rules or else by rules mined from the labels.
+
+    The number in a page's path is the id of the document that it shows, and its URL is bad if that is junk or toxic.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)", 1).try_cast("bigint")
+    labelled = pages.withColumn("doc_id", shown).join(read_table(spark, data_dir, "labels"), "doc_id")
+    mined = url_filter.mine_rules(labelled.selectExpr("url", "quality = 0 OR toxic = 1 AS is_bad"))
+    return url_filter.judge_urls(pages, spark.sql(SITE_RULES), mined)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the corpus. A tenth, and rows without an id, are held out."""
+    docs = _texts(spark, data_dir).selectExpr("*", "nvl(crc32(string(doc_id)) % 10, 0) = 0 AS held_out")
+    model = fit_language_model(docs.where("NOT held_out"))
+    return score_texts(docs, model).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{model.train_tokens}L AS train_tokens", "base_score", "score"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id, and the size of that class."""
+    return duplicate_classes(_texts(spark, data_dir))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether that is enough to keep it."""
+    docs = _texts(spark, data_dir)
+    model = quality.fit_quality_model(docs, quality.ratings_from_labels(read_table(spark, data_dir, "labels")))
+    graded = quality.with_grades(spread(docs), model, quality.CLEAN, keep_text=False)
+    return graded.withColumn("keep", quality.is_selected())
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the shards: each document's stored size, checksum and place, and its shard if one is added."""
     records = _texts(spark, data_dir).selectExpr(
