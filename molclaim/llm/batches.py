@@ -45,14 +45,18 @@ def with_computed(
     types = [to_arrow_type(field.dataType) for field in added]
     replaced = {*added.names} if keep_source else {*added.names, source.lower()}
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
+    names = [*(rows.columns[place] for place in kept), *added.names]
+    # Names with dots, or that occur twice, would not get through to Python.
+    aliases = ["source" if name.lower() == source.lower() else f"_{place}" for place, name in enumerate(rows.columns)]
+    rows = rows.toDF(*aliases)
     schema = StructType([*(rows.schema[place] for place in kept), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, source, chunk_size):
-            computed = map(pa.array, compute(chunk[source]), types)
+        for chunk in chunks(batches, "source", chunk_size):
+            computed = map(pa.array, compute(chunk["source"]), types)
             yield pa.record_batch([*chunk.select(kept).columns, *computed], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).toDF(*names)
 
 
 def sum_over_texts(

@@ -35,8 +35,8 @@ def format_conversations(
     """The turns of ``format_turns`` put together, in one row per conversation and up to ``block_turns`` turns.
 
     A row has ``conv_id``, the ``first_position`` and ``n_turns`` that it covers, the ``text``, the ``loss_spans``
-    (``start`` and ``end``, in code points from 0), the number of ``misplaced_turns``, and ``is_complete``: whether
-    the machine is in a final state after it.
+    (``start`` and ``end`` of each segment with the flag, in code points from 0), the number of ``misplaced_turns``,
+    and ``is_complete``: whether the machine is in a final state after it.
     """
     parts = _run_machine(turns, template, block_turns).groupBy("conv_id", "block", F.expr(f"position div {block_turns}"))
     joined = parts.agg(

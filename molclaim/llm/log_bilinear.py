@@ -54,13 +54,13 @@ class LogBilinear:
         """The natural log probability of each symbol after its context, normalised over all symbols."""
         outputs = self._outputs.T.copy()
         outputs[-1] += np.log(self.frequencies)
-        found, ones = np.empty(len(symbols)), np.ones(outputs.shape[1], np.float32)
+        found = np.empty(len(symbols))
         for start in range(0, len(symbols), _SCORED_AT_ONCE):
             rows = slice(start, start + _SCORED_AT_ONCE)
             scores = self._predict(contexts[rows])[1] @ outputs
-            scores -= scores.max()
+            scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(scores)), symbols[rows]]
-            found[rows] = own - np.log(np.exp(scores, out=scores) @ ones)
+            found[rows] = own - np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
         return found
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:

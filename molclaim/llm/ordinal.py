@@ -140,7 +140,7 @@ def _contrasts(parts: list[Features], levels: list[np.ndarray], size: tuple[int,
     return abs(np.log((below / share + prior) / (above / (1 - share) + prior))).max(axis=0)
 
 
-def _minimize(objective: Callable, point: np.ndarray, iterations: int, tolerance: float = 1e-4) -> np.ndarray:
+def _minimize(objective: Callable, point: np.ndarray, iterations: int, tolerance: float = 1e-10) -> np.ndarray:
     """L-BFGS with a backtracking line search (Nocedal 1980)."""
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)

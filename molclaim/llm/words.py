@@ -83,8 +83,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 @cache
 def _letter_table(spelling: Spelling) -> np.ndarray:
+    """A number for each code point, which is 0 exactly for those that separate words."""
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    table[:_CLASSIFIED_CODE_POINTS] = [ord(spelling(chr(point)) or "\0") for point in range(_CLASSIFIED_CODE_POINTS)]
+    letters = map(spelling, map(chr, range(_CLASSIFIED_CODE_POINTS)))
+    table[:_CLASSIFIED_CODE_POINTS] = [(ord(letter) or len(table)) if letter else 0 for letter in letters]
     return table
 
 
