@@ -14,7 +14,7 @@ from molclaim.jobs.reshard import SHARD_LINES, reshard_feed
 from molclaim.jobs.search import report_on_requests, search_file
 from molclaim.jobs.workflow import run_workflow
 from molclaim.operators.disclosure import prepare_watchlist
-from molclaim.operators.molecules import COMMON_SALTS, salt_smiles
+from molclaim.operators.molecules import COMMON_SALTS, Salts
 from molclaim.operators.pages import patent_statuses
 from molclaim.operators.requests import DEFAULT_MODE, DEFAULT_THRESHOLD, MODES
 from molclaim.plans.catalog import all_queries
@@ -138,8 +138,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
         _print_tables(snapshot)
 
 
-def _salts(spark: SparkSession, args: Namespace) -> Sequence[str]:
-    return salt_smiles(read_as(spark, args.salts, "salt_list")) if args.salts else COMMON_SALTS
+def _salts(spark: SparkSession, args: Namespace) -> Salts:
+    return read_as(spark, args.salts, "salt_list") if args.salts else COMMON_SALTS
 
 
 def _fetches(spark: SparkSession, args: Namespace) -> DataFrame:

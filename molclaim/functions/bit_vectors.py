@@ -1,7 +1,7 @@
 """1024-bit vectors held as sixteen 64-bit words: as SQL on array columns, and as numpy matrices in a task.
 
-The SQL writes the words out one by one because, unlike a higher-order function, that is compiled into
-the surrounding join.
+The SQL that compares vectors writes the words out one by one because, unlike a higher-order function,
+that is compiled into the surrounding join.
 """
 
 from __future__ import annotations
@@ -16,6 +16,12 @@ from molclaim.functions.chemistry.features import FINGERPRINT_WORDS
 _WORDS = range(FINGERPRINT_WORDS)
 
 
+def vector_sql(bits: str) -> str:
+    """The vector in which the bits that an array lists are set."""
+    word = f"aggregate({bits}, 0L, (set, bit) -> if(bit div 64 = word, set | shiftleft(1L, bit), set))"
+    return f"transform(sequence(0L, {FINGERPRINT_WORDS - 1}), word -> {word})"
+
+
 def shared_bits_sql(a: str, b: str) -> str:
     """The number of bits set in both vectors."""
     return " + ".join(f"bit_count({a}[{word}] & {b}[{word}])" for word in _WORDS)

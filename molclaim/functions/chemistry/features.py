@@ -126,11 +126,6 @@ class MoleculeBatch:
             np.add.at(cover, covering, _scramble(covered))
             yield cover
 
-    @cached_property
-    def morgan_bits(self) -> tuple[np.ndarray, np.ndarray]:
-        owners, codes = self.morgan_codes
-        return _distinct_pairs(owners, codes % FINGERPRINT_BITS)
-
     @cached_property
     def paths(self) -> tuple[np.ndarray, np.ndarray]:
         """(molecule, hash) for each walk without turning back, and each charged or labelled atom.

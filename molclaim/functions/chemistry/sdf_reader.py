@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from molclaim.functions.chemistry.molecule import ATOMIC_NUMBER, HYDROGEN, Atom, Molecule, MoleculeError, assemble
+from molclaim.functions.chemistry.assembly import assemble
+from molclaim.functions.chemistry.molecule import ATOMIC_NUMBER, HYDROGEN, Atom, Molecule, MoleculeError
 
 # SDF codes: the charge column of V2000 atom lines, hydrogen isotopes with their own symbol, the aromatic bond.
 _V2000_CHARGE = {1: 3, 2: 2, 3: 1, 5: -1, 6: -2, 7: -3}

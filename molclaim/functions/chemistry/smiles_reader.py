@@ -6,6 +6,7 @@ import re
 from functools import lru_cache
 from itertools import compress
 
+from molclaim.functions.chemistry.assembly import assemble
 from molclaim.functions.chemistry.molecule import (
     ATOMIC_NUMBER,
     CARRIED_HYDROGEN,
@@ -14,7 +15,6 @@ from molclaim.functions.chemistry.molecule import (
     Molecule,
     MoleculeError,
     StereoMark,
-    assemble,
 )
 
 # Atoms that SMILES writes without brackets, and the order of each bond symbol.
@@ -53,7 +53,7 @@ def _atom_token(token: str) -> tuple[Atom, int | None, bool, bool | None] | None
 
 
 def read_smiles(text: str) -> Molecule:
-    """Read one token. Raises ``MoleculeError`` with 'syntax', 'aromaticity' or 'valence'."""
+    """Read one token. Raises ``MoleculeError`` with 'syntax' or 'aromaticity'; valences are not judged here."""
     written_atoms, atom_places, chain_bonds, ring_ends = _scan(text)
     ring_bonds, ring_places = _close_rings(ring_ends)
     atoms, hydrogens, is_lower_case, clockwise = map(list, zip(*written_atoms))
@@ -79,9 +79,7 @@ def read_smiles(text: str) -> Molecule:
         if len(around) == 4:
             marks.append(StereoMark({a: around}, clockwise[a]))
 
-    molecule = assemble(atoms, hydrogens, bonds, aromatic, marks + _double_bond_marks(bonds, upward))
-    molecule.text = text
-    return molecule
+    return assemble(atoms, hydrogens, bonds, aromatic, marks + _double_bond_marks(bonds, upward))
 
 
 def _scan(text: str) -> tuple[list, list[int], list[_Bond], list[_RingEnd]]:

@@ -36,7 +36,15 @@ def write_smiles(molecule: Molecule, *, stereo: bool = True, kekule: bool = Fals
     ranked = ranked_fragments(molecule, stereo=stereo)
     if not keep_bonds:
         molecule = _with_canonical_orders(molecule, ranked, kekule)
-    return ".".join(sorted(_write_fragment(molecule, ranks, marks, kekule) for ranks, marks in ranked))
+
+    def write(ranks: Ranks, marks: list[StereoMark]) -> str:
+        try:
+            return _FragmentWriter(molecule, ranks, marks, kekule).text()
+        except _NeedsKekuleForm:
+            form = molecule if keep_bonds else _with_canonical_orders(molecule, [(ranks, marks)], True)
+            return _FragmentWriter(form, ranks, marks, True).text()
+
+    return ".".join(sorted(write(*fragment) for fragment in ranked))
 
 
 def _with_canonical_orders(molecule: Molecule, ranked: list[tuple[Ranks, list[StereoMark]]], kekule: bool) -> Molecule:
@@ -109,13 +117,6 @@ def _bond_directions(molecule: Molecule, marks: list[StereoMark], position: dict
     return upward
 
 
-def _write_fragment(molecule: Molecule, ranks: Ranks, marks: list[StereoMark], kekule: bool) -> str:
-    try:
-        return _FragmentWriter(molecule, ranks, marks, kekule).text()
-    except _NeedsKekuleForm:
-        return _FragmentWriter(_with_canonical_orders(molecule, [(ranks, marks)], True), ranks, marks, True).text()
-
-
 class _FragmentWriter:
     """Walks one fragment depth first, always towards the lowest rank. Bonds off that walk become ring numbers."""
 

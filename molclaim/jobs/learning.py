@@ -15,18 +15,21 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.model import Warehouse
 from molclaim.operators.analogues import fingerprint_twins
 from molclaim.operators.examples import claim_examples, patent_examples
+from molclaim.operators.ordering import with_running_sums
 from molclaim.operators.pages import with_patent_status
 from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.sized import Sized
 from molclaim.sources.snapshots import Draft, Snapshot, open_snapshot
 
+# K-means goes on until no centre moves further than this. Fingerprints that differ in one bit are 1 apart.
+_SETTLED_SHIFT = 0.1
 _SEED = 1
 _PATENT = ("patent_id", "patent_num", "pub_date")
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
@@ -91,17 +94,17 @@ def learn_claims(warehouse: Warehouse, held_out_from: date, out_dir: str) -> Sna
     draft = open_snapshot(warehouse.mentions.sparkSession, out_dir).draft(empty=True)
     examples = claim_examples(warehouse, held_out_from)
     held_out = _add_predictions(draft, examples, ["compound_id", "patent_id"], depth=7).where("held_out")
-    tested = held_out.selectExpr("label", "round(prediction, 4) AS model", "total_freq AS baseline")
+    tested = held_out.selectExpr("label", "prediction AS model", "total_freq AS baseline")
     draft.add("quality", area_under_roc(tested, ["model", "baseline"]))
     return draft.publish()
 
 
 def area_under_roc(tested: DataFrame, scores: list[str]) -> DataFrame:
-    """One row with the area for each score column, ties counting half. The window has a row per distinct score."""
+    """One row with the area for each score column, ties counting half."""
     counts = tested.unpivot("label", scores, "name", "score").groupBy("name", "score")
     counts = counts.agg(F.expr("sum(label) AS positives"), F.expr("sum(1 - label) AS negatives"))
-    beaten = F.sum("negatives").over(Window.partitionBy("name").orderBy("score")) - F.col("negatives") / 2
-    areas = counts.withColumn("beaten", beaten).groupBy("name").agg(
+    summed = with_running_sums(counts, {"negatives_so_far": F.col("negatives")}, ["name"], ["score"])
+    areas = summed.withColumn("beaten", F.expr("negatives_so_far - negatives / 2")).groupBy("name").agg(
         F.expr("bigint(sum(positives + negatives)) AS examples"),
         F.expr("try_divide(sum(positives * beaten), sum(positives) * sum(negatives)) AS area"),
     )
@@ -150,5 +153,5 @@ def _k_means(groups: Sized, regions: int) -> DataFrame:
     in_order = _fixed_layout(groups.rows, groups.count, ["twin_id"])
     points = vectorizer.transform(in_order.withColumn("bit_names", F.col("bits").cast("array<string>")))
     # Random seeds give tighter regions here than Spark's default, which favours far-away points.
-    k_means = KMeans(k=regions, initMode="random", weightCol="twins", predictionCol="region", maxIter=10, seed=_SEED)
-    return k_means.fit(points).transform(points)
+    k_means = KMeans(k=regions, initMode="random", weightCol="twins", predictionCol="region", seed=_SEED)
+    return k_means.setTol(_SETTLED_SHIFT).setMaxIter(2**31 - 1).fit(points).transform(points)

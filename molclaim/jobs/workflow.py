@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from molclaim.jobs.load import load_feed
 from molclaim.jobs.search import report_on_requests
-from molclaim.operators.molecules import COMMON_SALTS
+from molclaim.operators.molecules import COMMON_SALTS, Salts
 from molclaim.sources.snapshots import Snapshot
 from molclaim.sources.warehouse import warehouse_of
 
 
 def run_workflow(
-    feed_dir: str, requests: DataFrame, fetches: DataFrame, work_dir: str, salts: Sequence[str] = COMMON_SALTS
+    feed_dir: str, requests: DataFrame, fetches: DataFrame, work_dir: str, salts: Salts = COMMON_SALTS
 ) -> Snapshot:
     """Load the feed into ``<work_dir>/warehouse``, and publish the report on it in ``<work_dir>/report``.
 

@@ -59,12 +59,16 @@ WAREHOUSE_KEYS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The four tables. A mention says how often a compound occurs in one section (field) of a patent."""
+    """The four tables. A mention says how often a compound occurs in one section (field) of a patent.
+
+    A published warehouse also has ``path_counts``, by which substructure searches choose their join keys.
+    """
 
     compounds: DataFrame
     patents: DataFrame
     mentions: DataFrame
     fields: DataFrame
+    path_counts: DataFrame | None = None
 
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         return replace(self, **tables)

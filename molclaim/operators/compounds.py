@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.functions.chemistry.molecule import AROMATIC
 from molclaim.model import Warehouse, claims
-from molclaim.operators.molecules import describe, describe_valid
+from molclaim.operators.molecules import Salts, describe, describe_valid
 from molclaim.operators.skew import as_lookup
 from molclaim.operators.substructure import keep_containing
 from molclaim.runtime.scratch import materialize, materialize_observing
@@ -19,7 +17,7 @@ from molclaim.runtime.sized import Sized
 _BOND_TYPES = {"aromatic": AROMATIC, "single": 1, "double": 2, "triple": 3}
 
 
-def desalt(rows: DataFrame, salts: Sequence[str]) -> DataFrame:
+def desalt(rows: DataFrame, salts: Salts) -> DataFrame:
     """For each valid molecule the fragments ``removed`` and ``kept``, and the parent that the kept ones form.
 
     Every listed fragment goes, even if nothing is left; every other one stays, and keeps its charge.

@@ -1,6 +1,7 @@
 """The one step that turns molecule texts into ordinary columns: keys, fingerprints, screens and counts.
 
-Everything after it is joins and aggregations on those columns.
+Python reads a text into a graph and does what takes a graph search. Valence tests, counts and the folding of
+fingerprints are Spark expressions on its output, and salts are found by a join.
 """
 
 from __future__ import annotations
@@ -8,37 +9,46 @@ from __future__ import annotations
 import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from molclaim.functions.bit_vectors import vector_sql
 from molclaim.functions.chemistry.canonical import shape_key, structure_key
-from molclaim.functions.chemistry.features import MoleculeBatch
-from molclaim.functions.chemistry.molecule import Molecule, MoleculeError
+from molclaim.functions.chemistry.features import FINGERPRINT_BITS, MoleculeBatch
+from molclaim.functions.chemistry.molecule import MAX_VALENCE, Molecule, MoleculeError
 from molclaim.functions.chemistry.sdf_reader import read_sdf_record
 from molclaim.functions.chemistry.smiles_reader import read_smiles
 from molclaim.functions.chemistry.smiles_writer import write_smiles
-from molclaim.functions.chemistry.subgraphs import SaltList, cores, framework
-from molclaim.functions.text import WHITE_SPACE
+from molclaim.functions.chemistry.subgraphs import cores, framework
+from molclaim.functions.text import WHITE_SPACE, first_token
+from molclaim.operators.skew import as_lookup
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import task_count
 from molclaim.runtime.shipping import ship_package
 
+# Fragments to strip: a table with the column ``smiles``, or a short list of such texts.
+Salts = DataFrame | Sequence[str]
+
 # The counter-ions, solvents and acids that a load strips unless it is given its own list.
 COMMON_SALTS = """
     Cl Br I [Li+] [Na+] [K+] [Ca+2] [Mg+2] O N
     O[N+](=O)[O-] OP(=O)(O)O F[P-](F)(F)(F)(F)F OS(=O)(=O)O CS(=O)(=O)O Cc1ccc(cc1)S(=O)(=O)O
     CC(=O)O OC(=O)C(F)(F)F OC(=O)C=CC(=O)O OC(=O)C(=O)O OC(=O)C(O)C(O)C(=O)O C1CCCCC1NC1CCCCC1
 """.split()
-MOST_SALTS = 100_000
 _MOLECULES_AT_ONCE = 256
 _FIRST_TOKEN = re.compile(f"[{WHITE_SPACE}]*([^{WHITE_SPACE}]*)")
 
 
+def _valences(molecule: Molecule) -> list[tuple[int, int, int]]:
+    return [(element, charge, valence) for (element, charge, _), valence in molecule.valences]
+
+
 def _typed_bonds(molecule: Molecule) -> list[tuple[int, int, int]]:
     return [(a, b, kind) for a, types in enumerate(molecule.bond_types) for b, kind in types.items() if a < b]
 
@@ -54,14 +64,19 @@ def _scaffold(molecule: Molecule) -> tuple[str, int] | None:
 
 
 def _cores(molecule: Molecule) -> list[tuple[str, int]]:
-    return sorted({(write_smiles(core), len(core.atoms)) for core in cores(molecule)})
+    return sorted({(write_smiles(core, keep_bonds=True), len(core.atoms)) for core in cores(molecule)})
+
+
+def _pieces(molecule: Molecule) -> list[tuple[str, str]]:
+    return [(shape_key(molecule, own), write_smiles(molecule.part(own), keep_bonds=True)) for own in molecule.fragments]
 
 
 # Each property's Spark type and how it is computed: from one molecule, or from the arrays of a batch.
 _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
-    "atom_count": ("int", lambda m: len(m.atoms)),
-    "hydrogen_count": ("int", lambda m: sum(m.hydrogens)),
-    "fragments": ("int", lambda m: len(m.fragments)),
+    "valences": ("array<struct<element: int, charge: int, valence: int>>", _valences),
+    "hydrogens": ("array<int>", lambda m: m.hydrogens),
+    "fragment_sizes": ("array<int>", lambda m: list(map(len, m.fragments))),
+    "pieces": ("array<struct<shape: string, piece_smiles: string>>", _pieces),
     "bonds": ("array<struct<a: int, b: int, bond_type: int>>", _typed_bonds),
     "atom_census": ("bigint", _atom_census),
     "structure_key": ("string", structure_key),
@@ -72,21 +87,28 @@ _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
     # Canonical spellings for matching, which must keep every bond type: of a compound, and of a substructure query.
     "stored_smiles": ("string", lambda m: write_smiles(m, keep_bonds=True)),
     "pattern": ("string", lambda m: write_smiles(m, stereo=False, keep_bonds=True)),
-    # The text as it was given, unless salts had to be taken out of it. Far cheaper than any of the above.
-    "plain_smiles": ("string", lambda m: m.text or write_smiles(m)),
     "scaffold": ("struct<key: string, atom_count: int>", _scaffold),
     "cores": ("array<struct<core_smiles: string, core_atoms: int>>", _cores),
 }
 _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
-    # The Morgan fingerprint: its atom environments, the bits that they set, their number, and those bits as words.
+    # The atom environments of the Morgan fingerprint.
     "codes": ("array<bigint>", lambda b: b.as_lists(b.morgan_codes, np.int64)),
-    "bits": ("array<smallint>", lambda b: b.as_lists(b.morgan_bits, np.int16)),
-    "bit_count": ("int", lambda b: b.as_lists(b.morgan_bits, np.int16).value_lengths()),
-    "fingerprint": ("array<bigint>", lambda b: b.as_words(b.morgan_bits)),
     # The paths that serve as join keys, and all paths folded into words.
     "paths": ("array<int>", lambda b: b.as_lists(b.indexed_paths, np.int32)),
     "screen": ("array<bigint>", lambda b: b.as_words(b.paths)),
 }
+# The properties that Spark derives, each from one of the above or from an earlier one of these.
+_DERIVED = {
+    "atom_count": ("hydrogens", "size(hydrogens)"),
+    "hydrogen_count": ("hydrogens", "aggregate(hydrogens, 0, (total, carried) -> total + carried)"),
+    "fragments": ("fragment_sizes", "size(fragment_sizes)"),
+    "bits": ("codes", f"sort_array(array_distinct(transform(codes, code -> smallint(code % {FINGERPRINT_BITS}))))"),
+    "bit_count": ("bits", "size(bits)"),
+    "fingerprint": ("bits", vector_sql("bits")),
+}
+# A charged atom has the limit of the element with as many electrons.
+_VALENCE_LIMITS = ", ".join(f"{element}, {limit}" for element, limit in MAX_VALENCE.items())
+_IS_OVERBONDED = f"exists(valences, atom -> atom.valence > map({_VALENCE_LIMITS})[atom.element - atom.charge])"
 
 # The properties that each kind of search compares.
 EXACT_INDEX = ("structure_key",)
@@ -95,7 +117,7 @@ SUBSTRUCTURE_INDEX = ("paths", "screen")
 SUBSTRUCTURE_QUERY = ("pattern", *SUBSTRUCTURE_INDEX)
 SEARCH_INDEX = (*EXACT_INDEX, *SIMILARITY_INDEX, *SUBSTRUCTURE_INDEX)
 # Raise this when the values of SEARCH_INDEX change: stored ones would then silently fail to match new ones.
-INDEX_VERSION = 2
+INDEX_VERSION = 3
 
 
 def molecule_of(text: str | None) -> Molecule:
@@ -103,19 +125,26 @@ def molecule_of(text: str | None) -> Molecule:
     return read_smiles(_FIRST_TOKEN.match(text or "")[1])
 
 
-def describe(rows: DataFrame, *properties: str, salts: Sequence[str] | None = None) -> DataFrame:
+def describe(rows: DataFrame, *properties: str, salts: Salts | None = None) -> DataFrame:
     """Add ``error`` and the named properties of the molecule in the column ``smiles``.
 
     ``error`` is 'syntax', 'aromaticity', 'valence' or null, and the properties are null where it is
-    not. Given ``salts``, they describe what is left after removing those, and ``salts_removed`` counts
-    the fragments that went. Rows are dealt out evenly, so a text that is very frequent is no hot key.
+    not. Given ``salts``, they describe what ``without_salts`` leaves, whose columns are added too.
+    Rows are dealt out evenly, so a text that is very frequent is no hot key.
     """
-    return _describe(rows, "smiles", molecule_of, properties, salts)
+    if salts is None:
+        return _describe(rows, "smiles", molecule_of, properties, "valence")
+
+    def read_parent(text: str | None) -> Molecule:
+        return Molecule([], [], []) if text == "" else molecule_of(text)
+
+    computed = [name for name in properties if name != "plain_smiles"]
+    return _describe(without_salts(rows, salts), "plain_smiles", read_parent, computed, "valence")
 
 
 def describe_sdf_records(rows: DataFrame, *properties: str) -> DataFrame:
     """As ``describe`` for the column ``record``; ``error`` is 'format', 'empty', 'chemistry' or null."""
-    return _describe(rows, "record", lambda record: read_sdf_record(record.split("\n")), properties, None)
+    return _describe(rows, "record", lambda record: read_sdf_record(record.split("\n")), properties, "chemistry")
 
 
 def describe_valid(rows: DataFrame, *properties: str) -> DataFrame:
@@ -129,47 +158,71 @@ def with_properties(compounds: DataFrame, properties: Sequence[str]) -> DataFram
     return materialize(describe_valid(compounds, *missing)) if missing else compounds
 
 
-def salt_smiles(salt_list: DataFrame) -> list[str]:
-    """A table of salts as the setting that ``describe`` takes. It goes to every task, so its size is checked."""
-    salts = [row.smiles for row in salt_list.select("smiles").limit(MOST_SALTS + 1).collect()]
-    if len(salts) > MOST_SALTS:
-        raise ValueError(f"a salt list may have at most {MOST_SALTS} entries")
-    return salts
+def without_salts(rows: DataFrame, salts: Salts) -> DataFrame:
+    """Add ``plain_smiles``, the molecule without the listed fragments, and their number as ``salts_removed``.
+
+    A fragment goes if it equals a whole valid salt in elements, bonds and bond types. The text is empty if nothing
+    is left. Where nothing goes, also because the molecule is invalid, it is the first token as it was given.
+    """
+    if not isinstance(salts, DataFrame):
+        salts = rows.sparkSession.sql("SELECT explode(split(:texts, ' ')) AS smiles", {"texts": " ".join(salts)})
+    of_salts = describe_valid(salts.select("smiles"), "pieces").where("size(pieces) = 1")
+    shapes = of_salts.selectExpr("get(pieces, 0).shape AS shape", "true AS is_salt").distinct()
+
+    # Most texts need not be read: they are in one piece, and have more atoms than any salt has letters.
+    most_atoms = salts.selectExpr("max(regexp_count(smiles, '[A-Za-z]'))").scalar()
+    least_atoms = F.regexp_count(first_token("smiles"), F.lit(r"\[[0-9]*[A-GI-Za-z][^\]]*|[CNOScnos]"))
+    suspects = rows.select("smiles").where(F.col("smiles").contains(".") | (least_atoms <= most_atoms)).distinct()
+    parents = (
+        describe_valid(suspects, "pieces")
+        .selectExpr("smiles", "inline(pieces)")
+        .join(shapes, "shape", "left")
+        .groupBy("smiles")
+        .agg(
+            F.expr("int(count(is_salt)) AS salts_removed"),
+            F.expr("array_join(sort_array(collect_list(if(is_salt, NULL, piece_smiles))), '.') AS plain_smiles"),
+        )
+        .where("salts_removed > 0")
+    )
+    return rows.join(as_lookup(parents), "smiles", "left").select(
+        *rows.columns,
+        F.expr("nvl(salts_removed, 0) AS salts_removed"),
+        F.nvl("plain_smiles", first_token("smiles")).alias("plain_smiles"),
+    )
 
 
 def _describe(
-    rows: DataFrame,
-    column: str,
-    read: Callable[[str], Molecule],
-    properties: Sequence[str],
-    salts: Sequence[str] | None,
+    rows: DataFrame, column: str, read: Callable[[str], Molecule], properties: Sequence[str], valence_error: str
 ) -> DataFrame:
+    needed = ["valences", *properties]
+    for name in needed:
+        needed += _DERIVED.get(name, ())[:1]
+    parsed = _parse(rows, column, read, [name for name in dict.fromkeys(needed) if name not in _DERIVED])
+    derived = (f"{sql} AS {name}" for name, (_, sql) in _DERIVED.items() if name in needed)
+    judged = parsed.selectExpr("*", f"nvl(unreadable, if({_IS_OVERBONDED}, '{valence_error}', NULL)) AS error", *derived)
+    return judged.selectExpr(*rows.columns, "error", *(f"nvl2(error, NULL, {name}) AS {name}" for name in properties))
+
+
+def _parse(rows: DataFrame, column: str, read: Callable[[str], Molecule], properties: Sequence[str]) -> DataFrame:
+    """Add the reason why a text is ``unreadable``, or else the properties of its graph."""
     spark = rows.sparkSession
     ship_package(spark)
-    declared = ["error string"] if salts is None else ["error string", "salts_removed int"]
-    declared += [f"{name} {(_PER_MOLECULE | _PER_BATCH)[name][0]}" for name in properties]
-    added = StructType.fromDDL(", ".join(declared))
+    declared = (f"{name} {(_PER_MOLECULE | _PER_BATCH)[name][0]}" for name in properties)
+    added = StructType.fromDDL(", ".join(["unreadable string", *declared]))
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
 
-    def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt_list = None if salts is None else SaltList(_valid_molecules(salts))
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch[column].fill_null("").dictionary_encode()
+            texts = batch[column].dictionary_encode(null_encoding="encode")
             distinct = texts.dictionary.to_pylist()
-            described = pa.concat_batches(
-                _describe_texts(distinct[start : start + _MOLECULES_AT_ONCE], read, salt_list, arrow_types)
+            parsed = pa.concat_batches(
+                _parse_texts(distinct[start : start + _MOLECULES_AT_ONCE], read, arrow_types)
                 for start in range(0, len(distinct), _MOLECULES_AT_ONCE)
             ).take(texts.indices)
-            yield pa.record_batch(batch.columns + described.columns, batch.column_names + described.column_names)
+            yield pa.record_batch(batch.columns + parsed.columns, batch.column_names + parsed.column_names)
 
     dealt = rows.repartition(task_count(spark))
-    return dealt.mapInArrow(describe_batches, StructType(rows.schema.fields + added.fields))
-
-
-def _valid_molecules(texts: Sequence[str]) -> Iterator[Molecule]:
-    for text in texts:
-        with suppress(MoleculeError):
-            yield molecule_of(text)
+    return dealt.mapInArrow(parse_batches, StructType(rows.schema.fields + added.fields))
 
 
 @contextmanager
@@ -183,22 +236,18 @@ def _garbage_collection_paused() -> Iterator[None]:
 
 
 @_garbage_collection_paused()
-def _describe_texts(
-    texts: list[str], read: Callable[[str], Molecule], salts: SaltList | None, types: dict[str, pa.DataType]
-) -> pa.RecordBatch:
+def _parse_texts(texts: list[str], read: Callable[[str], Molecule], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     """One row per text, with the columns that ``types`` names."""
     per_molecule = {name: _PER_MOLECULE[name][1] for name in types if name in _PER_MOLECULE}
     molecules, described = [], []
     for text in texts:
         try:
-            given = read(text)
+            molecule = read(text)
         except MoleculeError as error:
-            described.append({"error": str(error)})
+            described.append({"unreadable": str(error)})
             continue
-        molecule = salts.strip(given) if salts else given
         values = {name: compute(molecule) for name, compute in per_molecule.items()}
-        values.update(position=len(molecules), salts_removed=len(given.fragments) - len(molecule.fragments))
-        described.append(values)
+        described.append(values | {"position": len(molecules)})
         molecules.append(molecule)
 
     def column(name: str, arrow_type: pa.DataType) -> pa.Array:

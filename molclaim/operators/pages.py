@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from molclaim.functions.markup import read_page
 from molclaim.functions.text import first_token, iso_day
-from molclaim.operators.skew import as_lookup, narrowed_to
+from molclaim.operators.skew import as_lookup, semi_join
 from molclaim.runtime.session import spread
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
@@ -104,8 +104,11 @@ def patent_statuses(fetches: DataFrame) -> DataFrame:
 
 
 def statuses_for(wanted: Sized, fetches: DataFrame) -> DataFrame:
-    """A lookup table of statuses for each wanted ``patent_num``. If those are few, no other page is parsed."""
-    return as_lookup(patent_statuses(narrowed_to(fetches, wanted.select("patent_num"))))
+    """A lookup table of statuses for each wanted ``patent_num``. No other page is parsed."""
+    patents = wanted.select("patent_num")
+    if not patents.fits_broadcast:
+        patents = Sized.write(patents.rows.distinct())
+    return as_lookup(patent_statuses(semi_join(fetches, patents)))
 
 
 def with_patent_status(patents: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from molclaim.functions.links import site_query
 from molclaim.functions.text import compact_day, first_token
-from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_QUERY, describe
+from molclaim.operators.molecules import EXACT_INDEX, SIMILARITY_INDEX, SUBSTRUCTURE_QUERY, Salts, describe
 from molclaim.operators.skew import join_many
 from molclaim.runtime.sized import Sized
 
@@ -96,7 +96,7 @@ def check_options(rows: DataFrame) -> DataFrame:
     )
 
 
-def check_requests(requests: DataFrame, *properties: str, salts: Sequence[str] | None = None) -> DataFrame:
+def check_requests(requests: DataFrame, *properties: str, salts: Salts | None = None) -> DataFrame:
     """One row per request, with its ``error`` or else its ``OPTIONS`` and its molecule's properties."""
     described = describe(check_options(requests.distinct()), *properties, salts=salts)
     checked = described.withColumn("error", F.expr("nvl(option_error, nvl2(error, 'molecule', NULL))"))

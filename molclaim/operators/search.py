@@ -49,9 +49,14 @@ class CompoundIndex:
     """Matches requests to compounds ``with_index``. A match has ``compound_id``, and its request's id and options."""
 
     def __init__(self, compounds: DataFrame, path_counts: DataFrame | None = None):
-        """Give the result of ``count_paths`` to share it among many substructure searches."""
+        """Give a written result of ``count_paths`` to share it among many substructure searches."""
         self.compounds, self._path_counts = compounds, path_counts
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> CompoundIndex:
+        """The index of a warehouse. For a published one, nothing has to be computed."""
+        return cls(with_index(warehouse.compounds), warehouse.path_counts)
+
     def exact(self, requests: Requests) -> DataFrame:
         """The compounds that are the same structure as a request's molecule, stereo aside."""
         queries = requests.valid.select(*_CARRIED, "structure_key")
@@ -100,4 +105,4 @@ def claims_on(matches: Sized, warehouse: Warehouse) -> DataFrame:
 
 def search(requests: Requests, warehouse: Warehouse) -> DataFrame:
     """The hits of all valid requests: one row per request, matching compound and claiming patent."""
-    return claims_on(CompoundIndex(with_index(warehouse.compounds)).matches(requests), warehouse)
+    return claims_on(CompoundIndex.of(warehouse).matches(requests), warehouse)

@@ -1,13 +1,10 @@
 """Exact Tanimoto joins between tables of fingerprints.
 
-Spark brings together the fingerprints that share a key, and cuts a frequent key into tiles of bounded
-size. A task then scores one tile at a time with numpy, and emits only the pairs that reach the
-threshold. There are two kinds of key, and neither loses a pair:
-
-* The number of set bits, since similarity is at most the smaller number over the larger (Swamidass and
-  Baldi 2007). Each corpus row is shuffled once, which suits few queries or low thresholds.
-* The rarest bits (Bayardo, Ma and Srikant 2007): two similar fingerprints must share one of their first
-  few. That copies each row once per such bit but prunes far more, which suits two large tables.
+Two similar fingerprints must share one of their rarest few bits (Bayardo, Ma and Srikant 2007), and early
+enough in both that the bits after it can reach the threshold (Xiao, Wang, Lin and Yu 2008). So those bits
+are the join keys, and no pair is lost. An index of the queries that is small enough is broadcast and probed
+while the corpus is scanned. Otherwise both sides are shuffled, a frequent key is cut into tiles of bounded
+size, and a task scores one tile at a time with numpy.
 
 Inputs have ``SIMILARITY_INDEX``. Results have their other columns, ``shared_bits``, ``either_bits`` and ``tanimoto``.
 """
@@ -15,6 +12,7 @@ Inputs have ``SIMILARITY_INDEX``. Results have their other columns, ``shared_bit
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, batched
 
 import numpy as np
@@ -23,20 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql
+from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql, shared_bits_sql
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.operators.molecules import SIMILARITY_INDEX
-from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles
+from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles, join_many
 from molclaim.runtime.scratch import materialize
-from molclaim.runtime.session import TILE_ROWS, spread, task_count
+from molclaim.runtime.session import spread, task_count
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
-# Below this threshold the rarest bits are so many that most pairs share one.
-_LEAST_PREFIX_THRESHOLD = 0.7
-# With fewer tiles' worth of queries than this, copying the corpus per rare bit costs more than it saves.
-_LEAST_PREFIX_TILES = 5
-_SIZES_PER_KEY = 4
 # Bounds are widened by this much, so that a pair exactly on its threshold is not lost to floating point.
 ROUNDING_SLACK = 1e-9
 # Comparisons that numpy makes in one step, few enough to stay in the processor's cache.
@@ -44,18 +37,34 @@ _STEP_CELLS = 1 << 16
 _STEPS_PER_OUTPUT_BATCH = 32
 
 
+@dataclass(frozen=True)
+class _QueryIndex(Sized):
+    """A row per search and key, the lowest threshold among them, and the range of bit counts that could match any."""
+
+    least_threshold: float = 1
+    fewest_bits: int = 0
+    most_bits: int = 0
+
+
 def similar_to(queries: Sized, corpus: DataFrame) -> DataFrame:
-    """Each query with each corpus row that reaches the query's own ``threshold``."""
-    if queries.count < _LEAST_PREFIX_TILES * TILE_ROWS.of(corpus.sparkSession):
-        return _join_on_size(queries.rows, corpus)
-    is_strict = F.col("threshold") >= _LEAST_PREFIX_THRESHOLD
-    ranks = _rank_bits(corpus)
-    strict = _score_by_key(
-        _prefix_keys(_rarest_first(queries.rows.where(is_strict), ranks), "threshold"),
-        _prefix_keys(_rarest_first(corpus, ranks), f"{_LEAST_PREFIX_THRESHOLD}D"),
-        ranks,
+    """Each query with each corpus row that reaches the query's own ``threshold``. Equal searches are scored once."""
+    ranks = _rank_bits(queries.rows)
+    named = queries.rows.withColumn("search", F.expr("unhex(md5(string(struct(fingerprint, threshold))))"))
+    searches = named.select("search", "threshold", *SIMILARITY_INDEX).distinct()
+    index = _QueryIndex.write(
+        _prefix_keys(_rarest_first(searches, ranks), "threshold"),
+        least_threshold="nvl(min(threshold), 1)",
+        fewest_bits="nvl(min(int(bit_count * threshold)), 0)",
+        most_bits=f"nvl(max(int(least(bit_count / threshold, {FINGERPRINT_BITS})) + 1), 0)",
     )
-    return strict.union(_join_on_size(queries.rows.where(~is_strict), corpus))
+    ranked = _rarest_first(corpus.where(F.col("bit_count").between(index.fewest_bits, index.most_bits)), ranks)
+    if index.fits_broadcast:
+        pairs = _probe(index, _prefix_keys(ranked, f"{index.least_threshold}D"))
+    else:
+        pairs = _score_by_key(index.rows, _prefix_keys(materialize(spread(ranked)), f"{index.least_threshold}D"), ranks)
+    carried = [name for name in queries.rows.columns if name not in searches.columns]
+    askers = queries.select(*carried, search="fingerprint").shrunk_to(named.select(*carried, "search"))
+    return join_many(pairs, askers, ["search"], costly=True).select(*carried, *pairs.drop("search").columns)
 
 
 def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFrame:
@@ -64,7 +73,7 @@ def similar_pairs(rows: DataFrame, id_column: str, threshold: float) -> DataFram
     The fingerprint with fewer bits, ``b``, must share a larger part of them, so it needs fewer keys.
     """
     ranks = _rank_bits(rows)
-    ranked = _rarest_first(rows, ranks)
+    ranked = materialize(_rarest_first(spread(rows), ranks))
     larger, smaller = (
         ranked.selectExpr(f"{id_column} AS {side}", f"bit_count AS {side}_size", *SIMILARITY_INDEX) for side in "ab"
     )
@@ -89,26 +98,40 @@ def size_bounds(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def _join_on_size(queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    fewest, most = "int(bit_count * threshold)", f"int(least(bit_count / threshold, {FINGERPRINT_BITS}) + 1)"
-    keys = f"explode(sequence({fewest} div {_SIZES_PER_KEY}, {most} div {_SIZES_PER_KEY}))"
-    return _score_by_key(
-        queries.selectExpr("*", "0 AS skipped_bits", f"{keys} AS key"),
-        corpus.where("bit_count IS NOT NULL").selectExpr("*", f"bit_count div {_SIZES_PER_KEY} AS key"),
+def _probe(index: Sized, entries: DataFrame) -> DataFrame:
+    """The similar pairs of a broadcast index and the keys of a corpus, each under the first key that it shares."""
+    asked = index.rows.selectExpr(
+        "key",
+        "search",
+        "threshold",
+        "bit_count AS asked_size",
+        "bit_count - skipped_bits AS asked_left",
+        "slice(bits, 1, skipped_bits) AS asked_earlier",
+        "fingerprint AS asked",
     )
-
-
-def _rank_bits(corpus: DataFrame) -> list[int]:
+    shared = f"({shared_bits_sql('asked', 'fingerprint')})"
+    could_share = f"least(asked_left, bit_count - skipped_bits) + {ROUNDING_SLACK}"
+    is_match = f"""CASE
+        WHEN ({could_share}D) * (1 + threshold) < (asked_size + bit_count) * threshold THEN false
+        WHEN ({shared} + {ROUNDING_SLACK}D) * (1 + threshold) < (asked_size + bit_count) * threshold THEN false
+        ELSE NOT arrays_overlap(asked_earlier, bits) END"""
+    carried = entries.drop(*SIMILARITY_INDEX, "key", "skipped_bits").columns
+    scores = (f"{shared} AS shared_bits", "asked_size + bit_count - shared_bits AS either_bits")
+    pairs = entries.join(F.broadcast(asked), "key").where(is_match).selectExpr("search", *carried, *scores)
+    return pairs.selectExpr("*", "shared_bits / either_bits AS tanimoto").where("tanimoto >= threshold")
+
+
+def _rank_bits(rows: DataFrame) -> list[int]:
     """For each of the 1024 bits, its place among them from the rarest to the most common."""
-    counts = dict(corpus.selectExpr("explode(bits) AS bit").groupBy("bit").count().collect())
+    counts = dict(rows.selectExpr("explode(bits) AS bit").groupBy("bit").count().collect())
     rarest_first = sorted(range(FINGERPRINT_BITS), key=lambda bit: counts.get(bit, 0))
     return np.argsort(rarest_first).tolist()
 
 
 def _rarest_first(rows: DataFrame, ranks: Sequence[int]) -> DataFrame:
-    """Replace ``bits`` by their sorted ranks, and write the rows out, since cutting tiles reads them twice."""
+    """Replace ``bits`` by their sorted ranks."""
     ranked = F.expr(f"sort_array(transform(bits, bit -> smallint({lookup_sql(ranks)}[int(bit)])))")
-    return materialize(spread(rows.where("bit_count IS NOT NULL")).withColumn("bits", ranked))
+    return rows.where("bit_count IS NOT NULL").withColumn("bits", ranked)
 
 
 def _prefix_keys(ranked: DataFrame, share: str) -> DataFrame:

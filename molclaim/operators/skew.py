@@ -17,9 +17,6 @@ from molclaim.runtime.sized import Sized
 
 TILE_COLUMNS = ("left_slice", "right_slice")
 
-# Only this many of the largest keys are tiled, which bounds their broadcast. Any other key has at most
-# one part in as many of the rows, and is joined in one piece.
-_MOST_TILED_KEYS = 50_000
 _MOST_PUSHED_KEYS = 100
 
 
@@ -77,19 +74,17 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tu
     """
     tile_rows = TILE_ROWS.of(left.sparkSession)
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false AS is_left"))
-    frequent = (
+    frequent = as_lookup(
         sides.groupBy(*keys)
         .agg(
             F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS left_slices"),
             F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_slices"),
         )
         .where("left_slices > 1 OR right_slices > 1")
-        .orderBy(F.expr("left_slices + right_slices").desc(), *keys)
-        .limit(_MOST_TILED_KEYS)
     )
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(frequent), list(keys), "left").selectExpr(
+        return rows.join(frequent, list(keys), "left").selectExpr(
             *rows.columns,
             f"int(pmod(xxhash64({', '.join(rows.columns)}), greatest({own}_slices, 1))) AS {own}_slice",
             f"explode(sequence(0, int(greatest({other}_slices, 1)) - 1)) AS {other}_slice",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.operators.molecules import SEARCH_INDEX, describe
+from molclaim.operators.molecules import SEARCH_INDEX, Salts, describe
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.sized import Sized
 
@@ -41,7 +41,7 @@ class StagedFeed:
     ``reason``. A rejection removes that file's mentions of the compound and touches no other file.
     """
 
-    def __init__(self, lines: DataFrame, salts: Sequence[str], properties: Sequence[str] = STORED_PROPERTIES):
+    def __init__(self, lines: DataFrame, salts: Salts, properties: Sequence[str] = STORED_PROPERTIES):
         self.lines = materialize(lines)
         self.first_smiles = materialize(first_in_file(self.lines, ["compound_id"], "smiles"))
         described = describe(self.first_smiles.select("smiles").distinct(), "fragments", *properties, salts=salts)

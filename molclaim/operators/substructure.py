@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from molclaim.functions.bit_vectors import is_subset_sql
 from molclaim.functions.chemistry.subgraphs import Pattern
 from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, molecule_of
-from molclaim.operators.skew import as_lookup, join_many
+from molclaim.operators.skew import join_many, narrowed_to
 from molclaim.runtime.session import TILE_ROWS, task_count
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
 
 def count_paths(compounds: DataFrame) -> DataFrame:
-    """The number of compounds with each ``path``, as a lookup table that serves any number of searches."""
-    return as_lookup(compounds.selectExpr("explode_outer(paths) AS path").groupBy("path").count())
+    """The ``count`` of compounds with each ``path``. Such tables add up, and decide only how fast a search is."""
+    return compounds.selectExpr("explode_outer(paths) AS path").groupBy("path").count()
 
 
 def substructure_matches(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
@@ -45,15 +45,19 @@ def screen_candidates(queries: Sized, summaries: DataFrame) -> DataFrame:
 
 def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
     """Each distinct ``pattern`` with the compounds that have its rarest path and all of its screen bits."""
+    asked = queries.rows.selectExpr("pattern", "screen AS wanted", "explode(paths) AS path")
+    counts = path_counts.join(asked, "path", "left_semi").groupBy("path").agg(F.expr("sum(count) AS count"))
     rarest_paths = (
-        queries.rows.selectExpr("pattern", "screen AS wanted", "explode(paths) AS path")
-        .join(path_counts, "path", "left")
+        asked.join(counts, "path", "left")
         .groupBy("pattern", "wanted")
         # A path has 31 bits, so this orders by count and then by path.
         .agg(F.expr("min_by(path, shiftleft(nvl(count, 0), 31) + path) AS path"))
     )
     anchors = queries.select("pattern", wanted="screen").shrunk_to(rarest_paths)
     entries = compounds.selectExpr("* EXCEPT (paths)", "explode_outer(paths) AS path")
+    if not anchors.fits_broadcast:
+        anchors = Sized.write(rarest_paths)
+        entries = narrowed_to(entries, Sized.write(anchors.rows.select("path").distinct()))
     pairs = join_many(entries, anchors, ["path"]).where(is_subset_sql("wanted", "screen"))
     return pairs.drop("path", "wanted", "screen")
 

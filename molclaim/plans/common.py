@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molclaim.model import Warehouse
 from molclaim.operators.feed import clean_lines
-from molclaim.operators.molecules import salt_smiles
 from molclaim.operators.pages import with_patent_status
 from molclaim.operators.staging import MENTION_KEY, STORED_PROPERTIES, StagedFeed
 from molclaim.runtime.scratch import materialize, scratch_path
-from molclaim.runtime.session import side_by_side
 from molclaim.sources.feed_files import balanced_part_name, whole_name, with_file_seq, write_feed_files
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
@@ -31,9 +29,9 @@ def published(name: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
     return publish_tables(spark, output_folder(spark, out_dir), **{name: rows}).table(name)
 
 
-def read_salts(spark: SparkSession, data_dir: str) -> list[str]:
-    """The SMILES of the fragments that a load strips."""
-    return salt_smiles(read_table(spark, data_dir, "salt_list"))
+def read_salts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fragments that a load strips."""
+    return read_table(spark, data_dir, "salt_list")
 
 
 def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +46,7 @@ def read_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_feed(spark: SparkSession, data_dir: str, properties: Sequence[str] = STORED_PROPERTIES) -> StagedFeed:
     """The whole feed as one staged batch, with the given properties of its structures."""
-    lines, salts = side_by_side(spark, lambda: read_ordered_lines(spark, data_dir), lambda: read_salts(spark, data_dir))
-    return StagedFeed(lines, salts, properties)
+    return StagedFeed(read_ordered_lines(spark, data_dir), read_salts(spark, data_dir), properties)
 
 
 def read_patents_with_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def warehouse_of(snapshot: Snapshot) -> Warehouse:
         name: snapshot.table(name) if snapshot.version else empty_table(spark, schema)
         for name, schema in WAREHOUSE_SCHEMAS.items()
     }
-    return Warehouse(**tables)
+    return Warehouse(**tables, path_counts=snapshot.table("path_counts") if "path_counts" in snapshot else None)
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:

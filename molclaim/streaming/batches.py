@@ -14,6 +14,9 @@ from molclaim.runtime.scratch import materialize, scratch_scope
 from molclaim.runtime.shipping import ship_package
 from molclaim.sources.snapshots import Draft, open_snapshot
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
     """The Parquet files that land in a folder or below it, with the declared schema of the named table."""
@@ -24,7 +27,10 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str, bytes_per_bat
 def start_batches(
     stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Hand new or updated rows to ``handle``: at the interval ``every``, or, without one, until caught up."""
+    """Hand new or updated rows to ``handle``: at the interval ``every``, or, without one, until caught up.
+
+    No late row is dropped, so state grows with the keys seen. Unless the session names a store, it is kept in RocksDB.
+    """
 
     def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
@@ -32,6 +38,7 @@ def start_batches(
 
     # Files added from inside a batch would reach only that stream's own session.
     ship_package(stream.sparkSession)
+    stream.sparkSession.conf.set(_STATE_STORE, stream.sparkSession.conf.get(_STATE_STORE, _ROCKS_DB))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
     return writer.foreachBatch(handle_and_tidy_up).trigger(**trigger).start()

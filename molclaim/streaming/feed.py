@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from molclaim.jobs.load import load_scan
 from molclaim.model import CLAIMS, claims
 from molclaim.operators.feed import clean_lines
-from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, describe
+from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, Salts, describe
 from molclaim.operators.skew import narrowed_to, semi_join
 from molclaim.operators.staging import LAST_FILE_FIRST_LINE, MENTION_KEY
 from molclaim.operators.substructure import count_paths, substructure_matches
@@ -30,7 +28,7 @@ def load_landing_files(
     landing_dir: str,
     warehouse_dir: str,
     progress_dir: str,
-    salts: Sequence[str] = COMMON_SALTS,
+    salts: Salts = COMMON_SALTS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -44,7 +42,7 @@ def load_landing_files(
 
 
 def watch_claims(
-    lines: DataFrame, fragments: Sized, out_dir: str, salts: Sequence[str] = COMMON_SALTS, every: str | None = None
+    lines: DataFrame, fragments: Sized, out_dir: str, salts: Salts = COMMON_SALTS, every: str | None = None
 ) -> StreamingQuery:
     """Watch for claims on compounds that, once desalted, contain one of the ``fragments`` of ``prepare_watchlist``.
 

@@ -27,7 +27,7 @@ def answer_requests(
     """
     spark = requests.sparkSession
     compounds = with_index(warehouse.compounds)
-    index = CompoundIndex(compounds, count_paths(compounds))
+    index = CompoundIndex(compounds, warehouse.path_counts or materialize(count_paths(compounds)))
 
     def write(batch: DataFrame, draft: Draft) -> None:
         # A stateful stream's own session runs without adaptive execution, which the search relies on.

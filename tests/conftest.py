@@ -40,4 +40,4 @@ def session(request):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")

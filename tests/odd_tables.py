@@ -24,6 +24,11 @@ SMALL = [
     *("CCN", "CCN.c1ccccc1", "[Zn+2]", "C" * 150, "C" * 160, "O=c1cccc[nH]1", "Oc1ccccn1", "C1C2CC3CC1CC(C2)C3"),
 ]
 SALTED = ["CCN.Cl", "[Na+].CC[O-]", "[Na+].[Cl-]", "Cl", ANALOGUES[0] + ".O.O", "CC(=O)[O-]." + ANALOGUES[30]]
+# Rings that are not aromatic, so that it matters where their double bonds lie.
+UNSTEADY = [
+    *("CC1=CC=CC=CC=C1C", "c1ccccc1C1=CC=CC=CC=C1c1ccncc1"),
+    *("CC1=C(C)C=CC=CC=C1", "c1ccccc1C1=C(c2ccncc2)C=CC=CC=C1"),
+]
 INVALID = ["C1CC", "c1cccc1", "C(C)(C)(C)(C)C", "n/a", "C*", " ", ""]
 NUMBERS = [f"US{7000 + n}{kind}" for n, kind in enumerate(["B2", "A1", "B1"] * 30)] + ["USé1B2", "US" + "9" * 31]
 FILES = ["map_1_2.txt.gz", "map_1_10.txt.gz", "map_01_2.txt.gz", "map_2_1.txt.gz", "_é +%41*/x:[1].txt.gz", "notes"]
@@ -145,6 +150,21 @@ def _runs(rng):
     return [(key, _moment(rng, 2024, 150), *file, names[key % 5], *_options(rng)) for key, file in enumerate(files, -1)]
 
 
+def _add_unsteady_rings(tables):
+    """Each is stored under a patent of its own, comes plain and salted in the feed, and is asked and watched for."""
+    day = datetime(2021, 1, 1)
+    for key, ring in enumerate(UNSTEADY, 7000):
+        tables["stored_compounds"].append((key, ring))
+        tables["stored_patents"].append((key, f"US1{key}B2", day))
+        tables["stored_mentions"].append((key, key, 2, 1))
+        tables["watchlist"].append((key, "ring", ring))
+        for number, text in ((key + 100, ring), (key + 200, f"{ring}.Cl")):
+            fields = f"SCHEMBL{number}", text, "KEY", "1", f"US-1{number}-B2", "2021-01-01", "2", "1"
+            tables["mention_feed"].append(("map_3_1.txt.gz", number, day, *fields))
+            for offset, mode in ((0, "substructure"), (1000, "similarity")):
+                tables["search_requests"].append((number + offset, datetime(2024, 2, 1), text, mode, 0.9, None, None))
+
+
 def write_tables(folder, **tables):
     for name in INPUT_SCHEMAS:
         pq.write_table(arrow_table(tables.get(name, []), name), folder / f"{name}.parquet")
@@ -154,8 +174,7 @@ def write_tables(folder, **tables):
 def write_odd_tables(folder, seed=0):
     rng = random.Random(seed)
     compounds, patents, mentions = _warehouse(rng)
-    return write_tables(
-        folder,
+    tables = dict(
         stored_compounds=compounds,
         stored_patents=patents,
         stored_mentions=mentions,
@@ -169,3 +188,5 @@ def write_odd_tables(folder, seed=0):
             (n, None, text) for n, text in enumerate(["c1ccsc1", "S1C=CC=C1", "CO", "F.C1COCCN1", "[2H]O", "c1", None])
         ],
     )
+    _add_unsteady_rings(tables)
+    return write_tables(folder, **tables)

@@ -1,6 +1,7 @@
 """What a task knows about one molecule, on known cases and on random graphs."""
 
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +12,11 @@ from molclaim.functions.chemistry.features import MoleculeBatch
 from molclaim.functions.chemistry.molecule import Molecule, MoleculeError
 from molclaim.functions.chemistry.sdf_reader import read_sdf_record
 from molclaim.functions.chemistry.smiles_writer import write_smiles
-from molclaim.functions.chemistry.subgraphs import Pattern, SaltList, cores
-from molclaim.operators.molecules import COMMON_SALTS, molecule_of
+from molclaim.functions.chemistry.subgraphs import Pattern, cores
+from molclaim.operators.molecules import COMMON_SALTS, describe, molecule_of, without_salts
 from tests.odd_tables import ANALOGUES, SMALL
 from tests.plain import chemistry as plain
-from tests.support import v2000, v3000
+from tests.support import frame, rows_of, v2000, v3000
 
 # Graphs whose atoms look alike from nearby without being interchangeable, and ones with much symmetry.
 CAGES = [
@@ -33,7 +34,7 @@ CAGES = [
 
 
 def bits(molecule):
-    return MoleculeBatch([molecule]).morgan_bits[1].tolist()
+    return sorted({code % 1024 for code in MoleculeBatch([molecule]).morgan_codes[1].tolist()})
 
 
 def paths(molecule):
@@ -69,13 +70,13 @@ def molecules(draw, most_atoms=12):
     {
         "syntax": ["", " ", "C1CC", "C(", "C)", "C()C", "C==C", "C.", "C*", "[Xx]", "[C", "C11", "C=1CC#1", "n/a"],
         "aromaticity": ["cc", "c1cccc1", "c1ccnc1", "Cc"],
-        "valence": ["C(C)(C)(C)(C)C", "O=O=O", "CN(=O)=O", "F(C)C", "[CH5]", "[OH3]"],
+        "valence": ["C(C)(C)(C)(C)C", "O=O=O", "CN(=O)=O", "F(C)C", "[CH5]", "[OH3]", "C[H]C", "[NH5+]"],
     }.items(),
 )
-def test_invalid_texts_are_refused_with_the_reason(error, texts):
-    for text in texts:
-        with pytest.raises(MoleculeError, match=error):
-            molecule_of(text)
+def test_invalid_texts_are_refused_with_the_reason(spark, error, texts):
+    properties = ("structure_key", "canonical_smiles", "kekule_smiles", "pieces", "cores", "fingerprint", "paths")
+    described = describe(frame(spark, [(text,) for text in texts], "smiles string"), *properties)
+    assert sorted(rows_of(described)) == [(text, error, *[None] * len(properties)) for text in sorted(texts)]
 
 
 @pytest.mark.parametrize(
@@ -87,8 +88,11 @@ def test_atoms_and_hydrogens(text, atoms, hydrogens):
     assert (len(molecule.atoms), sum(molecule.hydrogens)) == (atoms, hydrogens)
 
 
-def test_fingerprint_of_ethanol():
-    assert bits(molecule_of("CCO")) == [33, 80, 222, 294, 386, 807]
+def test_fingerprint_of_ethanol(spark):
+    ethanol = describe(frame(spark, [("CCO",)], "smiles string"), "bits", "bit_count", "fingerprint").first()
+    assert ethanol.bits == bits(molecule_of("CCO")) == [33, 80, 222, 294, 386, 807]
+    assert [bit for bit in range(1024) if ethanol.fingerprint[bit // 64] >> bit % 64 & 1] == ethanol.bits
+    assert ethanol.bit_count == 6
 
 
 @pytest.mark.parametrize("text", CAGES + SMALL + ANALOGUES[::5])
@@ -134,19 +138,54 @@ def test_a_mark_that_means_nothing_is_dropped():
         ("CCO", "C[O-]", False),
         ("CN", "C.N", True),
         ("CN", "C.C", False),
+        ("C(CC)C", "CC.CC", True),
     ],
 )
 def test_containment(compound, query, expected):
     assert Pattern(molecule_of(query)).occurs_in(molecule_of(compound)) is expected
 
 
+def test_desalting(spark):
+    parents = {"CCN.Cl": "CCN", "[Na+].[Cl-]": "", "CCCl": "CCCl", "C.O.C": "C.C", "[K+].C[O-]": "C[O-]"}
+    parents |= {"N(C1CCCCC1)C1CCCCC1": "", "[H]C([H])([H])C(=O)O[H] acetic acid": "", "C(C)(C)(C)(C)C.O": None}
+    stripped = without_salts(frame(spark, [(text,) for text in parents], "smiles string"), COMMON_SALTS)
+    expected = {text: text if parent is None else parent for text, parent in parents.items()}
+    assert dict(rows_of(stripped, "smiles", "plain_smiles")) == expected
+
+
+def test_a_salt_table_may_have_any_size(spark):
+    salts = spark.range(120_000).selectExpr("if(id = 119999, 'Br', 'Cl') AS smiles")
+    assert rows_of(without_salts(frame(spark, [("Br.CN",)], "smiles string"), salts)) == [("Br.CN", 1, "CN")]
+
+
 @pytest.mark.parametrize(
-    "text, parent", [
-        ("CCN.Cl", "CCN"), ("[Na+].[Cl-]", ""), ("CCCl", "CCCl"), ("C.O.C", "C.C"), ("[K+].C[O-]", "C[O-]")
-    ]
+    "texts",
+    [
+        ("Cc1c(C)cccccc1", "Cc1ccccccc1C", "c1cccc(C)c(C)cc1", "[H]c1cccccc(C)c1C"),
+        ("Cc1ccc(O)cccc1", "Oc1ccccc(C)cc1", "c1c(C)ccccc(O)c1"),
+        ("c1ccc2c(c1)c1ccccc12", "c12c3ccccc3c1cccc2", "c1ccc2c(c1)-c1ccccc1-2"),
+    ],
 )
-def test_desalting(text, parent):
-    assert write_smiles(SaltList(map(molecule_of, COMMON_SALTS)).strip(molecule_of(text))) == parent
+def test_atom_order_does_not_place_the_double_bonds_of_a_lower_case_ring(texts):
+    first, *others = map(molecule_of, texts)
+    assert all(bits(other) == bits(first) and Pattern(other).occurs_in(first) for other in others)
+
+
+@pytest.mark.parametrize("groups", [5, 9, 40])
+def test_many_alike_fragments_are_placed_or_ruled_out_quickly(groups):
+    compound, started = molecule_of("N".join(["C(C)(C)"] * groups)), time.process_time()
+    assert Pattern(molecule_of(".".join(["CC"] * groups))).occurs_in(compound)
+    assert not Pattern(molecule_of(".".join(["CC"] * (groups + 1)))).occurs_in(compound)
+    assert not Pattern(molecule_of("C." * 2 * groups + "[NH4+]")).occurs_in(compound)
+    assert time.process_time() - started < 1
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(molecules(most_atoms=9), st.lists(st.sampled_from("C CC CC CCC CN C=C".split()), min_size=2, max_size=4))
+def test_queries_in_several_pieces_match_as_by_brute_force(compound, pieces):
+    texts = write_smiles(compound), ".".join(pieces)
+    compound, query = map(molecule_of, texts)
+    assert Pattern(query).occurs_in(compound) == plain.contains(*map(plain.graph, texts))
 
 
 def test_both_sdf_forms_read_as_the_smiles():

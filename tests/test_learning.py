@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from molclaim.jobs.learning import learn_claims, learn_expiry
+from molclaim.jobs.learning import area_under_roc, learn_claims, learn_expiry
 from molclaim.model import claims
 from molclaim.sources.tables import read_table
 from molclaim.sources.warehouse import read_stored_tables
@@ -31,3 +31,8 @@ def test_held_out_pages_change_no_estimate(spark, data_root, tmp_path):
     assert seen == unseen
     quality = snapshots[0].table("quality").first()
     assert quality.model < quality.baseline
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(cramped):
+    tested = cramped.range(200).selectExpr("double(id >= 150) AS label", "0.5 + id * 1e-9 AS model")
+    assert area_under_roc(tested, ["model"]).first().model == 1

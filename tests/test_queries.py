@@ -14,7 +14,10 @@ import duckdb
 import numpy as np
 import pytest
 
+from molclaim.functions.chemistry.smiles_writer import write_smiles
+from molclaim.functions.chemistry.subgraphs import cores
 from molclaim.model import INPUT_SCHEMAS
+from molclaim.operators.molecules import molecule_of
 from molclaim.plans.catalog import all_queries, duckdb_sql, has_sql
 from tests.odd_tables import write_odd_tables
 from tests.plain import chemistry, results
@@ -43,9 +46,9 @@ def about(*names):
 
 
 @pytest.fixture(scope="module", params=["given", "odd"])
-def dataset(request, spark, cramped, data_root, tmp_path_factory):
+def dataset(request, spark, cramped, tmp_path_factory):
     if request.param == "given":
-        return spark, f"{data_root}/sf0.01"
+        return spark, f"{request.getfixturevalue('data_root')}/sf0.01"
     return cramped, write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
@@ -165,8 +168,14 @@ def test_core_is_found_in_most_claimed_compounds(result, world):
         assert (atoms, compounds) == (len(core.atoms), len(claimed))
         assert covered == sum(chemistry.contains(compound, core) for compound in claimed)
         assert share == covered / compounds > 0.5
-    single = {patent for patent, claimed in world.claim_sets.items() if len(claimed & world.compounds.keys()) == 1}
-    assert single <= set(result["patent_id"].to_pylist())
+    found = dict(rows_of(result, "patent_id", "core_atoms"))
+    stored = {row.compound_id: row.smiles for row in world.table("stored_compounds")}
+    for patent, claimed in world.claim_sets.items():
+        offers, votes = [cores(molecule_of(stored[key])) for key in claimed & world.compounds.keys()], Counter()
+        for own in offers:
+            votes.update({(write_smiles(core, keep_bonds=True), len(core.atoms)) for core in own})
+        sizes = [atoms for (_, atoms), count in votes.items() if 2 * count > len(offers)]
+        assert found.get(patent) == max(sizes, default=None)
 
 
 @about("claim_graph_centrality")
