@@ -9,17 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molclaim.functions.links import DEFAULT_SITE
 from molclaim.jobs.load import compact_warehouse, load_feed, rebuild_warehouse
 from molclaim.jobs.reshard import SHARD_LINES, reshard_feed
-from molclaim.jobs.search import report_on_requests, search_file
+from molclaim.jobs.runs import complete_reports, search_file
+from molclaim.jobs.search import report_on_requests
 from molclaim.jobs.workflow import run_workflow
+from molclaim.model import INPUT_SCHEMAS
 from molclaim.operators.disclosure import prepare_watchlist
 from molclaim.operators.molecules import COMMON_SALTS, Salts
 from molclaim.operators.pages import patent_statuses
 from molclaim.operators.requests import DEFAULT_MODE, DEFAULT_THRESHOLD, MODES
 from molclaim.plans.catalog import all_queries
 from molclaim.runtime.scratch import materialize
-from molclaim.runtime.session import build_session
+from molclaim.runtime.session import build_session, empty_table
+from molclaim.sources.feed_files import list_feed_files
 from molclaim.sources.snapshots import Snapshot, open_snapshot, publish_tables
 from molclaim.sources.tables import read_as
 from molclaim.sources.warehouse import read_stored_tables, read_warehouse
@@ -56,8 +60,9 @@ def _reshard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Create a warehouse from feed files, or merge new files into one."""
+    """Create a warehouse from feed files, or merge new and corrected files into one."""
     _print_tables(load_feed(spark, args.feed, args.warehouse, _salts(spark, args)))
+    _warn_of_missing_parts(spark, args.feed)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -65,6 +70,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     folders = (args.landing, args.warehouse, args.progress)
     load_landing_files(spark, *folders, _salts(spark, args), args.files_per_batch, args.every).awaitTermination()
     _print_tables(open_snapshot(spark, args.warehouse))
+    _warn_of_missing_parts(spark, args.landing)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -78,13 +84,23 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
-    """Search for the molecules of a SMILES or SDF file, and write a JSON report."""
-    options = {name: getattr(args, name) for name in ("search_type", "threshold", "after", "before")}
+    """Search for the molecules of a SMILES or SDF file, and write OUT/OUTFILE.json and the pages to fetch."""
+    options = {name: getattr(args, name) for name in ("search_type", "threshold", "after", "before", "site")}
     warehouse = read_warehouse(spark, args.warehouse)
-    written = search_file(args.infile, args.outfile, warehouse, _fetches(spark, args), args.out, **options)
-    if dropped := open_snapshot(spark, args.out).table("dropped_molecules").count():
+    run = search_file(args.infile, args.outfile, warehouse, _fetches(spark, args), args.out, **options)
+    if dropped := run.records - run.molecules:
         print(f"molclaim: {dropped} invalid molecules were not searched for; see dropped_molecules", file=sys.stderr)
-    print(written or "no patent was found")
+    if run.outcome == "no_molecules":
+        raise ValueError(f"{args.infile} holds no valid molecule, so nothing was searched for")
+    _print_worklist(open_snapshot(spark, args.out))
+    print(f"{args.out}/{run.report_name}" if run.report_name else "no patent was found, so no report was written")
+
+
+def _complete(spark: SparkSession, args: Namespace) -> None:
+    """Fill in the latest search's report from pages that have been fetched since."""
+    snapshot = complete_reports(_fetches(spark, args), args.out)
+    _print_tables(snapshot)
+    _print_worklist(snapshot)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -143,9 +159,21 @@ def _salts(spark: SparkSession, args: Namespace) -> Salts:
 
 
 def _fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.pages is None:
+        return empty_table(spark, INPUT_SCHEMAS["page_fetches"])
     return read_as(spark, args.pages, "page_fetches")
 
 
+def _warn_of_missing_parts(spark: SparkSession, feed_dir: str) -> None:
+    for (name,) in list_feed_files(spark, feed_dir).where("NOT is_whole").select("file_name").toLocalIterator():
+        print(f"molclaim: {name} was not loaded, because its parts are not as many as their names say", file=sys.stderr)
+
+
+def _print_worklist(snapshot: Snapshot) -> None:
+    if count := snapshot.rows_written["worklist"]:
+        print(f"{count} pages to fetch are listed in {snapshot.folder / snapshot.paths['worklist'][0]}")
+
+
 def _print_tables(snapshot: Snapshot) -> None:
     print(f"version {snapshot.version} of {snapshot.folder.path}")
     for name, paths in sorted(snapshot.paths.items()):
@@ -182,7 +210,9 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact, "warehouse")
     command("rebuild", _rebuild, "tables", "warehouse")
 
-    by_file = command("search", _search, "warehouse", "pages", "out")
+    by_file = command("search", _search, "warehouse", "out")
+    by_file.add_argument("--pages", help=f"{_PATHS['pages']}, if there are any yet")
+    by_file.add_argument("--site", default=DEFAULT_SITE, help="where the pages are fetched from; default: %(default)s")
     by_file.add_argument("--infile", required=True, help="a .smi, .txt or .sdf file")
     by_file.add_argument("--outfile", required=True, help="name of the report, without its extension")
     by_file.add_argument("--search-type", choices=MODES, help=f"default: {DEFAULT_MODE}")
@@ -190,6 +220,8 @@ def build_parser() -> ArgumentParser:
     by_file.add_argument("--after", metavar="YYYYMMDD", help="only patents published on or after this day")
     by_file.add_argument("--before", metavar="YYYYMMDD", help="only patents published before this day")
 
+    command("complete", _complete, "pages", "out")
+
     by_table = command("report", _report, "requests", "warehouse", "pages", "out")
     by_table.add_argument("--json", action="store_true", help="also export the report as nested JSON lines")
 

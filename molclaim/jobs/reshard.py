@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molclaim.operators.skew import as_lookup
 from molclaim.runtime.folders import Folder
-from molclaim.sources.feed_files import number_lines, part_name, scan_feed_text, shard_name, whole_name, write_feed_text
+from molclaim.sources.feed_files import (
+    file_checksums,
+    number_lines,
+    part_name,
+    scan_feed_text,
+    shard_name,
+    whole_name,
+    write_feed_text,
+)
+from molclaim.sources.snapshots import open_snapshot
 
 SHARD_LINES = 25_000_000
-_LAYOUT_NOTE = "_layout"
+_LAYOUT_NOTE, _INPUT_RECORD = "_layout", "_inputs"
 
 
 def reshard_feed(
@@ -19,17 +29,22 @@ def reshard_feed(
 
     A load takes each shard for a file of its own, so a later shard overrides an earlier one. Named
     ``as_parts`` they load exactly as the whole file would. A shard appears only when it is whole, so a
-    run that was stopped is finished by running it again.
+    run that was stopped is finished by running it again. A file that has changed since it was cut into
+    this folder is refused, because its old shards would stay.
     Returns ``file_name``, ``shard_no`` and ``shard_name`` of every shard.
     """
     if shard_lines < 1:
         raise ValueError("a shard must hold at least one line")
     _claim_folder(Folder(spark, shard_dir), f"{'parts' if as_parts else 'shards'} of {shard_lines} lines")
-    lines, _ = number_lines(scan_feed_text(spark, feed_dir))
+    lines, sources = number_lines(scan_feed_text(spark, feed_dir))
+    _record_inputs(file_checksums(lines), shard_dir)
     lines = lines.withColumn("shard_no", F.expr(f"int((line_no - 1) div {shard_lines}) + 1"))
-    name = part_name("file_name", "shard_no") if as_parts else shard_name("file_name", "shard_no")
+    if as_parts:
+        counts = sources.groupBy("file_name").agg(F.expr(f"(sum(lines) - 1) div {shard_lines} + 1 AS parts"))
+        lines = lines.join(as_lookup(counts), "file_name")
+    name = part_name("file_name", "shard_no", "parts") if as_parts else shard_name("file_name", "shard_no")
     write_feed_text(lines, shard_dir, name if as_parts else whole_name(name))
-    return lines.select("file_name", "shard_no").distinct().withColumn("shard_name", name)
+    return lines.drop("line_no", "text").distinct().select("file_name", "shard_no", name.alias("shard_name"))
 
 
 def _claim_folder(folder: Folder, layout: str) -> None:
@@ -42,6 +57,18 @@ def _claim_folder(folder: Folder, layout: str) -> None:
         raise ValueError(f"{folder.path} holds {earlier}")
 
 
+def _record_inputs(checksums: DataFrame, shard_dir: str) -> None:
+    """Note which contents the folder's shards come from, before any is written."""
+    record = open_snapshot(checksums.sparkSession, f"{shard_dir}/{_INPUT_RECORD}")
+    if record.version:
+        compared = checksums.join(record.table("files").toDF("file_name", "earlier"), "file_name")
+        if changed := compared.where("checksum != earlier").first():
+            raise ValueError(f"{changed.file_name} has changed since it was cut into {shard_dir}; use a new folder")
+    draft = record.draft()
+    draft.add("files", checksums, keys=["file_name"])
+    draft.publish()
+
+
 def summarize_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per feed file its ``lines`` and ``characters``, and its ``first_line`` and ``last_line``."""
     lines, _ = number_lines(scan_feed_text(spark, feed_dir))

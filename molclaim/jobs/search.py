@@ -1,25 +1,20 @@
-"""The searches that users start: a table of requests, or files of molecules, in; expiry reports out."""
+"""Searching for a table of requests, and publishing the expiry report."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from molclaim.model import Warehouse
 from molclaim.operators.reports import expiry_report, hit_patents
-from molclaim.operators.requests import MODES, OPTIONS, Requests, check_options, prepare_requests, properties_for
+from molclaim.operators.requests import MODES, Requests, prepare_requests, properties_for
 from molclaim.operators.search import search, with_index
-from molclaim.runtime.folders import Folder
 from molclaim.runtime.session import side_by_side
-from molclaim.sources.json_reports import write_json_documents, write_json_lines
-from molclaim.sources.molecule_files import molecule_extension, read_molecule_files
-from molclaim.sources.named_files import escape_name
+from molclaim.sources.json_reports import write_json_lines
 from molclaim.sources.snapshots import Snapshot, open_snapshot
 
 REPORTED_PROPERTIES = ("canonical_smiles", *properties_for())
-_LONGEST_REPORT_STEM = 60
 
 
 def prepare_search(
@@ -59,79 +54,3 @@ def export_json(report: DataFrame, out_dir: str) -> Snapshot:
     snapshot = open_snapshot(report.sparkSession, out_dir)
     draft = snapshot.draft(empty=True)
     return draft.publish() if write_json_lines(report, draft) or snapshot.version else snapshot
-
-
-def report_on_runs(runs: DataFrame, path: str, warehouse: Warehouse, fetches: DataFrame, out_dir: str) -> Snapshot:
-    """Carry out runs, each a search for all molecules of one file under one set of options.
-
-    ``file_name`` names a run's file at ``path``, and is null if the file is missing. Publishes a JSON
-    file per run with hits, called ``<outfile>~<run_id>.json`` unless the runs bring a ``report_name``,
-    and the tables ``report``, ``refused_runs`` and ``dropped_molecules``.
-    """
-    spark = runs.sparkSession
-    if "report_name" not in runs.columns:
-        runs = runs.withColumn("report_name", F.concat(_report_stem(), F.lit("~"), "run_id", F.lit(".json")))
-    refusal = F.when(molecule_extension("infile").isNull(), "infile").when(F.isnull("file_name"), "missing_file")
-    runs = check_options(runs).withColumn("reason", refusal.otherwise(F.col("option_error")))
-    accepted = runs.where("reason IS NULL")
-
-    def read_requests() -> Requests:
-        records = read_molecule_files(spark, path, *REPORTED_PROPERTIES)
-        records = records.join(accepted.select("file_name", "run_id", *OPTIONS), "file_name")
-        return Requests.write(records.withColumn("request_id", F.struct("run_id", "record_no")))
-
-    def write_report() -> None:
-        hits = search(requests, warehouse.with_tables(compounds=compounds))
-        report = expiry_report(hit_patents(hits, fetches), requests)
-        draft.add("report", report.selectExpr("request_id.*", "* EXCEPT (request_id)"))
-        write_json_documents(draft.table("report").join(accepted.select("run_id", "report_name"), "run_id"), draft)
-
-    draft = open_snapshot(spark, out_dir).draft(empty=True)
-    requests, compounds, _ = side_by_side(
-        spark,
-        read_requests,
-        lambda: with_index(warehouse.compounds),
-        lambda: draft.add("refused_runs", runs.where("reason IS NOT NULL").select("run_id", "infile", "reason")),
-    )
-    dropped = requests.rows.where("error IS NOT NULL").select("run_id", "record_no", "mol_name", "smiles", "error")
-    side_by_side(spark, write_report, lambda: draft.add("dropped_molecules", dropped))
-    return draft.publish()
-
-
-def search_file(
-    infile: str,
-    outfile: str,
-    warehouse: Warehouse,
-    fetches: DataFrame,
-    out_dir: str,
-    *,
-    search_type: str | None = None,
-    threshold: float | None = None,
-    after: str | None = None,
-    before: str | None = None,
-) -> str | None:
-    """Search for the molecules of one SMILES or SDF file; dates are yyyyMMdd.
-
-    Returns the path of the report ``<outfile>.json``, or None if nothing was found. Raises
-    ``ValueError`` if the file or an option is unacceptable.
-    """
-    spark = fetches.sparkSession
-    folder, _, name = infile.rpartition("/")
-    run = spark.sql(
-        """SELECT 1L AS run_id, localtimestamp() AS submitted_at, :name AS infile, :name AS file_name,
-            :outfile AS outfile, string(:search_type) AS search_type, double(:threshold) AS threshold,
-            string(:after) AS after_date, string(:before) AS before_date""",
-        args=dict(name=name, outfile=outfile, search_type=search_type, threshold=threshold, after=after, before=before),
-    )
-    extension, option_error = check_options(run).select(molecule_extension("infile"), "option_error").first()
-    if not extension or not Folder(spark, folder or ".").has(name):
-        raise ValueError("unacceptable infile")
-    if option_error:
-        raise ValueError(f"unacceptable {option_error}")
-    named = run.withColumn("report_name", F.concat(_report_stem(), F.lit(".json")))
-    reports = Folder(spark, report_on_runs(named, infile, warehouse, fetches, out_dir).location("reports"))
-    return next((reports / name for name in reports.find("*.json")), None)
-
-
-def _report_stem() -> Column:
-    return F.substring(escape_name(F.expr("nvl(nullif(outfile, ''), 'report')")), 1, _LONGEST_REPORT_STEM)

@@ -18,6 +18,8 @@ FEED_FIELDS = (
     "field_freq",
 )
 FEED_SCHEMA = ", ".join(f"{name} string" for name in FEED_FIELDS)
+# A line that is read from a file also has this column: all that follows an eighth tab, or null.
+SURPLUS_FIELDS = "surplus"
 _OPTIONS = "search_type string, threshold double, after_date string, before_date string"
 
 INPUT_SCHEMAS = {

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import NON_SPACE, is_whole_match, iso_day
-from molclaim.model import FEED_FIELDS, FIELD_NAMES
+from molclaim.model import FEED_FIELDS, FIELD_NAMES, SURPLUS_FIELDS
 
 COMPOUND_PREFIX = "SCHEMBL"
 HOME_OFFICE = "US"
@@ -14,6 +14,7 @@ LONGEST_PATENT_NUM = 32
 
 # Each reason for quarantining a line, and the field that it blames.
 FAULTY_FIELD = {
+    "surplus_fields": SURPLUS_FIELDS,
     "bad_id": "compound_ref",
     "bad_patent": "patent_ref",
     "no_smiles": "smiles",
@@ -33,10 +34,11 @@ def patent_num(patent_ref: Column | str) -> Column:
     return F.replace(patent_ref, F.lit("-"))
 
 
-def line_outcome(office: str = HOME_OFFICE) -> Column:
+def line_outcome(lines: DataFrame, office: str = HOME_OFFICE) -> Column:
     """'clean', 'foreign', or the first reason in ``FAULTY_FIELD`` that applies. Null fails every test."""
     number = patent_num("patent_ref")
     passes = {
+        "surplus_fields": F.isnull(SURPLUS_FIELDS) if SURPLUS_FIELDS in lines.columns else F.lit(True),
         "bad_id": is_whole_match("compound_ref", COMPOUND_PREFIX + "[0-9]{1,18}"),
         "bad_patent": is_whole_match(number, f"{NON_SPACE}{{1,{LONGEST_PATENT_NUM}}}"),
         "foreign": number.startswith(office),
@@ -54,8 +56,8 @@ def clean_lines(lines: DataFrame, office: str = HOME_OFFICE) -> DataFrame:
 
     Repeated lines all stay, and the SMILES is not read yet.
     """
-    return lines.where(line_outcome(office) == "clean").select(
-        *(name for name in lines.columns if name not in FEED_FIELDS),
+    return lines.where(line_outcome(lines, office) == "clean").select(
+        *(name for name in lines.columns if name not in (*FEED_FIELDS, SURPLUS_FIELDS)),
         compound_id("compound_ref").alias("compound_id"),
         "smiles",
         patent_num("patent_ref").alias("patent_num"),
@@ -67,9 +69,9 @@ def clean_lines(lines: DataFrame, office: str = HOME_OFFICE) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame, office: str = HOME_OFFICE) -> DataFrame:
     """The malformed lines, whole, with their ``reason`` and the ``bad_value`` that caused it."""
-    blamed = " ".join(f"WHEN '{reason}' THEN {field}" for reason, field in FAULTY_FIELD.items())
+    blamed = " ".join(f"WHEN '{why}' THEN {field}" for why, field in FAULTY_FIELD.items() if field in lines.columns)
     return (
-        lines.withColumn("reason", line_outcome(office))
+        lines.withColumn("reason", line_outcome(lines, office))
         .where("reason NOT IN ('clean', 'foreign')")
         .selectExpr("*", f"CASE reason {blamed} END AS bad_value")
     )

@@ -23,7 +23,7 @@ def file_ledger(raw_lines: DataFrame, staged: StagedFeed) -> DataFrame:
 
     parts = [
         per_file(
-            raw_lines.select("file_name", line_outcome().alias("outcome")),
+            raw_lines.select("file_name", line_outcome(raw_lines).alias("outcome")),
             lines="count(*)",
             foreign_lines="count_if(outcome = 'foreign')",
             clean_lines="count_if(outcome = 'clean')",

@@ -20,6 +20,8 @@ from molclaim.runtime.sized import Sized
 GOOD_FETCH = "(http_status <=> 200 AND html IS NOT NULL)"
 FETCH_ORDER = "struct(fetched_at, fetch_id)"
 STATUS_COLUMNS = ("title_id", "expiry", "expiry_date", "status", "status_detail", "in_force")
+# The kinds of event that name an owner, and what their titles say before the name.
+_OWNER_EVENTS = "map('filed', 'Application filed by ', 'reassignment', 'Assigned to ')"
 _PAGE = "title string, events array<struct<event_type: string, event_title: string, event_date: string>>"
 
 
@@ -98,17 +100,26 @@ def with_status(pages: DataFrame) -> DataFrame:
     ).withColumn("expiry_date", iso_day(F.col("expiry")))
 
 
-def patent_statuses(fetches: DataFrame) -> DataFrame:
-    """``STATUS_COLUMNS`` of each patent that has a page, with the fetch that they come from."""
-    return with_status(current_pages(fetches)).select("patent_num", "fetch_id", "fetched_at", *STATUS_COLUMNS)
+def with_owner(pages: DataFrame) -> DataFrame:
+    """Add the ``owner`` that the last filing or reassignment on a parsed page names, or null."""
+    lead_in = f"{_OWNER_EVENTS}[e.event_type]"
+    naming = f"filter(events, e -> startswith(e.event_title, {lead_in}))"
+    names = f"transform({naming}, e -> substr(e.event_title, len({lead_in}) + 1))"
+    return pages.withColumn("owner", F.expr(f"try_element_at({names}, -1)"))
 
 
-def statuses_for(wanted: Sized, fetches: DataFrame) -> DataFrame:
-    """A lookup table of statuses for each wanted ``patent_num``. No other page is parsed."""
+def patent_statuses(fetches: DataFrame, *further: str) -> DataFrame:
+    """``STATUS_COLUMNS`` of each patent that has a page, the fetch that they come from, and ``further`` columns."""
+    pages = with_owner(with_status(current_pages(fetches)))
+    return pages.select("patent_num", "fetch_id", "fetched_at", *STATUS_COLUMNS, *further)
+
+
+def statuses_for(wanted: Sized, fetches: DataFrame, *further: str) -> DataFrame:
+    """A lookup table of ``patent_statuses`` for each wanted ``patent_num``. No other page is parsed."""
     patents = wanted.select("patent_num")
     if not patents.fits_broadcast:
         patents = Sized.write(patents.rows.distinct())
-    return as_lookup(patent_statuses(semi_join(fetches, patents)))
+    return as_lookup(patent_statuses(semi_join(fetches, patents), *further))
 
 
 def with_patent_status(patents: DataFrame, fetches: DataFrame) -> DataFrame:

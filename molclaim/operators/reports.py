@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from molclaim.functions.links import DEFAULT_SITE, page_url
 from molclaim.model import Warehouse
 from molclaim.operators.ordering import with_position
-from molclaim.operators.pages import GOOD_FETCH, statuses_for
+from molclaim.operators.pages import GOOD_FETCH, good_fetches, statuses_for
 from molclaim.operators.requests import Requests
 from molclaim.operators.search import search
 from molclaim.operators.skew import as_lookup
@@ -16,19 +16,25 @@ from molclaim.runtime.sized import Sized
 
 REPORT_VALUES = ("expiry", "status", "status_detail")
 PAGES_PER_BATCH = 50
+UNKNOWN_OWNER = "(unknown)"
 
 
-def hit_patents(hits: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per request and patent among the hits, with the patent's status if it has a page."""
+def hit_patents(hits: DataFrame, fetches: DataFrame, *further: str) -> DataFrame:
+    """One row per request and patent among the hits, with its page's status and ``further`` columns, if any."""
     patents = Sized.write(hits.select("request_id", "patent_num").distinct())
-    return patents.rows.join(statuses_for(patents, fetches), "patent_num", "left")
+    return patents.rows.join(statuses_for(patents, fetches, *further), "patent_num", "left")
 
 
 def expiry_report(patents: DataFrame, requests: Requests) -> DataFrame:
     """The flat report on ``hit_patents``. A patent without a page keeps its row, under its own number."""
     molecules = requests.valid.select("request_id", query_smiles="canonical_smiles").for_join()
-    return patents.join(molecules, "request_id").selectExpr(
-        "request_id",
+    return report_rows(patents.join(molecules, "request_id"), "request_id")
+
+
+def report_rows(patents: DataFrame, *keys: str) -> DataFrame:
+    """The columns of a report, from hit patents with their status and ``query_smiles``."""
+    return patents.selectExpr(
+        *keys,
         "patent_num",
         "query_smiles",
         "nvl(title_id, patent_num) AS report_key",
@@ -44,9 +50,9 @@ def report_entries(report: DataFrame, owner: str) -> DataFrame:
     return report.groupBy(*key).agg(winner).select(*key, "winner.*")
 
 
-def status_totals(patents: DataFrame) -> DataFrame:
-    """Per request, its ``hit_patents`` counted by status, and the last expiry among those in force."""
-    return patents.groupBy("request_id").agg(
+def status_totals(patents: DataFrame, *keys: str) -> DataFrame:
+    """Per request and any other keys, its ``hit_patents`` counted by status, and the last expiry among those in force."""
+    return patents.groupBy("request_id", *keys).agg(
         F.expr("count(*) AS patents"),
         F.expr("count_if(in_force) AS in_force_patents"),
         F.expr("count_if(status = 'Pending') AS pending_patents"),
@@ -55,6 +61,17 @@ def status_totals(patents: DataFrame) -> DataFrame:
     )
 
 
+def owner_totals(requests: Requests, warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """Per request and ``owner`` of its hit patents, their number, those in force or unknown, and the last expiry."""
+
+    def answer(searches: Requests) -> DataFrame:
+        patents = hit_patents(search(searches, warehouse), fetches, "owner")
+        totals = status_totals(patents.fillna(UNKNOWN_OWNER, "owner"), "owner")
+        return totals.drop("pending_patents").withColumnRenamed("covered_until", "last_expiry")
+
+    return requests.answer_once(answer)
+
+
 def clearance(requests: Requests, warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
     """One ``verdict`` per request on whether patents in force still cover its molecule, with ``status_totals``."""
     totals = requests.answer_once(lambda searches: status_totals(hit_patents(search(searches, warehouse), fetches)))
@@ -81,3 +98,13 @@ def pages_to_fetch(
         page_url("patent_num", site).alias("url"),
         F.expr("nvl(attempts, 0) AS attempts"),
     )
+
+
+def fetcher_worklist(
+    hits: DataFrame, fetches: DataFrame, site: str = DEFAULT_SITE, batch_size: int = PAGES_PER_BATCH
+) -> DataFrame:
+    """As ``pages_to_fetch`` for all searches together: each ``patent_num`` once, with its ``batch_no`` and ``url``."""
+    missing = hits.select("patent_num").distinct().join(good_fetches(fetches), "patent_num", "left_anti")
+    batch_no = F.expr(f"int((position - 1) div {batch_size}) AS batch_no")
+    numbered = with_position(missing, "position", [], ["patent_num"])
+    return numbered.select("patent_num", batch_no, page_url("patent_num", site).alias("url"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from molclaim.model import Warehouse
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.pages import with_patent_status
 from molclaim.operators.staging import MENTION_KEY, STORED_PROPERTIES, StagedFeed
 from molclaim.runtime.scratch import materialize, scratch_path
-from molclaim.sources.feed_files import balanced_part_name, whole_name, with_file_seq, write_feed_files
+from molclaim.sources.feed_files import whole_name, with_file_seq, with_part_names, write_feed_files
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
 
@@ -58,7 +59,10 @@ def read_patents_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_feed_files(spark: SparkSession, data_dir: str, *, in_parts: bool) -> str:
     """Turn the archived feed table back into gzip files, large ones perhaps in parts; returns their folder."""
     lines, feed_dir = read_table(spark, data_dir, "mention_feed"), scratch_path(spark, "feed")
-    write_feed_files(lines, feed_dir, balanced_part_name(lines) if in_parts else whole_name("file_name"))
+    if in_parts:
+        write_feed_files(with_part_names(lines), feed_dir, F.col("part_name"))
+    else:
+        write_feed_files(lines, feed_dir, whole_name("file_name"))
     return feed_dir
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from molclaim.functions.links import DEFAULT_SITE
-from molclaim.jobs.search import export_json, prepare_search, report_on_requests, report_on_runs
+from molclaim.jobs.load import load_feed
+from molclaim.jobs.runs import complete_reports, report_on_runs
+from molclaim.jobs.search import export_json, prepare_search, report_on_requests
 from molclaim.jobs.workflow import run_workflow
 from molclaim.model import Warehouse
 from molclaim.operators.compounds import with_repeats
-from molclaim.operators.reports import clearance, expiry_report, hit_patents, pages_to_fetch
+from molclaim.operators.reports import clearance, expiry_report, hit_patents, owner_totals, pages_to_fetch
 from molclaim.operators.search import search
 from molclaim.operators.skew import as_lookup
 from molclaim.plans.common import output_folder, published, read_salts, restore_feed_files
@@ -18,7 +20,7 @@ from molclaim.sources import molecule_files
 from molclaim.sources.json_reports import read_json_lines
 from molclaim.sources.molecule_files import SDF_EXTENSIONS, SMILES_EXTENSIONS, with_run_id
 from molclaim.sources.tables import read_table
-from molclaim.sources.warehouse import read_stored_tables
+from molclaim.sources.warehouse import read_stored_tables, read_warehouse
 
 
 def _restore_uploads(
@@ -67,6 +69,33 @@ def search_run_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return snapshot.table("report").drop("query_smiles")
 
 
+def search_run_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How every run ended, so that a refusal or a file without molecules is not taken for finding no patent."""
+    _, stored, fetches = _search_inputs(spark, data_dir)
+    runs, upload_dir = _restore_uploads(spark, data_dir)
+    snapshot = report_on_runs(runs, upload_dir, stored, fetches, output_folder(spark, out_dir))
+    return snapshot.table("outcomes").drop("report_name")
+
+
+def page_fetch_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = DEFAULT_SITE
+) -> DataFrame:
+    """Load the feed, carry out every run without pages, then supply the pages: each hit with both worklists."""
+    out_dir, fetches = output_folder(spark, out_dir), read_table(spark, data_dir, "page_fetches")
+    warehouse_dir, report_dir = f"{out_dir}/warehouse", f"{out_dir}/reports"
+    load_feed(spark, restore_feed_files(spark, data_dir, in_parts=True), warehouse_dir, read_salts(spark, data_dir))
+    runs, upload_dir = _restore_uploads(spark, data_dir)
+    first = report_on_runs(runs, upload_dir, read_warehouse(spark, warehouse_dir), fetches.limit(0), report_dir, site)
+    final = complete_reports(fetches, report_dir)
+
+    values = ("report_key", "expiry", "status", "status_detail")
+    hits = final.table("report").groupBy("run_id", "patent_num", *values).count()
+    still_listed = final.table("worklist").selectExpr("patent_num", "true AS is_listed")
+    listed = hits.join(first.table("worklist"), "patent_num").join(still_listed, "patent_num", "left")
+    wanted = "is_listed IS TRUE AS still_wanted"
+    return listed.selectExpr("run_id", "patent_num", "count AS molecules", "url", "batch_no", wanted, *values)
+
+
 def patent_expiry_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each request, the stored patents that claim its molecule, with their legal status and expiry."""
     return report_on_requests(*_search_inputs(spark, data_dir), output_folder(spark, out_dir)).table("report")
@@ -95,6 +124,12 @@ def request_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     return clearance(*prepare_search(requests, stored), fetches)
 
 
+def patent_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who holds the patents that claim each request's molecule, and until when."""
+    requests, stored, fetches = _search_inputs(spark, data_dir)
+    return owner_totals(*prepare_search(requests, stored), fetches)
+
+
 def page_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str = DEFAULT_SITE
 ) -> DataFrame:

@@ -58,6 +58,15 @@ class Folder:
         if not self._system.rename(self._hadoop_path(self / old), target):
             raise OSError(f"could not rename {self / old} to {new}")
 
+    def overwrite(self, old: str, new: str) -> None:
+        """As ``rename``, but the file takes the place of any that has its new name."""
+        jvm = self.spark._jvm
+        mode = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        modes = self.spark.sparkContext._gateway.new_array(mode, 1)
+        modes[0] = mode.OVERWRITE
+        files = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(self._system.getConf())
+        files.rename(*(self._system.makeQualified(self._hadoop_path(self / name)) for name in (old, new)), modes)
+
     def temporary(self, prefix: str) -> str:
         """The name of a new, empty subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

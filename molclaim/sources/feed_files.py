@@ -4,8 +4,8 @@ The first line of a file wins over later ones and a later file wins over earlier
 carries ``line_no``, its place in the file, and ``file_seq``, its file's place among the names.
 
 Gzip cannot be split, so one task reads a file from start to end. A huge file can instead lie on disk in
-numbered parts, ``NAME~1.txt.gz``, ``NAME~2.txt.gz`` and so on, which are read side by side and count as
-the one file ``NAME``. All parts of a file must go into the same load.
+numbered parts, ``NAME~1of8.txt.gz``, ``NAME~2of8.txt.gz`` and so on, which are read side by side and count
+as the one file ``NAME``.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molclaim.functions.text import natural_order
-from molclaim.model import FEED_FIELDS, FEED_SCHEMA
+from molclaim.model import FEED_FIELDS, FEED_SCHEMA, SURPLUS_FIELDS
 from molclaim.operators.ordering import with_running_sums
+from molclaim.operators.skew import as_lookup
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import task_count
 from molclaim.runtime.sized import Sized
@@ -23,18 +24,46 @@ from molclaim.sources.named_files import escape_name, unescape_name, write_named
 
 FEED_SUFFIX = ".txt.gz"
 _SUFFIX_PATTERN = r"\.txt\.gz\z"
-_PART_PATTERN = r"~(-?[0-9]+)" + _SUFFIX_PATTERN
+_PART_PATTERN = r"~(-?[0-9]+)of([0-9]+)" + _SUFFIX_PATTERN
 _LEAST_PART_LINES = 20_000
 _PARTS_PER_TASK = 4
 
 
+def list_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Without reading them, each ``file_name`` with its ``sources`` and whether it ``is_whole``.
+
+    Its ``stamp`` changes whenever one of its sources is written again.
+    """
+    listing = spark.read.load(feed_dir, "binaryFile", pathGlobFilter=f"*{FEED_SUFFIX}")
+    sources = _with_parts(listing.selectExpr("_metadata.file_name AS source", "length", "modificationTime"))
+    return sources.groupBy("file_name").agg(
+        F.expr("collect_list(source) AS sources"),
+        F.expr("min(parts) = count(*) AND max(parts) = count(*) AS is_whole"),
+        F.expr("bit_xor(xxhash64(source, length, modificationTime)) AS stamp"),
+    )
+
+
+def _with_parts(sources: DataFrame) -> DataFrame:
+    """Add what the name of a ``source`` says: ``file_name``, ``part_no`` and the file's number of ``parts``."""
+    on_disk = unescape_name(F.col("source"))  # Spark gives the name as it would stand in a URL.
+    part_no, parts = (F.regexp_extract(on_disk, _PART_PATTERN, group).try_cast("bigint") for group in (1, 2))
+    file_name = unescape_name(F.regexp_replace(on_disk, _PART_PATTERN, ""))
+    return sources.withColumns({"file_name": file_name, "part_no": part_no, "parts": F.nvl(parts, F.lit(1))})
+
+
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``, a ``checksum`` of the content and order of its numbered lines."""
+    content = (F.nvl(name, F.lit("")) for name in lines.drop("file_name", "file_seq", "line_no").columns)
+    return lines.groupBy("file_name").agg(F.bit_xor(F.xxhash64("line_no", *content)).alias("checksum"))
+
+
 def scan_feed_text(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The unnumbered lines of the feed files in a folder: ``source``, the name on disk, and ``text``."""
     return _with_source(spark.read.text(feed_dir, pathGlobFilter=f"*{FEED_SUFFIX}"))
 
 
 def scan_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """As ``scan_feed_text``, with the eight columns of ``FEED_SCHEMA`` in place of the text."""
+    """As ``scan_feed_text``, with the eight columns of ``FEED_SCHEMA``, and any surplus, in place of the text."""
     return _split_fields(scan_feed_text(spark, feed_dir))
 
 
@@ -59,13 +88,11 @@ def number_lines(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines are never shuffled or sorted.
     """
     lines = materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
-    on_disk = unescape_name(F.col("source"))  # Spark gives the name as it would stand in a URL.
     parts_so_far = Window.partitionBy("file_name").orderBy("part_no", "source")
     sources = (
         lines.groupBy("source")
         .agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS lines"))
-        .withColumn("file_name", unescape_name(F.regexp_replace(on_disk, _PART_PATTERN, "")))
-        .withColumn("part_no", F.regexp_extract(on_disk, _PART_PATTERN, 1).try_cast("bigint"))
+        .transform(_with_parts)
         .withColumn("lines_before", F.sum("lines").over(parts_so_far) - F.col("lines"))
     )
     sources = Sized.write(_ranked(sources))
@@ -94,9 +121,10 @@ def _split_fields(lines: DataFrame) -> DataFrame:
     Write the result out before filtering it: a pushed-down filter would split the text once per test.
     """
     fields = ", ".join(f"nullif(get(parts, {position}), '')" for position in range(len(FEED_FIELDS)))
-    split = lines.withColumn("parts", F.split("text", "\t"))
+    split = lines.withColumn("parts", F.split("text", "\t", len(FEED_FIELDS) + 1))
     typed = split.withColumn("fields", F.expr(f"struct({fields})").cast(f"struct<{FEED_SCHEMA}>"))
-    return typed.select("*", "fields.*").drop("text", "parts", "fields")
+    surplus = F.get("parts", len(FEED_FIELDS)).alias(SURPLUS_FIELDS)
+    return typed.select("*", "fields.*", surplus).drop("text", "parts", "fields")
 
 
 def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -105,38 +133,41 @@ def read_feed_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     return lines
 
 
-def write_feed_files(lines: DataFrame, feed_dir: str, name: Column) -> None:
+def write_feed_files(lines: DataFrame, feed_dir: str, name: Column, *, overwrite: bool = False) -> None:
     """Write a table of feed lines in the supplier's format; a tab or line end within a value becomes a space."""
     fields = [F.coalesce(field, F.lit("")) for field in FEED_FIELDS]
     spaced = [F.regexp_replace(field, r"[\t\r\n]", " ") for field in fields]
     # A look at all fields together spares nearly every line eight replacements.
     has_tab, has_return, has_newline = map(F.concat(*fields).contains, "\t\r\n")
     text = F.when(has_tab | has_return | has_newline, F.concat_ws("\t", *spaced)).otherwise(F.concat_ws("\t", *fields))
-    write_feed_text(lines.withColumn("text", text), feed_dir, name)
+    write_feed_text(lines.withColumn("text", text), feed_dir, name, overwrite=overwrite)
 
 
-def write_feed_text(lines: DataFrame, feed_dir: str, name: Column) -> None:
+def write_feed_text(lines: DataFrame, feed_dir: str, name: Column, *, overwrite: bool = False) -> None:
     """Write each ``text``, in the order of ``line_no``, to the gzip file that ``whole_name`` or ``part_name`` gives."""
-    write_named_files(lines.select(name.alias("name"), "line_no", "text"), feed_dir, ["line_no"], compression="gzip")
+    named = lines.select(name.alias("name"), "line_no", "text")
+    write_named_files(named, feed_dir, ["line_no"], compression="gzip", overwrite=overwrite)
 
 
 def whole_name(file_name: Column | str) -> Column:
     """The name on disk of a file in one piece. One without the feed's suffix becomes its own only part."""
     has_suffix = F.endswith(file_name, F.lit(FEED_SUFFIX))
-    return F.when(has_suffix, escape_name(file_name)).otherwise(part_name(file_name, F.lit(1)))
+    return F.when(has_suffix, escape_name(file_name)).otherwise(part_name(file_name, F.lit(1), F.lit(1)))
 
 
-def part_name(file_name: Column | str, part_no: Column | str) -> Column:
+def part_name(file_name: Column | str, part_no: Column | str, parts: Column | str) -> Column:
     """The name on disk of one part of a file."""
-    return F.concat(escape_name(file_name), F.lit("~"), part_no, F.lit(FEED_SUFFIX))
+    return F.concat(escape_name(file_name), F.lit("~"), part_no, F.lit("of"), parts, F.lit(FEED_SUFFIX))
 
 
-def balanced_part_name(lines: DataFrame) -> Column:
-    """A ``part_name`` for a table of lines such that no part is more than a fraction of one task's share."""
+def with_part_names(lines: DataFrame) -> DataFrame:
+    """Add a ``part_name`` to a table of lines such that no part is more than a fraction of one task's share."""
     spans = lines.groupBy("file_name").agg(F.expr("double(max(line_no)) - min(line_no) + 1 AS span"))
     total = spans.agg(F.sum("span")).first()[0] or 0
     part_lines = max(_LEAST_PART_LINES, int(total / (_PARTS_PER_TASK * task_count(lines.sparkSession))))
-    return part_name("file_name", F.expr(f"line_no div {part_lines} + 1"))
+    part_no = F.expr(f"line_no div {part_lines} + 1")
+    counts = as_lookup(lines.groupBy("file_name").agg(F.size(F.collect_set(part_no)).alias("parts")))
+    return lines.join(counts, "file_name").withColumn("part_name", part_name("file_name", part_no, "parts"))
 
 
 def shard_name(file_name: Column | str, shard_no: Column | str) -> Column:

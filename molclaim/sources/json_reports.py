@@ -5,7 +5,7 @@ One request may hit a large share of all patents, so a report is never assembled
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.operators.reports import REPORT_VALUES, report_entries
@@ -51,25 +51,28 @@ def read_json_lines(snapshot: Snapshot) -> DataFrame:
     return entries.selectExpr("request_id", "report_key", "query_smiles", *values)
 
 
-def write_json_documents(report: DataFrame, draft: Draft) -> None:
-    """Write one JSON object per ``report_name``, as a file of that name in the draft's location ``reports``.
+def write_json_documents(report: DataFrame, out_dir: str) -> None:
+    """Write one JSON object per ``report_name``, as the file of that name in a folder.
 
-    Each patent becomes a line that carries the braces and commas around it, so a file is streamed.
+    Each patent becomes a line that carries the braces and commas around it, so a file is streamed. Aggregates
+    tell which lines open and close a molecule or a file, so only the writing takes a whole report in one task.
     """
-    order = ["query_smiles", "report_key"]
-    in_file = Window.partitionBy("report_name").orderBy(*order)
-    entries = report_entries(report, "report_name").select(
-        "*", F.lag("query_smiles").over(in_file).alias("above"), F.lead("query_smiles").over(in_file).alias("below")
-    )
+    order, molecule = ["query_smiles", "report_key"], ["report_name", "query_smiles"]
+
+    def ends(column: str, *keys: str) -> DataFrame:
+        return report.groupBy(*keys).agg(F.min(column).alias(f"first_{column}"), F.max(column).alias(f"last_{column}"))
+
+    all_ends = as_lookup(ends("report_key", *molecule).join(ends("query_smiles", "report_name"), "report_name"))
+    entries = report_entries(report, "report_name").join(all_ends, molecule)
 
     def inner_json(value: str) -> str:
         return f"regexp_extract(to_json({value}), '(?s).(.*).')"
 
     text = f"""concat(
-        if(above IS NULL, '{{', ''),
-        if(above <=> query_smiles, '  ', {inner_json("array(query_smiles)")} || ':{{\\n  '),
+        if(report_key = first_report_key AND query_smiles = first_query_smiles, '{{', ''),
+        if(report_key = first_report_key, {inner_json("array(query_smiles)")} || ':{{\\n  ', '  '),
         {inner_json(f"map(report_key, {_VALUES})")},
-        if(below <=> query_smiles, '', '}}'),
-        if(below IS NULL, '}}', ','))"""
+        if(report_key = last_report_key, '}}', ''),
+        if(report_key = last_report_key AND query_smiles = last_query_smiles, '}}', ','))"""
     lines = entries.selectExpr("report_name AS name", *order, f"{text} AS text")
-    write_many_files(lines, draft.add_location("reports"), order)
+    write_many_files(lines, out_dir, order)

@@ -138,7 +138,7 @@ def _stack(parts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
 def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """The current version in a folder; version 0, without tables, if nothing has been published."""
     folder = Folder(spark, path)
-    versions = folder.find("version-*.json")
+    versions = folder.find(f"version-{'[0-9]' * 8}.json")
     if not versions:
         return Snapshot(folder)
     number = int(versions[-1].removeprefix("version-").removesuffix(".json"))

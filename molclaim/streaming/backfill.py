@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from molclaim.runtime.folders import Folder
 from molclaim.runtime.scratch import scratch_path
-from molclaim.sources.feed_files import balanced_part_name, write_feed_files
+from molclaim.sources.feed_files import with_part_names, write_feed_files
 
 DELIVERIES = 3
 # Spark does not list names that start with an underscore, so files wait here unseen until they are due.
@@ -36,7 +36,7 @@ def backfill_table(rows: DataFrame, arrival: str, start: StartOn, deliveries: in
 def backfill_feed_files(lines: DataFrame, start: StartOn, deliveries: int = DELIVERIES) -> None:
     """Land a table of feed lines as gzip files, each with all its parts, in the order of their arrival."""
     landing = Folder(lines.sparkSession, scratch_path(lines.sparkSession, "landing"))
-    name = balanced_part_name(lines)
+    lines, name = with_part_names(lines), F.col("part_name")
     write_feed_files(lines, landing / _WAITING, name)
     # One row per file, as in the listing that a file stream holds in memory anyway.
     files = sorted(lines.groupBy("file_name").agg(F.min("landed_at"), F.collect_set(name)).drop("file_name").collect())

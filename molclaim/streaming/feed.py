@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from molclaim.jobs.load import load_scan
+from molclaim.jobs.load import load_arrivals
 from molclaim.model import CLAIMS, claims
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, Salts, describe
@@ -35,10 +35,14 @@ def load_landing_files(
     """Fold gzip feed files into a warehouse as they land, publishing it after each batch.
 
     A replayed batch or a file delivered twice changes nothing, because the warehouse knows its files.
-    A batch takes all waiting files unless ``files_per_batch`` is given, which suits only files in one piece.
+    A batch takes all waiting files unless ``files_per_batch`` is given. A file in parts is loaded by
+    the batch that brings its last part. A stream notices only new names; ``load_feed`` takes up corrections.
     """
-    scan = stream_feed(spark, landing_dir, files_per_batch)
-    return start_batches(scan, progress_dir, lambda batch, _: load_scan(batch, warehouse_dir, salts), every)
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_arrivals(batch, landing_dir, warehouse_dir, salts)
+
+    return start_batches(stream_feed(spark, landing_dir, files_per_batch), progress_dir, load, every)
 
 
 def watch_claims(

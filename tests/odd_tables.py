@@ -93,7 +93,10 @@ def _fetches(rng):
             f"<!-- {event('legal-status', 'Hidden', 'Status')} -->",
             f"<script>{event('legal-status', 'No', 'Status')}</script>",
         ]
-        whole = page(rng.choice([number] * 6 + NUMBERS[:2]), *(text for text in events if rng.random() < 0.85))
+        owners = [event("filed", "Application filed by Ä", ""), event("reassignment", "Assigned to ä", "1999-01-01")]
+        owners = [*owners[: int(expiry[-1].isdigit()) + ("B2" in number)], event("filed", "Assigned to nobody", "")]
+        title = rng.choice([number] * 6 + NUMBERS[:2])
+        whole = page(title, *owners, *(text for text in events if rng.random() < 0.85))
         return rng.choice([whole] * 9 + [whole.rpartition("</span>")[0], whole.replace("title>", "h1>"), "", None])
 
     fetches = []

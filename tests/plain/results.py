@@ -445,6 +445,51 @@ def search_run_report(world):
                 yield record.run.run_id, record.number, patent, *world.report_row(patent)
 
 
+def _run_queries(world, run):
+    records = [record for record in world.records if record.run is run]
+    return records, [_varied(options(run), molecule=record.molecule) for record in records if record.molecule]
+
+
+def search_run_outcomes(world):
+    for run in world.table("search_runs"):
+        has_file = run.content is not None and (run.infile or "").endswith((".txt", ".smi", ".sdf"))
+        if refusal := options(run).error if has_file else "infile":
+            yield run.run_id, refusal, *[None] * 5
+            continue
+        records, queries = _run_queries(world, run)
+        matched = sum(bool(world.stored.matches(query.molecule, query.mode, query.threshold)) for query in queries)
+        hits = [patents for patents in map(world.stored.hit_patents, queries) if patents]
+        outcome = "found" if hits else "no_patents" if queries else "no_molecules"
+        yield run.run_id, outcome, len(records), len(queries), matched, len(hits), len(set().union(*hits))
+
+
+def page_fetch_cycle(world):
+    hits = Counter(
+        (run.run_id, patent)
+        for run in world.table("search_runs")
+        if not options(run).error
+        for query in _run_queries(world, run)[1]
+        for patent in world.loaded.hit_patents(query)
+    )
+    worklist = sorted({patent for _, patent in hits})
+    for (run, patent), molecules in hits.items():
+        *values, has_page = world.report_row(patent)
+        yield run, patent, molecules, f"{SITE}/patent/{patent}", worklist.index(patent) // 50, not has_page, *values
+
+
+def patent_owners(world):
+    def owner(page):
+        lead_ins = (("filed", "Application filed by "), ("reassignment", "Assigned to "))
+        events = product(page.events, lead_ins)
+        names = [title[len(a) :] for (kind, title, _), (b, a) in events if kind == b and (title or "").startswith(a)]
+        return ["(unknown)", *names][-1]
+
+    for key, request in world.valid_requests():
+        for name, own in grouped(map(world.page, world.stored.hit_patents(request)), owner).items():
+            in_force, unknown = sum(bool(page.in_force) for page in own), sum(page.status is None for page in own)
+            yield key, name, len(own), in_force, unknown, greatest(page.ends for page in own)
+
+
 def request_clearance(world):
     for key, request in world.requests.items():
         found = [] if request.error else list(map(world.page, world.stored.hit_patents(request)))

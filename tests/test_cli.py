@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from molclaim.cli import main
-from molclaim.jobs.search import report_on_runs
+from molclaim.jobs.runs import report_on_runs
 from molclaim.sources.molecule_files import save_uploads
 from molclaim.sources.snapshots import open_snapshot
 from molclaim.sources.tables import read_table
@@ -75,6 +75,31 @@ def test_search_writes_one_json_object(site, tmp_path, capsys):
     assert json.loads(written.read_text()) == {"CO": {"US1": ACTIVE, **unknown}, "CCC": unknown}
 
 
+def test_from_no_pages_through_a_worklist_to_a_finished_report(spark, site, tmp_path, capsys):
+    warehouse, out, outfile = tmp_path / "warehouse", tmp_path / "out", "二甲双胍专利检索报告 " + "x" * 60 + "_final"
+    (tmp_path / "leads.smi").write_text("CCO\nCCCO\n")
+    search = ["search", "--infile", tmp_path / "leads.smi", "--warehouse", warehouse, "--out", out]
+    assert main(["load", "--feed", str(site / "feed"), "--warehouse", str(warehouse)]) == 0
+    assert main([*map(str, search), "--outfile", outfile, "--site", "https://mirror.test"]) == 0
+    assert "2 pages to fetch" in capsys.readouterr().out
+    assert json.loads((out / f"{outfile}.json").read_text())["CCO"] == {"US1B2": [None, None, None]}
+    wanted = [(number, 0, f"https://mirror.test/patent/{number}") for number in ("US1B2", "US2A1")]
+    assert sorted(rows_of(open_snapshot(spark, str(out)).table("worklist"))) == wanted
+
+    assert run(site, "complete", "--out", out) == 0
+    assert rows_of(open_snapshot(spark, str(out)).table("worklist")) == wanted[1:]
+    assert run(site, *search, "--outfile", "../100%") == 0
+    finished = {"CCO": {"US1": ACTIVE}, "CCCO": {"US2A1": [None, None, None]}}
+    assert [json.loads((out / f"{name}.json").read_text()) for name in (outfile, "..%2F100%")] == [finished] * 2
+
+
+def test_a_file_without_molecules_is_no_clearance(site, tmp_path, capsys):
+    (tmp_path / "empty.smi").write_text("")
+    assert run_search(site, tmp_path / "empty.smi") == 1
+    printed = capsys.readouterr()
+    assert "no valid molecule" in printed.err and "no patent" not in printed.out
+
+
 def test_search_without_hits_writes_no_report(site, tmp_path, capsys):
     (tmp_path / "ethanol.sdf").write_text(v2000("", "CCO", [(1, 2, 1), (2, 3, 1)]))
     assert run_search(site, tmp_path / "ethanol.sdf", "--before", "20110506") == 0
@@ -84,7 +109,13 @@ def test_search_without_hits_writes_no_report(site, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "name, options, blamed",
-    [("a.csv", [], "infile"), ("a.smi", ["--threshold", "1"], "threshold"), ("a.smi", ["--after", "1961"], "after")],
+    [
+        ("a.csv", [], "infile"),
+        ("a.smi", ["--threshold", "1"], "threshold"),
+        ("a.smi", ["--after", "1961"], "after"),
+        ("a.smi", ["--outfile", "检" * 100], "outfile"),
+        ("a.smi", ["--outfile", "version-00000002"], "outfile"),
+    ],
 )
 def test_search_refuses_bad_arguments(site, tmp_path, capsys, name, options, blamed):
     (tmp_path / name).write_text("CCO")
@@ -98,7 +129,7 @@ def test_runs_that_share_an_outfile_get_a_report_each(spark, site, tmp_path):
     uploads, warehouse = str(tmp_path / "uploads"), read_warehouse(spark, str(site / "warehouse"))
     fetches = read_table(spark, str(site), "page_fetches")
     snapshot = report_on_runs(save_uploads(runs, uploads), uploads, warehouse, fetches, str(tmp_path / "out"))
-    assert {path.name: json.loads(path.read_text()) for path in Path(snapshot.location("reports")).iterdir()} == {
+    assert {path.name: json.loads(path.read_text()) for path in (tmp_path / "out").glob("*~*.json")} == {
         "same~1.json": {"CCO": {"US1": ACTIVE}},
         "same~2.json": {"CCCO": {"US2A1": [None, None, None]}},
     }

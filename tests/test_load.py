@@ -18,8 +18,9 @@ from molclaim.operators.staging import StagedFeed
 from molclaim.runtime.folders import Folder
 from molclaim.runtime.scratch import materialize
 from molclaim.sources.feed_files import read_feed_files, with_file_seq
-from molclaim.sources.snapshots import Draft
+from molclaim.sources.snapshots import Draft, open_snapshot
 from molclaim.sources.warehouse import field_table, read_warehouse
+from molclaim.streaming.feed import load_landing_files
 from tests.support import frame, rows_of, write_feed_file
 
 
@@ -46,9 +47,8 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     first = load()
     assert contents(spark, folder) == {("CCO", "US1B2", 5, 2001)}
     assert load().version == first.version
-    write_feed_file(tmp_path / "stray" / "map_2.txt.gz~2.txt.gz", (1, "C", "US-1-B2", "2001-01-01", 2, 9))
-    with pytest.raises(ValueError, match="loaded before"):
-        load_feed(spark, str(tmp_path / "stray"), str(folder))
+    write_feed_file(tmp_path / "stray" / "map_2.txt.gz~2of2.txt.gz", (1, "C", "US-1-B2", "2001-01-01", 2, 9))
+    assert load_feed(spark, str(tmp_path / "stray"), str(folder)).version == first.version
 
     write_feed_file(feed / "map_10.txt.gz", (1, "NCC", "US-1-B2", "2003-01-01", 2, 7))
     with patch.object(Draft, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
@@ -72,6 +72,42 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     assert rows_of(last.table("rejected_compounds"), "compound_id", "reason") == [(2, "all_salt")]
 
 
+def test_a_corrected_file_is_taken_up_and_what_it_had_overridden_comes_back(spark, tmp_path):
+    feed, folder = tmp_path / "feed", tmp_path / "warehouse"
+
+    def deliver(number, **freqs):
+        lines = [(1, "CCO", patent, "2001-01-01", 2, freq) for patent, freq in freqs.items()]
+        write_feed_file(feed / f"map_{number}.txt.gz", *lines, (2, "C", "US9", "2001-01-01", 2, 1, "ninth", "tenth"))
+
+    deliver(1, US1=1)
+    deliver(2, US1=7, US2=7, US3=7, US4=7)
+    deliver(3, US3=3)
+    first = load_feed(spark, str(feed), str(folder))
+    deliver(2, US5=2, US2=2, US3=2, US6=2)
+    second = load_feed(spark, str(feed), str(folder))
+    freqs = {"US1": 1, "US2": 2, "US3": 3, "US4": 7, "US5": 2, "US6": 2}
+    assert contents(spark, folder) == {("CCO", patent, freq, 2001) for patent, freq in freqs.items()}
+    old_ids, new_ids = (set(rows_of(each.table("patents"), "patent_id", "patent_num")) for each in (first, second))
+    assert old_ids < new_ids
+    set_aside = sorted(rows_of(second.table("quarantined_lines"), "file_name", "field_freq", "reason", "bad_value"))
+    assert set_aside == [(f"map_{number}.txt.gz", "1", "surplus_fields", "ninth\ttenth") for number in (1, 2, 3)]
+    deliver(2, US5=2, US2=2, US3=2, US6=2)
+    assert load_feed(spark, str(feed), str(folder)).paths["mentions"] == second.paths["mentions"]
+
+
+def test_a_file_waits_for_its_last_part_and_holds_up_no_other(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("landing", "warehouse", "progress")]
+
+    def land(**patents):
+        for patent, name in patents.items():
+            write_feed_file(tmp_path / "landing" / name, (1, "CCO", patent, "2001-01-01", 2, 1))
+        load_landing_files(spark, *folders).awaitTermination()
+        return {number for (number,) in rows_of(open_snapshot(spark, folders[1]).table("patents"), "patent_num")}
+
+    assert land(US1="map_1.txt.gz~1of2.txt.gz", US3="map_2.txt.gz") == {"US3"}
+    assert land(US2="map_1.txt.gz~2of2.txt.gz") == {"US1", "US2", "US3"}
+
+
 def test_parts_read_exactly_as_the_whole_files(session, tmp_path):
     for name in ("map_10.txt.gz", "map_2.txt.gz"):
         write_feed_file(tmp_path / "feed" / name, *((n, "C", name, "2001-01-01", 2, n) for n in range(45)))
@@ -151,3 +187,6 @@ def test_resharding_is_finished_by_a_rerun(spark, tmp_path):
         reshard_feed(spark, str(feed), str(shards), 6)
     with pytest.raises(ValueError, match="no shards"):
         reshard_feed(spark, str(feed), str(feed), 5)
+    (feed / "big.txt.gz").write_bytes(gzip.compress(content.replace(b"7", b"8")))
+    with pytest.raises(ValueError, match="big.txt.gz has changed"):
+        reshard_feed(spark, str(feed), str(shards), 5)

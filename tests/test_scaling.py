@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import datetime
 from itertools import accumulate, combinations, product
 from types import SimpleNamespace
 
@@ -9,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from molclaim.jobs.load import rebuild_warehouse
+from molclaim.jobs.load import load_feed, rebuild_warehouse
+from molclaim.model import Warehouse
 from molclaim.operators.graphs import connected_components
 from molclaim.operators.ordering import with_previous, with_running_sums
+from molclaim.operators.pages import statuses_for
 from molclaim.operators.requests import prepare_requests
 from molclaim.operators.search import CompoundIndex, claims_on, with_index
 from molclaim.operators.similarity import similar_pairs, similar_to
@@ -20,8 +23,8 @@ from molclaim.plans.catalog import all_queries
 from molclaim.runtime.session import BROADCAST_BYTES, TILE_ROWS, task_count
 from molclaim.runtime.sized import Sized
 from molclaim.sources.tables import read_table
-from molclaim.sources.warehouse import read_stored_tables, warehouse_of
-from tests.support import frame, rows_of
+from molclaim.sources.warehouse import field_table, read_stored_tables, warehouse_of
+from tests.support import frame, rows_of, write_feed_file
 
 FINGERPRINTS = "bit_count int, bits array<smallint>, fingerprint array<bigint>"
 
@@ -124,6 +127,48 @@ def test_an_exact_search_of_a_warehouse_reads_little_and_runs_no_python(spark, d
     assert not re.search("Arrow|Python|hashpartitioning|Cartesian|NestedLoop", plans)
 
 
+def shuffled_bytes(spark):
+    """What all tasks of the application have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_a_small_search_of_a_warehouse_does_not_shuffle_the_compounds(spark, data_root, tmp_path, capsys):
+    stored = read_stored_tables(spark, f"{data_root}/sf0.01")
+    index = CompoundIndex.of(warehouse_of(rebuild_warehouse(stored, str(tmp_path))))
+    known = stored.compounds.where("len(smiles) BETWEEN 40 AND 60").first()
+    requests = prepare_requests(frame(spark, [(1, datetime(2024, 1, 1), known.smiles)], "search_requests"))
+    before, similar = shuffled_bytes(spark), index.similarity(requests)
+    for matches in (similar, index.substructure(requests)):
+        assert (known.compound_id,) in rows_of(matches, "compound_id")
+    assert shuffled_bytes(spark) - before < 30 * stored.compounds.count()
+    plan = plan_of(similar, capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bit_count.*LessThanOrEqual\(bit_count", plan)
+    assert not re.search("Arrow|Python|partitioning|Partitioning|Cartesian|NestedLoop", plan)
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_tables(spark, tmp_path):
+    ids, folder = spark.range(100_000), str(tmp_path / "warehouse")
+    tables = Warehouse(
+        ids.selectExpr("id AS compound_id", "'C' AS smiles"),
+        ids.selectExpr("id AS patent_id", "'US' || id AS patent_num", "TIMESTAMP_NTZ '2001-01-01' AS pub_date"),
+        ids.selectExpr("id AS compound_id", "id AS patent_id", "2L AS field_code", "1 AS freq"),
+        field_table(spark),
+    )
+    rebuild_warehouse(tables, folder)
+    write_feed_file(tmp_path / "feed" / "map_1.txt.gz", (7, "CCO", "US-7", "2002-01-01", 2, 5))
+    before = shuffled_bytes(spark)
+    load_feed(spark, str(tmp_path / "feed"), folder)
+    assert shuffled_bytes(spark) - before < 50_000
+
+
+def test_only_the_pages_of_hit_patents_are_parsed(cramped):
+    fetches = frame(cramped, [(n, f"US{n}", "url", datetime(2024, 1, 1), 200, "<p>") for n in range(9)], "page_fetches")
+    wanted = Sized.write(frame(cramped, [(1, "US2"), (2, "US2")], "request_id int, patent_num string"))
+    assert rows_of(statuses_for(wanted, fetches), "patent_num") == [("US2",)]
+
+
 def test_cleaning_does_not_read_the_unused_fields(spark, data_root, capsys):
     plan = plan_of(all_queries()["feed_clean"](spark, f"{data_root}/sf0.001"), capsys)
     assert not re.search("inchi_key|corpus_freq|Python", plan)

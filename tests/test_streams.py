@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from molclaim.operators.disclosure import prepare_watchlist
+from molclaim.operators.pages import patent_statuses
 from molclaim.plans.catalog import all_queries
 from molclaim.sources.snapshots import Draft, open_snapshot
+from molclaim.sources.warehouse import read_stored_tables
 from molclaim.streaming.batches import stream_table
-from molclaim.streaming.feed import keep_compound_totals, watch_claims
-from molclaim.streaming.fetches import watch_fetch_health
+from molclaim.streaming.feed import keep_compound_totals, track_publications, watch_claims
+from molclaim.streaming.fetches import keep_patent_status, watch_fetch_health
+from molclaim.streaming.requests import answer_requests
 from tests.odd_tables import write_tables
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, event, frame, page, rows_of
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -62,6 +65,34 @@ def test_a_repeated_fetch_is_counted_once(spark, tmp_path, after_publishing):
         spark, tmp_path, "page_fetches", watch_fetch_health, *batches, after_publishing=after_publishing
     )
     assert rows_of(snapshot.table("hours")) == [(NOON, 2, 1, 1, 0, 0.5)]
+    assert "RocksDB" in (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
+
+
+def test_a_late_page_does_not_displace_a_newer_status(spark, tmp_path):
+    def fetch(key, number, hour, status):
+        return key, number, "url", NOON.replace(hour=hour), 200, page(number, event("legal-status", status, "Status"))
+
+    batches = [fetch(1, "US1", 12, "Expired")], [fetch(2, "US1", 9, "Active"), fetch(3, "US2", 9, "Pending")]
+    snapshot = run_with_a_stop(spark, tmp_path, "page_fetches", keep_patent_status, *batches, after_publishing=False)
+    assert dict(rows_of(snapshot.table("status"), "patent_num", "status")) == {"US1": "Expired", "US2": "Pending"}
+
+
+def test_the_lines_of_a_publication_are_counted_once(spark, tmp_path):
+    batches = [line("map_1", 1, "C", 1)], [line("map_2", 2, "C", 1)]
+    snapshot = run_with_a_stop(spark, tmp_path, "mention_feed", track_publications, *batches, after_publishing=False)
+    assert rows_of(snapshot.table("publications"), "patent_num", "lines") == [("US1B2", 2)]
+
+
+def test_a_request_is_answered_although_its_batch_was_stopped(spark, tmp_path):
+    stored = {"stored_compounds": [(1, "CCO")], "stored_patents": [(1, "US1", NOON)], "stored_mentions": [(1, 1, 2, 1)]}
+    warehouse = read_stored_tables(spark, write_tables(tmp_path, **stored))
+
+    def job(requests, out_dir):
+        return answer_requests(requests, warehouse, patent_statuses(frame(spark, [], "page_fetches")), out_dir)
+
+    batches = [(1, NOON, "CC")], [(1, NOON, "CC"), (2, NOON, "OCC")]
+    snapshot = run_with_a_stop(spark, tmp_path, "search_requests", job, *batches, after_publishing=False)
+    assert sorted(rows_of(snapshot.table("answers"), "request_id", "patents")) == [(1, 0), (2, 1)]
 
 
 @pytest.mark.parametrize("name", ["incremental_load", "stream_compound_totals", "stream_fetch_health"])
