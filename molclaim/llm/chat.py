@@ -19,7 +19,7 @@ BLOCK_TURNS = 1024
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = BLOCK_TURNS) -> DataFrame:
-    """For rows of ``conv_id``, ``turn``, ``role`` and ``text``: each one's ``position``, ``is_allowed`` and ``segments``.
+    """The ``position``, ``is_allowed`` and ``segments`` of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Segments are pairs of ``text`` and ``loss``. A turn that the machine does not allow is flagged, but still written
     and still sets the state, so one slip flags one turn. A null role or text is empty, and null ids form one
@@ -38,8 +38,8 @@ def format_conversations(
     (``start`` and ``end`` of each segment with the flag, in code points from 0), the number of ``misplaced_turns``,
     and ``is_complete``: whether the machine is in a final state after it.
     """
-    parts = _run_machine(turns, template, block_turns).groupBy("conv_id", "block", F.expr(f"position div {block_turns}"))
-    joined = parts.agg(
+    emitted = _run_machine(turns, template, block_turns)
+    joined = emitted.groupBy("conv_id", "block", F.expr(f"position div {block_turns}")).agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS n_turns"),
         F.expr("flatten(sort_array(collect_list(struct(position, segments))).segments) AS segments"),

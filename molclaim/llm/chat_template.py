@@ -50,8 +50,9 @@ class ChatTemplate:
         if len({layout[0] for layout in layouts}) < len(layouts):
             raise ValueError("every role needs an opening of its own")
         for first, second in product(self.control_strings, repeat=2):
-            runs_into = any(second.startswith(first[cut:]) or first.startswith(second, cut) for cut in range(1, len(first)))
-            if len(first) < 2 or "\\" in first or runs_into:
+            tails = (first[cut:] for cut in range(1, len(first)))
+            runs_into = any(second.startswith(tail) or tail.startswith(second) for tail in tails)
+            if len(first) < 2 or "\\" in first or runs_into or first != second and second.startswith(first):
                 raise ValueError(f"the control strings {first!r} and {second!r} could be forged")
 
     @cached_property
@@ -63,10 +64,11 @@ class ChatTemplate:
         """The role and text of each turn of a formatted text."""
         at = 0
         while at < len(formatted):
-            found = next(((role, turn) for role, pattern in self._patterns if (turn := pattern.match(formatted, at))), None)
-            if found is None:
+            for role, pattern in self._patterns:
+                if turn := pattern.match(formatted, at):
+                    break
+            else:
                 raise ValueError(f"no turn starts at character {at}")
-            role, turn = found
             values = {"role": role, "text": ""} | {slot: unescape(value) for slot, value in turn.groupdict().items()}
             yield values["role"], values["text"]
             at = turn.end()

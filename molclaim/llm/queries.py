@@ -15,7 +15,11 @@ from molclaim.runtime.session import spread
 SHARD_COUNT = 24
 
 SITE_RULES = """
-VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+VALUES
+    ('net', '/', 'block'),
+    ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'),
+    ('org', '/fr/', 'allow')
 AS site_rules(host, path, verdict)
 """
 

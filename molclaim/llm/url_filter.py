@@ -109,7 +109,8 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, token_rules: DataFrame)
     key = F.unhex(F.sha2(F.nvl(F.col("url"), F.lit("")), 256))
     urls = materialize(pages.select(key.alias("key"), "url").dropDuplicates(["key"]))
     baskets = urls.select("key", url_tokens(F.col("url")).alias("basket"))
-    mined = _fitting(baskets, token_rules).groupBy("key").agg(F.expr("max(struct(confidence, support, tokens)) AS mined"))
+    best_rule = F.expr("max(struct(confidence, support, tokens)) AS mined")
+    mined = _fitting(baskets, token_rules).groupBy("key").agg(best_rule)
     findings = as_lookup(_site_verdicts(urls, site_rules).join(mined, "key", "full"))
 
     judged = pages.select(F.struct("*").alias("page"), key.alias("key"), "url").join(findings, "key", "left")

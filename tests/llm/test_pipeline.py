@@ -12,7 +12,7 @@ from tests.support import arrow_table, frame, rows_of
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """Clean texts from 100, made-up junk from 200, copies from 300 and leaks from 400, and the folder of their tables."""
+    """Clean texts from 100, made-up junk from 200, copies from 300 and leaks from 400, and a folder of tables."""
     item = prose(30, 1)
     rows = [
         *((key, prose(150, key)) for key in range(100, 160)),

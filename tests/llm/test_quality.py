@@ -44,13 +44,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     ratings = quality.ratings_from_labels(labels)
     fitted = fit_quality_model(docs, ratings.where("doc_id % 3 != 0"))
     held_out = docs.join(ratings.where("doc_id % 3 = 0"), "doc_id")
-    kept, totals = (Counter(rows_of(rows.select("grade"))) for rows in (select_by_grade(held_out, fitted, CLEAN), held_out))
+    selected = select_by_grade(held_out, fitted, CLEAN)
+    kept, totals = (Counter(rows_of(rows.select("grade"))) for rows in (selected, held_out))
     junk, toxic, clean = (kept[grade,] / totals[grade,] for grade in (JUNK, TOXIC, CLEAN))
     assert junk < 0.03 and toxic < 0.15 and clean > 0.99
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    docs = frame(spark, [*ODD_ROWS, (9, "blah " * 50)], DOCS).selectExpr("*", "'x' AS tail_probability", "1 AS column_0")
+    docs = frame(spark, [*ODD_ROWS, (9, "blah " * 50)], DOCS)
+    docs = docs.selectExpr("*", "'x' AS tail_probability", "1 AS column_0")
     graded = rows_of(with_grades(docs, model, 10), "doc_id", "text", "tail_probability")
     assert len(graded) == len(ODD_ROWS) + 1
     assert all(0 <= tail <= 1 for *_, tail in graded)

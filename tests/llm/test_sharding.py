@@ -17,7 +17,8 @@ def plain_shard(key, weights):
     seed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
 
     def bid(shard):
-        return -weights[shard] / math.log(((xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12) + 0.5) / 2**52)
+        bits = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12
+        return -weights[shard] / math.log((bits + 0.5) / 2**52)
 
     return max(weights, key=bid)
 

@@ -47,9 +47,9 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_where_it_is(spark):
     for seed in range(60):
         run = words(winnowing.guaranteed_run, seed)
         first, second = ([*words(size, seed + size + 100), *run, *words(9, size)] for size in (seed, 200 - seed))
-        pairs.append((seed, " ".join(first), ", ".join(second).title()))
+        pairs.append((seed, " ".join(first), ", ".join(second).replace("a", "A")))
     texts = frame(spark, pairs, "start int, a string, b string")
-    prints = texts.select("start", *(winnowing.fingerprint(F.replace(F.lower(t), F.lit("ß"), F.lit("ss"))) for t in "ab"))
+    prints = texts.select("start", winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))
     for start, matches in rows_of(prints.toDF("start", "a", "b").select("start", shared_grams(F.col("a"), F.col("b")))):
         offsets = {(a - start, b - 200 + start) for m in matches for a in m["in_first"] for b in m["in_second"]}
         assert any(a == b and 0 <= a < winnowing.window for a, b in offsets)
