@@ -19,7 +19,7 @@ from molclaim.runtime.session import spread
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are more likely clean than junk or toxic, by a model of ``labels``; all if none is labelled."""
+    """The documents that a model of ``labels`` finds more likely clean than junk or toxic; all if none has labels."""
     ratings = quality.ratings_from_labels(read_table(spark, sf_dir, "labels"))
     return quality.select_by_grade(spread(docs), quality.fit_quality_model(docs, ratings), quality.CLEAN)
 
