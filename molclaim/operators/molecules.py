@@ -199,7 +199,8 @@ def _describe(
         needed += _DERIVED.get(name, ())[:1]
     parsed = _parse(rows, column, read, [name for name in dict.fromkeys(needed) if name not in _DERIVED])
     derived = (f"{sql} AS {name}" for name, (_, sql) in _DERIVED.items() if name in needed)
-    judged = parsed.selectExpr("*", f"nvl(unreadable, if({_IS_OVERBONDED}, '{valence_error}', NULL)) AS error", *derived)
+    error = f"coalesce(unreadable, if({_IS_OVERBONDED}, '{valence_error}', NULL)) AS error"
+    judged = parsed.selectExpr("*", error, *derived)
     return judged.selectExpr(*rows.columns, "error", *(f"nvl2(error, NULL, {name}) AS {name}" for name in properties))
 
 

@@ -51,7 +51,7 @@ def report_entries(report: DataFrame, owner: str) -> DataFrame:
 
 
 def status_totals(patents: DataFrame, *keys: str) -> DataFrame:
-    """Per request and any other keys, its ``hit_patents`` counted by status, and the last expiry among those in force."""
+    """Per request and ``keys``, its ``hit_patents`` counted by status, and the last expiry among those in force."""
     return patents.groupBy("request_id", *keys).agg(
         F.expr("count(*) AS patents"),
         F.expr("count_if(in_force) AS in_force_patents"),

@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.molclaim.broadcastBytes", 64 << 20)
 TASK_ROWS = Limit("spark.molclaim.taskRows", 1_000_000)
 TILE_ROWS = Limit("spark.molclaim.tileRows", 20_000)
 
+# Spark cuts larger files into pieces of this size by itself.
+_SPLIT_BYTES = 128 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -61,10 +64,18 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from fewer files than there are tasks. A large input has partitions enough as it is."""
+    """Deal out rows that come from few and small files. A large input has partitions enough as it is."""
     tasks = task_count(rows.sparkSession)
     # Counted in the JVM, since ``DataFrame.inputFiles`` would fetch the names one by one.
-    return rows.repartition(tasks) if len(rows._jdf.inputFiles()) < tasks else rows
+    files = len(rows._jdf.inputFiles())
+    is_large = files >= tasks or files and _input_bytes(rows) >= tasks * _SPLIT_BYTES
+    return rows if is_large else rows.repartition(tasks)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (inputs.apply(place) for place in range(inputs.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
