@@ -34,7 +34,7 @@ _LONGEST_RESIDENT_TOKEN = 40
 _CHUNK_BYTES = 4 << 20
 _CHUNKS_COUNTED_AT_ONCE = 8
 # Training takes a sixteenth of the texts first, so that all tasks start on the rest from one working model.
-_ROUND_BOUNDS = (0, 1, 16)
+_PHASE_BOUNDS = (0, 1, 16)
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,8 @@ def fit_language_model(
 
     alphabet = Alphabet(*(table["token"].combine_chunks().cast(pa.string()) for table in (own, classes)))
     network = LogBilinear(masses / masses.sum(), architecture)
-    lot = F.pmod(F.xxhash64("text"), _ROUND_BOUNDS[-1])
-    for low, high in [*pairwise(_ROUND_BOUNDS)] * epochs:
+    lot = F.pmod(F.xxhash64("text"), _PHASE_BOUNDS[-1])
+    for low, high in [*pairwise(_PHASE_BOUNDS)] * epochs:
         network = _train(network, alphabet, docs.where(lot.between(low, high - 1)))
     return LanguageModel(counts, total, distinct, alphabet, masses, network)
 

@@ -21,6 +21,7 @@ _TERM_BITS = 20
 _PADDING = 1 << _TERM_BITS
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
+_ROWS_SUMMED_AT_ONCE = 1 << 15
 
 
 class Passages:
@@ -110,7 +111,8 @@ class TfIdfMatrix:
         for size_class in np.unique(size_classes):
             own, offsets = size_classes == size_class, np.arange(1 << size_class)[:, None]
             block = strides.take(np.where(offsets < lengths[own], starts[own] + offsets, -1))
-            total[entries[starts[own]] >> 32] += by_stride.take(block, axis=0).sum(axis=0)
+            for rows in np.array_split(block, block.size // _ROWS_SUMMED_AT_ONCE + 1):
+                total[entries[starts[own]] >> 32] += by_stride.take(rows, axis=0).sum(axis=0)
 
 
 @dataclass(frozen=True)
