@@ -71,20 +71,25 @@ class Tokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=id_lists.is_null()), b"")
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False, verified: bool = False) -> DataFrame:
     """Replace each ``text`` by its ``n_tokens`` and ``token_ids``; ``packed`` ids are little-endian 32-bit integers.
 
     Texts of any length are encoded whole, and a null or empty one has no tokens. Strings that look like
     special tokens are ordinary text. Of equal ranks the leftmost is merged first. Rows are independent, so
     repeated ones stay; other columns are passed on, unless they are named like a result.
+
+    If ``verified``, the ids are decoded again in the same pass, and ``round_trips`` tells whether they give the text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def compute(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def compute(texts: pa.Array) -> list[pa.Array]:
         ids = shared.value.encode(texts)
-        return ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids
+        columns = [ids.value_lengths().cast(pa.int64()), _pack(ids) if packed else ids]
+        if verified:
+            columns.append(pc.equal(shared.value.decode(ids), texts.fill_null("").cast(pa.binary())))
+        return columns
 
-    fields = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+    fields = f"n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}" + ", round_trips boolean" * verified
     return with_computed(docs, "text", compute, fields, chunk_size=ENCODED_AT_ONCE_BYTES)
 
 
