@@ -8,7 +8,6 @@ read whole, a null in any other column changes nothing, and no rows give no rows
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from molclaim.llm import bpe, quality
 from molclaim.llm.decontamination import decontaminate
@@ -37,12 +36,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``text`` replaced by ``n_tokens``, ``token_ids`` and ``round_trips``: whether the ids decode to it again.
 
-    Columns that already have one of these names, or are named ``decoded``, give way.
+    Columns that already have one of these names give way.
     """
-    tokenizer = bpe.Tokenizer.load()
-    with_digests = docs.withColumn("round_trips", F.expr("sha2(nvl(text, ''), 256)"))
-    decoded = bpe.decode(bpe.encode(spread(with_digests), tokenizer), tokenizer)
-    return decoded.withColumn("round_trips", F.expr("round_trips = sha2(decoded, 256)")).drop("decoded")
+    return bpe.encode(spread(docs), bpe.Tokenizer.load(), verified=True)
 
 
 STAGES = [
