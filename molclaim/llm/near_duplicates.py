@@ -1,33 +1,38 @@
 """Near-duplicate classes by Order MinHash, with every link verified by banded alignment.
 
 Equal texts become one node. Nodes that share a sketch key form a bucket, and the classes grow in three steps:
-members are aligned with their bucket's centre, then with their most promising partner in another class, and
-then with every partner that is still possible. Members of one class are not compared again, so a large group of
-near copies costs about one alignment per copy. No bucket is capped: large ones are cut into tiles.
+nodes are aligned with the centres of buckets, then along the most promising links that would join the classes,
+and, only if one of those fails, with every partner that is still possible. Members of one class are not compared
+again, so a large group of near copies costs about two alignments per copy. No bucket is capped: large ones are
+cut into tiles.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import product
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.llm.batches import chunks, with_computed
-from molclaim.llm.order_minhash import OrderMinHash, folded_bitmaps
+from molclaim.llm.bucket_screen import Member, best_forest, possible_links
+from molclaim.llm.order_minhash import OrderMinHash
 from molclaim.llm.rows import row_key, text_digest, with_keys, without_keys
 from molclaim.llm.words import Words, lower_case
 from molclaim.operators.graphs import connected_components
-from molclaim.operators.skew import TILE_COLUMNS, as_lookup, cut_into_tiles, semi_join
-from molclaim.runtime.scratch import materialize
+from molclaim.operators.skew import TILE_COLUMNS, as_lookup, cut_into_tiles, join_many
+from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.session import empty_table, spread
 from molclaim.runtime.sized import Sized
 
 _PAIRS = "a bigint, b bigint"
+# The centre of a bucket is the member whose keys are the most widely shared.
+_CENTRALITY = "struct(centrality, digest, node)"
+# The first step is only a short cut. Whatever link it leaves out, the later steps find.
+_CENTRES_TRIED = 2
 
 
 def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -71,10 +76,13 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, Sized]:
         return list(zip(*map(method.sketch, Words(chunk, lower_case).by_text())))
 
     sketches = materialize(with_computed(spread(texts), "text", sketch, "size int, keys array<bigint>, bitmap binary"))
-    nodes = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    nodes = sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("size", "keys", "bitmap")),
+    )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    distinct = sketches.drop("doc_id").dropDuplicates(["digest"]).join(nodes.select("digest", "node"), "digest")
-    suspects = Sized.write(_suspects(materialize(distinct), method))
+    suspects = Sized.write(_suspects(nodes.drop("doc_id", "copies"), method))
     components = _components(suspects, texts, method)
 
     members = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
@@ -99,7 +107,10 @@ def _suspects(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     prefixes = (
         postings.join(frequencies, "key")
         .groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(count, key))).key AS keys"), F.sum("count").alias("centrality"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, key))).key AS keys"),
+            F.expr("sum(floor(8 * log2(count))) AS centrality"),
+        )
         .where(F.size("keys") >= least)
         .withColumn("keys", F.slice("keys", 1, F.size("keys") - least + 1))
     )
@@ -115,77 +126,60 @@ def _components(suspects: Sized, all_texts: DataFrame, method: OrderMinHash) ->
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     postings = suspects.rows.withColumn("key", F.explode("keys")).drop("keys")
 
-    centres = as_lookup(postings.groupBy("key").agg(_at_centre("node").alias("a")))
-    to_centres = postings.join(centres, "key").selectExpr("a", "node AS b").where("a != b")
-    links = _verified(Sized.write(to_centres.distinct()), texts, method)
+    centres = as_lookup(postings.groupBy("key").agg(F.expr(f"max({_CENTRALITY}) AS centre")))
+    best_centres = F.expr(f"slice(sort_array(collect_set(centre), false).node, 1, {_CENTRES_TRIED}) AS centres")
+    to_centres = postings.join(centres, "key").where("node != centre.node").groupBy("node").agg(best_centres)
+    links, _ = _verified(to_centres.selectExpr("explode(centres) AS a", "node AS b"), texts, method)
     components = connected_components(links)
     for best_only in (True, False):
-        pairs = Sized.write(_possible_pairs(suspects.rows, components, method, best_only=best_only).distinct())
-        if not pairs.count:
-            break
-        links = links.union(_verified(pairs, texts, method))
+        found, refuted = _verified(_possible_pairs(suspects.rows, components, method, best_only), texts, method)
+        links = links.union(found)
         components = connected_components(links)
+        if not refuted:
+            break
     return components
 
 
-def _at_centre(column: str) -> Column:
-    """The value for the member of a bucket whose keys are the most widely shared."""
-    return F.max_by(column, F.struct("centrality", "digest"))
-
-
-def _possible_pairs(suspects: DataFrame, components: DataFrame, method: OrderMinHash, *, best_only: bool) -> DataFrame:
+def _possible_pairs(suspects: DataFrame, components: DataFrame, method: OrderMinHash, best_only: bool) -> DataFrame:
     """Members of one bucket and different classes that neither their lengths nor their bitmaps prove to be unlike."""
     classed = suspects.join(components, "node", "left").withColumn("component", F.nvl("component", "node"))
     postings = materialize(classed).withColumn("key", F.explode("keys"))
     mixed = postings.groupBy("key").agg(
-        _at_centre("component").alias("main"), F.expr("min(component) < max(component) AS is_mixed")
+        F.expr(f"max_by(component, {_CENTRALITY}) AS main"), F.expr("min(component) < max(component) AS is_mixed")
     )
     members = postings.join(as_lookup(mixed.where("is_mixed")), "key")
-    columns = ("key", "node", "component", "size", "bitmap")
-    outsiders, all_members = cut_into_tiles(
-        members.where("component != main").select(*columns), members.select(*columns), ["key"]
-    )
-    tiles = (side.toDF(*side.columns).groupBy("key", *TILE_COLUMNS) for side in (outsiders, all_members))
-
-    def screen(left: pa.Table, right: pa.Table) -> pa.Table:
-        pairs = np.sort(np.array(list(_screen_tile(left, right, method, best_only)), np.int64).reshape(-1, 2))
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return next(tiles).cogroup(next(tiles)).applyInArrow(screen, _PAIRS)
-
-
-def _screen_tile(left: pa.Table, right: pa.Table, method: OrderMinHash, best_only: bool) -> Iterator[tuple[int, int]]:
-    for (own, own_bitmaps), (others, other_bitmaps) in product(_by_bitmap_size(left), _by_bitmap_size(right)):
-        width = min(len(own_bitmaps[0]), len(other_bitmaps[0]))
-        (nodes, components, sizes), bitmaps = others.T, folded_bitmaps(other_bitmaps, width)
-        for (node, component, size), bitmap in zip(own.tolist(), folded_bitmaps(own_bitmaps, width)):
-            least_edits = np.maximum(np.bitwise_count(bitmaps ^ bitmap).sum(axis=1), abs(sizes - size))
-            slack = np.where(components != component, method.most_edits(sizes + size) - least_edits, -1)
-            if slack.max() >= 0:
-                yield from ((node, other) for other in nodes[[slack.argmax()] if best_only else slack >= 0].tolist())
-
-
-def _by_bitmap_size(tile: pa.Table) -> list[tuple[np.ndarray, list[bytes]]]:
-    """The rows (node, component, size) and the bitmaps of a tile's side, in groups of one bitmap size."""
-    numbers, bitmaps = defaultdict(list), defaultdict(list)
-    for *row, bitmap in zip(*tile.select(["node", "component", "size", "bitmap"]).to_pydict().values()):
-        numbers[len(bitmap)].append(row)
-        bitmaps[len(bitmap)].append(bitmap)
-    return [(np.array(numbers[width], np.int64), bitmaps[width]) for width in numbers]
-
-
-def _verified(pairs: Sized, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs whose whole texts align. A centre's text is sent once per task, not once per pair."""
-    salts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    degrees = as_lookup(pairs.rows.groupBy("a").agg(F.expr(f"least(ceil(count(*) / 100), {salts}) AS salts")))
-    firsts = texts.toDF("a", "a_text").join(degrees, "a").selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
-    salted = pairs.rows.join(degrees, "a").selectExpr("a", "b", "pmod(xxhash64(b), salts) AS salt")
-    seconds = semi_join(texts.toDF("b", "b_text"), pairs.select("b")).join(salted, "b")
+    sides = members.where("component != main"), members
+    left, right = cut_into_tiles(*(side.select("key", *Member._fields) for side in sides), ["key"])
+    tile = ("key", *TILE_COLUMNS)
+    rows = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+
+    def screen_tile(tile_rows: Iterator[tuple]) -> Iterator[list[int]]:
+        sides: dict[bool, list[Member]] = {True: [], False: []}
+        for _, _, _, is_left, *member in tile_rows:
+            sides[is_left].append(Member(*member))
+        links = possible_links(sides[True], sides[False], method)
+        return chain.from_iterable(some["nodes"].tolist() for some in ([best_forest(links)] if best_only else links))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_tile = groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), itemgetter(0, 1, 2))
+        for pairs in batched((sorted(pair) for _, own in by_tile for pair in screen_tile(own)), 10_000):
+            yield pa.record_batch(dict(zip("ab", zip(*pairs))))
+
+    in_tiles = rows.select(*tile, "is_left", *Member._fields).repartition(*tile).sortWithinPartitions(*tile)
+    return in_tiles.mapInArrow(screen, _PAIRS)
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, method: OrderMinHash) -> tuple[DataFrame, int]:
+    """The pairs whose whole texts align, and the number of others. Texts meet by pair, so a centre is no hot key."""
+    pairs = Sized.write(candidates.distinct())
+    if not pairs.count:
+        return pairs.rows, 0
+    firsts, seconds = (join_many(texts.toDF(end, f"{end}_text"), pairs, [end]) for end in "ab")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "b_text"):
             sides = (map(method.shingles, Words(chunk[side], lower_case).by_text()) for side in ("a_text", "b_text"))
             yield chunk.select(["a", "b"]).filter(list(map(method.are_alike, *sides)))
 
-    both = seconds.join(firsts, ["a", "salt"]).select("a", "b", "a_text", "b_text")
-    return materialize(both.mapInArrow(align, _PAIRS))
+    links, (count,) = materialize_observing(firsts.join(seconds, ["a", "b"]).mapInArrow(align, _PAIRS), "count(*)")
+    return links, pairs.count - count

@@ -100,9 +100,3 @@ def _parity_bitmap(labelled: np.ndarray) -> bytes:
     """Each shingle flips one of a power of two of bits (Sandes, Teodoro and Melo 2020)."""
     size = max(64, 1 << (_BITMAP_BITS_PER_SHINGLE * len(labelled)).bit_length())
     return np.packbits(np.bincount((labelled & size - 1).astype(np.intp), minlength=size) & 1).tobytes()
-
-
-def folded_bitmaps(bitmaps: list[bytes], size: int) -> np.ndarray:
-    """Bitmaps of one size, folded to ``size`` bytes. Two differ in no more bits than their texts differ in shingles."""
-    words = np.frombuffer(b"".join(bitmaps), np.uint64)
-    return np.bitwise_xor.reduce(words.reshape(len(bitmaps), -1, size // 8), axis=1)

@@ -72,11 +72,12 @@ def test_a_large_group_costs_few_alignments_and_boilerplate_none(spark, monkeypa
     aligned, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
-        aligned.append(pairs.count)
+        aligned.append(pairs.distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
-    copies = [edited(prose(200, 1), 1 + seed % 2, seed) for seed in range(1000)]
+    originals = prose(200, 1), f"{prose(25, 2)} {prose(200, 1)}"
+    copies = [edited(originals[seed % 3 > 0], 1 + seed % 4, seed) for seed in range(1000)]
     sharers = [f"{prose(60, 2)} {prose(120, 10 + seed)}" for seed in range(1000)]
     sizes = Counter(rows_of(duplicate_classes(corpus(spark, copies + sharers)), "class_size"))
     assert sizes == {(1000,): 1000, (1,): 1000}
