@@ -23,9 +23,9 @@ from molclaim.llm.order_minhash import OrderMinHash
 from molclaim.llm.rows import row_key, text_digest, with_keys, without_keys
 from molclaim.llm.words import Words, lower_case
 from molclaim.operators.graphs import connected_components
-from molclaim.operators.skew import TILE_COLUMNS, as_lookup, cut_into_tiles, join_many
+from molclaim.operators.skew import as_lookup, join_many
 from molclaim.runtime.scratch import materialize, materialize_observing
-from molclaim.runtime.session import empty_table, spread
+from molclaim.runtime.session import TILE_ROWS, empty_table, spread
 from molclaim.runtime.sized import Sized
 
 _PAIRS = "a bigint, b bigint"
@@ -144,29 +144,36 @@ def _possible_pairs(suspects: DataFrame, components: DataFrame, method: OrderMin
     """Members of one bucket and different classes that neither their lengths nor their bitmaps prove to be unlike."""
     classed = suspects.join(components, "node", "left").withColumn("component", F.nvl("component", "node"))
     postings = materialize(classed).withColumn("key", F.explode("keys"))
-    mixed = postings.groupBy("key").agg(
-        F.expr(f"max_by(component, {_CENTRALITY}) AS main"), F.expr("min(component) < max(component) AS is_mixed")
+    tile_rows = TILE_ROWS.of(suspects.sparkSession)
+    mixed = postings.groupBy("key", "component").count().groupBy("key").agg(
+        F.expr("max_by(component, struct(count, component)) AS main"),
+        F.expr(f"ceil((sum(count) - max(count)) / {tile_rows}) AS left_slices"),
+        F.expr(f"ceil(sum(count) / {tile_rows}) AS right_slices"),
     )
-    members = postings.join(as_lookup(mixed.where("is_mixed")), "key")
-    sides = members.where("component != main"), members
-    left, right = cut_into_tiles(*(side.select("key", *Member._fields) for side in sides), ["key"])
-    tile = ("key", *TILE_COLUMNS)
-    rows = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    # A bucket is a grid of tiles. All members are on its right side, and those outside its main class also on its left.
+    members = postings.join(as_lookup(mixed.where("left_slices > 0")), "key").selectExpr(
+        "*",
+        "if(component = main, -1, pmod(xxhash64(node), left_slices)) AS own_left",
+        "pmod(xxhash64(node), right_slices) AS own_right",
+    )
+    own_tiles = """filter(
+        sequence(0, left_slices * right_slices - 1),
+        tile -> tile div right_slices = own_left OR tile % right_slices = own_right)"""
+    sides = ("tile div right_slices = own_left AS is_left", "tile % right_slices = own_right AS is_right")
+    rows = members.selectExpr("*", f"explode({own_tiles}) AS tile").selectExpr("key", "tile", *sides, *Member._fields)
 
     def screen_tile(tile_rows: Iterator[tuple]) -> Iterator[list[int]]:
-        sides: dict[bool, list[Member]] = {True: [], False: []}
-        for _, _, _, is_left, *member in tile_rows:
-            sides[is_left].append(Member(*member))
-        links = possible_links(sides[True], sides[False], method)
+        placed = [(is_left, is_right, Member(*member)) for _, _, is_left, is_right, *member in tile_rows]
+        left, right = ([row[-1] for row in placed if row[side]] for side in (0, 1))
+        links = possible_links(left, right, method)
         return chain.from_iterable(some["nodes"].tolist() for some in ([best_forest(links)] if best_only else links))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_tile = groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), itemgetter(0, 1, 2))
+        by_tile = groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), itemgetter(0, 1))
         for pairs in batched((sorted(pair) for _, own in by_tile for pair in screen_tile(own)), 10_000):
             yield pa.record_batch(dict(zip("ab", zip(*pairs))))
 
-    in_tiles = rows.select(*tile, "is_left", *Member._fields).repartition(*tile).sortWithinPartitions(*tile)
-    return in_tiles.mapInArrow(screen, _PAIRS)
+    return rows.repartition("key", "tile").sortWithinPartitions("key", "tile").mapInArrow(screen, _PAIRS)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, method: OrderMinHash) -> tuple[DataFrame, int]:
