@@ -156,14 +156,14 @@ def _possible_pairs(suspects: DataFrame, components: DataFrame, method: OrderMin
         "if(component = main, -1, pmod(xxhash64(node), left_slices)) AS own_left",
         "pmod(xxhash64(node), right_slices) AS own_right",
     )
-    own_tiles = """filter(
-        sequence(0, left_slices * right_slices - 1),
-        tile -> tile div right_slices = own_left OR tile % right_slices = own_right)"""
+    own_tiles = """array_union(
+        sequence(own_right, left_slices * right_slices - 1, right_slices),
+        if(own_left < 0, array(), sequence(own_left * right_slices, (own_left + 1) * right_slices - 1)))"""
     sides = ("tile div right_slices = own_left AS is_left", "tile % right_slices = own_right AS is_right")
     rows = members.selectExpr("*", f"explode({own_tiles}) AS tile").selectExpr("key", "tile", *sides, *Member._fields)
 
-    def screen_tile(tile_rows: Iterator[tuple]) -> Iterator[list[int]]:
-        placed = [(is_left, is_right, Member(*member)) for _, _, is_left, is_right, *member in tile_rows]
+    def screen_tile(entries: Iterator[tuple]) -> Iterator[list[int]]:
+        placed = [(is_left, is_right, Member(*member)) for _, _, is_left, is_right, *member in entries]
         left, right = ([row[-1] for row in placed if row[side]] for side in (0, 1))
         links = possible_links(left, right, method)
         return chain.from_iterable(some["nodes"].tolist() for some in ([best_forest(links)] if best_only else links))
