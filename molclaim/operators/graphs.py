@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while count:
         tasks = math.ceil(count / TASK_ROWS.of(spark))
-        directed = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+        directed = edges.union(edges.select("b", "a"))
+        # The last pass is final only because one task sees all the edges that are left, at most ``TASK_ROWS``.
+        directed = directed.repartitionByRange(tasks, "a", "b") if tasks > 1 else directed.repartition(1)
         hashed = directed.selectExpr("a", "b", *(f"xxhash64({len(levels)}, {end}) AS {end}_hash" for end in "ab"))
         leaders = hashed.mapInArrow(_contract, "node bigint, component bigint, hash bigint")
         levels.append(materialize(leaders.groupBy("node").agg(F.expr("min_by(component, hash) AS component"))))
