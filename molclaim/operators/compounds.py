@@ -9,7 +9,7 @@ from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.functions.chemistry.molecule import AROMATIC
 from molclaim.model import Warehouse, claims
 from molclaim.operators.molecules import Salts, describe, describe_valid
-from molclaim.operators.skew import as_lookup
+from molclaim.operators.skew import as_lookup, join_one
 from molclaim.operators.substructure import keep_containing
 from molclaim.runtime.scratch import materialize, materialize_observing
 from molclaim.runtime.sized import Sized
@@ -95,21 +95,17 @@ def bit_usage(compounds: DataFrame) -> DataFrame:
 def scaffolds(warehouse: Warehouse) -> DataFrame:
     """Per ring framework (Bemis and Murcko 1996) its compounds, and the patents that claim them with their dates."""
     described = describe_valid(warehouse.compounds.select("compound_id", "smiles"), "scaffold")
-    members = materialize(described.where("scaffold IS NOT NULL").select("compound_id", "scaffold.*"))
-    groups = members.groupBy("key").agg(
+    members = Sized.write(described.where("scaffold IS NOT NULL").select("compound_id", "scaffold.*"))
+    groups = members.rows.groupBy("key").agg(
         F.expr("min(compound_id) AS scaffold_id"),
         F.expr("min(atom_count) AS atom_count"),
         F.expr("count(*) AS compounds"),
     )
-    claimed = (
-        claims(warehouse.dated_mentions)
-        .join(members, "compound_id")
-        .groupBy("key")
-        .agg(
-            F.expr("count(DISTINCT patent_id) AS patents"),
-            F.expr("min(pub_date) AS first_pub"),
-            F.expr("max(pub_date) AS last_pub"),
-        )
+    keyed = join_one(claims(warehouse.mentions), members.select("compound_id", "key"), "compound_id")
+    claimed = warehouse.with_tables(mentions=keyed).dated_mentions.groupBy("key").agg(
+        F.expr("count(DISTINCT patent_id) AS patents"),
+        F.expr("min(pub_date) AS first_pub"),
+        F.expr("max(pub_date) AS last_pub"),
     )
     return groups.join(claimed, "key", "left").fillna(0, ["patents"]).drop("key")
 
@@ -123,8 +119,8 @@ def common_cores(warehouse: Warehouse) -> DataFrame:
     """
     claimed = claims(warehouse.mentions).select("patent_id", "compound_id")
     compounds = warehouse.compounds.join(claimed.select("compound_id").distinct(), "compound_id")
-    compounds = materialize(describe_valid(compounds.select("compound_id", "smiles"), "cores"))
-    claimed = claimed.join(compounds, "compound_id")
+    compounds = Sized.write(describe_valid(compounds.select("compound_id", "smiles"), "cores"))
+    claimed = join_one(claimed, compounds, "compound_id")
     sizes = as_lookup(claimed.groupBy("patent_id").agg(F.expr("count(*) AS compounds")))
     chosen = Sized.write(
         claimed.selectExpr("patent_id", "inline(cores)")

@@ -14,7 +14,7 @@ from molclaim.operators.molecules import (
     with_properties,
 )
 from molclaim.operators.ordering import with_running_sums
-from molclaim.operators.skew import as_lookup, join_many
+from molclaim.operators.skew import as_lookup, join_many, join_one
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
@@ -87,11 +87,10 @@ def characteristic_compounds(mentions: DataFrame, places: int = 3) -> DataFrame:
     """Each patent's claimed compounds with the highest TF-IDF: frequent in it, and rare among patents."""
     pairs = materialize(per_patent_and_compound(mentions).select("patent_id", "compound_id", "total_freq", "in_claims"))
     all_patents = pairs.selectExpr("count(DISTINCT patent_id)").scalar()
-    spread = as_lookup(pairs.groupBy("compound_id").agg(F.expr("count(*) AS patents")))
+    spread = Sized.write(pairs.groupBy("compound_id").agg(F.expr("count(*) AS patents")))
     best_first = Window.partitionBy("patent_id").orderBy(F.round("score", 9).desc(), "compound_id")
     return (
-        pairs.where("in_claims > 0")
-        .join(spread, "compound_id")
+        join_one(pairs.where("in_claims > 0"), spread, "compound_id")
         .withColumn("score", F.col("total_freq") * F.ln(all_patents / F.col("patents")))
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(f"rank_no <= {places}")
@@ -105,7 +104,8 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
     Claims are not paired with earlier patents: those are counted per structure and day, and summed up.
     """
     structures = with_properties(warehouse.compounds, EXACT_INDEX).select("compound_id", "structure_key").dropna()
-    mentions, day = warehouse.dated_mentions.join(structures, "compound_id"), ["structure_key", "pub_date"]
+    keyed = join_one(warehouse.mentions, Sized.measure(structures), "compound_id")
+    mentions, day = warehouse.with_tables(mentions=keyed).dated_mentions, ["structure_key", "pub_date"]
     days = mentions.groupBy(*day).agg(
         F.expr("count(DISTINCT patent_id) AS patents"), F.expr("min(patent_num) AS smallest")
     )
@@ -113,8 +113,7 @@ def earlier_disclosures(warehouse: Warehouse) -> DataFrame:
     firsts = as_lookup(days.groupBy("structure_key").agg(F.expr("min(struct(pub_date, smallest)) AS first")))
     return (
         claims(mentions)
-        .join(days, day)
-        .join(firsts, "structure_key")
+        .join(days.join(firsts, "structure_key"), day)
         .selectExpr(
             "compound_id",
             "patent_num",

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molclaim.model import CLAIMS, FIELD_NAMES, Warehouse
-from molclaim.operators.skew import as_lookup
+from molclaim.operators.skew import as_lookup, join_one
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
+from molclaim.runtime.sized import Sized
 
 _FOLDS = 5
 
@@ -72,7 +73,7 @@ def claim_examples(warehouse: Warehouse, held_out_from: date) -> DataFrame:
         F.expr(f"{outside_each_fold('1')} AS times_seen"),
     )
     per_patent, per_compound = side_by_side(
-        pairs.sparkSession, lambda: as_lookup(per_patent), lambda: as_lookup(per_compound)
+        pairs.sparkSession, lambda: as_lookup(per_patent), lambda: Sized.write(per_compound)
     )
     features = _features(
         *sections,
@@ -80,5 +81,5 @@ def claim_examples(warehouse: Warehouse, held_out_from: date) -> DataFrame:
         *("try_divide(total_freq, top_freq)", "try_divide(total_freq, patent_freq)"),
         "(times_claimed[fold] + 1) / (times_seen[fold] + 3)",
     )
-    described = pairs.join(per_patent, "patent_id").join(per_compound, "compound_id")
+    described = join_one(pairs, per_compound, "compound_id").join(per_patent, "patent_id")
     return described.select("compound_id", "patent_id", "total_freq", "label", "held_out", features)

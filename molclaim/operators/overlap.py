@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from molclaim.model import claims
 from molclaim.operators.graphs import connected_components
 from molclaim.operators.ordering import with_position
-from molclaim.operators.skew import as_lookup, join_many, tiled_join
+from molclaim.operators.skew import as_lookup, join_many, join_one, tiled_join
 from molclaim.operators.twins import Twins, group_twins
 from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import side_by_side
@@ -35,13 +35,13 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
     sizes, frequent = side_by_side(
         mentions.sparkSession,
         lambda: Sized.write(claimed.groupBy("patent_id").agg(F.expr("count(*) AS size"))),
-        lambda: as_lookup(claimed.groupBy("compound_id").count().where(f"count >= {min_patents}")),
+        lambda: Sized.write(claimed.groupBy("compound_id").count().where(f"count >= {min_patents}")),
     )
-    placed = claimed.join(frequent, "compound_id").join(sizes.for_join(), "patent_id")
+    placed = join_one(claimed, frequent, "compound_id").join(sizes.for_join(), "patent_id")
     placed = materialize(placed.selectExpr("compound_id", "patent_id", "count", "struct(size, patent_id) AS place"))
-    tails = materialize(_tails(placed, min_patents - 1))
+    tails = Sized.write(_tails(placed, min_patents - 1))
 
-    heads = placed.join(tails, "compound_id").where("place <= last_head")
+    heads = join_one(placed, tails.select("compound_id", "last_head"), "compound_id").where("place <= last_head")
     sides = (heads.selectExpr("patent_id", f"compound_id AS compound_{side}") for side in "ab")
     pairs = (
         tiled_join(*sides, ["patent_id"])
@@ -50,7 +50,7 @@ def co_claimed(mentions: DataFrame, min_patents: int = 5) -> DataFrame:
         .agg(F.expr("count(*) AS in_heads"))
     )
     return (
-        _count_with_tails(pairs, tails, placed)
+        _count_with_tails(pairs, tails.rows, placed)
         .where(f"patents >= {min_patents}")
         .withColumn("lift", F.expr(f"patents * {sizes.count}D / (double(patents_a) * patents_b)"))
         .select("compound_a", "compound_b", "patents", "patents_a", "patents_b", "lift")
@@ -97,10 +97,10 @@ def _overlapping_sets(mentions: DataFrame, min_shared: int, min_jaccard: Fractio
     sets, popularity = side_by_side(
         mentions.sparkSession,
         lambda: group_twins(materialize(digests.where(f"size >= {min_shared}")), "patent_id"),
-        lambda: as_lookup(claimed.groupBy("compound_id").count()),
+        lambda: Sized.write(claimed.groupBy("compound_id").count()),
     )
     distinct_sets = sets.groups.select("size", "fold", patent_id="twin_id").for_join()
-    elements = claimed.join(distinct_sets, "patent_id").join(popularity, "compound_id")
+    elements = join_one(claimed, popularity, "compound_id").join(distinct_sets, "patent_id")
     candidates = Sized.write(_candidate_pairs(elements, min_shared, min_jaccard))
     pairs = (
         join_many(claimed.toDF("b", "compound_id"), candidates, ["b"])

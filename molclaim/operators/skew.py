@@ -1,7 +1,7 @@
 """Joins that hold when one key has a large share of all rows.
 
 A solvent is mentioned by a third of all patents, and one request can match half the corpus. So nothing
-is broadcast before it has been measured, and a key that is frequent in a many-to-many join is cut up.
+is broadcast before it has been measured, and a key that is frequent in a shuffled join is cut up.
 """
 
 from __future__ import annotations
@@ -58,11 +58,24 @@ def join_many(table: DataFrame, other: Sized, keys: Sequence[str], *, costly: bo
     return (spread(table) if may_multiply else table).join(other.for_join(), list(keys))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join in which no task meets much more than ``TILE_ROWS`` rows of a key per side."""
+def join_one(table: DataFrame, lookup: Sized, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join with a table of one row per key: by a broadcast if that fits, else with frequent keys salted.
+
+    Unlike a join with ``as_lookup`` it does not count on adaptive execution, but it may read ``table`` twice.
+    """
+    if lookup.fits_broadcast:
+        return table.join(lookup.for_join(), key, how)
+    return tiled_join(table, lookup.rows, [key], how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which no task meets much more than ``TILE_ROWS`` rows of a key per side.
+
+    It can be a left join only if ``right`` has one row per key, since the left rows are copied otherwise.
+    """
     tile, tasks = [*keys, *TILE_COLUMNS], task_count(left.sparkSession)
     left, right = (side.repartition(tasks, *tile) for side in cut_into_tiles(left, right, keys))
-    return left.join(right.hint("merge"), tile).drop(*TILE_COLUMNS)
+    return left.join(right.hint("merge"), tile, how).drop(*TILE_COLUMNS)
 
 
 def cut_into_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from molclaim.model import Warehouse
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.pages import with_patent_status
+from molclaim.operators.skew import join_one
 from molclaim.operators.staging import MENTION_KEY, STORED_PROPERTIES, StagedFeed
 from molclaim.runtime.scratch import materialize, scratch_path
+from molclaim.runtime.sized import Sized
 from molclaim.sources.feed_files import whole_name, with_file_seq, with_part_names, write_feed_files
 from molclaim.sources.snapshots import publish_tables
 from molclaim.sources.tables import read_table
@@ -68,4 +70,5 @@ def restore_feed_files(spark: SparkSession, data_dir: str, *, in_parts: bool) ->
 
 def loaded_mentions(warehouse: Warehouse) -> DataFrame:
     """Each mention with its patent's number and date and its compound's ``bit_count``."""
-    return warehouse.dated_mentions.join(warehouse.compounds.select("compound_id", "bit_count"), "compound_id")
+    bit_counts = Sized.measure(warehouse.compounds.select("compound_id", "bit_count"))
+    return warehouse.with_tables(mentions=join_one(warehouse.mentions, bit_counts, "compound_id")).dated_mentions

@@ -27,11 +27,15 @@ class Sized:
     @classmethod
     def write(cls, rows: DataFrame, **further_fields: str) -> Self:
         """Materialize rows and measure them in the same pass. A subclass can have its own fields aggregated too."""
-        sizes = [f"nvl(sum({_bytes_of(f'`{field.name}`', field.dataType)}), 0)" for field in rows.schema]
-        aggregates = ("count(*)", f"array({', '.join(sizes)})", *further_fields.values())
-        table, (count, column_bytes, *further) = materialize_observing(rows, *aggregates)
+        table, (count, column_bytes, *further) = materialize_observing(rows, *_measures(rows), *further_fields.values())
         return cls(table, count, dict(zip(rows.columns, column_bytes)), **dict(zip(further_fields, further)))
 
+    @classmethod
+    def measure(cls, stored: DataFrame) -> Self:
+        """Measure rows that cost no more to read again than a copy of them would."""
+        count, column_bytes = stored.selectExpr(*_measures(stored)).first()
+        return cls(stored, count, dict(zip(stored.columns, column_bytes)))
+
     def where(self, condition: Column | str) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
@@ -60,6 +64,12 @@ class Sized:
         return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
+def _measures(rows: DataFrame) -> tuple[str, str]:
+    """SQL for the number of rows, and for an array of each column's bytes."""
+    sizes = (f"nvl(sum({_bytes_of(f'`{field.name}`', field.dataType)}), 0)" for field in rows.schema)
+    return "count(*)", f"array({', '.join(sizes)})"
+
+
 def _bytes_of(value: str, data_type: T.DataType) -> str:
     """SQL for the most that a value takes in Spark's row format."""
     match data_type:

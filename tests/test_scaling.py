@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import datetime
 from itertools import accumulate, combinations, product
 from types import SimpleNamespace
@@ -18,13 +19,13 @@ from molclaim.operators.pages import statuses_for
 from molclaim.operators.requests import prepare_requests
 from molclaim.operators.search import CompoundIndex, claims_on, with_index
 from molclaim.operators.similarity import similar_pairs, similar_to
-from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles, tiled_join
+from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles, join_one, tiled_join
 from molclaim.plans.catalog import all_queries
 from molclaim.runtime.session import BROADCAST_BYTES, TILE_ROWS, task_count
 from molclaim.runtime.sized import Sized
 from molclaim.sources.tables import read_table
 from molclaim.sources.warehouse import field_table, read_stored_tables, warehouse_of
-from tests.support import frame, rows_of, write_feed_file
+from tests.support import assert_same_rows, frame, rows_of, write_feed_file
 
 FINGERPRINTS = "bit_count int, bits array<smallint>, fingerprint array<bigint>"
 
@@ -57,10 +58,24 @@ def test_a_hot_key_is_cut_into_small_tiles_in_which_every_pair_meets_once(crampe
     assert sorted(rows_of(tiled_join(left, right, ["key"]))) == sorted(rows_of(left.join(right, "key")))
 
 
-def test_a_broadcast_is_decided_by_measured_bytes(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    settings = {BROADCAST_BYTES.setting: 0, TILE_ROWS.setting: 10, "spark.sql.adaptive.enabled": False}
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    table = session.range(1500).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    lookup = session.range(0, 1500, 2).selectExpr("id AS key", "-id AS value")
+    joined = rows_of(join_one(table, Sized.measure(lookup), "key", how).select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in joined], rows_of(table.join(lookup, "key", how)))
+    assert max(Counter(task for key, *_, task in joined if key == 0).values()) < 300
+
+
+@pytest.mark.parametrize("sized", [Sized.write, Sized.measure])
+def test_a_broadcast_is_decided_by_measured_bytes(spark, sized):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.setting, 10_000)
-    table = Sized.write(session.range(10).selectExpr("id", "struct(repeat('x', 2000)) AS long_text"))
+    table = sized(session.range(10).selectExpr("id", "struct(repeat('x', 2000)) AS long_text"))
     assert table.count == 10
     assert not table.fits_broadcast
     assert table.select("id").fits_broadcast
