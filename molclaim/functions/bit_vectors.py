@@ -1,7 +1,8 @@
 """1024-bit vectors held as sixteen 64-bit words: as SQL on array columns, and as numpy matrices in a task.
 
 The SQL that compares vectors writes the words out one by one because, unlike a higher-order function,
-that is compiled into the surrounding join.
+that is compiled into the surrounding join. The JVM only interprets a method of over 8,000 bytes, which a few
+dozen array subscripts fill, so a join that scores pairs takes the words as columns of their own.
 """
 
 from __future__ import annotations
@@ -22,9 +23,14 @@ def vector_sql(bits: str) -> str:
     return f"transform(sequence(0L, {FINGERPRINT_WORDS - 1}), word -> {word})"
 
 
+def unpacked_sql(vector: str, name: str) -> list[str]:
+    """A vector's words as the columns ``<name>_0``, ``<name>_1`` and so on."""
+    return [f"nvl({vector}[{word}], 0) AS {name}_{word}" for word in _WORDS]
+
+
 def shared_bits_sql(a: str, b: str) -> str:
-    """The number of bits set in both vectors."""
-    return " + ".join(f"bit_count({a}[{word}] & {b}[{word}])" for word in _WORDS)
+    """The number of bits set in both of two unpacked vectors."""
+    return " + ".join(f"bit_count({a}_{word} & {b}_{word})" for word in _WORDS)
 
 
 def is_subset_sql(a: str, b: str) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.functions.bit_vectors import folded_sql, shared_bits_sql
+from molclaim.functions.bit_vectors import folded_sql, shared_bits_sql, unpacked_sql
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.operators.similarity import ROUNDING_SLACK
 from molclaim.operators.skew import tiled_join
@@ -65,10 +65,10 @@ def probably_similar(
         .where(f"({condition}) AND {differing} <= {allowed}")
         .select("a", "b", "a_size", "b_size")
         .distinct()
-        .join(left.selectExpr(f"{id_column} AS a", "fingerprint AS a_words"), "a")
-        .join(right.selectExpr(f"{id_column} AS b", "fingerprint AS b_words"), "b")
+        .join(left.selectExpr(f"{id_column} AS a", *unpacked_sql("fingerprint", "a_word")), "a")
+        .join(right.selectExpr(f"{id_column} AS b", *unpacked_sql("fingerprint", "b_word")), "b")
         # Exploding a single value keeps Spark from copying the long sum into the filter below.
-        .selectExpr("*", f"explode(array({shared_bits_sql('a_words', 'b_words')})) AS shared_bits")
+        .selectExpr("*", f"explode(array({shared_bits_sql('a_word', 'b_word')})) AS shared_bits")
         .selectExpr("a", "b", "shared_bits / (a_size + b_size - shared_bits) AS tanimoto")
         .where(F.col("tanimoto") >= threshold)
     )

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql, shared_bits_sql
+from molclaim.functions.bit_vectors import as_matrix, folded_matrix, lookup_sql, shared_bits_sql, unpacked_sql
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS
 from molclaim.operators.molecules import SIMILARITY_INDEX
 from molclaim.operators.skew import TILE_COLUMNS, cut_into_tiles, join_many
@@ -59,7 +59,7 @@ def similar_to(queries: Sized, corpus: DataFrame) -> DataFrame:
     )
     ranked = _rarest_first(corpus.where(F.col("bit_count").between(index.fewest_bits, index.most_bits)), ranks)
     if index.fits_broadcast:
-        pairs = _probe(index, _prefix_keys(ranked, f"{index.least_threshold}D"))
+        pairs = _probe(index, ranked)
     else:
         pairs = _score_by_key(index.rows, _prefix_keys(materialize(spread(ranked)), f"{index.least_threshold}D"), ranks)
     carried = [name for name in queries.rows.columns if name not in searches.columns]
@@ -98,8 +98,9 @@ def size_bounds(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def _probe(index: Sized, entries: DataFrame) -> DataFrame:
-    """The similar pairs of a broadcast index and the keys of a corpus, each under the first key that it shares."""
+def _probe(index: _QueryIndex, ranked: DataFrame) -> DataFrame:
+    """The similar pairs of a broadcast index and a corpus, each under the first key that it shares."""
+    entries = _prefix_keys(ranked.selectExpr("*", *unpacked_sql("fingerprint", "stored")), f"{index.least_threshold}D")
     asked = index.rows.selectExpr(
         "key",
         "search",
@@ -107,15 +108,15 @@ def _probe(index: Sized, entries: DataFrame) -> DataFrame:
         "bit_count AS asked_size",
         "bit_count - skipped_bits AS asked_left",
         "slice(bits, 1, skipped_bits) AS asked_earlier",
-        "fingerprint AS asked",
+        *unpacked_sql("fingerprint", "asked"),
     )
-    shared = f"({shared_bits_sql('asked', 'fingerprint')})"
+    shared = f"({shared_bits_sql('asked', 'stored')})"
     could_share = f"least(asked_left, bit_count - skipped_bits) + {ROUNDING_SLACK}"
     is_match = f"""CASE
         WHEN ({could_share}D) * (1 + threshold) < (asked_size + bit_count) * threshold THEN false
         WHEN ({shared} + {ROUNDING_SLACK}D) * (1 + threshold) < (asked_size + bit_count) * threshold THEN false
         ELSE NOT arrays_overlap(asked_earlier, bits) END"""
-    carried = entries.drop(*SIMILARITY_INDEX, "key", "skipped_bits").columns
+    carried = ranked.drop(*SIMILARITY_INDEX).columns
     scores = (f"{shared} AS shared_bits", "asked_size + bit_count - shared_bits AS either_bits")
     pairs = entries.join(F.broadcast(asked), "key").where(is_match).selectExpr("search", *carried, *scores)
     return pairs.selectExpr("*", "shared_bits / either_bits AS tanimoto").where("tanimoto >= threshold")

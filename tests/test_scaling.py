@@ -122,6 +122,15 @@ def test_similarity_search_equals_brute_force_at_any_threshold(session):
     assert sorted(rows_of(found, "a", "b", "tanimoto")) == expected
 
 
+def test_the_similarity_probe_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = [(n, *as_fingerprint(bits)) for n, bits in enumerate(random_bit_sets(20, seed=4))]
+    stored = Sized.write(frame(spark, rows, f"b int, {FINGERPRINTS}")).rows
+    found = similar_to(Sized.write(stored.selectExpr("* EXCEPT (b)", "b AS a", "0.7D AS threshold")), stored)
+    assert found.collect()
+    found.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("least", [0.5, 0.75])
 def test_similarity_self_join_equals_brute_force(cramped, least):
     sets = random_bit_sets(80, seed=3)
