@@ -12,10 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molclaim.operators.skew import as_lookup
+from molclaim.operators.ordering import with_position
+from molclaim.runtime.session import TASK_ROWS
+from molclaim.runtime.sized import Sized
 
 # Slots are numbered within this many ranges of each shard, so that no task needs a whole shard.
 _RANGE_BITS = 12
+_RANGE = ["shard", "range"]
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -39,7 +42,8 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
     """Add each record's ``shard``, and its ``slot`` there: gapless from 0, in the order of a hash of the keys.
 
     Only the key decides, never a text. Records with equal keys, or with none, share a shard and get adjacent
-    slots in no set order. Other columns are passed on, but ``shard`` and ``slot`` are replaced.
+    slots in no set order; if they are too many for one task, several number them. Other columns are passed on,
+    but ``shard`` and ``slot`` are replaced.
     """
     order = F.xxhash64(records[key].cast("string"))
     placed = records.select(
@@ -49,14 +53,23 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
         F.shiftright(order, 64 - _RANGE_BITS).alias("range"),
     )
     earlier_ranges = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    offsets = placed.groupBy("shard", "range").count().select("shard", "range", earlier_ranges.alias("offset"))
-    within_range = Window.partitionBy("shard", "range").orderBy("order", F.col("record")[key])
-    slot = F.col("offset") + F.row_number().over(within_range) - 1
-    numbered = placed.join(as_lookup(offsets), ["shard", "range"], "left").withColumn("slot", slot)
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    ranges = Sized.write(placed.groupBy(*_RANGE).count().withColumn("offset", earlier_ranges))
+    numbered = _numbered_in_ranges(placed, ranges, F.col("record")[key])
+    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.expr("offset + position - 1"))
     return numbered.select(record.alias("record")).select("record.*")
 
 
+def _numbered_in_ranges(placed: DataFrame, ranges: Sized, key: Column) -> DataFrame:
+    """Add the ``offset`` of each row's range and its ``position`` there. A range that a hot key crowds is sliced."""
+    rows, is_crowded = placed.join(ranges.for_join(), _RANGE, "left"), f"count > {TASK_ROWS.of(placed.sparkSession)}"
+    position = F.row_number().over(Window.partitionBy(*_RANGE).orderBy("order", key))
+    if ranges.rows.where(is_crowded).isEmpty():
+        return rows.withColumn("position", position)
+    crowded = rows.where(is_crowded).withColumn("tie", F.struct(key.alias("key"), F.monotonically_increasing_id()))
+    sliced = with_position(crowded, "position", _RANGE, ["order", "tie"]).drop("tie")
+    return rows.where(f"NOT {is_crowded}").withColumn("position", position).unionByName(sliced)
+
+
 def moves(records: DataFrame, old: Mapping[int, float], new: Mapping[int, float], key: str = "doc_id") -> DataFrame:
     """The records that a change of shards moves, with ``old_shard`` and ``new_shard``. It takes no shuffle."""
     shards = {"old_shard": shard_of(records[key], old), "new_shard": shard_of(records[key], new)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from molclaim.llm import queries
 from molclaim.llm.sharding import assign_shards, equal_shards, moves, shard_of, write_shards
+from molclaim.runtime.session import TASK_ROWS
 from tests.llm.corpora import DOCS, ODD_ROWS, sample_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -36,6 +37,21 @@ def test_shares_follow_the_weights_and_slots_are_gapless(session):
     assert Counter(shard for shard, _ in places) == pytest.approx(expected, rel=0.06)
 
 
+def test_a_key_that_holds_a_third_of_the_records_is_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.setting, 40)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    records = session.range(1500).selectExpr("array(NULL, 7, id)[int(id % 3)] AS doc_id", "id AS `a.b`", "0 AS tie")
+    placed = assign_shards(records, equal_shards(3)).withColumn("task", F.spark_partition_id()).toArrow()
+    expected = [(*row, plain_shard(row[0], equal_shards(3))) for row in rows_of(records)]
+    assert_same_rows(rows_of(placed, *records.columns, "shard"), expected)
+    assert_gapless(rows_of(placed, "shard", "slot"))
+    for hot in (None, 7):
+        slots, tasks = zip(*(row for key, *row in rows_of(placed, "doc_id", "slot", "task") if key == hot))
+        assert max(slots) - min(slots) + 1 == len(slots) == 500
+        assert len(set(tasks)) > 1
+
+
 def test_a_change_moves_records_only_into_or_out_of_the_changed_shard(spark):
     records, nine = spark.range(20_000).toDF("doc_id"), equal_shards(9)
     without_third = {shard: 1 for shard in nine if shard != 3}
