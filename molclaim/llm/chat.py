@@ -26,7 +26,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turn
     conversation. Turns without a number come last, equal numbers go by role and text, and a repeated row is another
     turn. Texts are never cut, and other columns are ignored.
     """
-    return _run_machine(turns, template, block_turns).drop("block")
+    return _run_machine(turns, template, block_turns).drop("block", "is_whole")
 
 
 def format_conversations(
@@ -34,12 +34,13 @@ def format_conversations(
 ) -> DataFrame:
     """The turns of ``format_turns`` put together, in one row per conversation and up to ``block_turns`` turns.
 
-    A row has ``conv_id``, the ``first_position`` and ``n_turns`` that it covers, the ``text``, the ``loss_spans``
-    (``start`` and ``end`` of each segment with the flag, in code points from 0), the number of ``misplaced_turns``,
-    and ``is_complete``: whether the machine is in a final state after it.
+    A row has ``conv_id``, the ``first_position`` and ``n_turns`` that it covers, whether it ``is_whole`` or one of
+    several parts, the ``text``, the ``loss_spans`` (``start`` and ``end`` of each segment with the flag, in code points
+    from 0), the number of ``misplaced_turns``, and ``is_complete``: whether the machine is in a final state after it.
+    A filter on ``is_whole`` takes effect before the turns are shuffled.
     """
     emitted = _run_machine(turns, template, block_turns)
-    joined = emitted.groupBy("conv_id", "block", F.expr(f"position div {block_turns}")).agg(
+    joined = emitted.groupBy("conv_id", "block", "is_whole", F.expr(f"position div {block_turns}")).agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS n_turns"),
         F.expr("flatten(sort_array(collect_list(struct(position, segments))).segments) AS segments"),
@@ -56,8 +57,8 @@ def format_conversations(
                 array_append(so_far.spans, struct(so_far.at AS start, so_far.at + length(segment.text) AS end)),
                 so_far.spans) AS spans),
         so_far -> so_far.spans) AS loss_spans"""
-    text = "array_join(segments.text, '') AS text"
-    return joined.selectExpr("conv_id", "first_position", "n_turns", text, loss_spans, "misplaced_turns", "is_complete")
+    extent, text = ("first_position", "n_turns", "is_whole"), "array_join(segments.text, '') AS text"
+    return joined.selectExpr("conv_id", *extent, text, loss_spans, "misplaced_turns", "is_complete")
 
 
 def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
@@ -74,10 +75,13 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) ->
         .agg(F.expr("count(*) AS turns"), F.expr("max(struct(number, role)).role AS last_role"))
         .withColumn("turns_before", F.sum("turns").over(earlier_blocks) - F.col("turns"))
         .withColumn("role_before", F.lag("last_role").over(earlier_blocks))
-        .where("turns_before > 0")
+        .withColumn("next_turns", F.lead("turns").over(earlier_blocks))
+        .where(f"turns_before > 0 OR next_turns > 0 OR turns > {block_turns}")
+        .select("block", "turns_before", "role_before")
     )
-    in_order = Window.partitionBy("block").orderBy("number", "role", "text")
-    placed = rows.join(as_lookup(handed_on), "block", "left").withColumns(
+    rows = rows.join(as_lookup(handed_on), "block", "left").withColumn("is_whole", F.isnull("turns_before"))
+    in_order = Window.partitionBy("block", "is_whole").orderBy("number", "role", "text")
+    placed = rows.withColumns(
         {
             "position": F.expr("nvl(turns_before, 0)") + F.row_number().over(in_order) - 1,
             "state": F.coalesce(F.lag("role").over(in_order), "role_before"),
@@ -90,7 +94,7 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) ->
     for role, layout in template.segments.items():
         segments = F.when(F.col("role") == role, _emitted(layout, template)).otherwise(segments)
     emitted = placed.withColumns({"is_allowed": is_allowed, "segments": segments})
-    return emitted.select("conv_id", "block", "position", "role", "is_allowed", "segments")
+    return emitted.select("conv_id", "block", "is_whole", "position", "role", "is_allowed", "segments")
 
 
 def _emitted(layout: Sequence[Segment], template: ChatTemplate) -> Column:

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -22,7 +23,7 @@ def test_a_conversation_is_written_in_turn_order_with_its_mask(spark):
     turns = frame(spark, [(1, 9, "assistant", "Ho 🙂"), (1, 2, "user", "Hi </s>"), (1, -4, "system", "é\\")], TURNS)
     text = "<<SYS>>é\\\\<</SYS>>[INST]Hi <\\/s>[/INST]<s>Ho 🙂</s>"
     span = {"start": text.index("Ho"), "end": text.index("</s>")}
-    assert rows_of(format_conversations(turns)) == [(1, 0, 3, text, [span], 0, True)]
+    assert rows_of(format_conversations(turns)) == [(1, 0, 3, True, text, [span], 0, True)]
 
 
 @pytest.mark.parametrize("block_turns", [1, 3, 1024])
@@ -49,6 +50,20 @@ def test_hostile_texts_and_roles_come_back_from_a_conversation_in_many_parts(spa
     assert learnt == [text for role, text in spoken if role == "assistant"]
 
 
+def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(session):
+    numbers = {1: [0, 1, 2], 2: [0, 1, 2, 3], 3: [5, 5, 5, 5], 4: [7], 5: [0, None], None: [None, None]}
+    turns = frame(session, [(key, turn, "user", "") for key, own in numbers.items() for turn in own], TURNS)
+    parts = format_conversations(turns, block_turns=3)
+    assert Counter(rows_of(parts.where("is_whole"), "conv_id")) == {(1,): 1, (4,): 1, (None,): 1}
+    assert Counter(rows_of(parts.where("NOT is_whole"), "conv_id")) == {(2,): 2, (3,): 2, (5,): 2}
+
+
+def test_whole_conversations_are_picked_before_the_only_shuffle(spark, capsys):
+    format_conversations(frame(spark, [(1, 0, "user", "Hi")], TURNS)).where("is_whole").explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "Filter isnull(turns_before" in before_shuffle
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "[INST]" * 200_000
     rows = [(None, "assistant", long_text), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (1, None, None)]
