@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from molclaim.functions.bit_vectors import is_subset_sql
 from molclaim.functions.chemistry.subgraphs import Pattern
 from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, molecule_of
-from molclaim.operators.skew import join_many, narrowed_to
+from molclaim.operators.skew import join_many, join_one, narrowed_to
+from molclaim.runtime.scratch import materialize
 from molclaim.runtime.session import TILE_ROWS, task_count
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
@@ -34,17 +35,23 @@ def count_paths(compounds: DataFrame) -> DataFrame:
 
 def substructure_matches(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
     """Each query with the ``compound_id`` of each compound that contains it."""
-    candidates = _screened(queries, compounds.select("compound_id", "smiles", *SUBSTRUCTURE_INDEX), path_counts)
+    anchors, indexed = _anchors(queries, path_counts), compounds.select("compound_id", "smiles", *SUBSTRUCTURE_INDEX)
+    if anchors.fits_broadcast:
+        candidates = _screened(anchors, indexed)
+    else:
+        # A shuffle would copy a compound's text for each of its paths, so it is fetched after the screen.
+        passed = materialize(_screened(anchors, indexed.drop("smiles")))
+        candidates = join_one(passed, Sized.measure(indexed.select("compound_id", "smiles")), "compound_id")
     return _for_each_query(keep_containing(candidates, queries.count), queries)
 
 
 def screen_candidates(queries: Sized, summaries: DataFrame) -> DataFrame:
     """Each query with each ``compound_id`` whose summary has the query's paths: all matches, and few others."""
-    return _for_each_query(_screened(queries, summaries, count_paths(summaries)), queries)
+    return _for_each_query(_screened(_anchors(queries, count_paths(summaries)), summaries), queries)
 
 
-def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> DataFrame:
-    """Each distinct ``pattern`` with the compounds that have its rarest path and all of its screen bits."""
+def _anchors(queries: Sized, path_counts: DataFrame) -> Sized:
+    """Each distinct ``pattern`` with its rarest ``path`` and the screen bits that are ``wanted`` of a compound."""
     asked = queries.rows.selectExpr("pattern", "screen AS wanted", "explode(paths) AS path")
     counts = path_counts.join(asked, "path", "left_semi").groupBy("path").agg(F.expr("sum(count) AS count"))
     rarest_paths = (
@@ -54,9 +61,13 @@ def _screened(queries: Sized, compounds: DataFrame, path_counts: DataFrame) -> D
         .agg(F.expr("min_by(path, shiftleft(nvl(count, 0), 31) + path) AS path"))
     )
     anchors = queries.select("pattern", wanted="screen").shrunk_to(rarest_paths)
+    return anchors if anchors.fits_broadcast else Sized.write(rarest_paths)
+
+
+def _screened(anchors: Sized, compounds: DataFrame) -> DataFrame:
+    """Each ``pattern`` with the compounds that have its rarest path and all of its screen bits."""
     entries = compounds.selectExpr("* EXCEPT (paths)", "explode_outer(paths) AS path")
     if not anchors.fits_broadcast:
-        anchors = Sized.write(rarest_paths)
         entries = narrowed_to(entries, Sized.write(anchors.rows.select("path").distinct()))
     pairs = join_many(entries, anchors, ["path"]).where(is_subset_sql("wanted", "screen"))
     return pairs.drop("path", "wanted", "screen")

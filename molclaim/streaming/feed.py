@@ -10,7 +10,7 @@ from molclaim.jobs.load import load_arrivals
 from molclaim.model import CLAIMS, claims
 from molclaim.operators.feed import clean_lines
 from molclaim.operators.molecules import COMMON_SALTS, SUBSTRUCTURE_INDEX, Salts, describe
-from molclaim.operators.skew import narrowed_to, semi_join
+from molclaim.operators.skew import join_many, narrowed_to, semi_join
 from molclaim.operators.staging import LAST_FILE_FIRST_LINE, MENTION_KEY
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.scratch import materialize
@@ -60,8 +60,8 @@ def watch_claims(
         # Each line is judged by its own text, so the text stands in for the compound's id.
         parents = describe(claimed.select("smiles").distinct(), "plain_smiles", *SUBSTRUCTURE_INDEX, salts=salts)
         parents = materialize(parents.withColumnsRenamed({"smiles": "compound_id", "plain_smiles": "smiles"}))
-        matches = substructure_matches(fragments, parents, count_paths(parents))
-        hitting = claimed.join(matches.withColumnRenamed("compound_id", "smiles"), "smiles")
+        matches = Sized.write(substructure_matches(fragments, parents, count_paths(parents)))
+        hitting = join_many(claimed, matches.select("watch_id", smiles="compound_id"), ["smiles"])
         hits = Sized.write(hitting.drop("smiles").distinct())
         alerts = summarize_hits(hits.rows)
         if "alerts" in draft:
