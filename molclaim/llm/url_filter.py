@@ -7,7 +7,9 @@ A to Z in lower case, and its path is what follows that up to ``?`` or ``#``. Wi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -29,8 +31,9 @@ class Mining:
     """A rule must fit the share ``min_support`` of all bad URLs and at least ``min_count`` of them, and the share
     ``min_confidence`` of the labelled URLs that it fits must be bad. It has at most ``max_tokens`` tokens.
 
-    FP-growth lists every subset of a frequent set, so it gets only each URL's ``basket_size`` most telling tokens.
-    That bounds its output by ``2 ** basket_size / min_support``. Rules are counted and matched on all tokens.
+    FP-growth lists every subset of a frequent set, so it gets the URLs with up to ``basket_size`` frequent tokens,
+    which bounds its output by ``2 ** basket_size / min_support``. The sets in longer URLs are grown a token at a
+    time. All sets are counted over all URLs, so the rules are the same for any ``basket_size``.
     """
 
     min_support: float = 0.002
@@ -75,26 +78,22 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         return empty_table(labelled.sparkSession, TOKEN_RULES)
 
     items = baskets.select("id", "is_bad", F.explode("basket").alias("token"))
-    frequent = items.groupBy("token").agg(*_measures(), F.count("*").alias("urls")).where(F.col("support") >= least)
-    frequent = Sized.write(frequent).for_join()
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    transactions = items.where("is_bad").join(frequent, "token").groupBy("id")
-    transactions = transactions.agg(F.slice(telling, 1, mining.basket_size).alias("items"))
-    transactions, (count,) = materialize_observing(transactions, "count(*)")
-    if not count:
-        return empty_table(labelled.sparkSession, TOKEN_RULES)
-    growth = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=task_count(labelled.sparkSession))
-    itemsets = growth.fit(transactions).freqItemsets.where(F.size("items") <= mining.max_tokens)
-
-    by_rarity = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
-    candidates = itemsets.select("items", F.explode("items").alias("token")).join(frequent, "token")
-    candidates = candidates.groupBy("items").agg(by_rarity.alias("tokens")).select("tokens")
-    measured = _fitting(baskets, candidates).groupBy("tokens").agg(*_measures())
-    rules = materialize(measured.where(F.col("confidence") >= mining.min_confidence))
-    shorter = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part")
-    parts = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
-    redundant = shorter.join(parts, "part").where("part_confidence >= confidence").select("tokens")
-    return rules.join(redundant, "tokens", "left_anti")
+    frequent = Sized.write(items.groupBy("token").agg(*_counts()).where(F.col("support") >= least))
+    transactions = items.where("is_bad").join(frequent.for_join(), "token").groupBy("id").agg(_by_rarity("basket"))
+    is_short = f"size(basket) <= {mining.basket_size}"
+    transactions, (short, total) = materialize_observing(transactions.drop("id"), f"count_if({is_short})", "count(*)")
+
+    found = [frequent.rows.selectExpr("array(token) AS tokens", "support", "harmless")]
+    if short < total:
+        found += _grown_sets(transactions.where(f"NOT {is_short}"), found[0], baskets, least, mining.max_tokens)
+    if short >= least:
+        tasks = task_count(labelled.sparkSession)
+        growth = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / short, numPartitions=tasks)
+        itemsets = growth.fit(transactions.where(is_short)).freqItemsets
+        members = itemsets.where(F.size("items").between(2, mining.max_tokens)).withColumn("token", F.explode("items"))
+        candidates = members.join(frequent.for_join(), "token").groupBy("items").agg(_by_rarity("tokens"))
+        found.append(_fitting(baskets, candidates.select("tokens")).groupBy("tokens").agg(*_counts()))
+    return _confident_rules(reduce(DataFrame.union, found).distinct(), mining.min_confidence)
 
 
 def judge_urls(pages: DataFrame, site_rules: DataFrame, token_rules: DataFrame) -> DataFrame:
@@ -126,6 +125,48 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, token_rules: DataFrame)
     return judged.select(page.alias("page")).select("page.*")
 
 
+def _grown_sets(
+    transactions: DataFrame, singles: DataFrame, baskets: DataFrame, least: int, max_tokens: int
+) -> Iterator[DataFrame]:
+    """Size by size, the sets within some transactions that are frequent among all baskets (Agrawal and Srikant 1994).
+
+    A set is dropped unless each of its tokens rules out a harmless URL that the others let through. Without such a
+    token the set, and any that contains it, would be as confident, so none of them can be a rule.
+    """
+    transactions, level = materialize(transactions.distinct()), singles
+    for _ in range(max_tokens - 1):
+        improvable = level.where("harmless > 0")
+        later = "slice(basket, int(array_position(basket, element_at(tokens, -1))) + 1, size(basket))"
+        extended = _fitting(transactions, improvable.select("tokens")).withColumn("added", F.expr(f"explode({later})"))
+        candidates = (
+            _with_parts(extended.selectExpr("array_append(tokens, added) AS tokens").distinct())
+            .join(improvable.selectExpr("tokens AS part", "harmless"), "part")
+            .groupBy("tokens")
+            .agg(F.expr("min(harmless) AS to_beat"), F.expr("count(*) AS parts"))
+            .where("parts = size(tokens)")
+        )
+        counted = _fitting(baskets, candidates).groupBy("tokens", "to_beat").agg(*_counts())
+        better = counted.where(f"support >= {least} AND harmless < to_beat").drop("to_beat")
+        level, (count,) = materialize_observing(better, "count(*)")
+        if not count:
+            return
+        yield level
+
+
+def _confident_rules(counted: DataFrame, min_confidence: float) -> DataFrame:
+    """The counted sets that are confident enough, and more so than each of their parts."""
+    rules = counted.selectExpr("tokens", "support", "support / (support + harmless) AS confidence")
+    rules = materialize(rules.where(F.col("confidence") >= min_confidence))
+    parts = rules.selectExpr("tokens AS part", "confidence AS part_confidence")
+    redundant = _with_parts(rules).join(parts, "part").where("part_confidence >= confidence").select("tokens")
+    return rules.join(redundant, "tokens", "left_anti")
+
+
+def _with_parts(sets: DataFrame) -> DataFrame:
+    """A row for each ``part`` of a set: its ``tokens`` but one."""
+    return sets.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part")
+
+
 def _site_verdicts(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
     """The winning ``site`` rule by ``key``. A host is looked up under each suffix that is short enough to be listed."""
     rules = Sized.write(site_rules.selectExpr("host AS domain", "path AS prefix", "verdict"))
@@ -145,5 +186,10 @@ def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return join_many(postings, index, ["token"]).where("forall(tokens, token -> array_contains(basket, token))")
 
 
-def _measures() -> list[Column]:
-    return [F.expr("count_if(is_bad) AS support"), F.expr("count_if(is_bad) / count(*) AS confidence")]
+def _counts() -> list[Column]:
+    return [F.expr("count_if(is_bad) AS support"), F.expr("count_if(NOT is_bad) AS harmless")]
+
+
+def _by_rarity(name: str) -> Column:
+    """The aggregate that lists the counted tokens of one URL or set, the rarest first."""
+    return F.expr(f"sort_array(collect_list(struct(support + harmless, token))).token AS {name}")

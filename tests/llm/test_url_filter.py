@@ -33,22 +33,29 @@ def made_up_urls(count, seed):
         yield f"https://{host}.test/{'-'.join(path)}/{number}", is_bad, is_bad != (draw.random() < 0.03), tokens
 
 
-def test_mined_rules_equal_those_of_counting_every_combination(session):
-    urls = list(made_up_urls(1500, 1))
+def counted_rules(examples, mining):
+    """The rules that counting every combination of tokens gives, from each URL's label and set of tokens."""
     measures = {}
-    for size in (1, 2, 3):
-        for rule in map(frozenset, combinations(set().union(*(tokens for *_, tokens in urls)), size)):
-            labels = [label for _, _, label, tokens in urls if rule <= tokens]
-            if sum(labels) >= 20 and sum(labels) / len(labels) >= 0.8:
+    for size in range(1, mining.max_tokens + 1):
+        for rule in map(frozenset, combinations(set().union(*(tokens for _, tokens in examples)), size)):
+            labels = [label for label, tokens in examples if rule <= tokens]
+            if sum(labels) >= mining.min_count and sum(labels) / len(labels) >= mining.min_confidence:
                 measures[rule] = sum(labels), sum(labels) / len(labels)
-    expected = [
+    return [
         (sorted(rule), support, confidence)
         for rule, (support, confidence) in measures.items()
         if all(measures.get(rule - {token}, (0, 0))[1] < confidence for token in rule)
     ]
-    labelled = frame(session, [(url, label) for url, _, label, _ in urls], LABELLED)
-    rules = mine_rules(labelled, Mining(min_count=20, max_tokens=3))
-    assert_same_rows([(sorted(tokens), *rest) for tokens, *rest in rows_of(rules)], expected)
+
+
+def sorted_rules(rules):
+    return [(sorted(tokens), *rest) for tokens, *rest in rows_of(rules)]
+
+
+def test_mined_rules_equal_those_of_counting_every_combination(session):
+    urls, mining = list(made_up_urls(1500, 1)), Mining(min_count=20, max_tokens=3)
+    rules = mine_rules(frame(session, [(url, label) for url, _, label, _ in urls], LABELLED), mining)
+    assert_same_rows(sorted_rules(rules), counted_rules([row[2:] for row in urls], mining))
 
     unseen = frame(session, [row[:2] for row in made_up_urls(300, 2)], LABELLED)
     judged = judge_urls(unseen, session.sql(queries.SITE_RULES), rules)
@@ -56,6 +63,29 @@ def test_mined_rules_equal_those_of_counting_every_combination(session):
     assert not re.search("Python|InArrow|NestedLoop", judged._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("basket_size", [0, 6, 12])
+def test_no_rule_is_lost_in_urls_with_many_tokens(spark, basket_size):
+    # Made-up URLs, which are mostly bad if they have all of three very common tokens, and now and then otherwise.
+    draw, mining = random.Random(3), Mining(min_count=15, basket_size=basket_size)
+    rows, examples = [], []
+    for number in range(600):
+        words = {word for word in "abc" if draw.random() < 0.7}
+        is_bad = draw.random() < (0.9 if len(words) == 3 else 0.1)
+        words |= {word for word in "defghij" if draw.random() < (0.5 if is_bad else 0.25)}
+        rows.append((f"https://test/{'-'.join(sorted(words))}/{number}", is_bad))
+        examples.append((is_bad, {"host:test", *(f"path:{word}" for word in words)}))
+    expected = counted_rules(examples, mining)
+    assert ["path:a", "path:b", "path:c"] in [tokens for tokens, *_ in expected]
+    assert_same_rows(sorted_rules(mine_rules(frame(spark, rows, LABELLED), mining)), expected)
+
+
+def test_tokens_that_always_go_together_are_not_combined_further(session):
+    path = "/".join(a + b for a in "abcdef" for b in "klmnopqrst")
+    rows = [(f"http://mixed.test/{path}/{number}", number > 1) for number in range(12)]
+    rules = rows_of(mine_rules(frame(session, rows, LABELLED)))
+    assert [(len(tokens), support) for tokens, support, _ in rules] == [(1, 10)] * 62
+
+
 def test_many_long_alike_urls_do_not_flood_the_mining(spark):
     path = "/".join(a + b for a in "abcdefghij" for b in "klmnopqrst")
     rows = [(f"http://spam.test/{path}/{number}", True) for number in range(30)]
