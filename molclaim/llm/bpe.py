@@ -6,7 +6,7 @@ import base64
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import count
 from pathlib import Path
 from typing import Self
@@ -29,6 +29,19 @@ ENCODED_AT_ONCE_BYTES = 6 << 20
 # A vocabulary goes to every executor. The largest public rank files have a tenth of this size.
 _LARGEST_RANK_FILE_BYTES = 64 << 20
 
+# The letters and digits that Unicode 17 and 18 have added. Texts are split as of Unicode 16, like tiktoken does,
+# so that the ids are the same whichever of these versions the installed ``regex`` knows.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.compile(regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_RANGES}]"))
+# A code point that will never be assigned.
+_NONCHARACTER = "\uffff"
+
 
 class Tokenizer:
     """A vocabulary of ranked byte strings, and the pattern that cuts a text into separately encoded pre-tokens."""
@@ -49,12 +62,21 @@ class Tokenizer:
         lines = map(bytes.split, filter(None, path.read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pre-tokens of each text. Characters from after Unicode 16 count as neither letters nor digits."""
+        texts = texts.fill_null("")
+        for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER.pattern).to_pylist()):
+            if has_newer:
+                yield [text[slice(*piece.span())] for piece in self._splitter.finditer(_NEWER.sub(_NONCHARACTER, text))]
+            else:
+                yield self._splitter.findall(text, concurrent=False)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A pre-token is merged once, however often it occurs."""
         numbers: dict[str, int] = defaultdict(count().__next__)
         occurrences, bounds = array("i"), [0]
-        for text in texts.to_pylist():
-            occurrences.extend(map(numbers.__getitem__, self._splitter.findall(text or "", concurrent=False)))
+        for pieces in self.split(texts):
+            occurrences.extend(map(numbers.__getitem__, pieces))
             bounds.append(len(occurrences))
         ids = self._merges.encode([piece.encode() for piece in numbers]).take(np.asarray(occurrences))
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)

@@ -2,6 +2,8 @@ import base64
 import hashlib
 import os
 import random
+import sys
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -59,13 +61,23 @@ def test_any_order_of_ranks_merges_as_one_pair_at_a_time_would(tokens, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n's1")), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n's1")), min_size=1))
 def test_any_text_encodes_like_the_library_and_decodes_to_itself(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_classed_as_the_library_does():
+    # In this vocabulary a letter, a digit and a mark each merge with the next byte if that is in their pre-token.
+    tokens = [*BYTES, *(first + byte for first in (b"a", b"1", b"!") for byte in BYTES)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f"a{one}1{one}!{one}" for one in some) for some in batched(characters, 4096)]
+    ids, expected = bpe.Tokenizer(ranks).encode(pa.array(texts)), library_encoder(ranks).encode_ordinary
+    assert [hex(ord(text[1])) for text, own in zip(texts, ids) if not np.array_equal(own.values, expected(text))] == []
+
+
 def test_very_long_pre_tokens(tokenizer, expected_ids):
     texts = ["a" * 30_001, "=-" * 9_000, " " * 5_000, "".join(random.Random(1).choices("acgt", k=30_000))]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
