@@ -1,23 +1,35 @@
 """Formatting conversations for training: checked turn order, template text and loss masks.
 
 No step needs a whole conversation in one place. Turns are taken in blocks of consecutive numbers, and one summary
-row per block hands the machine's state and the count of turns on to the next.
+row per block hands the machine's state and the count of turns on to the next. A block that equal or missing numbers
+have made too large for one task is cut into sorted slices, which are then blocks like any other.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molclaim.llm.chat_template import INSTRUCT, START, ChatTemplate, Segment, Slot
-from molclaim.operators.skew import as_lookup
+from molclaim.runtime.scratch import materialize
+from molclaim.runtime.session import TASK_ROWS
+from molclaim.runtime.sized import Sized
 
 BLOCK_TURNS = 1024
 
 
+@dataclass(frozen=True)
+class _Handovers(Sized):
+    """What precedes each block of the conversations that are in parts, and how many turns are in crowded blocks."""
+
+    crowded_turns: int = 0
+
+
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """The ``position``, ``is_allowed`` and ``segments`` of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -67,19 +79,9 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) ->
         f"nvl(bigint(turn), {(1 << 63) - 1}) AS number",
         "nvl(role, '') AS role",
         "nvl(text, '') AS text",
-    ).withColumn("block", F.expr(f"struct(conv_id, number div {block_turns} AS number)"))
+    ).withColumn("block", F.expr(f"struct(conv_id, number div {block_turns} AS number, 0 AS slice)"))
 
-    earlier_blocks = Window.partitionBy("block.conv_id").orderBy("block.number")
-    handed_on = (
-        rows.groupBy("block")
-        .agg(F.expr("count(*) AS turns"), F.expr("max(struct(number, role)).role AS last_role"))
-        .withColumn("turns_before", F.sum("turns").over(earlier_blocks) - F.col("turns"))
-        .withColumn("role_before", F.lag("last_role").over(earlier_blocks))
-        .withColumn("next_turns", F.lead("turns").over(earlier_blocks))
-        .where(f"turns_before > 0 OR next_turns > 0 OR turns > {block_turns}")
-        .select("block", "turns_before", "role_before")
-    )
-    rows = rows.join(as_lookup(handed_on), "block", "left").withColumn("is_whole", F.isnull("turns_before"))
+    rows = _with_handovers(rows, block_turns).withColumn("is_whole", F.isnull("turns_before"))
     in_order = Window.partitionBy("block", "is_whole").orderBy("number", "role", "text")
     placed = rows.withColumns(
         {
@@ -97,6 +99,36 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, block_turns: int) ->
     return emitted.select("conv_id", "block", "is_whole", "position", "role", "is_allowed", "segments")
 
 
+def _with_handovers(rows: DataFrame, block_turns: int) -> DataFrame:
+    """Add the ``turns_before`` a row's block and the ``role_before`` it; both are null in a whole conversation."""
+    most = max(TASK_ROWS.of(rows.sparkSession), block_turns)
+    handovers = _handovers(rows, block_turns, most)
+    if handovers.crowded_turns:
+        crowded = Sized.write(handovers.rows.where(f"turns > {most}").select("block")).for_join()
+        tied = rows.join(crowded, "block", "left_semi").withColumn("tie", F.monotonically_increasing_id())
+        order = ("conv_id", "number", "role", "text", "tie")
+        # Ties and cuts are each fixed by writing, so that a repeated task places every row as before.
+        slices = materialize(tied).repartitionByRange(math.ceil(handovers.crowded_turns / most), *order)
+        slices = slices.withColumn("block", F.col("block").withField("slice", F.spark_partition_id()))
+        rows = rows.join(crowded, "block", "left_anti").unionByName(materialize(slices.drop("tie")))
+        handovers = _handovers(rows, block_turns, most)
+    return rows.join(handovers.select("block", "turns_before", "role_before").for_join(), "block", "left")
+
+
+def _handovers(rows: DataFrame, block_turns: int, most: int) -> _Handovers:
+    earlier_blocks = Window.partitionBy("block.conv_id").orderBy("block.number", "block.slice")
+    summaries = (
+        rows.groupBy("block")
+        .agg(F.expr("count(*) AS turns"), F.expr("max(struct(number, role)).role AS last_role"))
+        .withColumn("turns_before", F.sum("turns").over(earlier_blocks) - F.col("turns"))
+        .withColumn("role_before", F.lag("last_role").over(earlier_blocks))
+        .withColumn("next_turns", F.lead("turns").over(earlier_blocks))
+        .where(f"turns_before > 0 OR next_turns > 0 OR turns > {block_turns}")
+        .select("block", "turns", "turns_before", "role_before")
+    )
+    return _Handovers.write(summaries, crowded_turns=f"nvl(sum(if(turns > {most}, turns, 0)), 0)")
+
+
 def _emitted(layout: Sequence[Segment], template: ChatTemplate) -> Column:
     starts_control = "|".join(map(re.escape, ["\\", *template.control_strings]))
 

@@ -58,6 +58,18 @@ def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(session):
     assert Counter(rows_of(parts.where("NOT is_whole"), "conv_id")) == {(2,): 2, (3,): 2, (5,): 2}
 
 
+def test_many_turns_with_one_number_are_ordered_in_slices(spark, cramped):
+    draw = random.Random(1)
+    spoken = [(draw.choice(["user", "assistant"]), draw.choice("aaaaaabc")) for _ in range(3000)]
+    rows = [(key, turn, *said) for key, turn in ((None, None), (1, 5)) for said in spoken]
+    rows += [(1, -5000, "system", "first"), (1, 5000, "assistant", "last"), (2, 0, "user", "alone")]
+    whole, sliced = (frame(session, rows, TURNS) for session in (spark, cramped))
+    assert sorted(map(repr, rows_of(format_turns(sliced)))) == sorted(map(repr, rows_of(format_turns(whole))))
+    parts = sorted(rows_of(format_conversations(sliced).where("conv_id IS NULL"), "first_position", "text"))
+    assert len(parts) > format_conversations(whole).where("conv_id IS NULL").count()
+    assert list(INSTRUCT.read_back("".join(text for _, text in parts))) == sorted(spoken)
+
+
 def test_whole_conversations_are_picked_before_the_only_shuffle(spark, capsys):
     format_conversations(frame(spark, [(1, 0, "user", "Hi")], TURNS)).where("is_whole").explain()
     _, before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
