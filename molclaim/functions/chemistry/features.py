@@ -1,4 +1,4 @@
-"""Search features of a whole batch of molecules, computed on arrays of all its atoms and bonds."""
+"""A batch of molecules as arrays of all its atoms and bonds, and the walks that screen a substructure search."""
 
 from __future__ import annotations
 
@@ -12,24 +12,15 @@ import pyarrow as pa
 from molclaim.functions.chemistry.molecule import Molecule
 
 FINGERPRINT_BITS = 1024
-FINGERPRINT_RADIUS = 2
 FINGERPRINT_WORDS = FINGERPRINT_BITS // 64
 LONGEST_SCREEN_PATH = 6
 # Paths hash to 31 bits. Those that fit into 29 are indexed: a quarter of the open walks, and all atoms and rings.
 _PATH_BITS, _INDEXED_PATH_BITS = 31, 29
 
-# The golden ratio in 32 and in 64 bits: the constants of the two hashes.
-_GOLDEN_32 = np.uint32(2654435769)
+# The golden ratio in 64 bits, the constant of the hash.
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _fold(state: np.ndarray, *values: np.ndarray) -> np.ndarray:
-    """The 32-bit hash of Morgan codes."""
-    for value in values:
-        state = state ^ (value.astype(np.uint32) + _GOLDEN_32 + (state << 6) + (state >> 2))
-    return state
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash."""
     mixed = values.astype(np.uint64) + _GOLDEN_64
@@ -50,13 +41,6 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return position, (starts - np.cumsum(lengths) + lengths)[position] + np.arange(len(position))
 
 
-def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (owner, 32-bit value) pairs, ascending."""
-    packed = np.sort(owners.astype(np.int64) << 32 | values.astype(np.int64))
-    packed = packed[np.diff(packed, prepend=-1) != 0]
-    return packed >> 32, packed & 0xFFFFFFFF
-
-
 class MoleculeBatch:
     """Molecules laid end to end. Each bond appears as two steps, ordered by the atom they leave."""
 
@@ -70,61 +54,22 @@ class MoleculeBatch:
         self.owner = np.repeat(np.arange(self.size), sizes)
         self.element, self.charge, self.isotope = flat(a for m in molecules for a in m.atoms).reshape(-1, 3).T
         self.hydrogens = flat(m.hydrogens for m in molecules)
-        self.in_ring = flat(map(m.rings.__contains__, range(len(m.atoms))) for m in molecules)
+        self.in_ring = flat(map(m.rings.__contains__, range(len(m.atoms))) for m in molecules).astype(np.bool_)
         self.degree = np.fromiter(map(len, around), np.int64)
         self.first_step = np.cumsum(self.degree) - self.degree
         self.source = np.repeat(np.arange(len(around)), self.degree)
         self.target = flat(around) + (np.cumsum(sizes) - sizes)[self.owner[self.source]]
         self.bond_type = flat(map(dict.values, around))
 
-    def _steps_from(self, atoms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every step that leaves one of ``atoms``: the position in ``atoms`` and the step."""
-        return _ranges(self.first_step[atoms], self.degree[atoms])
-
-    @cached_property
-    def morgan_codes(self) -> tuple[np.ndarray, np.ndarray]:
-        """(molecule, code) for each distinct circular atom environment (Rogers and Hahn 2010).
-
-        Of environments that cover the same bonds, the one of the smallest radius and then code is kept.
-        """
-        code = atom_code = self._atom_codes()
-        bonded, environments = np.flatnonzero(self.degree), []
-        for radius, cover in enumerate(self._covers()):
-            code = self._widened(code, radius)
-            by_code = bonded[np.argsort(code[bonded])]
-            environments.append((cover[by_code], self.owner[by_code], code[by_code]))
-        covers, owners, codes = map(np.concatenate, zip(*environments))
-        _, first = np.unique(covers, return_index=True)
-        return _distinct_pairs(np.append(self.owner, owners[first]), np.append(atom_code, codes[first]))
-
-    def _atom_codes(self) -> np.ndarray:
-        zeros = np.zeros(len(self.owner), np.uint32)
-        code = _fold(zeros, self.element, self.degree + self.hydrogens, self.hydrogens, self.charge, self.isotope)
-        return np.where(self.in_ring, _fold(code, self.in_ring), code)
-
-    def _widened(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The codes of the next radius: each atom's own, then its neighbours' in order of bond type and code."""
-        order = np.argsort(self.source << 36 | self.bond_type << 32 | code[self.target])
-        neighbour = _fold(np.zeros(len(order), np.uint32), self.bond_type[order], code[self.target[order]])
-        widened = _fold(np.full(len(code), radius, np.uint32), code)
-        for nth in range(self.degree.max(initial=0)):
-            reaching = np.flatnonzero(self.degree > nth)
-            widened[reaching] = _fold(widened[reaching], neighbour[self.first_step[reaching] + nth])
-        return widened
-
-    def _covers(self) -> Iterator[np.ndarray]:
-        """For each radius from 1, the set of bonds around each atom, as the sum of one 64-bit hash per bond."""
-        atom_count = len(self.owner)
-        ends = np.minimum(self.source, self.target) * atom_count + np.maximum(self.source, self.target)
-        _, bond_of_step = np.unique(ends, return_inverse=True)
-        centre = rim = np.arange(atom_count)
-        for _ in range(FINGERPRINT_RADIUS):
-            position, step = self._steps_from(rim)
-            centre, rim = centre[position], self.target[step]
-            covering, covered = _distinct_pairs(centre, bond_of_step[step])
-            cover = np.zeros(atom_count, np.uint64)
-            np.add.at(cover, covering, _scramble(covered))
-            yield cover
+    def as_atoms(self) -> pa.ListArray:
+        """One list per molecule of its atoms, each with the list of its neighbours."""
+        first_atoms = np.searchsorted(self.owner, np.arange(self.size + 1))
+        places = (self.target - first_atoms[self.owner[self.source]]).astype(np.int32)
+        bonds = np.minimum(self.source, self.target) * len(self.owner) + np.maximum(self.source, self.target)
+        steps = pa.StructArray.from_arrays([places, self.bond_type, bonds], ["place", "bond_type", "bond"])
+        atoms = {name: getattr(self, name) for name in ("element", "charge", "isotope", "hydrogens", "in_ring")}
+        atoms["neighbours"] = pa.ListArray.from_arrays(np.append(self.first_step, len(steps)), steps)
+        return pa.ListArray.from_arrays(first_atoms, pa.record_batch(atoms).to_struct_array())
 
     @cached_property
     def paths(self) -> tuple[np.ndarray, np.ndarray]:
@@ -139,11 +84,14 @@ class MoleculeBatch:
             marked = np.flatnonzero(values)
             marked_label = label[marked] + _scramble(values[marked]) * np.uint64(salt)
             found.append((self.owner[marked], _path_hash(marked_label, True)))
-        return _distinct_pairs(*map(np.concatenate, zip(*found, *self._walks(label))))
+        owners, hashes = map(np.concatenate, zip(*found, *self._walks(label)))
+        packed = np.sort(owners << 32 | hashes.astype(np.int64))
+        packed = packed[np.diff(packed, prepend=-1) != 0]
+        return packed >> 32, packed & 0xFFFFFFFF
 
     def _walks(self, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(molecule, hash) of the walks of each length. Of its hashes in both directions, a walk takes the smaller."""
-        before, onward = self._steps_from(self.target)
+        before, onward = _ranges(self.first_step[self.target], self.degree[self.target])
         onward = onward[self.target[onward] != self.source[before]]
         onward_count = self.degree[self.target] - 1
         first_onward = np.cumsum(onward_count) - onward_count
@@ -164,22 +112,16 @@ class MoleculeBatch:
             is_ring = (first == last)[one_way]
             yield self.owner[first[one_way]], _path_hash(np.minimum(forward, backward)[one_way] + is_ring, is_ring)
 
-    @property
-    def indexed_paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ``paths`` that serve as join keys. Whether one does depends on the path alone, so no match is lost."""
+    def as_indexed_paths(self) -> pa.ListArray:
+        """Each molecule's ``paths`` that serve as join keys. That depends on the path alone, so no match is lost."""
         owners, hashes = self.paths
         is_indexed = hashes < 1 << _INDEXED_PATH_BITS
-        return owners[is_indexed], hashes[is_indexed]
-
-    def as_lists(self, pairs: tuple[np.ndarray, np.ndarray], dtype: type) -> pa.ListArray:
-        """One ascending list of values per molecule."""
-        owners, values = pairs
-        offsets = np.searchsorted(owners, np.arange(self.size + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, values.astype(dtype))
+        offsets = np.searchsorted(owners[is_indexed], np.arange(self.size + 1))
+        return pa.ListArray.from_arrays(offsets, hashes[is_indexed].astype(np.int32))
 
-    def as_words(self, pairs: tuple[np.ndarray, np.ndarray]) -> pa.ListArray:
-        """One bit vector per molecule, as 64-bit words, with each value folded onto a bit."""
-        owners, values = pairs
+    def as_screens(self) -> pa.ListArray:
+        """One bit vector per molecule, as 64-bit words, with each of its ``paths`` folded onto a bit."""
+        owners, values = self.paths
         dense = np.zeros((self.size, FINGERPRINT_BITS), np.bool_)
         dense[owners, values % FINGERPRINT_BITS] = True
         words = np.packbits(dense, bitorder="little").view("<i8")

@@ -11,6 +11,7 @@ from molclaim.functions.chemistry.molecule import ATOMIC_NUMBER, HYDROGEN, Atom,
 _V2000_CHARGE = {1: 3, 2: 2, 3: 1, 5: -1, 6: -2, 7: -3}
 _HYDROGEN_ISOTOPE = {"D": 2, "T": 3}
 _AROMATIC_BOND = 4
+_MOST_CHARGE, _MOST_MASS = 99, 999_999_999  # What a SMILES can still spell.
 
 
 @dataclass
@@ -36,6 +37,8 @@ def read_sdf_record(lines: list[str]) -> Molecule:
         bonds, aromatic = _connections(atom_lines, bond_lines)
     except (ValueError, LookupError):
         raise MoleculeError("format") from None
+    if any(abs(line.charge) > _MOST_CHARGE or abs(line.isotope) > _MOST_MASS for line in atom_lines.values()):
+        raise MoleculeError("format")
     if not atom_lines:
         raise MoleculeError("empty")
     try:

@@ -1,6 +1,6 @@
 """The one step that turns molecule texts into ordinary columns: keys, fingerprints, screens and counts.
 
-Python reads a text into a graph and does what takes a graph search. Valence tests, counts and the folding of
+Python reads a text into a graph and does what takes a graph search. Valence tests, counts and Morgan
 fingerprints are Spark expressions on its output, and salts are found by a join.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from molclaim.functions import morgan
 from molclaim.functions.bit_vectors import vector_sql
 from molclaim.functions.chemistry.canonical import shape_key, structure_key
 from molclaim.functions.chemistry.features import FINGERPRINT_BITS, MoleculeBatch
@@ -91,17 +92,17 @@ _PER_MOLECULE: dict[str, tuple[str, Callable[[Molecule], object]]] = {
     "cores": ("array<struct<core_smiles: string, core_atoms: int>>", _cores),
 }
 _PER_BATCH: dict[str, tuple[str, Callable[[MoleculeBatch], pa.Array]]] = {
-    # The atom environments of the Morgan fingerprint.
-    "codes": ("array<bigint>", lambda b: b.as_lists(b.morgan_codes, np.int64)),
+    "atoms": (morgan.ATOMS, MoleculeBatch.as_atoms),
     # The paths that serve as join keys, and all paths folded into words.
-    "paths": ("array<int>", lambda b: b.as_lists(b.indexed_paths, np.int32)),
-    "screen": ("array<bigint>", lambda b: b.as_words(b.paths)),
+    "paths": ("array<int>", MoleculeBatch.as_indexed_paths),
+    "screen": ("array<bigint>", MoleculeBatch.as_screens),
 }
 # The properties that Spark derives, each from one of the above or from an earlier one of these.
 _DERIVED = {
     "atom_count": ("hydrogens", "size(hydrogens)"),
     "hydrogen_count": ("hydrogens", "aggregate(hydrogens, 0, (total, carried) -> total + carried)"),
     "fragments": ("fragment_sizes", "size(fragment_sizes)"),
+    **morgan.STEPS,
     "bits": ("codes", f"sort_array(array_distinct(transform(codes, code -> smallint(code % {FINGERPRINT_BITS}))))"),
     "bit_count": ("bits", "size(bits)"),
     "fingerprint": ("bits", vector_sql("bits")),

@@ -2,18 +2,21 @@
 
 import random
 import time
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from molclaim.functions import morgan
 from molclaim.functions.chemistry.canonical import structure_key
 from molclaim.functions.chemistry.features import MoleculeBatch
 from molclaim.functions.chemistry.molecule import Molecule, MoleculeError
 from molclaim.functions.chemistry.sdf_reader import read_sdf_record
 from molclaim.functions.chemistry.smiles_writer import write_smiles
 from molclaim.functions.chemistry.subgraphs import Pattern, cores
-from molclaim.operators.molecules import COMMON_SALTS, describe, molecule_of, without_salts
+from molclaim.operators.molecules import COMMON_SALTS, describe, describe_sdf_records, molecule_of, without_salts
 from tests.odd_tables import ANALOGUES, SMALL
 from tests.plain import chemistry as plain
 from tests.support import frame, rows_of, v2000, v3000
@@ -33,8 +36,10 @@ CAGES = [
 ]
 
 
-def bits(molecule):
-    return sorted({code % 1024 for code in MoleculeBatch([molecule]).morgan_codes[1].tolist()})
+def bits(spark, molecules):
+    atoms = spark.createDataFrame(pa.table({"atoms": MoleculeBatch(molecules).as_atoms()}))
+    coded = atoms.selectExpr(*(f"{sql} AS {name}" for name, (_, sql) in morgan.STEPS.items()))
+    return [sorted({code % 1024 for code in codes}) for (codes,) in rows_of(coded.select("codes"))]
 
 
 def paths(molecule):
@@ -46,7 +51,7 @@ def renumbered(molecule, seed):
 
 
 def identity(molecule):
-    return structure_key(molecule), write_smiles(molecule), write_smiles(molecule, kekule=True), bits(molecule)
+    return structure_key(molecule), write_smiles(molecule), write_smiles(molecule, kekule=True)
 
 
 @st.composite
@@ -90,7 +95,7 @@ def test_atoms_and_hydrogens(text, atoms, hydrogens):
 
 def test_fingerprint_of_ethanol(spark):
     ethanol = describe(frame(spark, [("CCO",)], "smiles string"), "bits", "bit_count", "fingerprint").first()
-    assert ethanol.bits == bits(molecule_of("CCO")) == [33, 80, 222, 294, 386, 807]
+    assert ethanol.bits == bits(spark, [molecule_of("CCO")])[0] == [33, 80, 222, 294, 386, 807]
     assert [bit for bit in range(1024) if ethanol.fingerprint[bit // 64] >> bit % 64 & 1] == ethanol.bits
     assert ethanol.bit_count == 6
 
@@ -102,6 +107,14 @@ def test_atom_order_changes_nothing(text):
     assert identity(molecule_of(write_smiles(molecule))) == identity(molecule)
 
 
+def test_atom_order_changes_no_fingerprint(spark):
+    texts, forms = CAGES + SMALL + ANALOGUES[::5], []
+    for molecule in map(molecule_of, texts):
+        forms += [molecule, molecule_of(write_smiles(molecule)), *(renumbered(molecule, seed) for seed in range(8))]
+    for text, (own, *others) in zip(texts, batched(bits(spark, forms), 10), strict=True):
+        assert others == [own] * 9, text
+
+
 def test_look_alike_graphs_are_told_apart():
     assert len({structure_key(molecule_of(text)) for text in [*CAGES[:5], "C1CC1.C1CC1", "C1CCCCC1"]}) == 7
     assert len({write_smiles(molecule_of(text)) for text in CAGES}) == len(CAGES)
@@ -166,9 +179,10 @@ def test_a_salt_table_may_have_any_size(spark):
         ("c1ccc2c(c1)c1ccccc12", "c12c3ccccc3c1cccc2", "c1ccc2c(c1)-c1ccccc1-2"),
     ],
 )
-def test_atom_order_does_not_place_the_double_bonds_of_a_lower_case_ring(texts):
+def test_atom_order_does_not_place_the_double_bonds_of_a_lower_case_ring(spark, texts):
     first, *others = map(molecule_of, texts)
-    assert all(bits(other) == bits(first) and Pattern(other).occurs_in(first) for other in others)
+    assert len(set(map(tuple, bits(spark, [first, *others])))) == 1
+    assert all(Pattern(other).occurs_in(first) for other in others)
 
 
 @pytest.mark.parametrize("groups", [5, 9, 40])
@@ -188,23 +202,45 @@ def test_queries_in_several_pieces_match_as_by_brute_force(compound, pieces):
     assert Pattern(query).occurs_in(compound) == plain.contains(*map(plain.graph, texts))
 
 
-def test_both_sdf_forms_read_as_the_smiles():
+def test_both_sdf_forms_read_as_the_smiles(spark):
     bonds = [(1, 2, 1), (2, 3, 2), (2, 4, 1)]
     records = [v2000("", "CCOO", bonds, "M  CHG  1   4  -1"), v3000("", ["C", "C", "O", "O CHG=-1"], bonds)]
     for record in records:
-        assert identity(read_sdf_record(record.split("\n"))) == identity(molecule_of("CC(=O)[O-]"))
+        read, acetate = read_sdf_record(record.split("\n")), molecule_of("CC(=O)[O-]")
+        assert (identity(read), bits(spark, [read])) == (identity(acetate), bits(spark, [acetate]))
         with pytest.raises(MoleculeError, match="format"):
             read_sdf_record(record.split("\n")[:-1])
 
 
+def test_an_absurd_number_spoils_only_its_own_record(spark):
+    # Records with made-up corrupt values, and a sound one.
+    options = [f"CHG={10**10}", f"CHG={-(2**31) + 1}", f"MASS={10**19}", "MASS=13"]
+    records = frame(spark, [(n, v3000("", [f"C {own}"], [])) for n, own in enumerate(options)], "n int, record string")
+    described = sorted(rows_of(describe_sdf_records(records, "bit_count"), "n", "error", "bit_count"))
+    assert described == [(0, "format", None), (1, "format", None), (2, "format", None), (3, None, 1)]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(molecules(), st.integers())
 def test_random_molecules_survive_writing_and_renumbering(molecule, seed):
-    key, smiles, kekule, own_bits = identity(molecule)
-    assert identity(renumbered(molecule, seed)) == (key, smiles, kekule, own_bits)
+    key, smiles, kekule = identity(molecule)
+    assert identity(renumbered(molecule, seed)) == (key, smiles, kekule)
     assert structure_key(molecule_of(smiles)) == structure_key(molecule_of(kekule)) == key
-    assert bits(molecule_of(smiles)) == plain.graph(smiles).bits
-    assert bits(molecule_of(write_smiles(molecule, keep_bonds=True))) == own_bits
+
+
+def test_fingerprints_of_random_molecules_equal_the_plain_ones_and_survive_writing_and_renumbering(spark):
+    forms, expected = [], []
+
+    @settings(max_examples=200, deadline=None, derandomize=True, database=None)
+    @given(molecules(), st.integers())
+    def gather(molecule, seed):
+        smiles, stored = write_smiles(molecule), write_smiles(molecule, keep_bonds=True)
+        forms.extend([molecule_of(smiles), molecule, renumbered(molecule, seed), molecule_of(stored)])
+        expected.append(plain.graph(smiles).bits)
+
+    gather()
+    for (canonical, own, *others), plain_bits in zip(batched(bits(spark, forms), 4), expected, strict=True):
+        assert (canonical, others) == (plain_bits, [own, own])
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
