@@ -1,6 +1,9 @@
 import os
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from molclaim.runtime.session import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, build_session
 
@@ -8,7 +11,8 @@ from molclaim.runtime.session import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, buil
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
@@ -38,6 +42,21 @@ def session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def lose_first_attempts(monkeypatch):
+    """A function after which every task of every write fails once, when it has already computed all its rows."""
+
+    def die_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    def write(rows):
+        return DataFrameWriter(rows.mapInArrow(die_at_the_end, rows.schema))
+
+    return lambda: monkeypatch.setattr(DataFrame, "write", property(write))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")

@@ -72,6 +72,17 @@ def test_a_warehouse_through_a_load_a_stop_an_update_and_a_late_file(spark, tmp_
     assert rows_of(last.table("rejected_compounds"), "compound_id", "reason") == [(2, "all_salt")]
 
 
+def test_a_load_survives_the_loss_of_every_writing_task(spark, tmp_path, lose_first_attempts):
+    lines = [(size, "C" * size + ".Cl", f"US-{size % 7 + 1}-B2", "2001-01-01", 2, size) for size in range(1, 31)]
+    write_feed_file(tmp_path / "feed" / "map_1.txt.gz", *lines[:20], *((*line[:5], 99) for line in lines[:10]))
+    write_feed_file(tmp_path / "feed" / "map_2.txt.gz", *lines[20:])
+    lose_first_attempts()
+    loaded = load_feed(spark, str(tmp_path / "feed"), str(tmp_path / "warehouse"))
+    expected = {("C" * size, f"US{size % 7 + 1}B2", size, 2001) for size in range(1, 31)}
+    assert contents(spark, tmp_path / "warehouse") == expected
+    assert [loaded.table(name).count() for name in ("compounds", "patents", "mentions")] == [30, 7, 30]
+
+
 def test_a_corrected_file_is_taken_up_and_what_it_had_overridden_comes_back(spark, tmp_path):
     feed, folder = tmp_path / "feed", tmp_path / "warehouse"
 
