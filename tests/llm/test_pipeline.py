@@ -7,7 +7,7 @@ from molclaim.llm.bpe import Tokenizer
 from molclaim.llm.tables import SCHEMAS
 from molclaim.runtime.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, edited, prose, sample_rows
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,18 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, planted):
     assert rows_of(encoded.selectExpr("round_trips AND n_tokens = size(token_ids)")) == [(True,)] * docs.count()
 
 
+def test_the_result_is_the_same_if_every_writing_task_is_lost_once(spark, planted, lose_first_attempts):
+    rows, folder = planted
+    pq.write_table(arrow_table(rows, SCHEMAS["documents"]), f"{folder}/documents.parquet")
+    expected = rows_of(corpus_pipeline.run(spark, folder))
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    lose_first_attempts()
+    assert_same_rows(rows_of(corpus_pipeline.run(spark, folder)), expected)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    assert sum(tracker.getStageInfo(max(job.stageIds)).numFailedTasks for job in jobs) > len(corpus_pipeline.STAGES)
+
+
 def test_no_documents_give_no_rows(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], SCHEMAS["documents"]), planted[1]).isEmpty()
