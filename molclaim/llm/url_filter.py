@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from molclaim.operators.skew import as_lookup, join_many
 from molclaim.runtime.scratch import materialize, materialize_observing
-from molclaim.runtime.session import empty_table, task_count
+from molclaim.runtime.session import empty_table, spread, task_count
 from molclaim.runtime.sized import Sized
 
 TOKEN_RULES = "tokens array<string>, support bigint, confidence double"
@@ -92,7 +92,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         itemsets = growth.fit(transactions.where(is_short)).freqItemsets
         members = itemsets.where(F.size("items").between(2, mining.max_tokens)).withColumn("token", F.explode("items"))
         candidates = members.join(frequent.for_join(), "token").groupBy("items").agg(_by_rarity("tokens"))
-        found.append(_fitting(baskets, candidates.select("tokens")).groupBy("tokens").agg(*_counts()))
+        found.append(_counted(candidates.select("tokens"), baskets))
     return _confident_rules(reduce(DataFrame.union, found).distinct(), mining.min_confidence)
 
 
@@ -145,7 +145,7 @@ def _grown_sets(
             .agg(F.expr("min(harmless) AS to_beat"), F.expr("count(*) AS parts"))
             .where("parts = size(tokens)")
         )
-        counted = _fitting(baskets, candidates).groupBy("tokens", "to_beat").agg(*_counts())
+        counted = _counted(candidates.drop("parts"), baskets)
         better = counted.where(f"support >= {least} AND harmless < to_beat").drop("to_beat")
         level, (count,) = materialize_observing(better, "count(*)")
         if not count:
@@ -186,6 +186,11 @@ def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return join_many(postings, index, ["token"]).where("forall(tokens, token -> array_contains(basket, token))")
 
 
+def _counted(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each set with its numbers of bad and harmless baskets. Each meets many sets, so even a few are dealt out."""
+    return _fitting(spread(baskets), sets).groupBy(*sets.columns).agg(*_counts())
+
+
 def _counts() -> list[Column]:
     return [F.expr("count_if(is_bad) AS support"), F.expr("count_if(NOT is_bad) AS harmless")]
 
