@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from molclaim.runtime.session import BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, build_session
+from molclaim.runtime.session import BLOCK_ROWS, BROADCAST_BYTES, TASK_ROWS, TILE_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark():
 def cramped(spark):
     """A session whose limits are so low that a few rows take the plans meant for billions."""
     session = spark.newSession()
-    for limit, value in ((BROADCAST_BYTES, 0), (TASK_ROWS, 40), (TILE_ROWS, 7)):
+    for limit, value in ((BROADCAST_BYTES, 0), (TASK_ROWS, 40), (TILE_ROWS, 7), (BLOCK_ROWS, 150)):
         session.conf.set(limit.setting, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
