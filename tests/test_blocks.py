@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from molclaim.operators.blocks import compare_across, compare_within
+from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, SUBSTRUCTURE_QUERY, describe
 from molclaim.operators.similarity import similar_pairs, similar_to
+from molclaim.operators.substructure import _anchors, _screened, count_paths, substructure_matches
 from molclaim.runtime.session import BLOCK_ROWS, BROADCAST_BYTES
 from molclaim.runtime.sized import Sized
 from tests.support import frame, rows_of
@@ -56,3 +58,21 @@ def test_a_fingerprint_is_not_shuffled_once_per_key(unbroadcast, is_self_join):
     found = similar_pairs(stored, "b", 0.55) if is_self_join else similar_to(asked, stored)
     assert len(rows_of(found)) == 1000
     assert shuffled_bytes(unbroadcast) - before < (1300 if is_self_join else 700) * len(rows)
+
+
+def test_a_compound_is_not_shuffled_once_per_path(unbroadcast):
+    rng = random.Random(1)
+    chains = [(n, "".join(rng.choices("CNOS", k=60))) for n in range(500)]
+    fragments = list(enumerate(map("".join, product("CNOS", repeat=5))))
+    stored, asked = (
+        Sized.write(describe(frame(unbroadcast, rows, f"{key} long, smiles string"), *SUBSTRUCTURE_QUERY))
+        for key, rows in (("compound_id", [*chains, (-1, "C1C")]), ("request_id", fragments))
+    )
+    queries, counts = asked.select("request_id", *SUBSTRUCTURE_QUERY), count_paths(stored.rows)
+    found = sorted(rows_of(substructure_matches(queries, stored.rows, counts), "request_id", "compound_id"))
+    assert found == [(a, b) for a, part in fragments for b, chain in chains if part in chain or part[::-1] in chain]
+
+    anchors, summaries = _anchors(queries, counts), stored.select("compound_id", *SUBSTRUCTURE_INDEX)
+    before = shuffled_bytes(unbroadcast)
+    assert rows_of(_screened(anchors, summaries.rows))
+    assert shuffled_bytes(unbroadcast) - before < sum(summaries.column_bytes.values())
