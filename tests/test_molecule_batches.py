@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 
-from molclaim.operators.molecules import _parse_batch, molecule_of
+from molclaim.operators.molecules import SIMILARITY_INDEX, _parse_batch, describe, molecule_of
+from tests.support import frame, rows_of
+from tests.test_scaling import as_fingerprint, plan_of
 
 
 def test_parsed_molecules_leave_a_task_in_small_pieces_and_each_text_is_read_once():
@@ -20,3 +22,11 @@ def test_parsed_molecules_leave_a_task_in_small_pieces_and_each_text_is_read_onc
     assert max(map(len, pieces)) <= 512
     assert len(read_texts) == len(set(texts))
     assert pa.concat_batches(pieces).sort_by("id")["canonical_smiles"].to_pylist() == texts
+
+
+def test_fingerprints_are_the_folded_codes_and_need_no_atoms_in_spark(spark, capsys):
+    texts = ["C", "CC", "C1CC1", "[Na+].[O-]c1ccccc1", "[13CH3]N(C)C(=N)N", "C12C3C4C1C5C2C3C45", "FS(F)(F)(F)(F)F"]
+    rows = frame(spark, [(text,) for text in texts], "smiles string")
+    for codes, *found in rows_of(describe(rows, "codes", *SIMILARITY_INDEX), "codes", *SIMILARITY_INDEX):
+        assert tuple(found) == as_fingerprint({code % 1024 for code in codes})
+    assert "atoms" not in plan_of(describe(rows, *SIMILARITY_INDEX), capsys)
