@@ -8,21 +8,18 @@ is left of a request fits one task. The order of picks is recovered afterwards,
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from molclaim.operators.ordering import with_running_sums
 from molclaim.operators.skew import as_lookup
 from molclaim.runtime.scratch import materialize
-from molclaim.runtime.session import TASK_ROWS, task_count
+from molclaim.runtime.session import TASK_ROWS, tasks_for
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
@@ -44,7 +41,7 @@ def reading_list(hits: DataFrame) -> DataFrame:
         picks.append(certain)
         covered = open_claims.rows.join(certain, _PATENT).select(*_COMPOUND)
         open_claims = Sized.write(open_claims.rows.join(covered, _COMPOUND, "left_anti"))
-    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims.rows))
+    picked = reduce(DataFrame.unionByName, picks, _picks_in_tasks(open_claims))
     numbered = with_running_sums(
         picked.join(as_lookup(totals), "request_id").withColumn("fewest", -F.col("new_compounds")),
         {"pick_no": F.lit(1), "covered": F.col("new_compounds")},
@@ -65,34 +62,55 @@ def _certain_picks(open_claims: DataFrame) -> DataFrame:
     return tallied.where("new_compounds = -fewest").drop("fewest")
 
 
-def _picks_in_tasks(open_claims: DataFrame) -> DataFrame:
-    """Finish requests that each fit one task; a task holds one request at a time."""
-    spark = open_claims.sparkSession
+def _picks_in_tasks(open_claims: Sized) -> DataFrame:
+    """Finish requests that each fit one task. Spark sorts the claims, so a task needs only their positions."""
+    spark = open_claims.rows.sparkSession
     ship_package(spark)
-    schema = open_claims.selectExpr(*_PATENT, "0L AS new_compounds").schema
-    pick_type = pa.struct(to_arrow_schema(schema))
+    schema = open_claims.rows.selectExpr(*_PATENT, "0L AS new_compounds").schema
+    in_tie_order = Window.partitionBy("request_id").orderBy("pub_date", "patent_num")
+    place, first_place = F.row_number().over(in_tie_order), F.rank().over(in_tie_order)
+    by_request = open_claims.rows.repartition(tasks_for(spark, open_claims.count), "request_id")
+    marked = by_request.withColumns({"opens_request": place == 1, "opens_patent": place == first_place})
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        picks = (pick for _, request in groupby(rows, itemgetter(0)) for pick in _greedy(request))
-        for some in batched(picks, 10_000):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, pick_type))
-
-    by_request = open_claims.select(*_PATENT, "compound_id").repartition(task_count(spark), "request_id")
-    return by_request.sortWithinPartitions("request_id").mapInArrow(cover, schema)
-
-
-def _greedy(claims: Iterator[tuple]) -> Iterator[tuple]:
-    """Gains only fall, so a patent's gain is recounted only when it comes to the top of the heap."""
-    claimed, covered = defaultdict(set), set()
-    for claim in claims:
-        claimed[claim[:-1]].add(claim[-1])
-    heap = sorted((-len(compounds), patent) for patent, compounds in claimed.items())
+        for claims in _whole_requests(batches):
+            yield from _greedy(claims).to_batches()
+
+    return marked.mapInArrow(cover, schema)
+
+
+def _whole_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a request begins. A piece is at most one request and one batch long."""
+    waiting = []
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(batch["opens_request"])
+        if len(starts) and (waiting or starts[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, starts[-1])])
+            waiting = [batch.slice(starts[-1])]
+        else:
+            waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _greedy(claims: pa.Table) -> pa.Table:
+    """The picks of some whole requests, which share a heap but no compounds.
+
+    Gains only fall, so a patent's gain is recounted only when it comes to the top of the heap. An entry
+    is one number: the negated gain, and in its low 32 bits the patent's place, which settles ties.
+    """
+    ids = claims["compound_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    compounds = memoryview(np.unique(np.cumsum(claims["opens_request"]) << 32 | ids, return_inverse=True)[1])
+    starts = np.flatnonzero(claims["opens_patent"])
+    bounds, gains = memoryview(np.append(starts, len(claims))), np.zeros(len(claims), np.int64)
+    heap, covered = np.sort(-np.diff(bounds) << 32 | np.arange(len(starts))).tolist(), bytearray(len(claims))
     while heap:
-        listed_gain, patent = heapq.heappop(heap)
-        uncovered = claimed[patent] = claimed[patent] - covered
+        listed_gain, patent = divmod(heapq.heappop(heap), 1 << 32)
+        uncovered = [compound for compound in compounds[bounds[patent] : bounds[patent + 1]] if not covered[compound]]
         if len(uncovered) == -listed_gain:
-            covered |= uncovered
-            yield *patent, len(uncovered)
+            gains[bounds[patent]] = len(uncovered)
+            for compound in uncovered:
+                covered[compound] = True
         elif uncovered:
-            heapq.heappush(heap, (-len(uncovered), patent))
+            heapq.heappush(heap, -len(uncovered) << 32 | patent)
+    return claims.select(_PATENT).filter(gains > 0).append_column("new_compounds", pa.array(gains[gains > 0]))
