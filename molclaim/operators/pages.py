@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from molclaim.functions.markup import read_page
 from molclaim.functions.text import first_token, iso_day
 from molclaim.operators.skew import as_lookup, semi_join
-from molclaim.runtime.session import spread
+from molclaim.runtime.session import spread, tasks_for
 from molclaim.runtime.shipping import ship_package
 from molclaim.runtime.sized import Sized
 
@@ -23,6 +23,8 @@ STATUS_COLUMNS = ("title_id", "expiry", "expiry_date", "status", "status_detail"
 # The kinds of event that name an owner, and what their titles say before the name.
 _OWNER_EVENTS = "map('filed', 'Application filed by ', 'reassignment', 'Assigned to ')"
 _PAGE = "title string, events array<struct<event_type: string, event_title: string, event_date: string>>"
+# The ordinary rows that take about as much memory as one page.
+_ROWS_PER_PAGE = 10
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:
@@ -119,7 +121,13 @@ def statuses_for(wanted: Sized, fetches: DataFrame, *further: str) -> DataFrame:
     patents = wanted.select("patent_num")
     if not patents.fits_broadcast:
         patents = Sized.write(patents.rows.distinct())
-    return as_lookup(patent_statuses(semi_join(fetches, patents), *further))
+    if patents.fits_broadcast:
+        return as_lookup(patent_statuses(semi_join(fetches, patents), *further))
+    # The join sorts whole pages, so a longer log must bring more tasks rather than larger ones.
+    # It is an inner join because Spark would move a semi-join ahead of the repartitioning.
+    tasks = tasks_for(fetches.sparkSession, fetches.count() * _ROWS_PER_PAGE)
+    fetches, numbers = (side.repartition(tasks, "patent_num") for side in (fetches, patents.rows))
+    return as_lookup(patent_statuses(fetches.join(numbers.hint("merge"), "patent_num"), *further))
 
 
 def with_patent_status(patents: DataFrame, fetches: DataFrame) -> DataFrame:
