@@ -57,6 +57,19 @@ def lose_first_attempts(monkeypatch):
     return lambda: monkeypatch.setattr(DataFrame, "write", property(write))
 
 
+@pytest.fixture
+def task_functions(monkeypatch):
+    """The functions that are handed to ``mapInArrow`` during a test, which can then run them in its own process."""
+    functions, map_in_arrow = [], DataFrame.mapInArrow
+
+    def record(rows, function, schema):
+        functions.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", record)
+    return functions
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR must name the folder of the sample tables")
