@@ -25,6 +25,8 @@ _OWNER_EVENTS = "map('filed', 'Application filed by ', 'reassignment', 'Assigned
 _PAGE = "title string, events array<struct<event_type: string, event_title: string, event_date: string>>"
 # The ordinary rows that take about as much memory as one page.
 _ROWS_PER_PAGE = 10
+# Events take far more memory as Python objects than as columns, so they are converted after this many pages.
+_PAGES_AT_ONCE = 256
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:
@@ -52,8 +54,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = pa.array([read_page(html.as_py()) for html in batch["html"]], arrow_page)
-            yield batch.drop_columns("html").append_column("page", parsed)
+            for first in range(0, len(batch), _PAGES_AT_ONCE):
+                piece = batch.slice(first, _PAGES_AT_ONCE)
+                parsed = pa.array([read_page(html.as_py()) for html in piece["html"]], arrow_page)
+                yield piece.drop_columns("html").append_column("page", parsed)
 
     kept = pages.drop("html")
     parsed = spread(pages).mapInArrow(parse, StructType(list(kept.schema)).add("page", page))
