@@ -24,6 +24,16 @@ def test_parsed_molecules_leave_a_task_in_small_pieces_and_each_text_is_read_onc
     assert pa.concat_batches(pieces).sort_by("id")["canonical_smiles"].to_pylist() == texts
 
 
+def test_large_molecules_are_read_fewer_at_a_time():
+    texts = [f"[{n}OH]" + "C" * (500 + n) if n % 10 else "C1C" for n in range(100)] * 2
+    batch = pa.record_batch({"id": range(len(texts)), "smiles": texts})
+    types = {"unreadable": pa.string(), "fragment_sizes": pa.list_(pa.int32())}
+    pieces = list(_parse_batch(batch, "smiles", molecule_of, types))
+    assert max(len(piece["smiles"].unique()) for piece in pieces) <= 21
+    sizes = pa.concat_batches(pieces).sort_by("id")["fragment_sizes"].to_pylist()
+    assert sizes == [[501 + n] if n % 10 else None for n in range(100)] * 2
+
+
 def test_fingerprints_are_the_folded_codes_and_need_no_atoms_in_spark(spark, capsys):
     texts = ["C", "CC", "C1CC1", "[Na+].[O-]c1ccccc1", "[13CH3]N(C)C(=N)N", "C12C3C4C1C5C2C3C45", "FS(F)(F)(F)(F)F"]
     rows = frame(spark, [(text,) for text in texts], "smiles string")
