@@ -37,3 +37,16 @@ def test_candidates_of_many_patterns_are_matched_without_a_shuffle(spark, is_bro
     found = rows_of(substructure_matches(queries, compounds, count_paths(compounds)), "request_id", "compound_id")
     assert sorted(found) == [(0, n) for n in range(300)]
     assert shuffled_bytes(session) - before < 3 * 200 * 300
+
+
+def test_a_pattern_is_not_shuffled_once_per_path(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    queries = queries_for(session, [chain(n, 60) for n in range(500)])
+    compounds = compounds_for(session, [chain(7, 70)])
+    paths = queries.rows.selectExpr("sum(size(paths))").first()[0]
+    before = shuffled_bytes(session)
+    found = rows_of(substructure_matches(queries, compounds, count_paths(compounds)), "request_id", "compound_id")
+    assert found == [(7, 0)]
+    assert shuffled_bytes(session) - before < 70 * paths
