@@ -7,7 +7,7 @@ import pytest
 from molclaim.operators.molecules import SUBSTRUCTURE_INDEX, SUBSTRUCTURE_QUERY, describe
 from molclaim.operators.substructure import count_paths, substructure_matches
 from molclaim.runtime.scratch import materialize
-from molclaim.runtime.session import BROADCAST_BYTES
+from molclaim.runtime.session import BROADCAST_BYTES, TILE_ROWS
 from molclaim.runtime.sized import Sized
 from tests.support import frame, rows_of
 from tests.test_scaling import shuffled_bytes
@@ -50,3 +50,14 @@ def test_a_pattern_is_not_shuffled_once_per_path(spark):
     found = rows_of(substructure_matches(queries, compounds, count_paths(compounds)), "request_id", "compound_id")
     assert found == [(7, 0)]
     assert shuffled_bytes(session) - before < 70 * paths
+
+
+def test_compounds_in_one_file_are_not_dealt_out_once_per_path(spark):
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS.setting, 100)
+    queries = queries_for(session, [chain(n, 20) for n in range(150)])
+    compounds = Sized.write(compounds_for(session, [chain(n, 60) for n in range(500)]).coalesce(1))
+    before = shuffled_bytes(session)
+    found = substructure_matches(queries, compounds.rows, count_paths(compounds.rows))
+    assert sorted(rows_of(found, "request_id", "compound_id")) == [(n, n) for n in range(150)]
+    assert shuffled_bytes(session) - before < sum(compounds.column_bytes.values())
