@@ -49,6 +49,16 @@ def test_a_large_right_block_is_streamed_in_pieces(spark):
     assert max(streamed) <= 50_000
 
 
+def test_a_large_held_block_is_compared_in_pieces(spark):
+    def sizes(left, right):
+        yield pa.record_batch({"left": [len(left)], "right": [len(right)]})
+
+    schema = StructType.fromDDL("left long, right long")
+    met = rows_of(compare_within(Sized.write(spark.range(330_000)), sizes, schema))
+    assert sum(left * right for left, right in met) == 330_000**2
+    assert max(map(max, met)) <= 50_000
+
+
 @pytest.mark.parametrize("is_self_join", [False, True])
 def test_a_fingerprint_is_not_shuffled_once_per_key(unbroadcast, is_self_join):
     rows = [(n, *as_fingerprint(random.Random(n // 2).sample(range(1024), 80))) for n in range(2000)]
